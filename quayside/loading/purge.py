@@ -1,0 +1,28 @@
+"""Removing rows that a later load of the same file has superseded."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from quayside.operators.joins import lookup_join
+from quayside.storage.scratch import Scratch
+from quayside.storage.tables import Table
+
+
+def purge_superseded(table: Table) -> None:
+    """Keep only the newest load of each file in a staging table.
+
+    The remaining rows replace the table in one step, so a job that stops midway loses nothing. A
+    table without superseded rows is not rewritten.
+    """
+    rows = table.read()
+    with Scratch(table.spark) as scratch:
+        reloaded = scratch.pin(
+            rows.groupBy("stg_file_name")
+            .agg(F.min("stg_load_ts").alias("first_load"), F.max("stg_load_ts").alias("last_load"))
+            .where("first_load < last_load")
+            .drop("first_load")
+        )
+        if not reloaded.isEmpty():
+            marked = lookup_join(rows, reloaded, "stg_file_name")
+            table.replace(marked.where("last_load IS NULL OR stg_load_ts = last_load").select(rows.columns))
