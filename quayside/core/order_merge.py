@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.loading.pending import files_of
 from quayside.loading.validation import OnError, check_files
-from quayside.operators.joins import lookup_join
 from quayside.operators.versions import current_rows
 from quayside.schema import ORDERS
 from quayside.sources.landing import LandingArea
@@ -40,9 +39,7 @@ class OrderFact:
             checked = check_files(landing, files_of(landing.files(), [ORDERS]), OnError.ABORT_LOAD, scratch)
             if checked is None:
                 return
-            times = checked.outcomes.select("file_name", "modified_at")
-            records = lookup_join(checked.accepted_records(ORDERS), times, "file_name")
-            order = ["modified_at", "file_name", "record_number"]
+            records, order = checked.accepted_records(ORDERS), ["modified_at", "file_name", "record_number"]
             newest = current_rows(records, "order_id", [*ORDERS.columns, "modified_at"], order)
             self._table.upsert(self._newer_than_stored(newest))
 

@@ -14,7 +14,7 @@ from quayside.schema import Field
 
 QUOTING, NUMBER, DATE, LENGTH, ENCODING = "quoting", "number", "date", "length", "encoding"
 
-_NUMBER_PATTERN = quoted(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z")
+_NUMBER_PATTERN = quoted(r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z")
 _DATE_PATTERN = quoted(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
 # What decoding leaves in place of bytes that are not UTF-8.
@@ -32,9 +32,8 @@ def value_sql(text: str, field: Field) -> str:
     return f"if({text} RLIKE {_DATE_PATTERN if field.is_date else _NUMBER_PATTERN}, {cast}, NULL)"
 
 
-def fault_sql(text: str, value: str, field: Field) -> str:
-    """Why ``text``, converted to ``value``, cannot be stored in ``field``. Null if it can."""
+def fault_conditions(text: str, value: str, field: Field) -> dict[str, str]:
+    """Each reason why ``text``, converted to ``value``, may not fit ``field``. The first that holds counts."""
     if not field.is_text:
-        return f"if({value} IS NULL AND {text} IS NOT NULL, '{DATE if field.is_date else NUMBER}', NULL)"
-    too_long = f"WHEN length({text}) > {field.limit} THEN '{LENGTH}'" if field.limit else ""
-    return f"CASE {too_long} WHEN contains({text}, {_INVALID_BYTES}) THEN '{ENCODING}' END"
+        return {DATE if field.is_date else NUMBER: f"{value} IS NULL AND {text} IS NOT NULL"}
+    return {LENGTH: f"length({text}) > {field.limit}", ENCODING: f"contains({text}, {_INVALID_BYTES})"}

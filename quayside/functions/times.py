@@ -24,9 +24,8 @@ def at(time: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")
 
 
-def in_utc(instant: str) -> Column:
-    """The UTC wall-clock time of a zoned timestamp, such as a file's modification time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), at(_EPOCH))
+def from_epoch_micros(micros: Column | str) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, at(_EPOCH))
 
 
 def epoch_millis(time: str) -> Column:

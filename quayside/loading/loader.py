@@ -85,14 +85,14 @@ class Loader:
             if checked is None:
                 return None
 
-            records = {warehouse.staging(entity): checked.accepted_records(entity) for entity in checked.scans}
+            records = {warehouse.staging(entity): checked.accepted_records(entity) for entity in checked.lines}
             if self.on_error is OnError.QUARANTINE:
                 records[warehouse.quarantine] = checked.bad_records()
             concurrently(
                 warehouse.spark, lambda table: table.prepare(_with_lineage(records[table], start), load), records
             )
 
-            attempts = _attempts(checked.outcomes, start)
+            attempts = _attempts(checked.outcomes(), start)
             if self.logged:
                 entries = log_entries(attempts, start)
                 warehouse.log.prepare(numbered_entries(entries, warehouse.log.read(), self.clock(), scratch), load)

@@ -4,55 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.conversion import QUOTING, fault_sql, value_sql
-from quayside.schema import Entity
+from quayside.functions.conversion import QUOTING, fault_conditions, value_sql
+from quayside.schema import Entity, Field
 from quayside.sources.csv_format import CsvFormat
 
 
 def convert_fields(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
-    """Add ``well_formed`` and, for each source column, ``<name>_text``, ``<name>`` and ``<name>_fault``."""
+    """Add ``well_formed`` and, for each source column, its field as ``<name>_text`` and its value."""
     texts = csv_format.split(lines, [f"{name}_text" for name in entity.columns])
     values = (f"{value_sql(f'{field.name}_text', field)} AS {field.name}" for field in entity.fields)
-    faults = (
-        f"{fault_sql(f'{field.name}_text', field.name, field)} AS {field.name}_fault"
-        for field in entity.fields
-    )
-    return texts.selectExpr("*", *values).selectExpr("*", *faults)
+    return texts.selectExpr("*", *values)
+
+
+def reason_sql(field: Field) -> str:
+    """SQL over ``convert_fields`` for what is wrong with one field, null if nothing is."""
+    cases = (f"WHEN {condition} THEN '{reason}'" for reason, condition in _conditions(field).items())
+    return f"CASE {' '.join(cases)} END"
 
 
 def parse_records(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
-    """Replace ``line_text`` by the entity's typed columns and ``fault``.
+    """Replace ``line_text`` by the entity's typed columns, ``fault`` and ``raw_line``.
 
-    ``fault`` is null in a good record. In a bad one it holds the ``column_name`` and ``reason`` of
-    the first fault, and the ``raw_line``.
+    The last two are null in a good record. In a bad one, ``fault`` has the ``column_name`` and the
+    ``reason`` of the first thing that is wrong.
     """
-    first_fault = " ".join(
-        f"WHEN {reason} IS NOT NULL "
-        f"THEN struct({column} AS column_name, {reason} AS reason, line_text AS raw_line)"
-        for column, reason, _ in _checks(entity)
+    cases = (
+        f"WHEN {condition} THEN struct('{field.name}' AS column_name, '{reason}' AS reason)"
+        for field in entity.fields
+        for reason, condition in _conditions(field).items()
     )
-    others = [name for name in lines.columns if name != "line_text"]
-    return convert_fields(lines, entity, csv_format).selectExpr(
-        *others, *entity.columns, f"CASE {first_fault} END AS fault"
+    broken = f"WHEN NOT well_formed THEN struct(NULL AS column_name, '{QUOTING}' AS reason)"
+    return (
+        convert_fields(lines, entity, csv_format)
+        .selectExpr(*lines.columns, *entity.columns, f"CASE {broken} {' '.join(cases)} END AS fault")
+        .selectExpr("* EXCEPT (line_text)", "if(fault IS NULL, NULL, line_text) AS raw_line")
     )
 
 
 def list_faults(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
-    """Replace each line by one row per fault: ``column_position``, ``column_name``, ``reason``, ``raw_value``.
+    """Replace each line by a row per fault: ``column_position``, ``column_name``, ``reason``, ``raw_value``.
 
     Broken quoting is a fault of the whole record, at position 0.
     """
-    outcomes = ", ".join(
-        f"struct({position} AS column_position, {column} AS column_name, "
-        f"{reason} AS reason, {text} AS raw_value)"
-        for position, (column, reason, text) in enumerate(_checks(entity))
-    )
+    findings = [f"(0, NULL, if(well_formed, NULL, '{QUOTING}'), NULL)"] + [
+        f"({position}, '{field.name}', {reason_sql(field)}, string({field.name}_text))"
+        for position, field in enumerate(entity.fields, start=1)
+    ]
+    listed = f"inline(array({', '.join(findings)})) AS (column_position, column_name, reason, raw_value)"
     others = [name for name in lines.columns if name != "line_text"]
-    fields = convert_fields(lines, entity, csv_format)
-    return fields.selectExpr(*others, f"inline(array({outcomes}))").where("reason IS NOT NULL")
+    return convert_fields(lines, entity, csv_format).selectExpr(*others, listed).where("reason IS NOT NULL")
 
 
-def _checks(entity: Entity) -> list[tuple[str, str, str]]:
-    """SQL for the column name, the reason and the text of each check on a record, in order."""
-    whole_record = ("string(NULL)", f"if(well_formed, NULL, '{QUOTING}')", "string(NULL)")
-    return [whole_record, *((f"'{name}'", f"{name}_fault", f"{name}_text") for name in entity.columns)]
+def _conditions(field: Field) -> dict[str, str]:
+    return fault_conditions(f"{field.name}_text", field.name, field)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,14 @@ from quayside.functions.file_names import folder_of, table_of
 from quayside.loading.pending import files_of
 from quayside.loading.records import list_faults, parse_records
 from quayside.operators.unions import union_all
-from quayside.schema import ENTITIES, Entity
+from quayside.schema import ENTITIES, Entity, arranged, text, whole
 from quayside.session import concurrently
-from quayside.sources.landing import LandingArea, Scan
+from quayside.sources.landing import LINE_PLACE, LandingArea, Scan
+from quayside.storage.locations import read_from, written_to
 from quayside.storage.scratch import Scratch
 
+_BAD_LINE_FIELDS = (text("table_name"), text("file_name"), whole("record_number"), text("line_text"))
+
 
 class OnError(Enum):
     """How much a bad record takes down with it. It never affects another folder."""
@@ -35,99 +38,100 @@ class OnError(Enum):
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """Files that have been read and judged.
+    """Files that have been read and judged: each entity's parsed ``lines``, and the ``faults`` of them all."""
 
-    ``outcomes`` has a row for each file that was tried: ``file_name``, ``folder``, ``table_name``,
-    ``modified_at``, ``records``, ``bad_records``, ``accepted`` and the first ``error`` that affects it.
-    """
+    lines: Mapping[Entity, DataFrame]
+    faults: Scan
 
-    scans: Mapping[Entity, Scan]
-    outcomes: DataFrame
+    def outcomes(self) -> DataFrame:
+        """One row for each file that was tried.
+
+        It has ``file_name``, ``folder``, ``table_name``, ``modified_at``, ``records``, ``bad_records``,
+        whether the file is ``accepted``, and the first ``error`` that affects it.
+        """
+        return self.faults.files()
 
     def accepted_records(self, entity: Entity) -> DataFrame:
-        """The typed records that may be loaded, with ``file_name`` and ``record_number``."""
-        return self.scans[entity].records(self.outcomes.where("accepted")).where("fault.reason IS NULL")
+        """The typed records that may be loaded, with ``file_name``, ``modified_at`` and ``record_number``."""
+        good_lines = self.lines[entity].where("fault.reason IS NULL")
+        return Scan(good_lines, self.faults.splits.where("accepted")).records("modified_at")
 
     def bad_records(self) -> DataFrame:
-        return _bad_records(self.scans)
-
-
-def paths_by_entity(files: DataFrame) -> dict[Entity, list[str]]:
-    """The paths of ``files`` for each entity. Spark's readers take files as such a list of names."""
-    paths = {entity.table: [] for entity in ENTITIES}
-    for table_name, path in files.select("table_name", "path").collect():
-        paths[table_name].append(path)
-    return {entity: paths[entity.table] for entity in ENTITIES}
-
-
-def raw_records(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
-    """The ``line_text`` of each record in the files of ``entities``, with its table and lineage."""
-    paths = paths_by_entity(files_of(landing.files(), entities))
-    records = landing.scan([path for found in paths.values() for path in found]).records()
-    return records.withColumn("table_name", table_of("file_name"))
+        """The ``raw_line``, first ``column_name`` and ``reason``, table and lineage of each bad record."""
+        return self.faults.records("table_name").selectExpr("* EXCEPT (fault)", "fault.*")
 
 
 def check_files(
-    landing: LandingArea, files: DataFrame, on_error: OnError, scratch: Scratch
+    landing: LandingArea, files: DataFrame, on_error: OnError, scratch: Scratch, keep_values: bool = True
 ) -> CheckedFiles | None:
     """Read and judge ``files``, which are rows of the landing area's listing with a ``table_name``.
 
-    All folders are judged in the same few jobs, however many there are. None if there are no files.
+    Each file is read once, into ``scratch``. So what gets stored is what was validated, even if a
+    sender changes the file meanwhile. All folders are judged in the same few jobs, however many there
+    are. None if there are no files.
     """
-    paths = {entity: found for entity, found in paths_by_entity(files).items() if found}
+    paths = paths_by_entity(files)
     if not paths:
         return None
+    folder = scratch.new_location()
 
-    def scan(entity: Entity) -> Scan:
-        parse = partial(parse_records, entity=entity, csv_format=landing.csv_format)
-        return landing.scan(paths[entity], parse, scratch)
+    def parse(entity: Entity) -> DataFrame:
+        parsed = parse_records(landing.lines(paths[entity]), entity, landing.csv_format)
+        return written_to(folder / entity.name, parsed if keep_values else parsed.drop(*entity.columns))
 
-    scans = dict(zip(paths, concurrently(landing.spark, scan, paths)))
-    counts = union_all(scan.record_counts() for scan in scans.values())
-    errors = _bad_records(scans).selectExpr(
-        "file_name", "struct(file_name, record_number, column_name, reason) AS error"
-    )
-    findings = (
-        counts.unionByName(errors, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(F.sum("records").alias("records"), F.count("error").alias("bad_records"), F.min("error").alias("error"))
-    )
-    outcomes = files.select("file_name", folder_of("file_name").alias("folder"), "table_name", "modified_at")
-    return CheckedFiles(scans, scratch.pin(_judged(outcomes.join(findings, "file_name"), on_error)))
+    lines = concurrently(landing.spark, parse, paths)
+    all_lines = read_from(folder, landing.spark, lines[0].select(*LINE_PLACE, "fault", "raw_line").schema)
+    bad_lines = all_lines.where("fault.reason IS NOT NULL")
+    splits = _judged(_with_findings(Scan(bad_lines, landing.splits(all_lines))), on_error)
+    return CheckedFiles(dict(zip(paths, lines)), Scan(bad_lines, scratch.pin(splits)))
 
 
 def find_faults(landing: LandingArea) -> DataFrame:
     """Dry run: every fault of every landed record, so that a sender can repair them all at once."""
-    paths = paths_by_entity(files_of(landing.files()))
+    scratch = Scratch.until_exit(landing.spark)
+    checked = check_files(landing, files_of(landing.files()), OnError.QUARANTINE, scratch, keep_values=False)
+    bad = checked.bad_records().withColumnRenamed("raw_line", "line_text") if checked else landing.spark.range(0)
+    bad = scratch.pin(arranged(bad, _BAD_LINE_FIELDS))
+    return union_all(
+        list_faults(bad.where(F.col("table_name") == entity.table).drop("table_name"), entity, landing.csv_format)
+        for entity in ENTITIES
+    )
 
-    def faults(entity: Entity) -> DataFrame:
-        def keep_faults(lines: DataFrame) -> DataFrame:
-            return parse_records(lines, entity, landing.csv_format).drop(*entity.columns)
 
-        records = landing.scan(paths[entity], keep_faults).records().where("fault.reason IS NOT NULL")
-        bad_lines = records.selectExpr("file_name", "record_number", "fault.raw_line AS line_text")
-        return list_faults(bad_lines, entity, landing.csv_format)
+def raw_records(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """The ``line_text`` of each record in the files of ``entities``, with its table and lineage."""
+    paths = paths_by_entity(files_of(landing.files(), entities))
+    records = landing.scan([path for found in paths.values() for path in found]).records()
+    return records.withColumn("table_name", table_of("file_name"))
+
 
-    return union_all(concurrently(landing.spark, faults, ENTITIES))
+def paths_by_entity(files: DataFrame) -> dict[Entity, list[str]]:
+    """The paths of ``files``, for each entity that has some. Spark's readers take files as a list of names."""
+    paths = defaultdict(list)
+    for table_name, path in files.select("table_name", "path").collect():
+        paths[table_name].append(path)
+    return {entity: paths[entity.table] for entity in ENTITIES if entity.table in paths}
 
 
-def _bad_records(scans: Mapping[Entity, Scan]) -> DataFrame:
-    return union_all(
-        scan.records()
-        .where("fault.reason IS NOT NULL")
-        .selectExpr(f"'{entity.table}' AS table_name", "file_name", "record_number", "fault.*")
-        for entity, scan in scans.items()
+def _with_findings(faults: Scan) -> DataFrame:
+    """The splits, each with its file's ``folder``, ``table_name``, ``bad_records`` and first ``error``."""
+    errors = faults.records().selectExpr("file_name", "struct(file_name, record_number, fault.*) AS error")
+    findings = errors.groupBy("file_name").agg(F.count("*").alias("bad_records"), F.min("error").alias("error"))
+    return (
+        faults.splits.join(findings, "file_name", "left")
+        .fillna(0, ["bad_records"])
+        .withColumns({"folder": folder_of("file_name"), "table_name": table_of("file_name")})
     )
 
 
-def _judged(files: DataFrame, on_error: OnError) -> DataFrame:
-    """Spread each file's first error over the files that fail with it."""
+def _judged(splits: DataFrame, on_error: OnError) -> DataFrame:
+    """Spread each file's first error over the files that fail with it, and drop those that are not tried."""
     if on_error is OnError.QUARANTINE:
-        return files.withColumn("accepted", F.lit(True))
+        return splits.withColumn("accepted", F.lit(True))
     if on_error is OnError.ABORT_RUN:
         turn = F.array_position(F.lit([entity.table for entity in ENTITIES]), F.col("table_name"))
         failing_turn = F.min(F.when(F.isnotnull("error"), turn)).over(Window.partitionBy("folder"))
-        files = files.withColumn("_tried", turn <= F.coalesce(failing_turn, turn)).where("_tried").drop("_tried")
+        splits = splits.withColumn("tried", turn <= F.coalesce(failing_turn, turn)).where("tried").drop("tried")
     if on_error is not OnError.SKIP_FILE:
-        files = files.withColumn("error", F.min("error").over(Window.partitionBy("folder", "table_name")))
-    return files.withColumn("accepted", F.isnull("error"))
+        splits = splits.withColumn("error", F.min("error").over(Window.partitionBy("folder", "table_name")))
+    return splits.withColumn("accepted", F.isnull("error"))

@@ -48,7 +48,7 @@ def gzip_csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     scan = Sandbox(spark, snapshot_dir).land().landing.scan()
     sizes = scan.records().groupBy("file_name").agg(F.expr("sum(octet_length(line_text)) AS record_bytes"))
     return (
-        scan.record_counts()
+        scan.files()
         .join(sizes, "file_name", "left")
         .fillna(0, ["record_bytes"])
         .selectExpr("file_name", "endswith(file_name, '.gz') AS compressed", "records", "record_bytes")

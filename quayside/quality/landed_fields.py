@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.functions.conversion import LENGTH
-from quayside.loading.records import convert_fields
+from quayside.loading.records import convert_fields, reason_sql
 from quayside.operators.unions import union_all
 from quayside.schema import ENTITIES, Entity, Field
 from quayside.sources.csv_format import CsvFormat
@@ -70,7 +70,7 @@ def _cells(records: DataFrame, csv_format: CsvFormat, wanted: Callable[[Field],
     def cells(entity: Entity) -> DataFrame:
         structs = ", ".join(
             f"struct('{field.name}' AS column_name, {field.limit or 0} AS char_limit, {field.name}_text AS text, "
-            f"CAST({field.name} AS {sql_type}) AS value, {field.name}_fault AS fault)"
+            f"CAST({field.name} AS {sql_type}) AS value, {reason_sql(field)} AS fault)"
             for field in filter(wanted, entity.fields)
         )
         fields = convert_fields(records.where(F.col("table_name") == entity.table), entity, csv_format)

@@ -49,38 +49,40 @@ class CsvFormat:
         null. Spark's CSV reader accepts such lines silently, which is why lines are split here.
         Only lines that hold a quote pay for a regular expression.
         """
-        delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
-        field = f"({quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote})[^{delimiter}]*+)"
-        whole_line = quoted(rf"\A{field}(?:{delimiter}{field})*+\z")
-        next_field = quoted(rf"\G{field}{delimiter}")
-        plain = f"NOT contains(line_text, {quoted(self.quote)})"
-        pieces = f"""CASE
-            WHEN {plain} THEN split(line_text, {quoted(delimiter)}, {len(names) + 1})
-            WHEN line_text RLIKE {whole_line}
-            THEN regexp_extract_all(line_text || {quoted(self.delimiter)}, {next_field})
-        END"""
         kept = [*lines.columns, "well_formed"]
+        pieces = (f"get(_pieces, {index}) AS {name}" for index, name in enumerate(names))
         return (
-            lines.selectExpr("*", f"{pieces} AS _pieces")
-            .selectExpr(
-                "*",
-                "_pieces IS NOT NULL AS well_formed",
-                *(f"get(_pieces, {index}) AS {name}" for index, name in enumerate(names)),
-            )
-            .selectExpr(*kept, *(f"{self._unquoted_sql(name)} AS {name}" for name in names))
-            .selectExpr(*kept, *(f"{self.null_if_token_sql(name)} AS {name}" for name in names))
+            lines.selectExpr("*", f"{self._pieces_sql(len(names))} AS _pieces")
+            .selectExpr("*", "_pieces IS NOT NULL AS well_formed", *pieces)
+            .selectExpr(*kept, *(f"{self._field_sql(name)} AS {name}" for name in names))
         )
 
     def null_if_token_sql(self, text: str) -> str:
         """SQL for the ``text`` expression with null tokens turned into null."""
-        if not self.null_tokens:
-            return text
-        return f"if({text} IN ({', '.join(map(quoted, self.null_tokens))}), NULL, {text})"
+        return f"if({_is_one_of(text, self.null_tokens)}, NULL, {text})"
+
+    def _pieces_sql(self, count: int) -> str:
+        """The line's fields as written, but without closing quotes. Null if it is not well formed."""
+        delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
+        open_field, bare_field = f"{quote}(?:[^{quote}]++|{quote}{quote})*+", f"(?!{quote})[^{delimiter}]*+"
+        whole_line = quoted(rf"\A(?:(?:{open_field}{quote}|{bare_field}){delimiter})++\z")
+        next_piece = quoted(rf"\G({open_field}|{bare_field}){quote}?{delimiter}")
+        ended = f"(line_text || {quoted(self.delimiter)})"
+        return f"""CASE
+            WHEN NOT contains(line_text, {quoted(self.quote)})
+            THEN split(line_text, {quoted(delimiter)}, {count + 1})
+            WHEN {ended} RLIKE {whole_line} THEN regexp_extract_all({ended}, {next_piece})
+        END"""
 
-    def _unquoted_sql(self, piece: str) -> str:
-        quote = quoted(self.quote)
-        inner = f"replace(substr({piece}, 2, length({piece}) - 2), {quoted(self.quote * 2)}, {quote})"
-        return f"if(startswith({piece}, {quote}), {inner}, {piece})"
+    def _field_sql(self, piece: str) -> str:
+        quote, doubled = self.quote, self.quote * 2
+        nulls = [*self.null_tokens, *(quote + token.replace(quote, doubled) for token in self.null_tokens)]
+        return f"""CASE
+            WHEN {_is_one_of(piece, nulls)} THEN NULL
+            WHEN startswith({piece}, {quoted(quote)})
+            THEN replace(substr({piece}, 2), {quoted(doubled)}, {quoted(quote)})
+            ELSE {piece}
+        END"""
 
 
 STANDARD_CSV = CsvFormat()
@@ -94,3 +96,7 @@ def without_line_end(line: str) -> Column:
 def is_filled(line: str) -> Column:
     """False for lines that are empty or all spaces, which are not records."""
     return F.expr(f"ltrim({line}) != ''")
+
+
+def _is_one_of(text: str, values: Sequence[str]) -> str:
+    return f"array_contains(array({', '.join(map(quoted, values))}), {text})"

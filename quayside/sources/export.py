@@ -72,7 +72,8 @@ def written_records(landing: LandingArea) -> DataFrame:
 
     A record goes on over the next line for as long as it has seen an odd number of quotes.
     """
-    lines = landing.raw_lines()
+    lines = landing.scan(verbatim=True).records()
+    lines = lines.selectExpr("file_name", "record_number AS line_number", "line_text AS raw_line")
     quotes = f"length(raw_line) - length(replace(raw_line, {quoted(landing.csv_format.quote)}))"
     lines = lines.withColumn("toggle", F.expr(f"({quotes}) & 1"))
     if lines.where("toggle = 1").isEmpty():

@@ -3,51 +3,50 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import in_utc
+from quayside.functions.times import from_epoch_micros
 from quayside.sources import task_files
 from quayside.sources.csv_format import STANDARD_CSV, CsvFormat, is_filled, without_line_end
 from quayside.storage.locations import Location, without_wildcards
 from quayside.storage.scratch import Scratch, pin
 from quayside.storage.tables import ANY_FILE_AGE
 
-Parser = Callable[[DataFrame], DataFrame]
-
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
+# Where a line stands: the version of its file, its split, and its task's count of lines and of filled lines.
+LINE_PLACE = ("_file", "_modified", "_split", "_line", "_filled")
+
 
 @dataclass(frozen=True)
 class Scan:
-    """Files that have been read once: their parsed ``lines``, and one row for each of their ``splits``."""
+    """Files that have been read once: their pinned ``lines``, and one row for each of their ``splits``."""
 
     lines: DataFrame
     splits: DataFrame
 
-    def records(self, files: DataFrame | None = None) -> DataFrame:
-        """The parsed records with ``file_name`` and ``record_number``, of all files or just of ``files``.
+    def records(self, *file_columns: str) -> DataFrame:
+        """The records in these splits, with ``file_name``, ``record_number`` and the splits' ``file_columns``.
 
-        The splits are a stored table of about one row per 128 MB. Spark broadcasts it when its size
-        allows, so that the records are not shuffled, and otherwise joins on keys of one split each.
+        There is about one split per 128 MB. Spark broadcasts them when their size allows, so that the
+        records are not shuffled, and otherwise joins on keys that each cover just one split.
         """
-        splits = self.splits.drop("records")
-        if files is not None:
-            splits = splits.join(files, "file_name", "left_semi")
+        splits = self.splits.select("_file", "_split", "_shift", "file_name", *file_columns)
         return (
             self.lines.join(splits, ["_file", "_split"])
             .withColumn("record_number", F.expr("_filled + _shift"))
             .where("record_number > 0")
-            .drop("_file", "_split", "_line", "_filled", "_shift")
+            .drop(*LINE_PLACE, "_shift")
         )
 
-    def record_counts(self) -> DataFrame:
-        """``file_name`` and ``records`` for every file, those without records included."""
-        return self.splits.groupBy("file_name").agg(F.sum("records").alias("records"))
+    def files(self) -> DataFrame:
+        """One row for each file, with its number of ``records``, which may be 0."""
+        return self.splits.where("_split = 0").drop("_file", "_split", "_shift")
 
 
 class LandingArea:
@@ -81,62 +80,64 @@ class LandingArea:
             reader = reader.option("maxFilesPerTrigger", per_batch)
         return self._described(reader.load(without_wildcards(self.root.uri)))
 
-    def scan(
-        self, paths: Sequence[str] | None = None, parse: Parser | None = None, scratch: Scratch | None = None
-    ) -> Scan:
-        """Read the files at ``paths``, or all files, in one pass that lets their records be numbered.
-
-        ``parse`` may turn the column ``line_text`` into the columns to keep, leaving all other columns
-        and all rows alone. A long file is read by many tasks: each numbers the lines of its own split,
-        and the splits' counts then tell where in the file each split starts. The parsed lines are
-        pinned, so that what is validated is what gets stored, even if a file changes meanwhile.
-        """
-        lines = self._lines(paths).withColumn("line_text", without_line_end("line_text"))
-        lines = _counted(lines, is_filled("line_text"))
-        return self._pinned(parse(lines) if parse else lines, scratch)
+    def scan(self, paths: Sequence[str] | None = None, verbatim: bool = False) -> Scan:
+        """Read the files at ``paths``, or all files, so that their records can be numbered."""
+        lines = pin(self.lines(paths, verbatim))
+        return Scan(lines, pin(self.splits(lines)))
 
     def text_fields(self, names: Sequence[str], paths: Sequence[str] | None = None) -> DataFrame:
         """Query files in place: each record's lineage, ``well_formed``, and its fields as text."""
         fields = self.csv_format.split(self.scan(paths).records(), names)
         return fields.select("file_name", "record_number", "well_formed", *names)
 
-    def raw_lines(self) -> DataFrame:
-        """``file_name``, ``line_number`` and ``raw_line`` of all lines after the headers, untouched."""
-        lines = self._pinned(_counted(self._lines(None), F.lit(True)), None).records()
-        return lines.selectExpr("file_name", "record_number AS line_number", "line_text AS raw_line")
+    def lines(self, paths: Sequence[str] | None = None, verbatim: bool = False) -> DataFrame:
+        """``line_text`` and the ``LINE_PLACE`` of every line. Parse them if need be, then pin them.
 
-    def _lines(self, paths: Sequence[str] | None) -> DataFrame:
+        A long file is read by many tasks, each of which counts only its own lines. With ``verbatim``,
+        carriage returns stay and blank lines count as records.
+        """
         patterns = [without_wildcards(path) for path in ([self.root.uri] if paths is None else paths)]
-        return self.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "value AS line_text"
+        lines = self.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS _file",
+            "unix_micros(_metadata.file_modification_time) AS _modified",
+            "_metadata.file_block_start AS _split",
+            "value AS line_text",
+        )
+        if not verbatim:
+            lines = lines.withColumn("line_text", without_line_end("line_text"))
+        # A counter only advances where its branch is taken, so the second one skips blank lines.
+        filled = F.lit(True) if verbatim else is_filled("line_text")
+        return lines.withColumns(
+            {"_line": F.monotonically_increasing_id(), "_filled": F.when(filled, F.monotonically_increasing_id())}
         )
 
-    def _pinned(self, lines: DataFrame, scratch: Scratch | None) -> Scan:
-        lines = pin(lines, scratch)
-        return Scan(lines, pin(self._splits(lines), scratch))
+    def splits(self, lines: DataFrame) -> DataFrame:
+        """The splits of pinned ``lines``, each with its file's ``file_name``, ``modified_at`` and ``records``.
 
-    def _splits(self, lines: DataFrame) -> DataFrame:
-        """Per split, its ``records`` and the ``_shift`` from counter to record number. A header gets 0."""
-        splits = lines.groupBy("_file", "_split").agg(
+        The counts of the splits before it give each split the ``_shift`` from its counter to the
+        record numbers. A header comes out as record 0.
+        """
+        splits = lines.groupBy("_file", "_modified", "_split").agg(
             F.count("_filled").alias("filled_lines"),
             F.max("_filled").alias("last_counter"),
-            F.expr("min(_line) <=> min(_line) FILTER (WHERE _filled IS NOT NULL) AS starts_filled"),
+            F.expr("min_by(_filled, _line) IS NOT NULL AS starts_filled"),
         )
         headers = "int(_split = 0 AND starts_filled)" if self.csv_format.header else "0"
-        so_far = Window.partitionBy("_file").orderBy("_split")
-        return splits.withColumn("records", F.expr(f"filled_lines - {headers}")).select(
+        records, file = F.sum(F.expr(f"filled_lines - {headers}")), Window.partitionBy("_file")
+        return splits.select(
             "_file",
             "_split",
+            (records.over(file.orderBy("_split")) - F.col("last_counter")).alias("_shift"),
             self._file_name("_file").alias("file_name"),
-            "records",
-            (F.sum("records").over(so_far) - F.col("last_counter")).alias("_shift"),
+            from_epoch_micros("_modified").alias("modified_at"),
+            records.over(file).alias("records"),
         )
 
     def _described(self, listing: DataFrame) -> DataFrame:
         return listing.select(
             self._file_name("_metadata.file_path").alias("file_name"),
             F.col("length").alias("size"),
-            in_utc("modificationTime").alias("modified_at"),
+            from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
             "path",
         )
 
@@ -146,15 +147,6 @@ class LandingArea:
         return _from_stored_name(F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2)))
 
 
-def _counted(lines: DataFrame, filled: Column) -> DataFrame:
-    """Count all lines of a task, and its filled ones: a counter only advances where its branch is taken."""
-    return lines.select(
-        "*",
-        F.monotonically_increasing_id().alias("_line"),
-        F.when(filled, F.monotonically_increasing_id()).alias("_filled"),
-    )
-
-
 # Hadoop hides or rejects some legal file names. The characters that cause it are stored percent-encoded,
 # as (character, where it needs encoding, its code). Ordinary names are stored as they are.
 _ENCODED_CHARACTERS = (

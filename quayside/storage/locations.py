@@ -1,11 +1,12 @@
-"""Names on any file system that Hadoop can reach. No file content passes through here."""
+"""Files and folders on any file system that Hadoop can reach."""
 
 from __future__ import annotations
 
 import re
 from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -53,6 +54,18 @@ class Location:
         self.file_system.setTimes(self.hadoop_path, epoch_millis, -1)
 
 
+def written_to(folder: Location, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read from there."""
+    rows.write.parquet(folder.uri)
+    return read_from(folder, rows.sparkSession, rows.schema)
+
+
+def read_from(folder: Location, spark: SparkSession, schema: StructType | None) -> DataFrame:
+    """The rows of the Parquet files now in ``folder``, at any depth."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(without_wildcards(folder.uri), recursiveFileLookup=True)
+
+
 def without_wildcards(path: str) -> str:
     """``path`` as a glob pattern that matches only itself. Spark's readers take all paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

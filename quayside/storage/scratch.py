@@ -10,7 +10,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage.locations import Location
+from quayside.storage.locations import Location, written_to
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -61,9 +61,7 @@ class Scratch:
         This cuts the lineage, fixes values that depend on the partitioning, and tells the planner
         the real size of the rows.
         """
-        folder = self.new_location().uri
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return written_to(self.new_location(), rows)
 
 
 def pin(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.sql_text import quoted
 from quayside.schema import Field, arranged, struct_of
-from quayside.storage.locations import Location
+from quayside.storage.locations import Location, read_from, without_wildcards
 
 # File streams skip files much older than the newest one they have seen, unless told otherwise.
 ANY_FILE_AGE = "3650000d"
@@ -38,6 +38,7 @@ class Table:
         self._folder = folder
         self._fields = tuple(fields)
         self._schema = struct_of(fields) if fields else None
+        self._registered = False
 
     @property
     def location(self) -> Location:
@@ -55,14 +56,12 @@ class Table:
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows stored now, or those of one batch. Later writes don't change the result."""
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        folder = self.location / batch if batch else self.location
-        return reader.parquet(folder.uri, recursiveFileLookup=True)
+        return read_from(self.location / batch if batch else self.location, self.spark, self._schema)
 
     def stream(self) -> DataFrame:
         """The stored rows, and every later append, as a stream."""
-        reader = self.spark.readStream.schema(self._schema or self.read().schema)
-        return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(self.location.uri)
+        reader = self.spark.readStream.schema(self.read().schema).option("maxFileAge", ANY_FILE_AGE)
+        return reader.parquet(without_wildcards(self.location.uri), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, label: str = "append") -> DataFrame:
         """Add ``rows``, as a batch whose name starts with ``label``, and return them as stored."""
@@ -83,7 +82,10 @@ class Table:
         prepared = self._folder / "prepared" / batch
         if prepared.exists():
             prepared.move_to(self.location / batch)
-            self._register()
+            if self._registered:
+                self.spark.catalog.refreshTable(self.name)
+            else:
+                self._register()
 
     def batches(self, label: str) -> list[str]:
         """The visible batches that were given this label."""
@@ -112,7 +114,7 @@ class Table:
 
     def _register(self) -> None:
         fields = self._fields or [Field(column.name, column.dataType) for column in self._schema]
-        location = quoted(self.location.uri)
+        location, self._registered = quoted(self.location.uri), True
         if self.spark.catalog.tableExists(self.name):
             if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} is already the name of a managed table or a view")

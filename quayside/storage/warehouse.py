@@ -41,7 +41,10 @@ class Warehouse:
         self.root = Location(spark, root)
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._staging_tables: dict[str, Table] = {}
+        self._created: set[str] = set()
+        self._staging_tables = {
+            name: self.table(STAGING, name, fields) for name, fields in _STAGING_FIELDS.items()
+        }
 
     def set_up(self, replace: Iterable[Entity] = ()) -> Warehouse:
         """Create the layers and staging tables that are absent, leaving all others as they are.
@@ -123,9 +126,10 @@ class Warehouse:
 
     def _publish(self, load: str, names: Sequence[str]) -> None:
         for name in names:
-            self.table(STAGING, name, _STAGING_FIELDS[name]).publish(load)
+            self._staging_tables[name].publish(load)
 
     def _staging_table(self, name: str) -> Table:
-        if name not in self._staging_tables:
-            self._staging_tables[name] = self.table(STAGING, name, _STAGING_FIELDS[name]).create()
+        if name not in self._created:
+            self._staging_tables[name].create()
+            self._created.add(name)
         return self._staging_tables[name]
