@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from quayside.core.calendar import date_dimension
 from quayside.core.customers import customer_history
 from quayside.core.orders import order_line_fact
 from quayside.core.products import product_dimension
@@ -28,6 +29,7 @@ from quayside.schema import (
 )
 from quayside.session import concurrently
 from quayside.sources.landing import LandingArea
+from quayside.storage.scratch import pin_scope
 from quayside.storage.warehouse import CORE, MARTS, Warehouse
 
 
@@ -44,10 +46,12 @@ class Build:
     def run(self, warehouse: Warehouse, as_of: date, source: Staging | None = None) -> DataFrame:
         """Replace the table with a new build from ``source``, by default the warehouse's own staging."""
         arguments = [(source or warehouse).staged(entity) for entity in self.inputs]
-        rows = self.compute(*arguments, as_of) if self.dated else self.compute(*arguments)
-        return warehouse.table(self.layer, self.name).replace(rows)
+        with pin_scope(warehouse.spark):
+            rows = self.compute(*arguments, as_of) if self.dated else self.compute(*arguments)
+            return warehouse.table(self.layer, self.name).replace(rows)
 
 
+DIM_DATE = Build(CORE, "dim_date", date_dimension, (ORDERS,))
 DIM_PRODUCT = Build(CORE, "dim_product", product_dimension, (PRODUCTS, CATEGORIES, SUPPLIERS))
 DIM_CUSTOMER_HISTORY = Build(CORE, "dim_customer_history", customer_history, (CUSTOMERS,))
 FACT_ORDER_LINES = Build(CORE, "fact_order_lines", order_line_fact, (ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS))
@@ -63,6 +67,7 @@ CUSTOMER_VALUE = Build(MARTS, "customer_value", customers.customer_value, (ORDER
 COHORT_RETENTION = Build(MARTS, "cohort_retention", customers.cohort_retention, (ORDERS,))
 
 BUILDS = (
+    DIM_DATE,
     DIM_PRODUCT,
     DIM_CUSTOMER_HISTORY,
     FACT_ORDER_LINES,

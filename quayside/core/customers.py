@@ -9,7 +9,7 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.sequences import OrderedGroups, assign_ids, next_id
 from quayside.operators.versions import current_rows
 from quayside.schema import AUDIT_COLUMNS, CUSTOMERS, LOAD_ORDER
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import pin, pin_scope
 from quayside.storage.warehouse import CORE, Warehouse
 
 # A change in any of these starts a new period of a customer's history.
@@ -35,18 +35,18 @@ class CustomerDimension:
         """
         arrived = current_rows(customers, "customer_id", first_load=F.min("stg_load_ts"))
         names = current_rows(regions, "region_id", ["region_name"])
-        with Scratch(customers.sparkSession) as scratch:
+        with pin_scope(customers.sparkSession):
             if not self._table.exists():
-                keyed = assign_ids(arrived, "customer_key", ["customer_id"], scratch=scratch)
+                keyed = assign_ids(arrived, "customer_key", ["customer_id"])
                 self._table.replace(lookup_join(keyed, names, "region_id"))
                 return
 
             stored = self._table.read()
-            changed = scratch.pin(_changed_customers(stored, arrived, names))
+            changed = pin(_changed_customers(stored, arrived, names))
             if changed.isEmpty():
                 return
             new = changed.where("customer_key IS NULL").drop("customer_key")
-            keyed = assign_ids(new, "customer_key", ["customer_id"], next_id(stored, "customer_key"), scratch)
+            keyed = assign_ids(new, "customer_key", ["customer_id"], next_id(stored, "customer_key"))
             self._table.upsert(changed.where("customer_key IS NOT NULL").unionByName(keyed))
 
 

@@ -10,7 +10,7 @@ from quayside.loading.validation import OnError, check_files
 from quayside.operators.versions import current_rows
 from quayside.schema import ORDERS
 from quayside.sources.landing import LandingArea
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import pin_scope
 from quayside.storage.warehouse import CORE, Warehouse
 
 
@@ -35,8 +35,8 @@ class OrderFact:
 
         A folder with a bad order record is left out. Merging the same files again changes nothing.
         """
-        with Scratch(landing.spark) as scratch:
-            checked = check_files(landing, files_of(landing.files(), [ORDERS]), OnError.ABORT_LOAD, scratch)
+        with pin_scope(landing.spark):
+            checked = check_files(landing, files_of(landing.files(), [ORDERS]), OnError.ABORT_LOAD)
             if checked is None:
                 return
             records, order = checked.accepted_records(ORDERS), ["modified_at", "file_name", "record_number"]

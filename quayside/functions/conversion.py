@@ -7,33 +7,29 @@ which lets a whole record's worth of them go to Spark in one ``selectExpr``.
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType
+from collections.abc import Iterable
 
 from quayside.functions.sql_text import quoted
-from quayside.schema import Field
-
-QUOTING, NUMBER, DATE, LENGTH, ENCODING = "quoting", "number", "date", "length", "encoding"
 
 _NUMBER_PATTERN = quoted(r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z")
 _DATE_PATTERN = quoted(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
-# What decoding leaves in place of bytes that are not UTF-8.
-_INVALID_BYTES = quoted("\N{REPLACEMENT CHARACTER}")
+
+def cast_sql(text: str, sql_type: str) -> str:
+    """The value of a ``text`` expression that is known to be valid. Halves round away from zero."""
+    cast = f"try_cast({text} AS {sql_type})"
+    if sql_type == "bigint":
+        return f"if(contains({text}, '.'), try_cast(try_cast({text} AS decimal(19,0)) AS bigint), {cast})"
+    return cast
 
 
-def value_sql(text: str, field: Field) -> str:
-    """The typed value of the ``text`` expression, null if it has none. Halves round away from zero."""
-    if field.is_text:
-        return text
-    cast = f"try_cast({text} AS {field.sql_type})"
-    if isinstance(field.data_type, LongType):
-        rounded = f"try_cast(try_cast({text} AS decimal(19,0)) AS bigint)"
-        cast = f"if(contains({text}, '.'), {rounded}, {cast})"
-    return f"if({text} RLIKE {_DATE_PATTERN if field.is_date else _NUMBER_PATTERN}, {cast}, NULL)"
+def value_sql(text: str, sql_type: str) -> str:
+    """The number or date that the ``text`` expression spells, null if it spells none that fits the type."""
+    pattern = _DATE_PATTERN if sql_type == "date" else _NUMBER_PATTERN
+    return f"if({text} RLIKE {pattern}, {cast_sql(text, sql_type)}, NULL)"
 
 
-def fault_conditions(text: str, value: str, field: Field) -> dict[str, str]:
-    """Each reason why ``text``, converted to ``value``, may not fit ``field``. The first that holds counts."""
-    if not field.is_text:
-        return {DATE if field.is_date else NUMBER: f"{value} IS NULL AND {text} IS NOT NULL"}
-    return {LENGTH: f"length({text}) > {field.limit}", ENCODING: f"contains({text}, {_INVALID_BYTES})"}
+def value_by_type_sql(text: str, type_name: str, sql_types: Iterable[str], result_type: str) -> str:
+    """``value_sql`` as ``result_type``, for rows whose ``type_name`` is one of ``sql_types``."""
+    cases = (f"WHEN '{each}' THEN CAST({value_sql(text, each)} AS {result_type})" for each in sql_types)
+    return f"CASE {type_name} {' '.join(cases)} END"

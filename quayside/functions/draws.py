@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import quoted_list
 
 
 class Draws:
@@ -33,7 +33,7 @@ class Draws:
         return F.date_add(first, self.whole(name, 0, F.datediff(last, first)).cast("int"))
 
     def choice(self, name: str, options: Sequence[str]) -> Column:
-        listed = F.expr(f"array({', '.join(map(quoted, options))})")
+        listed = F.expr(f"array({quoted_list(options)})")
         return F.get(listed, self.whole(name, 0, len(options) - 1).cast("int"))
 
     def _bits(self, name: str) -> Column:

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.schema import ENTITIES
+from quayside.functions.sql_text import quoted_list
+from quayside.schema import ENTITIES, FILE_EXTENSION
+
+_TABLES_BY_STEM = f"map({quoted_list(name for entity in ENTITIES for name in (entity.name, entity.table))})"
+
+# Hadoop hides or rejects some legal file names. The characters that cause it are stored percent-encoded,
+# as (character, where it needs encoding, its code). Ordinary names are stored as they are.
+_ENCODED_CHARACTERS = (
+    ("%", r"%(?=25|2E|3A|5F)", "%25"),
+    (".", r"(?<![^/])\.|\.(?=_COPYING_)", "%2E"),
+    (":", r":", "%3A"),
+    ("_", r"(?<![^/])_", "%5F"),
+)
 
 
 def folder_of(file_name: str) -> Column:
@@ -15,6 +27,20 @@ def folder_of(file_name: str) -> Column:
 
 def table_of(file_name: str) -> Column:
     """The staging table whose prefix starts the file's base name, null if there is none."""
-    base_name = f"substring_index({file_name}, '/', -1)"
-    choices = (f"WHEN startswith({base_name}, '{each.file_prefix}') THEN '{each.table}'" for each in ENTITIES)
-    return F.expr(f"CASE {' '.join(choices)} END")
+    # The added slash stays on a base name without the extension, which then matches no table.
+    stem = f"substring_index(substring_index({file_name}, '/', -1) || '/', '{FILE_EXTENSION}', 1)"
+    return F.expr(f"try_element_at({_TABLES_BY_STEM}, {stem})")
+
+
+def stored_name(file_name: Column | str) -> Column:
+    """The name under which to put a file, so that the landing area shows it as ``file_name``."""
+    for _, pattern, code in _ENCODED_CHARACTERS:
+        file_name = F.regexp_replace(file_name, pattern, code)
+    return file_name
+
+
+def from_stored_name(name: Column | str) -> Column:
+    """The inverse of ``stored_name``."""
+    for character, _, code in reversed(_ENCODED_CHARACTERS):
+        name = F.regexp_replace(name, code, character)
+    return name

@@ -1,6 +1,15 @@
 """Safe values for generated Spark SQL."""
 
+from __future__ import annotations
+
+from collections.abc import Iterable
+
 
 def quoted(value: str) -> str:
     """``value`` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted_list(values: Iterable[str]) -> str:
+    """``values`` as string literals with commas between them."""
+    return ", ".join(map(quoted, values))

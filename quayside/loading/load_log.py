@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import Clock, at, utc_now
-from quayside.operators.sequences import assign_ids, next_id
+from quayside.operators.sequences import next_id
 from quayside.schema import ENTITIES, Entity
-from quayside.storage.scratch import Scratch
 from quayside.storage.warehouse import Warehouse
 
 
@@ -43,10 +42,11 @@ def log_entries(attempts: DataFrame, start: datetime) -> DataFrame:
     ).withColumn("load_start_ts", at(start))
 
 
-def numbered_entries(entries: DataFrame, log: DataFrame, end: datetime, scratch: Scratch) -> DataFrame:
-    """Complete log entries with the run's end, and with ids above all those in ``log``."""
-    numbered = assign_ids(entries, "log_id", ["file_name"], next_id(log, "log_id"), scratch)
-    return numbered.withColumn("load_end_ts", at(end))
+def numbered_entries(entries: DataFrame, log: DataFrame, end: datetime) -> DataFrame:
+    """Complete log entries with the run's end, and with ids above all those in ``log``. Ids may leave gaps."""
+    return entries.withColumns(
+        {"log_id": next_id(log, "log_id") + F.monotonically_increasing_id(), "load_end_ts": at(end)}
+    )
 
 
 def log_attempts_since(warehouse: Warehouse, start: datetime, clock: Clock = utc_now) -> DataFrame:
@@ -56,5 +56,4 @@ def log_attempts_since(warehouse: Warehouse, start: datetime, clock: Clock = utc
     """
     warehouse.finish_interrupted_loads()
     entries = log_entries(attempts_since(warehouse.history.read(), start), start)
-    with Scratch(warehouse.spark) as scratch:
-        return warehouse.log.append(numbered_entries(entries, warehouse.log.read(), clock(), scratch))
+    return warehouse.log.append(numbered_entries(entries, warehouse.log.read(), clock()))

@@ -17,7 +17,7 @@ from quayside.loading.validation import OnError, check_files
 from quayside.schema import ENTITIES, FAILED, LOADED, Entity
 from quayside.session import concurrently
 from quayside.sources.landing import LandingArea
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import pin_scope
 from quayside.storage.warehouse import Warehouse
 
 
@@ -79,13 +79,13 @@ class Loader:
         """
         warehouse, start = self.warehouse, self.clock()
         load = f"{label}-{uuid4().hex}"
-        with Scratch(warehouse.spark) as scratch:
+        with pin_scope(warehouse.spark):
             files = pending(files, warehouse.history.read())
-            checked = check_files(self.landing, files, self.on_error, scratch)
+            checked = check_files(self.landing, files, self.on_error)
             if checked is None:
                 return None
 
-            records = {warehouse.staging(entity): checked.accepted_records(entity) for entity in checked.lines}
+            records = {warehouse.staging(entity): checked.accepted_records(entity) for entity in checked.entities}
             if self.on_error is OnError.QUARANTINE:
                 records[warehouse.quarantine] = checked.bad_records()
             concurrently(
@@ -95,7 +95,7 @@ class Loader:
             attempts = _attempts(checked.outcomes(), start)
             if self.logged:
                 entries = log_entries(attempts, start)
-                warehouse.log.prepare(numbered_entries(entries, warehouse.log.read(), self.clock(), scratch), load)
+                warehouse.log.prepare(numbered_entries(entries, warehouse.log.read(), self.clock()), load)
             warehouse.history.prepare(attempts, load)
         return load
 

@@ -1,59 +1,108 @@
-"""From lines of text to an entity's typed columns, or to the reasons why that fails."""
+"""From lines of text to an entity's typed columns, or to the reasons why that fails.
+
+The checks take rows of ``table_name`` and ``line_text`` and look the table's columns up as data. So
+the lines of all seven tables are checked in one pass, by one small plan.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions.conversion import QUOTING, fault_conditions, value_sql
-from quayside.schema import Entity, Field
+from quayside.functions.conversion import cast_sql, value_by_type_sql
+from quayside.functions.sql_text import quoted
+from quayside.schema import ENTITIES, Entity, Field
 from quayside.sources.csv_format import CsvFormat
 
+QUOTING, NUMBER, DATE, LENGTH, ENCODING = "quoting", "number", "date", "length", "encoding"
+
+NUMBER_TYPES = sorted({field.sql_type for entity in ENTITIES for field in entity.fields if field.is_number})
+
+# What decoding leaves in place of bytes that are not UTF-8.
+_INVALID_BYTES = "\N{REPLACEMENT CHARACTER}"
 
-def convert_fields(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
-    """Add ``well_formed`` and, for each source column, its field as ``<name>_text`` and its value."""
-    texts = csv_format.split(lines, [f"{name}_text" for name in entity.columns])
-    values = (f"{value_sql(f'{field.name}_text', field)} AS {field.name}" for field in entity.fields)
-    return texts.selectExpr("*", *values)
+# The days that exist in every year from 1000 to 2999.
+_EVERYDAY_DATE = "[12][0-9]{3}-(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 
+_FAULT_TYPE = "struct<column_position int, column_name string, reason string, raw_value string>"
 
-def reason_sql(field: Field) -> str:
-    """SQL over ``convert_fields`` for what is wrong with one field, null if nothing is."""
-    cases = (f"WHEN {condition} THEN '{reason}'" for reason, condition in _conditions(field).items())
-    return f"CASE {' '.join(cases)} END"
 
+def with_values(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
+    """Add the entity's typed columns. They only mean something on lines without ``faults``."""
+    values = (f"{cast_sql(field.name, field.sql_type)} AS {field.name}" for field in entity.fields)
+    return csv_format.split(lines, entity.columns).selectExpr(*lines.columns, *values)
 
-def parse_records(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
-    """Replace ``line_text`` by the entity's typed columns, ``fault`` and ``raw_line``.
 
-    The last two are null in a good record. In a bad one, ``fault`` has the ``column_name`` and the
-    ``reason`` of the first thing that is wrong.
+def faults(csv_format: CsvFormat) -> Column:
+    """The line's faults, in column order: ``column_position``, ``column_name``, ``reason``, ``raw_value``.
+
+    Broken quoting is the only fault of its line, at position 0. One pattern per table clears the
+    lines that are plainly good, and only the rest are taken apart field by field.
     """
-    cases = (
-        f"WHEN {condition} THEN struct('{field.name}' AS column_name, '{reason}' AS reason)"
-        for field in entity.fields
-        for reason, condition in _conditions(field).items()
-    )
-    broken = f"WHEN NOT well_formed THEN struct(NULL AS column_name, '{QUOTING}' AS reason)"
-    return (
-        convert_fields(lines, entity, csv_format)
-        .selectExpr(*lines.columns, *entity.columns, f"CASE {broken} {' '.join(cases)} END AS fault")
-        .selectExpr("* EXCEPT (line_text)", "if(fault IS NULL, NULL, line_text) AS raw_line")
+    cleared = " ".join(
+        f"WHEN '{entity.table}' THEN line_text RLIKE {quoted(plainly_good_pattern(entity, csv_format))}"
+        for entity in ENTITIES
     )
+    finding = f"struct(cell.spec.column_position, cell.spec.column_name, {_reason_sql()} AS reason, cell.raw_value)"
+    in_fields = f"filter(transform({cells_sql(csv_format)}, cell -> {finding}), found -> found.reason IS NOT NULL)"
+    broken = f"array(CAST((0, NULL, '{QUOTING}', NULL) AS {_FAULT_TYPE}))"
+    return F.expr(f"if(CASE table_name {cleared} END, array(), coalesce({in_fields}, {broken}))")
 
 
-def list_faults(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> DataFrame:
-    """Replace each line by a row per fault: ``column_position``, ``column_name``, ``reason``, ``raw_value``.
+def cells_sql(csv_format: CsvFormat) -> str:
+    """SQL for one cell per column of the line's table, or for null if the line's quoting is broken.
 
-    Broken quoting is a fault of the whole record, at position 0.
+    A cell has the field's ``raw_value`` and the column's ``spec``: its ``column_position``,
+    ``column_name``, ``sql_type`` and ``char_limit``.
     """
-    findings = [f"(0, NULL, if(well_formed, NULL, '{QUOTING}'), NULL)"] + [
-        f"({position}, '{field.name}', {reason_sql(field)}, string({field.name}_text))"
-        for position, field in enumerate(entity.fields, start=1)
-    ]
-    listed = f"inline(array({', '.join(findings)})) AS (column_position, column_name, reason, raw_value)"
-    others = [name for name in lines.columns if name != "line_text"]
-    return convert_fields(lines, entity, csv_format).selectExpr(*others, listed).where("reason IS NOT NULL")
+    fields = csv_format.fields_sql(max(len(entity.fields) for entity in ENTITIES))
+    cells = f"zip_with({_layouts_sql()}[table_name], {fields}, (spec, raw_value) -> struct(spec, raw_value))"
+    return f"filter({cells}, cell -> cell.spec IS NOT NULL)"
+
+
+def plainly_good_pattern(entity: Entity, csv_format: CsvFormat) -> str:
+    """A regular expression that matches nearly all good records of ``entity``, and no bad one."""
+    delimiter = re.escape(csv_format.delimiter)
+    first, *others = (_field_pattern(field, csv_format) for field in entity.fields)
+    return rf"\A{first}" + "".join(rf"(?:{delimiter}{field}|\z)" for field in [*others, ""])
+
+
+def _field_pattern(field: Field, csv_format: CsvFormat) -> str:
+    delimiter, quote = re.escape(csv_format.delimiter), re.escape(csv_format.quote)
+    tokens = csv_format.null_tokens
+    if field.is_text:
+        bare = f"(?!{quote})[^{delimiter}{_INVALID_BYTES}]{{0,{field.limit}}}+"
+        enclosed = f"(?:[^{quote}{_INVALID_BYTES}]|{quote}{quote}){{0,{field.limit}}}+"
+        tokens = [token for token in tokens if len(token) > field.limit]
+    elif field.is_date:
+        bare = enclosed = _EVERYDAY_DATE
+    else:
+        # With a digit to spare, a number fits however it rounds.
+        bare = enclosed = rf"[+-]?+[0-9]{{1,{field.whole_digits - 1}}}+(?:\.[0-9]++)?+"
+    nulls = "".join(f"|{re.escape(token)}" for token in tokens)
+    return f"(?:{bare}|{quote}(?:{enclosed}{nulls}){quote}{nulls})"
+
+
+def _reason_sql() -> str:
+    """Why a ``cell`` doesn't fit its column, null if it does."""
+    text, sql_type = "cell.raw_value", "cell.spec.sql_type"
+    value = value_by_type_sql(text, sql_type, [*NUMBER_TYPES, "date"], "string")
+    return f"""CASE
+        WHEN length({text}) > cell.spec.char_limit THEN '{LENGTH}'
+        WHEN {sql_type} = 'string' THEN if(contains({text}, '{_INVALID_BYTES}'), '{ENCODING}', NULL)
+        WHEN {text} IS NOT NULL AND {value} IS NULL THEN if({sql_type} = 'date', '{DATE}', '{NUMBER}')
+    END"""
+
 
+def _layouts_sql() -> str:
+    def layout(entity: Entity) -> str:
+        columns = (
+            f"({position}, '{field.name}', '{field.sql_type}', int({field.limit or 'NULL'}))"
+            for position, field in enumerate(entity.fields, start=1)
+        )
+        return f"'{entity.table}', array({', '.join(columns)})"
 
-def _conditions(field: Field) -> dict[str, str]:
-    return fault_conditions(f"{field.name}_text", field.name, field)
+    spec = "struct<column_position int, column_name string, sql_type string, char_limit int>"
+    return f"CAST(map({', '.join(map(layout, ENTITIES))}) AS map<string, array<{spec}>>)"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -12,15 +11,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.file_names import folder_of, table_of
 from quayside.loading.pending import files_of
-from quayside.loading.records import list_faults, parse_records
-from quayside.operators.unions import union_all
-from quayside.schema import ENTITIES, Entity, arranged, text, whole
-from quayside.session import concurrently
-from quayside.sources.landing import LINE_PLACE, LandingArea, Scan
-from quayside.storage.locations import read_from, written_to
-from quayside.storage.scratch import Scratch
-
-_BAD_LINE_FIELDS = (text("table_name"), text("file_name"), whole("record_number"), text("line_text"))
+from quayside.loading.records import faults, with_values
+from quayside.schema import ENTITIES, Entity
+from quayside.sources.csv_format import CsvFormat
+from quayside.sources.landing import LandingArea, Scan
+from quayside.storage.scratch import pin
 
 
 class OnError(Enum):
@@ -38,10 +33,11 @@ class OnError(Enum):
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """Files that have been read and judged: each entity's parsed ``lines``, and the ``faults`` of them all."""
+    """Files of ``entities`` that have been read and judged."""
 
-    lines: Mapping[Entity, DataFrame]
-    faults: Scan
+    entities: tuple[Entity, ...]
+    _scan: Scan
+    _csv_format: CsvFormat
 
     def outcomes(self) -> DataFrame:
         """One row for each file that was tried.
@@ -49,76 +45,77 @@ class CheckedFiles:
         It has ``file_name``, ``folder``, ``table_name``, ``modified_at``, ``records``, ``bad_records``,
         whether the file is ``accepted``, and the first ``error`` that affects it.
         """
-        return self.faults.files()
+        return self._scan.files()
 
     def accepted_records(self, entity: Entity) -> DataFrame:
         """The typed records that may be loaded, with ``file_name``, ``modified_at`` and ``record_number``."""
-        good_lines = self.lines[entity].where("fault.reason IS NULL")
-        return Scan(good_lines, self.faults.splits.where("accepted")).records("modified_at")
+        accepted = self._scan.where(lines=f"table_name = '{entity.table}' AND fault IS NULL", files="accepted")
+        return with_values(accepted.records("modified_at"), entity, self._csv_format)
 
     def bad_records(self) -> DataFrame:
         """The ``raw_line``, first ``column_name`` and ``reason``, table and lineage of each bad record."""
-        return self.faults.records("table_name").selectExpr("* EXCEPT (fault)", "fault.*")
+        return _bad_records(self._scan).withColumnRenamed("line_text", "raw_line")
 
 
-def check_files(
-    landing: LandingArea, files: DataFrame, on_error: OnError, scratch: Scratch, keep_values: bool = True
-) -> CheckedFiles | None:
+def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> CheckedFiles | None:
     """Read and judge ``files``, which are rows of the landing area's listing with a ``table_name``.
 
-    Each file is read once, into ``scratch``. So what gets stored is what was validated, even if a
-    sender changes the file meanwhile. All folders are judged in the same few jobs, however many there
-    are. None if there are no files.
+    Each file is read once, and pinned. So what gets stored is what was validated, even if a
+    sender changes the file meanwhile. All tables and folders are judged in the same few jobs, however
+    many there are. None if there are no files.
     """
-    paths = paths_by_entity(files)
+    entities, paths = _listed(files)
     if not paths:
         return None
-    folder = scratch.new_location()
-
-    def parse(entity: Entity) -> DataFrame:
-        parsed = parse_records(landing.lines(paths[entity]), entity, landing.csv_format)
-        return written_to(folder / entity.name, parsed if keep_values else parsed.drop(*entity.columns))
-
-    lines = concurrently(landing.spark, parse, paths)
-    all_lines = read_from(folder, landing.spark, lines[0].select(*LINE_PLACE, "fault", "raw_line").schema)
-    bad_lines = all_lines.where("fault.reason IS NOT NULL")
-    splits = _judged(_with_findings(Scan(bad_lines, landing.splits(all_lines))), on_error)
-    return CheckedFiles(dict(zip(paths, lines)), Scan(bad_lines, scratch.pin(splits)))
+    first_fault = F.get(faults(landing.csv_format), 0).dropFields("column_position", "raw_value")
+    scan = landing.scan(landing.lines(paths).withColumn("fault", first_fault))
+    judged = pin(_judged(_with_findings(scan), on_error))
+    return CheckedFiles(entities, Scan(scan.lines, judged), landing.csv_format)
 
 
 def find_faults(landing: LandingArea) -> DataFrame:
     """Dry run: every fault of every landed record, so that a sender can repair them all at once."""
-    scratch = Scratch.until_exit(landing.spark)
-    checked = check_files(landing, files_of(landing.files()), OnError.QUARANTINE, scratch, keep_values=False)
-    bad = checked.bad_records().withColumnRenamed("raw_line", "line_text") if checked else landing.spark.range(0)
-    bad = scratch.pin(arranged(bad, _BAD_LINE_FIELDS))
-    return union_all(
-        list_faults(bad.where(F.col("table_name") == entity.table).drop("table_name"), entity, landing.csv_format)
-        for entity in ENTITIES
-    )
+    lines = lines_of(landing).withColumn("faults", faults(landing.csv_format)).drop("line_text")
+    bad = landing.scan(lines).where(lines="size(faults) > 0").records()
+    return bad.selectExpr("file_name", "record_number", "inline(faults)")
 
 
 def raw_records(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """The ``line_text`` of each record in the files of ``entities``, with its table and lineage."""
-    paths = paths_by_entity(files_of(landing.files(), entities))
-    records = landing.scan([path for found in paths.values() for path in found]).records()
-    return records.withColumn("table_name", table_of("file_name"))
+    return landing.scan(lines_of(landing, entities)).records()
+
 
+def lines_of(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """The lines of the files of ``entities``. No other file is opened."""
+    return landing.lines(prefixes=[entity.file_prefix for entity in entities])
 
-def paths_by_entity(files: DataFrame) -> dict[Entity, list[str]]:
-    """The paths of ``files``, for each entity that has some. Spark's readers take files as a list of names."""
-    paths = defaultdict(list)
-    for table_name, path in files.select("table_name", "path").collect():
-        paths[table_name].append(path)
-    return {entity: paths[entity.table] for entity in ENTITIES if entity.table in paths}
 
+def _listed(files: DataFrame) -> tuple[tuple[Entity, ...], list[str]]:
+    """The entities that have ``files``, and the files' paths.
 
-def _with_findings(faults: Scan) -> DataFrame:
+    Spark's readers take files as a list of names, and keep such a list for every scan themselves.
+    """
+    listed = files.select("table_name", "path").collect()
+    tables = {file.table_name for file in listed}
+    return tuple(entity for entity in ENTITIES if entity.table in tables), [file.path for file in listed]
+
+
+def _bad_records(scan: Scan) -> DataFrame:
+    return scan.where(lines="fault.reason IS NOT NULL").records().selectExpr("* EXCEPT (fault)", "fault.*")
+
+
+def _with_findings(scan: Scan) -> DataFrame:
     """The splits, each with its file's ``folder``, ``table_name``, ``bad_records`` and first ``error``."""
-    errors = faults.records().selectExpr("file_name", "struct(file_name, record_number, fault.*) AS error")
-    findings = errors.groupBy("file_name").agg(F.count("*").alias("bad_records"), F.min("error").alias("error"))
+    findings = (
+        _bad_records(scan)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("bad_records"),
+            F.min(F.struct("file_name", "record_number", "column_name", "reason")).alias("error"),
+        )
+    )
     return (
-        faults.splits.join(findings, "file_name", "left")
+        scan.splits.join(findings, "file_name", "left")
         .fillna(0, ["bad_records"])
         .withColumns({"folder": folder_of("file_name"), "table_name": table_of("file_name")})
     )

@@ -10,7 +10,7 @@ from quayside.functions.times import at
 from quayside.operators.joins import lookup_join
 from quayside.operators.versions import current_rows
 from quayside.schema import LOAD_ORDER, moment
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import pin, pin_scope
 from quayside.storage.warehouse import MARTS, Warehouse
 
 _ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "total_amount", "shipping_cost", *LOAD_ORDER)
@@ -35,26 +35,36 @@ class DailySales:
 
         The mart is written first and the progress last, so a refresh that stops is simply run again.
         """
-        unread = self._unread(orders)
-        arrived = current_rows(unread, "order_id", _ORDER_COLUMNS, dates=F.collect_set("order_date"))
-        counted = self._counted.read() if self._counted.exists() else arrived.drop("dates").limit(0)
-        with Scratch(orders.sparkSession) as scratch:
-            changes = scratch.pin(_later_versions(arrived, counted))
-            if changes.isEmpty() and self._progress.exists():
-                return
-            touched = scratch.pin(changes.selectExpr("explode(dates) AS order_date").dropna().distinct())
-            changes = changes.drop("dates")
-            unchanged = lookup_join(counted, touched, "order_date", "left_semi").join(changes, "order_id", "left_anti")
-            days = touched.join(daily_totals(unchanged.unionByName(changes)), "order_date", "left")
-
-            self._days.upsert(days, delete=F.isnull("orders"))
-            self._counted.upsert(changes)
-            self._progress.replace(changes.agg(F.max("stg_load_ts").alias("read_until")))
+        arrived = current_rows(self._unread(orders), "order_id", _ORDER_COLUMNS)
+        with pin_scope(orders.sparkSession):
+            changes = self._apply(arrived) if self._progress.exists() else self._build(arrived)
+            if not changes.isEmpty():
+                self._progress.replace(changes.agg(F.max("stg_load_ts").alias("read_until")))
+
+    def _build(self, arrived: DataFrame) -> DataFrame:
+        self._counted.replace(arrived)
+        counted = self._counted.read()
+        self._days.replace(daily_totals(counted))
+        return counted
+
+    def _apply(self, arrived: DataFrame) -> DataFrame:
+        counted = self._counted.read()
+        changes = pin(_later_versions(arrived, counted))
+        if changes.isEmpty():
+            return changes
+        dates = changes.selectExpr("explode(array(order_date, counted_date)) AS order_date")
+        touched, changes = pin(dates.dropna().distinct()), changes.drop("counted_date")
+        unchanged = lookup_join(counted, touched, "order_date", "left_semi").join(changes, "order_id", "left_anti")
+        days = touched.join(daily_totals(unchanged.unionByName(changes)), "order_date", "left")
+        self._days.upsert(days, delete=F.isnull("orders"))
+        self._counted.upsert(changes)
+        return changes
 
     def _unread(self, orders: DataFrame) -> DataFrame:
         """The last instant is read again, because a later load may have been given the same time."""
-        read_until = self._progress.read().first().read_until if self._progress.exists() else None
-        return orders.where(F.col("stg_load_ts") >= at(read_until)) if read_until else orders
+        if not self._progress.exists():
+            return orders
+        return orders.where(F.col("stg_load_ts") >= at(self._progress.read().first().read_until))
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:
@@ -72,11 +82,11 @@ def daily_totals(orders: DataFrame) -> DataFrame:
 
 
 def _later_versions(arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """The arrived orders that follow the counted version, whose date is added to their ``dates``."""
+    """The arrived orders that follow the counted version, with that version's ``counted_date``."""
     place = f"struct({', '.join(LOAD_ORDER)})"
     before = counted.selectExpr("order_id", f"{place} AS counted_place", "order_date AS counted_date")
     return (
         arrived.join(before, "order_id", "left")
         .where(f"counted_place IS NULL OR {place} > counted_place")
-        .selectExpr(*_ORDER_COLUMNS, "array_append(dates, counted_date) AS dates")
+        .select(*_ORDER_COLUMNS, "counted_date")
     )

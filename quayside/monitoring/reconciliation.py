@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.loading.pending import files_of
-from quayside.loading.records import parse_records
+from quayside.loading.records import faults, with_values
 from quayside.operators.joins import lookup_join
 from quayside.operators.sequences import OrderedGroups
 from quayside.operators.unions import union_all
@@ -90,13 +90,14 @@ def files_against_staging(
         .agg(F.max("load_time").alias("stg_load_ts"))
     )
     loaded_lines = lookup_join(lines, newest_loads.drop("stg_load_ts"), "file_name", "inner")
-    records = pin(archived_records(loaded_lines.drop("modified_at")))
+    is_good = F.size(faults(csv_format)) == 0
+    records = pin(archived_records(loaded_lines.drop("modified_at")).withColumn("is_good", is_good))
 
     def compared(entity: Entity) -> DataFrame:
         of_table = F.col("table_name") == entity.table
         values = F.struct(*entity.columns)
-        in_file = parse_records(records.where(of_table), entity, csv_format).select(
-            "file_name", "record_number", "line_no", F.when(F.isnull("fault"), values).alias("in_file")
+        in_file = with_values(records.where(of_table), entity, csv_format).select(
+            "file_name", "record_number", "line_no", F.when(F.col("is_good"), values).alias("in_file")
         )
         rows = staging.staged(entity).withColumnsRenamed(
             {"stg_file_name": "file_name", "stg_row_number": "record_number"}

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import is_small, salted
 from quayside.schema import LOAD_ORDER
-from quayside.session import shuffle_partitions
-
-# Keys with at least this share of the rows are salted. Lesser skew is left to adaptive execution.
-HOT_SHARE = 0.01
+from quayside.storage.scratch import pin
 
 
 def lookup_join(
@@ -21,37 +19,26 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row, or a few, per key.
+    """Join ``rows`` to a ``lookup`` that has one row, or a few, per key. Unmatched lookup rows are dropped.
 
-    A lookup within the session's broadcast threshold is broadcast. Beyond it, rows with a hot or null
-    key are spread over many salts and the lookup's rows for those keys are repeated for each salt.
-    Adaptive execution would not do this by itself, because it leaves joins alone that reuse the
+    A lookup within the session's broadcast threshold is broadcast. Beyond it, hot keys are ``salted``.
+    Adaptive execution would not split them by itself, because it leaves joins alone that reuse the
     partitioning of an aggregation, as joins to current rows do.
-
-    Hot values are looked for in the first key column. ``keys_like`` may name a table that is cheaper
-    to read than ``rows`` and has the same hot values.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-
-    key = F.col(keys[0])
-    is_hot = key.isin(frequent_values(rows if keys_like is None else keys_like, keys[0], HOT_SHARE))
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    rows, lookup, keys = salted(rows, lookup, keys, keys_like)
+    return rows.join(lookup, keys, how).drop("_salt")
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> list:
-    """At most ``1 / share`` values, among them all that hold ``share`` of the column's non-null rows."""
-    return rows.where(f"{column} IS NOT NULL").freqItems([column], share).first()[0]
+def with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null ``keys`` some other row has too.
 
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    Such keys are usually few. They are pinned so that the planner can see it, and spare ``rows`` a shuffle.
+    """
+    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+    return lookup_join(rows, repeated if is_small(repeated) else pin(repeated), keys, "left_semi")
 
 
 def as_of_join(
@@ -66,29 +53,27 @@ def as_of_join(
     """Add ``columns`` from the last ``staged`` row of each row's ``key`` loaded on or before its ``day``.
 
     Where there is no such version, or no day, the columns are null; with ``or_first`` they come from
-    the key's first version instead. No row is compared with every version. Both sides are reduced to
-    one entry per key and day, so the calendar bounds the timeline along which versions are carried.
+    the key's first version instead. No row is compared with every version: both go on one timeline,
+    along which versions are carried forward. A key has at most one version per day there, so those of
+    a hot key are cheap to repeat for each of its salts.
     """
     version, order = F.struct(*columns), F.struct(*LOAD_ORDER)
-    changes = (
+    versions = (
         staged.where(f"{key} IS NOT NULL")
-        .groupBy(key, F.to_date("stg_load_ts").alias("_day"))
+        .groupBy(key, F.to_date("stg_load_ts").alias(day))
         .agg(F.max_by(version, order).alias("_closing"), F.min_by(version, order).alias("_opening"))
     )
-    questions = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"{day} AS _day").distinct()
+    asking, versions, keys = salted(rows, versions, [key], keys_like)
 
-    # A null day sorts before every version, and a day's version before the question about that day.
-    timeline = Window.partitionBy(key).orderBy("_day", F.isnull("_closing"))
+    # A null day sorts before every version, and a day's version before the rows of that day.
+    timeline = Window.partitionBy(*keys).orderBy(day, F.isnull("_closing"))
     in_force = F.last("_closing", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     if or_first:
         all_time = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         in_force = F.coalesce(in_force, F.first("_opening", ignorenulls=True).over(all_time))
-    answers = (
-        changes.unionByName(questions, allowMissingColumns=True)
+    return (
+        asking.unionByName(versions, allowMissingColumns=True)
         .withColumn("_version", in_force)
         .where("_closing IS NULL")
-        .select(key, F.array("_day").alias("_asked"), "_version.*")
+        .select(*rows.columns, "_version.*")
     )
-    # Wrapped in an array, a null day is equal to itself.
-    asking = rows.withColumn("_asked", F.array(day))
-    return lookup_join(asking, answers, [key, "_asked"], keys_like=keys_like).drop("_asked")

@@ -10,25 +10,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.session import shuffle_partitions
-from quayside.storage.scratch import Scratch, pin
+from quayside.storage.scratch import pin
 
 # Groups up to this size are never worth cutting into slices.
 SMALL_GROUP_ROWS = 100_000
 
 
-def assign_ids(
-    rows: DataFrame, name: str, order: Sequence[str], start: int = 1, scratch: Scratch | None = None
-) -> DataFrame:
+def assign_ids(rows: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
     """Add the column ``name``, which counts from ``start`` without gaps, in ``order``.
 
     The rows are sorted by range and each partition numbers its own. Only one count per partition is
     collected, to shift each partition's numbers past those of the partitions before it.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = pin(
-        ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _counter"),
-        scratch,
-    )
+    counted = pin(ordered.withColumns({"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}))
     parts = sorted(counted.groupBy("_part").agg(F.min("_counter"), F.count("*")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 0)
     for part, first_counter, size in parts:

@@ -20,6 +20,11 @@ def built(spark: SparkSession, snapshot_dir: str, build: builds.Build, as_of: da
     return build.run(sandbox.warehouse, as_of, sandbox.snapshot)
 
 
+def dim_date(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The date dimension, covering every day that an order can join to."""
+    return built(spark, snapshot_dir, builds.DIM_DATE)
+
+
 def dim_product(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The product dimension."""
     return built(spark, snapshot_dir, builds.DIM_PRODUCT)

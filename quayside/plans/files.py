@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import whole_seconds
-from quayside.loading.pending import file_states, files_of
+from quayside.loading.pending import file_states
+from quayside.loading.preview import pending_changes
 from quayside.loading.validation import find_faults, raw_records
 from quayside.plans.sandbox import Sandbox
 from quayside.quality import deliveries, landed_fields
 from quayside.schema import ENTITIES, ORDERS, Entity, text, whole
-from quayside.sources.archive import archived_files, archived_records
+from quayside.sources.archive import archived_files, archived_records, pack
 from quayside.sources.export import export_csv, export_entities, read_multiline, written_records
 from quayside.sources.snapshot import Snapshot
 
@@ -31,6 +32,22 @@ def pending_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return file_states(archived_files(snapshot.lines()), snapshot.history())
 
 
+def pending_change_preview(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How many records of each pending file would be new, would change a staged row, or would change nothing."""
+    sandbox = Sandbox(spark, snapshot_dir).land()
+    return pending_changes(sandbox.landing, sandbox.snapshot, sandbox.snapshot.history())
+
+
+def delivery_completeness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Which tables each delivery lacks, and which of its numbered parts."""
+    return deliveries.completeness(archived_files(Snapshot(spark, snapshot_dir).lines()))
+
+
+def archive_landing_area(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The landed files, plain and compressed, read back into one table of numbered lines."""
+    return pack(Sandbox(spark, snapshot_dir).land().landing)
+
+
 def csv_format_scan(spark: SparkSession, snapshot_dir: str, fields: int = 12) -> DataFrame:
     """Every record of every landed file as numbered text fields, with its lineage."""
     names = [f"field_{position}" for position in range(1, fields + 1)]
@@ -45,7 +62,8 @@ def stage_prefix_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def gzip_csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How many records, and bytes of records, each file holds once it is decompressed."""
-    scan = Sandbox(spark, snapshot_dir).land().landing.scan()
+    landing = Sandbox(spark, snapshot_dir).land().landing
+    scan = landing.scan(landing.lines())
     sizes = scan.records().groupBy("file_name").agg(F.expr("sum(octet_length(line_text)) AS record_bytes"))
     return (
         scan.files()
@@ -58,8 +76,7 @@ def gzip_csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def positional_projection(spark: SparkSession, snapshot_dir: str, entity: Entity = ORDERS) -> DataFrame:
     """An entity's landed fields, still as text, under the columns that their positions bind them to."""
     landing = Sandbox(spark, snapshot_dir).land().landing
-    fields = landing.csv_format.split(raw_records(landing, [entity]), entity.columns)
-    return fields.select("file_name", "record_number", *entity.columns)
+    return landing.text_fields(entity.columns, [entity.file_prefix]).drop("well_formed")
 
 
 def null_tokens(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -111,7 +128,7 @@ def csv_export(spark: SparkSession, snapshot_dir: str, gzip: bool = False) -> Da
     """Export all seven staging tables, and return each record as it was written."""
     sandbox = Sandbox(spark, snapshot_dir)
     export_entities({entity: sandbox.snapshot.staged(entity) for entity in ENTITIES}, sandbox.landing, gzip)
-    return files_of(written_records(sandbox.landing)).select("table_name", "record_text")
+    return written_records(sandbox.landing)
 
 
 def csv_multiline_round_trip(spark: SparkSession, snapshot_dir: str) -> DataFrame:

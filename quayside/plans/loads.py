@@ -13,13 +13,14 @@ from quayside.functions.file_names import folder_of
 from quayside.loading.load_log import attempts_since
 from quayside.loading.loader import Loader, LoadError
 from quayside.loading.pending import files_of
-from quayside.loading.purge import purge_superseded
 from quayside.loading.runs import first_load, load_all
+from quayside.loading.upkeep import compact, purge_superseded, roll_back
 from quayside.loading.validation import OnError
+from quayside.monitoring.reconciliation import history_against_staging
 from quayside.operators.sequences import assign_ids, next_id
-from quayside.plans.sandbox import NOW, Sandbox, before_and_after, held_clock, per_file
+from quayside.plans.sandbox import MIDWAY, NOW, Sandbox, before_and_after, held_clock, per_file
 from quayside.schema import (
-    AUDIT_COLUMNS,
+    AUDIT_FIELDS,
     CATEGORIES,
     CUSTOMERS,
     ENTITIES,
@@ -33,7 +34,7 @@ from quayside.schema import (
     Entity,
     whole,
 )
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import pin_scope
 from quayside.storage.warehouse import CORE
 
 
@@ -220,12 +221,25 @@ def purge_superseded_loads(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return table.read()
 
 
+def compact_staging_table(spark: SparkSession, snapshot_dir: str, entity: Entity = ORDERS) -> DataFrame:
+    """A staging table after it was rewritten as few files in load order. No row changes."""
+    table = Sandbox(spark, snapshot_dir).restore(entity).warehouse.staging(entity)
+    compact(table)
+    return table.read()
+
+
+def roll_back_loads(spark: SparkSession, snapshot_dir: str, moment: datetime = MIDWAY) -> DataFrame:
+    """Undo all loads after ``moment``, and check those that remain against the history that remains."""
+    warehouse = Sandbox(spark, snapshot_dir).restore(*ENTITIES, history=True).warehouse
+    roll_back(warehouse, moment)
+    return history_against_staging(warehouse.history.read(), warehouse)
+
+
 def surrogate_ids(spark: SparkSession, snapshot_dir: str, cut: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Append the items staged before ``cut``, and then the rest, under ids that count on without gaps."""
     sandbox = Sandbox(spark, snapshot_dir)
-    table = sandbox.warehouse.table(CORE, "numbered_items", [whole("row_id"), *ORDER_ITEMS.staged_fields])
-    table.create()
-    for batch in before_and_after(sandbox.snapshot.staged(ORDER_ITEMS), cut):
-        with Scratch(spark) as scratch:
-            table.append(assign_ids(batch, "row_id", LOAD_ORDER, next_id(table.read(), "row_id"), scratch))
-    return table.read().select("row_id", "item_id", *AUDIT_COLUMNS)
+    table = sandbox.warehouse.table(CORE, "item_rows", [whole("row_id"), whole("item_id"), *AUDIT_FIELDS]).create()
+    for batch in before_and_after(sandbox.snapshot.staged(ORDER_ITEMS).select("item_id", *LOAD_ORDER), cut):
+        with pin_scope(spark):
+            table.append(assign_ids(batch, "row_id", LOAD_ORDER, next_id(table.read(), "row_id")))
+    return table.read()

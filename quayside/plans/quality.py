@@ -21,6 +21,11 @@ def duplicate_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return profile.duplicate_keys(Snapshot(spark, snapshot_dir))
 
 
+def missing_id_ranges(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The stretches of ids that never reached staging, although the source counts them without gaps."""
+    return profile.missing_ids(Snapshot(spark, snapshot_dir))
+
+
 def orphan_references(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The parents that are missing, or were loaded after their children."""
     return integrity.orphans(Snapshot(spark, snapshot_dir))

@@ -18,7 +18,7 @@ from quayside.session import concurrently
 from quayside.sources.archive import unpack
 from quayside.sources.landing import LandingArea
 from quayside.sources.snapshot import Snapshot
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import folder_until_exit
 from quayside.storage.warehouse import Warehouse
 
 # Plans hold the clock at the time of the snapshot, so that their results can be repeated.
@@ -37,7 +37,7 @@ class Sandbox:
     """An empty warehouse and landing area on shared storage. They last until the application exits."""
 
     def __init__(self, spark: SparkSession, snapshot_dir: str):
-        root = Scratch.until_exit(spark).new_location()
+        root = folder_until_exit(spark)
         self.snapshot = Snapshot(spark, snapshot_dir)
         self.warehouse = Warehouse(spark, root / "warehouse", prefix=f"sandbox_{uuid4().hex[:12]}_")
         self.landing = LandingArea(spark, root / "landing")
@@ -80,12 +80,6 @@ def per_file(rows: DataFrame, *aggregates: str) -> DataFrame:
     return rows.groupBy(F.col("stg_file_name").alias("file_name")).agg(*map(F.expr, aggregates))
 
 
-def in_instalments(rows: DataFrame, keys: Iterable[str], count: int) -> list[DataFrame]:
-    """All of ``rows``, dealt by ``keys`` into ``count`` parts that follow no order of time."""
-    instalment = F.width_bucket(F.hash(*keys), F.lit(-(2**31)), F.lit(2**31), count)
-    return [rows.where(instalment == number) for number in range(1, count + 1)]
-
-
 def before_and_after(staged: DataFrame, time: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows staged before ``time``, and all the others."""
     earlier = F.col("stg_load_ts") < at(time)

@@ -7,14 +7,20 @@ tables. The tests compare every plan that has such a file with it.
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
 
-def statements() -> dict[str, str]:
-    """A complete statement for each plan that has one, by the plan's name."""
-    return {name: with_shared_parts(query) for name, query in _queries_in(_FOLDER).items()}
+def stated_plans() -> list[str]:
+    """The names of the plans that have a statement."""
+    return list(_queries_in(_FOLDER))
+
+
+def statement(plan: str) -> str:
+    """The complete statement for the plan of this name."""
+    return with_shared_parts(_queries_in(_FOLDER)[plan])
 
 
 def with_shared_parts(query: str) -> str:
@@ -32,5 +38,6 @@ def with_shared_parts(query: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{query})" if used else query
 
 
+@cache
 def _queries_in(folder: Path) -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}

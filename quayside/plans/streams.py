@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.sandbox import Sandbox, held_clock, in_instalments, per_file
+from quayside.plans.sandbox import Sandbox, held_clock, per_file
 from quayside.schema import ORDER_ITEMS, ORDERS, Entity
 from quayside.session import concurrently
 from quayside.sources.archive import unpack
@@ -15,7 +15,7 @@ from quayside.storage.tables import Table
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming import live_tables
 from quayside.streaming.ingest import start_ingest
-from quayside.streaming.live_tables import LiveAggregate, LiveFeed
+from quayside.streaming.sinks import DistinctFeed, LiveAggregate
 
 INSTALMENTS = 3
 
@@ -28,7 +28,7 @@ def continuous_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     def drain() -> None:
         start_ingest(warehouse, sandbox.landing, every=None, clock=held_clock).awaitTermination()
 
-    for delivery in in_instalments(sandbox.snapshot.lines(), ["file_name"], 2):
+    for delivery in _in_instalments(sandbox.snapshot.lines(), ["file_name"], 2):
         unpack(delivery, sandbox.landing)
         drain()
     drain()
@@ -78,18 +78,18 @@ def _replay_log(sandbox: Sandbox, live: LiveAggregate) -> DataFrame:
     return _replay(sandbox.warehouse, live, {sandbox.warehouse.log: sandbox.snapshot.log()})
 
 
-def _replay_staging(sandbox: Sandbox, live: LiveAggregate | LiveFeed, *entities: Entity) -> DataFrame:
+def _replay_staging(sandbox: Sandbox, live: LiveAggregate | DistinctFeed, *entities: Entity) -> DataFrame:
     inputs = {sandbox.warehouse.staging(entity): sandbox.snapshot.staged(entity) for entity in entities}
     return _replay(sandbox.warehouse, live, inputs)
 
 
-def _replay(warehouse: Warehouse, live: LiveAggregate | LiveFeed, inputs: Mapping[Table, DataFrame]) -> DataFrame:
+def _replay(warehouse: Warehouse, live: LiveAggregate | DistinctFeed, inputs: Mapping[Table, DataFrame]) -> DataFrame:
     """Write all instalments aside, then show the stream one at a time."""
     batches = [f"instalment-{number}" for number in range(INSTALMENTS)]
     writes = [
         (table, instalment, batch)
         for table, rows in inputs.items()
-        for instalment, batch in zip(in_instalments(rows, rows.columns, INSTALMENTS), batches)
+        for instalment, batch in zip(_in_instalments(rows, rows.columns, INSTALMENTS), batches)
     ]
     concurrently(warehouse.spark, lambda write: Table.prepare(*write), writes)
     for batch in batches:
@@ -97,3 +97,9 @@ def _replay(warehouse: Warehouse, live: LiveAggregate | LiveFeed, inputs: Mappin
             table.publish(batch)
         live.start(warehouse, every=None).awaitTermination()
     return live.table(warehouse).read()
+
+
+def _in_instalments(rows: DataFrame, keys: Iterable[str], count: int) -> list[DataFrame]:
+    """All of ``rows``, dealt by ``keys`` into ``count`` parts that follow no order of time."""
+    instalment = F.width_bucket(F.hash(*keys), F.lit(-(2**31)), F.lit(2**31), count)
+    return [rows.where(instalment == number) for number in range(1, count + 1)]

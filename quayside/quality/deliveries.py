@@ -1,18 +1,46 @@
-"""Warnings about archived files that would load without complaint, but wrongly."""
+"""Warnings about deliveries that would load without complaint, but wrongly."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.file_names import folder_of
 from quayside.functions.text import ascii_lower
 from quayside.loading.pending import files_of
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, with_repeated
 from quayside.schema import ENTITIES
 from quayside.sources.archive import archived_records
 from quayside.sources.csv_format import is_filled, without_line_end
 from quayside.storage.scratch import pin
 
+# The number in a name such as orders.csv.0002 or orders.csv.0002.gz.
+_PART_NUMBER = r"\.csv\.0*([1-9][0-9]{0,8})(?:\.gz)?\z"
+
+
+def completeness(files: DataFrame) -> DataFrame:
+    """For each folder that delivers to some table, and each of the seven tables, what has come.
+
+    ``verdict`` is ``absent`` (no file), ``has_gaps`` (``missing_parts`` of the numbers from 1 to
+    ``last_part`` have no file) or ``present``.
+    """
+    part = F.regexp_extract("file_name", _PART_NUMBER, 1).try_cast("bigint")
+    delivered = files_of(files).withColumns({"folder": folder_of("file_name"), "part": part})
+    tables = F.lit([entity.table for entity in ENTITIES])
+    verdict = "CASE WHEN files = 0 THEN 'absent' WHEN missing_parts > 0 THEN 'has_gaps' ELSE 'present' END"
+    own = "FILTER (WHERE table_name = expected)"
+    return (
+        delivered.withColumn("expected", F.explode(tables))
+        .groupBy("folder", "expected")
+        .agg(
+            F.expr(f"count(*) {own} AS files"),
+            F.expr(f"max(part) {own} AS last_part"),
+            F.expr(f"coalesce(max(part) {own}, 0) - count(DISTINCT part) {own} AS missing_parts"),
+        )
+        .withColumnRenamed("expected", "table_name")
+        .withColumn("verdict", F.expr(verdict))
+    )
+
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """Compare each file's header with its table's columns. Loads bind by position and never read it.
@@ -49,8 +77,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     """
     alike = ["checksum", "records", "table_name"]
     files = pin(_unordered_checksums(lines))
-    repeated = files.groupBy(alike).count().where("count > 1")
-    suspects = pin(lookup_join(files, repeated, alike, "left_semi").select("file_name"))
+    suspects = with_repeated(files, alike).select("file_name")
 
     halves = ", ".join(f"bit_xor(xxhash64({half}, record_number, line_text))" for half in (1, 2))
     digests = (

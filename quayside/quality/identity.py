@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import ascii_lower, digits_of, near_spellings, plain_words
 from quayside.operators.components import linked_groups
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, with_repeated
 from quayside.operators.versions import current_rows
 from quayside.storage.scratch import pin
 
@@ -34,7 +34,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     accounts = pin(current_rows(customers, "customer_id", ["email", "phone"]))
     email = F.when(F.col("email").contains("@"), ascii_lower(F.trim("email")))
     # An e-mail key holds an @ and a phone key only digits, so the two kinds never meet.
-    keys = accounts.select(F.col("customer_id").alias("node"), F.explode(F.array(email, digits_of("phone"))).alias("key"))
+    key = F.explode(F.array(email, digits_of("phone")))
+    keys = accounts.select(F.col("customer_id").alias("node"), key.alias("key"))
     groups = linked_groups(keys.where("key != ''")).withColumnRenamed("node", "customer_id")
     return accounts.join(groups, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
@@ -50,7 +51,7 @@ def probable_persons(customers: DataFrame) -> DataFrame:
     does a contact that differently named people share.
     """
     accounts = pin(_comparable_accounts(customers))
-    signatures = pin(_shared(_signatures(accounts), "key"))
+    signatures = pin(with_repeated(_signatures(accounts), ["key"]))
     evidence = signatures.groupBy("node").agg(
         F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_by")
     )
@@ -99,14 +100,8 @@ def _signatures(accounts: DataFrame) -> DataFrame:
         f"struct('{rule}' AS rule, '{number}:' || {exact} AS exact, {near} AS near)"
         for number, (rule, (exact, near)) in enumerate(MATCH_RULES.items())
     )
-    candidates = _shared(accounts.selectExpr("node", f"inline(array({clues}))").dropna(), "exact")
+    candidates = with_repeated(accounts.selectExpr("node", f"inline(array({clues}))").dropna(), ["exact"])
     spellings = F.when(F.length("near") < _SHORTEST_WITH_TYPO, F.array("near")).otherwise(near_spellings("near"))
     return candidates.withColumn("spelling", F.explode(spellings)).selectExpr(
         "node", "rule", "exact || ':' || spelling AS key"
     )
-
-
-def _shared(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value of ``column`` some other row has too."""
-    repeated = pin(rows.groupBy(column).count().where("count > 1").select(column))
-    return lookup_join(rows, repeated, column, "left_semi")

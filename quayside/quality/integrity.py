@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside import rules
 from quayside.functions.amounts import MONEY_TOTAL, money_total
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import quoted_list
 from quayside.operators.unions import union_all
 from quayside.operators.versions import current_rows
 from quayside.schema import (
@@ -37,7 +37,7 @@ FOREIGN_KEYS = (
 
 
 def _one_of(column: str, codes: Sequence[str]) -> str:
-    return f"{column} IN ({', '.join(map(quoted, codes))})"
+    return f"{column} IN ({quoted_list(codes)})"
 
 
 def _within(column: str, ends: tuple[int, int]) -> str:

@@ -1,41 +1,41 @@
-"""What a load would make of the landed fields, column by column, without loading anything."""
+"""What a load would make of the landed fields, column by column, without loading anything.
+
+All functions take ``records`` with the columns ``table_name`` and ``line_text``, and read them once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quayside.functions.conversion import LENGTH
-from quayside.loading.records import convert_fields, reason_sql
-from quayside.operators.unions import union_all
-from quayside.schema import ENTITIES, Entity, Field
+from quayside.functions.conversion import value_by_type_sql
+from quayside.loading.records import NUMBER_TYPES, cells_sql
 from quayside.sources.csv_format import CsvFormat
 
-# The functions below take ``records`` with the columns ``table_name`` and ``line_text``.
+_COLUMN = ("table_name", "column_name")
 
 
 def null_spellings(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """How many ``fields`` of each column become null, by ``spelling``, which is null for a missing field."""
-    literal = replace(csv_format, null_tokens=())
-    cells = _cells(records, literal, lambda field: True, "string")
     return (
-        cells.where(f"{csv_format.null_if_token_sql('text')} IS NULL")
-        .groupBy("table_name", "column_name", F.col("text").alias("spelling"))
+        _cells(records, replace(csv_format, null_tokens=()))
+        .where(f"{csv_format.null_if_token_sql('raw_value')} IS NULL")
+        .groupBy(*_COLUMN, F.col("raw_value").alias("spelling"))
         .agg(F.count("*").alias("fields"))
     )
 
 
 def number_conversions(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Per number column: the fields that convert, that lose digits doing so and that are rejected."""
-    fraction_digits = "length(trim(TRAILING '0' FROM split_part({}, '.', 2)))"
-    loses_digits = f"{fraction_digits.format('text')} > {fraction_digits.format('string(value)')}"
-    return _by_column(_cells(records, csv_format, lambda field: field.is_number, "decimal(21,2)")).agg(
+    lost_digits = "substr(substring_index(raw_value, '.', -1), if(sql_type = 'bigint', 1, 3))"
+    is_rounded = f"value IS NOT NULL AND contains(raw_value, '.') AND replace({lost_digits}, '0') != ''"
+    return _converted(records, csv_format, NUMBER_TYPES, "decimal(21,2)").agg(
         F.count("value").alias("converted"),
-        F.expr(f"count_if({loses_digits}) AS rounded"),
-        F.count("fault").alias("rejected"),
+        F.expr(f"count_if({is_rounded}) AS rounded"),
+        F.expr("count(raw_value) - count(value) AS rejected"),
         F.min("value").alias("least"),
         F.max("value").alias("greatest"),
     )
@@ -43,9 +43,9 @@ def number_conversions(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
 
 def date_conversions(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Per date column: the fields that convert and that are rejected, and the days that they span."""
-    return _by_column(_cells(records, csv_format, lambda field: field.is_date, "date")).agg(
+    return _converted(records, csv_format, ["date"], "date").agg(
         F.count("value").alias("converted"),
-        F.count("fault").alias("rejected"),
+        F.expr("count(raw_value) - count(value) AS rejected"),
         F.min("value").alias("earliest"),
         F.max("value").alias("latest"),
     )
@@ -53,27 +53,24 @@ def date_conversions(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
 
 def text_lengths(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Per text column: its limit, its longest field, and the fields that reach and that pass the limit."""
-    return _by_column(_cells(records, csv_format, lambda field: field.is_text, "string"), "char_limit").agg(
-        F.expr("max(length(text)) AS longest"),
-        F.expr("count_if(length(text) = char_limit) AS at_limit"),
-        F.expr(f"count_if(fault = '{LENGTH}') AS over_limit"),
+    return (
+        _cells(records, csv_format)
+        .where("sql_type = 'string'")
+        .groupBy(*_COLUMN, "char_limit")
+        .agg(
+            F.expr("max(length(raw_value)) AS longest"),
+            F.expr("count_if(length(raw_value) = char_limit) AS at_limit"),
+            F.expr("count_if(length(raw_value) > char_limit) AS over_limit"),
+        )
     )
 
 
-def _by_column(cells: DataFrame, *more: str) -> GroupedData:
-    return cells.groupBy("table_name", "column_name", *more)
+def _converted(records: DataFrame, csv_format: CsvFormat, sql_types: Sequence[str], result_type: str) -> GroupedData:
+    """The cells of columns of ``sql_types`` with their ``value``, grouped by column."""
+    value = F.expr(value_by_type_sql("raw_value", "sql_type", sql_types, result_type))
+    cells = _cells(records, csv_format).where(F.col("sql_type").isin(*sql_types))
+    return cells.withColumn("value", value).groupBy(*_COLUMN)
 
 
-def _cells(records: DataFrame, csv_format: CsvFormat, wanted: Callable[[Field], bool], sql_type: str) -> DataFrame:
-    """The ``text``, ``value`` and ``fault`` of each wanted field of each well-formed record."""
-
-    def cells(entity: Entity) -> DataFrame:
-        structs = ", ".join(
-            f"struct('{field.name}' AS column_name, {field.limit or 0} AS char_limit, {field.name}_text AS text, "
-            f"CAST({field.name} AS {sql_type}) AS value, {reason_sql(field)} AS fault)"
-            for field in filter(wanted, entity.fields)
-        )
-        fields = convert_fields(records.where(F.col("table_name") == entity.table), entity, csv_format)
-        return fields.selectExpr("table_name", f"inline(if(well_formed, array({structs}), NULL))")
-
-    return union_all(cells(entity) for entity in ENTITIES if any(map(wanted, entity.fields)))
+def _cells(records: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    return records.selectExpr("table_name", f"inline({cells_sql(csv_format)})").select("*", "spec.*")

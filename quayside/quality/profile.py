@@ -1,4 +1,4 @@
-"""What the staging tables hold: the shape of each column, and the ids that came more than once."""
+"""What the staging tables hold: the shape of each column, and the ids that came twice or never."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.amounts import unit_total
+from quayside.operators.joins import with_repeated
+from quayside.operators.sequences import OrderedGroups
 from quayside.operators.unions import union_all
 from quayside.schema import ENTITIES, Entity, Field, Staging
+from quayside.storage.scratch import pin
 
 # Columns are profiled in families that share a type wide enough for all of them.
 _FAMILIES: dict[str, Callable[[Field], bool]] = {
@@ -19,6 +22,12 @@ _FAMILIES: dict[str, Callable[[Field], bool]] = {
     "string": lambda field: field.is_text,
 }
 
+# Values are counted under a number for their column, which is quicker to group by than two names.
+_COLUMN_NUMBERS = {
+    column: number
+    for number, column in enumerate((entity.table, name) for entity in ENTITIES for name in entity.columns)
+}
+
 
 def column_profile(staging: Staging) -> DataFrame:
     """Nulls, exact distinct values, range and longest text of every source column.
@@ -27,27 +36,29 @@ def column_profile(staging: Staging) -> DataFrame:
     """
     tables = {entity: staging.staged(entity) for entity in ENTITIES}
     profiles = union_all(_profile_family(tables, sql_type) for sql_type in _FAMILIES)
-    names = ", ".join(f"('{entity.table}', '{name}')" for entity in ENTITIES for name in entity.columns)
-    every_column = profiles.sparkSession.sql(f"VALUES {names} AS columns (table_name, column_name)")
-    return every_column.join(profiles, ["table_name", "column_name"], "left").fillna(
-        0, ["total_rows", "null_rows", "distinct_values"]
+    names = ", ".join(f"({number}, '{table}', '{column}')" for (table, column), number in _COLUMN_NUMBERS.items())
+    return (
+        profiles.sparkSession.sql(f"VALUES {names} AS columns (number, table_name, column_name)")
+        .join(profiles, "number", "left")
+        .fillna(0, ["total_rows", "null_rows", "distinct_values"])
+        .drop("number")
     )
 
 
 def _profile_family(tables: dict[Entity, DataFrame], sql_type: str) -> DataFrame:
     def cells(entity: Entity, names: list[str]) -> DataFrame:
-        values = (f"CAST({name} AS {sql_type}) AS {name}" for name in names)
-        rows = tables[entity].selectExpr(f"'{entity.table}' AS table_name", *values)
-        return rows.unpivot("table_name", names, "column_name", "value")
+        values = (F.col(name).cast(sql_type).alias(str(_COLUMN_NUMBERS[entity.table, name])) for name in names)
+        stacked = tables[entity].select(*values).unpivot([], None, "number", "value")
+        return stacked.selectExpr("int(number) AS number", "value")
 
     belongs = _FAMILIES[sql_type]
     members = {entity: [field.name for field in entity.fields if belongs(field)] for entity in tables}
     length = F.length("value") if sql_type == "string" else F.lit(None).cast("int")
     return (
         union_all(cells(entity, names) for entity, names in members.items() if names)
-        .groupBy("table_name", "column_name", "value")
+        .groupBy("number", "value")
         .count()
-        .groupBy("table_name", "column_name")
+        .groupBy("number")
         .agg(
             F.sum("count").alias("total_rows"),
             unit_total(F.when(F.isnull("value"), F.col("count"))).alias("null_rows"),
@@ -64,8 +75,7 @@ def duplicate_keys(staging: Staging) -> DataFrame:
 
     def repeated(entity: Entity) -> DataFrame:
         return (
-            staging.staged(entity)
-            .where(f"{entity.key} IS NOT NULL")
+            with_repeated(staging.staged(entity), [entity.key])
             .groupBy(F.col(entity.key).alias("entity_id"))
             .agg(
                 F.count("*").alias("copies"),
@@ -79,3 +89,29 @@ def duplicate_keys(staging: Staging) -> DataFrame:
         )
 
     return union_all(map(repeated, ENTITIES))
+
+
+def missing_ids(staging: Staging) -> DataFrame:
+    """Each stretch of ids, from ``first_missing`` to ``last_missing``, between two ids that a table has.
+
+    Every 64 consecutive ids are folded into one bit mask before anything is shuffled or sorted.
+    """
+    ids = union_all(
+        staging.staged(entity).selectExpr(f"'{entity.table}' AS table_name", f"{entity.key} AS id")
+        for entity in ENTITIES
+    )
+    masks = pin(
+        ids.dropna()
+        .groupBy("table_name", F.expr("id & ~63 AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS mask"), F.max("id").alias("last_id"))
+    )
+    chained = OrderedGroups.of(masks, ["table_name"], ["base"]).with_previous("id_before", F.col("last_id"))
+    present = "filter(sequence(base, last_id), id -> bit_get(mask, int(id - base)) = 1)"
+    neighbours = "zip_with(array_prepend(ids, id_before), ids, (lower, upper) -> struct(lower, upper))"
+    return (
+        chained.rows.where("mask != -1 OR id_before + 1 < base")
+        .withColumn("ids", F.expr(present))
+        .selectExpr("table_name", f"inline({neighbours})")
+        .where("try_add(lower, 1) < upper")
+        .selectExpr("table_name", "lower + 1 AS first_missing", "upper - 1 AS last_missing")
+    )

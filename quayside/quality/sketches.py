@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import month_of
-from quayside.operators.joins import frequent_values
 from quayside.operators.unions import union_all
 from quayside.schema import ORDER_ITEMS, ORDERS, Entity, Staging
 
@@ -28,7 +27,8 @@ def hot_keys(staging: Staging, share: float = 0.01) -> DataFrame:
 
     def hot(entity: Entity, column: str) -> DataFrame:
         rows = staging.staged(entity).where(f"{column} IS NOT NULL")
-        candidate = F.when(F.col(column).isin(frequent_values(rows, column, share / 2)), F.col(column))
+        candidates = rows.freqItems([column], share / 2).first()[0]
+        candidate = F.when(F.col(column).isin(candidates), F.col(column))
         return (
             rows.groupBy(candidate.alias("key_value"))
             .agg(F.count("*").alias("estimated_rows"))

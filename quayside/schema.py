@@ -44,6 +44,12 @@ class Field:
     def is_number(self) -> bool:
         return isinstance(self.data_type, (LongType, DecimalType))
 
+    @property
+    def whole_digits(self) -> int:
+        """The most digits that a number in this column has before the point."""
+        kind = self.data_type
+        return kind.precision - kind.scale if isinstance(kind, DecimalType) else len(str(2**63))
+
     @property
     def ddl(self) -> str:
         declared = f"`{self.name}` {f'varchar({self.limit})' if self.limit else self.sql_type}"
@@ -93,6 +99,8 @@ AUDIT_COLUMNS = tuple(field.name for field in AUDIT_FIELDS)
 # Staging only ever appends. These columns put the versions of an id in the order they arrived.
 LOAD_ORDER = ("stg_load_ts", "stg_file_name", "stg_row_number")
 
+FILE_EXTENSION = ".csv"
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -107,7 +115,7 @@ class Entity:
 
     @property
     def file_prefix(self) -> str:
-        return f"{self.name}.csv"
+        return self.name + FILE_EXTENSION
 
     @property
     def key(self) -> str:
@@ -229,6 +237,9 @@ LOG_FIELDS = (
     text("file_name", 500),
 )
 
+ARCHIVE_TABLE = "stage_lines"
+ARCHIVE_FIELDS = (text("file_name", 500), whole("line_no"), text("line_text"), moment("modified_at"))
+
 QUARANTINE_TABLE = "stg_quarantine"
 QUARANTINE_FIELDS = (
     text("table_name", 100),

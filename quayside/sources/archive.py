@@ -6,17 +6,20 @@ gaps, ``line_text`` without its line feed, and ``modified_at``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.file_names import stored_name
 from quayside.functions.times import epoch_millis
 from quayside.operators.sequences import OrderedGroups
+from quayside.session import shuffle_partitions
 from quayside.sources import task_files
 from quayside.sources.csv_format import is_filled, without_line_end
-from quayside.sources.landing import LandingArea, stored_name
-from quayside.storage.scratch import Scratch
+from quayside.sources.landing import LandingArea
+from quayside.storage.scratch import scratch_folder
 
 
 def archived_files(lines: DataFrame) -> DataFrame:
@@ -36,6 +39,13 @@ def archived_records(lines: DataFrame) -> DataFrame:
     return numbered.rows.where(is_record).drop("_line_before")
 
 
+def pack(landing: LandingArea) -> DataFrame:
+    """The files of a landing area as an archive. Only their byte-order marks are not kept."""
+    headless = LandingArea(landing.spark, landing.root, replace(landing.csv_format, header=False))
+    lines = headless.scan(headless.lines(verbatim=True)).records("modified_at")
+    return lines.selectExpr("file_name", "record_number AS line_no", "line_text", "modified_at")
+
+
 def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> None:
     """Put archived files into a landing area, under their names and with their modification times.
 
@@ -45,35 +55,32 @@ def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> Non
     """
     spark = landing.spark
     landing.root.make_folder()
+    # The lines are sorted and shuffled under a number for their file, which is far shorter than its name.
+    file_key = F.xxhash64("file_name").alias("file_key")
+    zipped = (F.col("file_name").endswith(".gz") & F.lit(compress)).alias("zipped")
     ordered = (
-        lines.repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .select(
-            F.col("file_name").alias("name"),
-            "line_no",
-            epoch_millis("modified_at").alias("modified"),
-            F.expr(r"binary(line_text || '\n') AS bytes"),
-        )
+        lines.select(file_key, zipped, "line_no", "line_text")
+        .repartitionByRange("file_key", "line_no")
+        .sortWithinPartitions("file_key", "line_no")
+        .drop("line_no")
     )
-    with Scratch(spark, landing.root) as scratch:
-        folder = scratch.new_location().uri
-        pieces = ordered.mapInArrow(
-            partial(task_files.write_pieces, folder=folder, compress=compress),
-            "name string, piece string, modified bigint, first_line bigint",
+    with scratch_folder(landing.root) as scratch:
+        folder = scratch.uri
+        pieces = ordered.mapInArrow(partial(task_files.write_pieces, folder=folder), "file_key bigint, piece string")
+        names = archived_files(lines).select(
+            file_key, stored_name("file_name").alias("name"), epoch_millis("modified_at").alias("modified")
         )
         files = (
-            pieces.repartition(spark.sparkContext.defaultParallelism, "name")
-            .groupBy("name")
+            pieces.unionByName(names, allowMissingColumns=True)
+            .repartition(shuffle_partitions(spark), "file_key")
+            .groupBy("file_key")
             .agg(
-                F.expr("sort_array(collect_list(struct(first_line, piece))).piece AS pieces"),
+                F.expr("if(count(name) = 1, max(name), raise_error('two files share a key: ' || max(name))) AS name"),
                 F.max("modified").alias("modified"),
-            )
-            .withColumn("name", stored_name("name"))
-            .mapInArrow(
-                partial(task_files.join_pieces, folder=folder, target=landing.root.uri),
-                "name string, modified bigint",
+                F.sort_array(F.collect_list("piece")).alias("pieces"),
             )
         )
-        # Arrow's file systems cannot set times, so that goes through Hadoop, with one call per file.
-        for name, modified in files.collect():
+        join = partial(task_files.join_pieces, folder=folder, target=landing.root.uri)
+        # Tasks set the times on mounted file systems. Arrow can't do so on others, which leaves it to Hadoop.
+        for name, modified in files.mapInArrow(join, "name string, modified bigint").collect():
             (landing.root / name).set_modified(modified)

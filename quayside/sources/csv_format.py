@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import quoted, quoted_list
 
 
 @dataclass(frozen=True)
@@ -22,8 +22,10 @@ class CsvFormat:
     null_tokens: tuple[str, ...] = ("", "null", "NULL")
 
     def __post_init__(self) -> None:
-        if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
-            raise ValueError("the delimiter and the quote must be two different characters")
+        reserved = "+-.\r\n" + "".join(self.null_tokens)
+        marks = {mark for mark in (self.delimiter, self.quote) if len(mark) == 1}
+        if len(marks) != 2 or any(mark.isalnum() or mark in reserved for mark in marks):
+            raise ValueError("the delimiter and the quote must be two characters that no number or null token holds")
 
     @property
     def spark_options(self) -> dict[str, str | bool]:
@@ -44,45 +46,47 @@ class CsvFormat:
     def split(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add ``well_formed``, and the fields of ``line_text`` as text columns bound by position.
 
-        Missing fields and null tokens give null, and extra fields are ignored. A line is not well
-        formed if a quoted field is left open or runs on after its closing quote; its fields are all
-        null. Spark's CSV reader accepts such lines silently, which is why lines are split here.
-        Only lines that hold a quote pay for a regular expression.
+        Missing fields and null tokens give null, and extra fields are ignored. All fields of a line
+        that is not well formed are null.
         """
-        kept = [*lines.columns, "well_formed"]
-        pieces = (f"get(_pieces, {index}) AS {name}" for index, name in enumerate(names))
-        return (
-            lines.selectExpr("*", f"{self._pieces_sql(len(names))} AS _pieces")
-            .selectExpr("*", "_pieces IS NOT NULL AS well_formed", *pieces)
-            .selectExpr(*kept, *(f"{self._field_sql(name)} AS {name}" for name in names))
+        # Most lines hold no quote and no spelled-out null, and only have to be cut at the delimiters.
+        marks = [self.quote, *filter(None, self.null_tokens)]
+        is_plain = " AND ".join(f"NOT contains(line_text, {quoted(mark)})" for mark in marks)
+        fields = f"if({is_plain}, {self._cut_sql(len(names))}, {self.fields_sql(len(names))})"
+        texts = (f"get(_fields, {index})" for index in range(len(names)))
+        if "" in self.null_tokens:
+            texts = (f"if(octet_length({text}) > 0, {text}, NULL)" for text in texts)
+        return lines.selectExpr("*", f"{fields} AS _fields").selectExpr(
+            "* EXCEPT (_fields)",
+            "_fields IS NOT NULL AS well_formed",
+            *(f"{text} AS {name}" for text, name in zip(texts, names)),
         )
 
-    def null_if_token_sql(self, text: str) -> str:
-        """SQL for the ``text`` expression with null tokens turned into null."""
-        return f"if({_is_one_of(text, self.null_tokens)}, NULL, {text})"
+    def fields_sql(self, count: int) -> str:
+        """SQL for an array that starts with the first ``count`` fields of ``line_text``, null tokens as null.
 
-    def _pieces_sql(self, count: int) -> str:
-        """The line's fields as written, but without closing quotes. Null if it is not well formed."""
+        It is null if a quoted field is left open or runs on after its closing quote. Spark's CSV
+        reader accepts such lines silently, which is why lines are split here.
+        """
         delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
         open_field, bare_field = f"{quote}(?:[^{quote}]++|{quote}{quote})*+", f"(?!{quote})[^{delimiter}]*+"
         whole_line = quoted(rf"\A(?:(?:{open_field}{quote}|{bare_field}){delimiter})++\z")
         next_piece = quoted(rf"\G({open_field}|{bare_field}){quote}?{delimiter}")
-        ended = f"(line_text || {quoted(self.delimiter)})"
-        return f"""CASE
-            WHEN NOT contains(line_text, {quoted(self.quote)})
-            THEN split(line_text, {quoted(delimiter)}, {count + 1})
-            WHEN {ended} RLIKE {whole_line} THEN regexp_extract_all({ended}, {next_piece})
+        ended, mark = f"(line_text || {quoted(self.delimiter)})", quoted(self.quote)
+        unquoted = f"if(startswith(piece, {mark}), replace(substr(piece, 2), {mark} || {mark}, {mark}), piece)"
+        texts = f"""CASE
+            WHEN NOT contains(line_text, {mark}) THEN {self._cut_sql(count)}
+            WHEN {ended} RLIKE {whole_line}
+            THEN transform(regexp_extract_all({ended}, {next_piece}), piece -> {unquoted})
         END"""
+        return f"transform({texts}, piece -> {self.null_if_token_sql('piece')})"
 
-    def _field_sql(self, piece: str) -> str:
-        quote, doubled = self.quote, self.quote * 2
-        nulls = [*self.null_tokens, *(quote + token.replace(quote, doubled) for token in self.null_tokens)]
-        return f"""CASE
-            WHEN {_is_one_of(piece, nulls)} THEN NULL
-            WHEN startswith({piece}, {quoted(quote)})
-            THEN replace(substr({piece}, 2), {quoted(doubled)}, {quoted(quote)})
-            ELSE {piece}
-        END"""
+    def null_if_token_sql(self, text: str) -> str:
+        """SQL for the ``text`` expression with null tokens turned into null."""
+        return f"if({text} IN ({quoted_list(self.null_tokens)}), NULL, {text})" if self.null_tokens else text
+
+    def _cut_sql(self, count: int) -> str:
+        return f"split(line_text, {quoted(re.escape(self.delimiter))}, {count + 1})"
 
 
 STANDARD_CSV = CsvFormat()
@@ -96,7 +100,3 @@ def without_line_end(line: str) -> Column:
 def is_filled(line: str) -> Column:
     """False for lines that are empty or all spaces, which are not records."""
     return F.expr(f"ltrim({line}) != ''")
-
-
-def _is_one_of(text: str, values: Sequence[str]) -> str:
-    return f"array_contains(array({', '.join(map(quoted, values))}), {text})"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from quayside.functions.conversion import value_sql
 from quayside.functions.sql_text import quoted
 from quayside.operators.sequences import OrderedGroups
-from quayside.schema import Entity, Field, struct_of, text
+from quayside.schema import ENTITIES, Entity, Field, struct_of, text
 from quayside.session import concurrently
 from quayside.sources.landing import LandingArea
-from quayside.storage.scratch import Scratch
+from quayside.storage.scratch import scratch_folder
 
 # Compressed files, and those with line breaks inside fields, are read by one task each.
 RECORDS_PER_FILE = 2_000_000
@@ -26,8 +26,8 @@ def export_csv(rows: DataFrame, landing: LandingArea, prefix: str, gzip: bool =
     Fields are quoted only where needed. A file appears once it is complete, and under a name that no
     other export has, so that loaders take it as new.
     """
-    with Scratch(landing.spark, landing.root) as scratch:
-        written = scratch.new_location()
+    with scratch_folder(landing.root) as scratch:
+        written = scratch / "parts"
         writer = rows.write.options(**landing.csv_format.spark_options, maxRecordsPerFile=RECORDS_PER_FILE)
         writer.csv(written.uri, compression="gzip" if gzip else "none")
         export = uuid4().hex[:12]
@@ -64,29 +64,29 @@ def _value_or_error_sql(field: Field) -> str:
     if field.is_text:
         return field.name
     error = f"raise_error('{field.name} is not a valid {field.sql_type}: ' || {field.name})"
-    return f"if({field.name} IS NULL, NULL, coalesce({value_sql(field.name, field)}, {error}))"
+    return f"if({field.name} IS NULL, NULL, coalesce({value_sql(field.name, field.sql_type)}, {error}))"
 
 
 def written_records(landing: LandingArea) -> DataFrame:
-    """``file_name`` and ``record_text`` of each exported record, exactly as it stands in its file.
+    """``table_name`` and ``record_text`` of each exported entity's record, exactly as it stands in its file.
 
-    A record goes on over the next line for as long as it has seen an odd number of quotes.
+    A record goes on over the next line for as long as it has seen an odd number of quotes. Lines are
+    only numbered and put together if some record does.
     """
-    lines = landing.scan(verbatim=True).records()
-    lines = lines.selectExpr("file_name", "record_number AS line_number", "line_text AS raw_line")
-    quotes = f"length(raw_line) - length(replace(raw_line, {quoted(landing.csv_format.quote)}))"
-    lines = lines.withColumn("toggle", F.expr(f"({quotes}) & 1"))
+    quotes = f"octet_length(line_text) - octet_length(replace(line_text, {quoted(landing.csv_format.quote)}))"
+    lines = landing.lines(verbatim=True).withColumn("toggle", F.expr(f"({quotes}) & 1"))
     if lines.where("toggle = 1").isEmpty():
-        return lines.selectExpr("file_name", "raw_line AS record_text")
+        headers = [landing.csv_format.delimiter.join(entity.columns) for entity in ENTITIES]
+        return lines.where(~F.col("line_text").isin(headers)).selectExpr("table_name", "line_text AS record_text")
 
-    in_order = OrderedGroups.of(lines, ["file_name"], ["line_number"])
+    in_order = OrderedGroups.of(landing.scan(lines).records(), ["file_name"], ["record_number"])
     lines = in_order.with_running_total("toggles", F.col("toggle")).rows
     is_part = F.expr("toggle = 1 OR (toggles & 1) = 1")
-    joined = r"array_join(sort_array(collect_list(struct(line_number, raw_line))).raw_line, '\n')"
+    joined = r"array_join(sort_array(collect_list(struct(record_number, line_text))).line_text, '\n')"
     long_records = (
         lines.where(is_part)
-        .groupBy("file_name", F.expr("(toggles + 1) DIV 2"))
+        .groupBy("table_name", "file_name", F.expr("(toggles + 1) DIV 2"))
         .agg(F.expr(joined).alias("record_text"))
     )
-    short_records = lines.where(~is_part).selectExpr("file_name", "raw_line AS record_text")
-    return short_records.unionByName(long_records.select("file_name", "record_text"))
+    short_records = lines.where(~is_part).selectExpr("table_name", "line_text AS record_text")
+    return short_records.unionByName(long_records.select("table_name", "record_text"))

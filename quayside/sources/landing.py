@@ -9,18 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.file_names import from_stored_name, table_of
 from quayside.functions.times import from_epoch_micros
 from quayside.sources import task_files
 from quayside.sources.csv_format import STANDARD_CSV, CsvFormat, is_filled, without_line_end
-from quayside.storage.locations import Location, without_wildcards
-from quayside.storage.scratch import Scratch, pin
-from quayside.storage.tables import ANY_FILE_AGE
+from quayside.storage.locations import ANY_FILE_AGE, FILES_PER_BATCH, Location, without_wildcards
+from quayside.storage.scratch import pin
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 # Where a line stands: the version of its file, its split, and its task's count of lines and of filled lines.
-LINE_PLACE = ("_file", "_modified", "_split", "_line", "_filled")
+_LINE_PLACE = ("_file", "_modified", "_split", "_line", "_filled")
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,10 @@ class Scan:
     lines: DataFrame
     splits: DataFrame
 
+    def where(self, lines: str = "true", files: str = "true") -> Scan:
+        """The lines and files that meet two SQL conditions. The records that remain keep their numbers."""
+        return Scan(self.lines.where(lines), self.splits.where(files))
+
     def records(self, *file_columns: str) -> DataFrame:
         """The records in these splits, with ``file_name``, ``record_number`` and the splits' ``file_columns``.
 
@@ -41,7 +45,7 @@ class Scan:
             self.lines.join(splits, ["_file", "_split"])
             .withColumn("record_number", F.expr("_filled + _shift"))
             .where("record_number > 0")
-            .drop(*LINE_PLACE, "_shift")
+            .drop(*_LINE_PLACE, "_shift")
         )
 
     def files(self) -> DataFrame:
@@ -72,46 +76,50 @@ class LandingArea:
             return files
         return files.mapInArrow(task_files.add_md5, f"{files.schema.toDDL()}, md5 string")
 
-    def arriving_files(self, per_batch: int | None = None) -> DataFrame:
+    def arriving_files(self) -> DataFrame:
         """The same rows as ``files``, as a stream that reports each file name once."""
         reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        if per_batch:
-            reader = reader.option("maxFilesPerTrigger", per_batch)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         return self._described(reader.load(without_wildcards(self.root.uri)))
 
-    def scan(self, paths: Sequence[str] | None = None, verbatim: bool = False) -> Scan:
-        """Read the files at ``paths``, or all files, so that their records can be numbered."""
-        lines = pin(self.lines(paths, verbatim))
-        return Scan(lines, pin(self.splits(lines)))
-
-    def text_fields(self, names: Sequence[str], paths: Sequence[str] | None = None) -> DataFrame:
-        """Query files in place: each record's lineage, ``well_formed``, and its fields as text."""
-        fields = self.csv_format.split(self.scan(paths).records(), names)
-        return fields.select("file_name", "record_number", "well_formed", *names)
-
-    def lines(self, paths: Sequence[str] | None = None, verbatim: bool = False) -> DataFrame:
-        """``line_text`` and the ``LINE_PLACE`` of every line. Parse them if need be, then pin them.
+    def lines(
+        self, paths: Sequence[str] | None = None, prefixes: Sequence[str] = (), verbatim: bool = False
+    ) -> DataFrame:
+        """``line_text`` and ``table_name`` of every line, and its place, from which ``scan`` numbers it.
 
+        Reads the files at ``paths``, or those whose names start with one of ``prefixes``, or else all.
         A long file is read by many tasks, each of which counts only its own lines. With ``verbatim``,
         carriage returns stay and blank lines count as records.
         """
         patterns = [without_wildcards(path) for path in ([self.root.uri] if paths is None else paths)]
-        lines = self.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS _file",
-            "unix_micros(_metadata.file_modification_time) AS _modified",
-            "_metadata.file_block_start AS _split",
-            "value AS line_text",
+        names = "{" + ",".join(map(without_wildcards, prefixes)) + "}*" if prefixes else None
+        lines = self.spark.read.text(patterns, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.unix_micros("_metadata.file_modification_time").alias("_modified"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            table_of("_metadata.file_name").alias("table_name"),
+            (F.col("value") if verbatim else without_line_end("value")).alias("line_text"),
         )
-        if not verbatim:
-            lines = lines.withColumn("line_text", without_line_end("line_text"))
         # A counter only advances where its branch is taken, so the second one skips blank lines.
         filled = F.lit(True) if verbatim else is_filled("line_text")
         return lines.withColumns(
             {"_line": F.monotonically_increasing_id(), "_filled": F.when(filled, F.monotonically_increasing_id())}
         )
 
-    def splits(self, lines: DataFrame) -> DataFrame:
+    def scan(self, lines: DataFrame) -> Scan:
+        """Read ``lines`` once, so that their records can be numbered.
+
+        They are all rows of a call to ``lines``. Columns may have been added, and the text dropped.
+        """
+        lines = pin(lines)
+        return Scan(lines, pin(self._splits(lines)))
+
+    def text_fields(self, names: Sequence[str], prefixes: Sequence[str] = ()) -> DataFrame:
+        """Query files in place: each record's lineage, ``well_formed``, and its fields as text."""
+        fields = self.csv_format.split(self.scan(self.lines(prefixes=prefixes)).records(), names)
+        return fields.select("file_name", "record_number", "well_formed", *names)
+
+    def _splits(self, lines: DataFrame) -> DataFrame:
         """The splits of pinned ``lines``, each with its file's ``file_name``, ``modified_at`` and ``records``.
 
         The counts of the splits before it give each split the ``_shift`` from its counter to the
@@ -144,27 +152,4 @@ class LandingArea:
     def _file_name(self, encoded_uri: str) -> Column:
         root = re.sub(_SCHEME_AND_HOST, "", self.root.uri).rstrip("/")
         uri = F.expr(f"url_decode(replace({encoded_uri}, '+', '%2B'))")
-        return _from_stored_name(F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2)))
-
-
-# Hadoop hides or rejects some legal file names. The characters that cause it are stored percent-encoded,
-# as (character, where it needs encoding, its code). Ordinary names are stored as they are.
-_ENCODED_CHARACTERS = (
-    ("%", r"%(?=25|2E|3A|5F)", "%25"),
-    (".", r"(?<![^/])\.|\.(?=_COPYING_)", "%2E"),
-    (":", r":", "%3A"),
-    ("_", r"(?<![^/])_", "%5F"),
-)
-
-
-def stored_name(file_name: Column | str) -> Column:
-    """The name under which to put a file, so that the landing area shows it as ``file_name``."""
-    for _, pattern, code in _ENCODED_CHARACTERS:
-        file_name = F.regexp_replace(file_name, pattern, code)
-    return file_name
-
-
-def _from_stored_name(name: Column) -> Column:
-    for character, _, code in reversed(_ENCODED_CHARACTERS):
-        name = F.regexp_replace(name, code, character)
-    return name
+        return from_stored_name(F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2)))

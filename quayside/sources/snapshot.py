@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schema
-from quayside.schema import Entity, Field, moment, struct_of, text, whole
-
-_LINE_FIELDS = (text("file_name"), whole("line_no"), text("line_text"), moment("modified_at"))
+from quayside.schema import ENTITIES, Entity, Field, struct_of
+from quayside.session import concurrently
+from quayside.sources.archive import pack
+from quayside.sources.landing import LandingArea
+from quayside.storage.scratch import pin_scope
+from quayside.storage.warehouse import Warehouse
 
 
 class Snapshot:
@@ -19,17 +22,32 @@ class Snapshot:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @classmethod
+    def take(cls, warehouse: Warehouse, landing: LandingArea, folder: str) -> Snapshot:
+        """Copy a warehouse's staging layer and landing area to a folder that holds no snapshot yet."""
+        snapshot = cls(warehouse.spark, folder)
+        warehouse.finish_interrupted_loads()
+        names = [*(entity.table for entity in ENTITIES), schema.HISTORY_TABLE, schema.LOG_TABLE]
+        tables = {name: warehouse.staging_table(name).read() for name in names}
+        with pin_scope(warehouse.spark):
+            tables[schema.ARCHIVE_TABLE] = pack(landing)
+            concurrently(warehouse.spark, lambda name: tables[name].write.parquet(snapshot._path(name)), tables)
+        return snapshot
+
     def table(self, name: str, fields: Sequence[Field]) -> DataFrame:
-        return self.spark.read.schema(struct_of(fields)).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(struct_of(fields)).parquet(self._path(name))
 
     def staged(self, entity: Entity) -> DataFrame:
         return self.table(entity.table, entity.staged_fields)
 
     def lines(self) -> DataFrame:
-        return self.table("stage_lines", _LINE_FIELDS)
+        return self.table(schema.ARCHIVE_TABLE, schema.ARCHIVE_FIELDS)
 
     def history(self) -> DataFrame:
         return self.table(schema.HISTORY_TABLE, schema.HISTORY_FIELDS)
 
     def log(self) -> DataFrame:
         return self.table(schema.LOG_TABLE, schema.LOG_FIELDS)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import os
 import posixpath
 import shutil
 import sys
@@ -16,7 +17,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import compute, fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Sent along with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,37 +37,43 @@ def add_md5(batches: Batches) -> Batches:
         yield batch.append_column("md5", pa.array(digests, pa.string()))
 
 
-def write_pieces(batches: Batches, folder: str, compress: bool) -> Batches:
-    """Write each file's ``bytes`` in this sorted partition as one piece, and describe the pieces."""
+def write_pieces(batches: Batches, folder: str) -> Batches:
+    """Write the lines of each ``file_key`` in this sorted partition as one ``piece``.
+
+    The names of a file's pieces sort in the order of their partitions, and differ between attempts.
+    """
     files, root = _resolve(folder)
     files.create_dir(root)
-    for name, runs in groupby(_runs(batches, "name"), key=itemgetter(0)):
-        piece = {"name": name, "piece": uuid4().hex}
-        zipped = compress and name.endswith(".gz")
-        with files.open_output_stream(f"{root}/{piece['piece']}", compression=None) as stream:
+    for (file_key, zipped), runs in groupby(_runs(batches), key=itemgetter(0)):
+        piece = f"{TaskContext.get().partitionId():010d}-{uuid4().hex}"
+        with files.open_output_stream(f"{root}/{piece}", compression=None) as stream:
             with gzip.GzipFile("", "wb", 1, stream, mtime=0) if zipped else nullcontext(stream) as sink:
-                for _, run in runs:
-                    sink.write(_joined(run["bytes"]))
-                    modified = compute.max(run["modified"]).as_py()
-                    piece["modified"] = max(modified, piece.get("modified", modified))
-                    piece.setdefault("first_line", run["line_no"][0].as_py())
-        yield pa.RecordBatch.from_pylist([piece])
+                for _, lines in runs:
+                    sink.write(_joined(lines))
+                    sink.write(b"\n")
+        yield pa.record_batch({"file_key": [file_key], "piece": [piece]})
 
 
 def join_pieces(batches: Batches, folder: str, target: str) -> Batches:
-    """Concatenate each row's ``pieces`` into the file ``name``, which appears only once it is complete."""
+    """Concatenate each row's ``pieces`` into the file ``name``, which appears only once it is complete.
+
+    Returns the files whose time could not be set to ``modified``.
+    """
     files, root = _resolve(folder)
-    target_root = _resolve(target)[1]
+    target_root, is_mounted = _resolve(target)[1], isinstance(files, fs.LocalFileSystem)
     for batch in batches:
-        for name, pieces in zip(batch["name"].to_pylist(), batch["pieces"].to_pylist()):
-            unfinished, finished = f"{root}/{uuid4().hex}", f"{target_root}/{name}"
+        for file in batch.to_pylist():
+            unfinished, finished = f"{root}/{uuid4().hex}", f"{target_root}/{file['name']}"
             with files.open_output_stream(unfinished, compression=None) as sink:
-                for piece in pieces:
+                for piece in file["pieces"]:
                     with files.open_input_stream(f"{root}/{piece}", compression=None) as source:
                         shutil.copyfileobj(source, sink, _BLOCK_BYTES)
+            if is_mounted:
+                os.utime(unfinished, ns=(file["modified"] * 1_000_000,) * 2)
             files.create_dir(posixpath.dirname(finished))
             files.move(unfinished, finished)
-        yield batch.select(["name", "modified"])
+        if not is_mounted:
+            yield batch.select(["name", "modified"])
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -85,15 +92,14 @@ def _md5(uri: str) -> str:
     return digest.hexdigest()
 
 
-def _runs(batches: Batches, column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut the batches wherever ``column`` changes."""
+def _runs(batches: Batches) -> Iterator[tuple[tuple[int, bool], pa.Array]]:
+    """Each stretch of one file's lines within a batch, after its ``file_key`` and whether it is ``zipped``."""
     for batch in batches:
-        runs = compute.run_end_encode(batch[column])
-        ends = runs.run_ends.to_pylist()
-        for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield value, batch[start:end]
+        ends = compute.run_end_encode(batch["file_key"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            yield (batch["file_key"][start].as_py(), batch["zipped"][start].as_py()), batch["line_text"][start:end]
 
 
-def _joined(values: pa.Array) -> pa.Buffer:
-    as_one_list = pa.ListArray.from_arrays([0, len(values)], values)
-    return compute.binary_join(as_one_list, pa.scalar(b"", values.type))[0].as_buffer()
+def _joined(lines: pa.Array) -> pa.Buffer:
+    as_one_list = pa.ListArray.from_arrays([0, len(lines)], lines)
+    return compute.binary_join(as_one_list, pa.scalar("\n", lines.type))[0].as_buffer()

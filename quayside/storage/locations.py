@@ -8,6 +8,12 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# File streams skip files much older than the newest one they have seen, unless told otherwise.
+ANY_FILE_AGE = "3650000d"
+
+# Bounds the list of files that one batch of a stream has to plan. Further files go into the next batch.
+FILES_PER_BATCH = 100_000
+
 
 class Location:
     """A file or folder. ``location / name`` is a location inside it."""
@@ -54,12 +60,6 @@ class Location:
         self.file_system.setTimes(self.hadoop_path, epoch_millis, -1)
 
 
-def written_to(folder: Location, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as read from there."""
-    rows.write.parquet(folder.uri)
-    return read_from(folder, rows.sparkSession, rows.schema)
-
-
 def read_from(folder: Location, spark: SparkSession, schema: StructType | None) -> DataFrame:
     """The rows of the Parquet files now in ``folder``, at any depth."""
     reader = spark.read.schema(schema) if schema else spark.read

@@ -1,16 +1,26 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor.
+
+The folders made here have new, unique names, and are the only thing that this library ever deletes.
+"""
 
 from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage.locations import Location, written_to
+from quayside.storage.locations import Location, read_from
+
+# Small row groups let many tasks share what one task wrote, such as the lines of a long gzip file.
+_PIN_OPTIONS = {"parquet.block.size": 16 << 20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+_pin_folder: ContextVar[Location | None] = ContextVar("pin_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -25,45 +35,50 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-class Scratch:
-    """A new, uniquely named folder that is removed when the ``with`` block ends.
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
 
-    It is the only thing that this library ever deletes. Its name starts with an underscore, which
-    hides it from readers of the parent folder.
+    This cuts the lineage, fixes values that depend on the partitioning, and tells the planner the real
+    size of the rows. The table lasts as long as the enclosing ``pin_scope``, or else the application.
     """
+    folder = (_pin_folder.get() or folder_until_exit(rows.sparkSession)) / uuid4().hex[:12]
+    rows.write.options(**_PIN_OPTIONS).parquet(folder.uri)
+    return read_from(folder, rows.sparkSession, rows.schema)
 
-    def __init__(self, spark: SparkSession, parent: Location | None = None):
-        self._folder = (parent or shared_folder(spark)) / f"_scratch-{uuid4().hex}"
 
-    @classmethod
-    def until_exit(cls, spark: SparkSession) -> Scratch:
-        """A scratch folder for lazy results, which is removed when the application exits."""
-        scratch = cls(spark)
-        atexit.register(scratch.discard)
-        return scratch
+@contextmanager
+def pin_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is pinned within the block when it ends. The block has to store its own result."""
+    with scratch_folder(shared_folder(spark)) as folder:
+        token = _pin_folder.set(folder)
+        try:
+            yield
+        finally:
+            _pin_folder.reset(token)
 
-    def __enter__(self) -> Scratch:
-        return self
 
-    def __exit__(self, *error: object) -> None:
-        self.discard()
+@contextmanager
+def scratch_folder(parent: Location) -> Iterator[Location]:
+    """A new folder for the length of the block, hidden from readers of ``parent``."""
+    folder = _new_folder(parent)
+    try:
+        yield folder
+    finally:
+        _discard(folder)
 
-    def discard(self) -> None:
-        with suppress(Py4JError, ConnectionError):
-            self._folder.file_system.delete(self._folder.hadoop_path, True)
 
-    def new_location(self) -> Location:
-        return self._folder / uuid4().hex[:12]
+def folder_until_exit(spark: SparkSession) -> Location:
+    """A new folder for lazy results, which is removed when the application exits."""
+    folder = _new_folder(shared_folder(spark))
+    atexit.register(_discard, folder)
+    return folder
 
-    def pin(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into a Parquet table, and return that table.
 
-        This cuts the lineage, fixes values that depend on the partitioning, and tells the planner
-        the real size of the rows.
-        """
-        return written_to(self.new_location(), rows)
+def _new_folder(parent: Location) -> Location:
+    return parent / f"_scratch-{uuid4().hex}"
 
 
-def pin(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Pin ``rows`` in ``scratch``, or else until the application exits."""
-    return (scratch or Scratch.until_exit(rows.sparkSession)).pin(rows)
+def _discard(folder: Location) -> None:
+    # At exit the JVM may be gone already.
+    with suppress(Py4JError, ConnectionError):
+        folder.file_system.delete(folder.hadoop_path, True)

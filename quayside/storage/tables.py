@@ -19,10 +19,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.sql_text import quoted
 from quayside.schema import Field, arranged, struct_of
-from quayside.storage.locations import Location, read_from, without_wildcards
-
-# File streams skip files much older than the newest one they have seen, unless told otherwise.
-ANY_FILE_AGE = "3650000d"
+from quayside.storage.locations import ANY_FILE_AGE, FILES_PER_BATCH, Location, read_from, without_wildcards
 
 
 class Table:
@@ -40,13 +37,18 @@ class Table:
         self._schema = struct_of(fields) if fields else None
         self._registered = False
 
+    @property
+    def version(self) -> int:
+        """Counts up each time the table is replaced. 0 if there is no table yet."""
+        return max((int(name[1:]) for name in self._folder.names("v[0-9]*")), default=0)
+
     @property
     def location(self) -> Location:
         """The folder of the current version."""
-        return self._version_folder(self._version() or 1)
+        return self._version_folder(self.version or 1)
 
     def exists(self) -> bool:
-        return self._version() > 0
+        return self.version > 0
 
     def create(self) -> Table:
         """Make an empty table with the declared fields unless there is one, and put it in the catalog."""
@@ -60,7 +62,8 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The stored rows, and every later append, as a stream."""
-        reader = self.spark.readStream.schema(self.read().schema).option("maxFileAge", ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(self._schema or self.read().schema)
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         return reader.parquet(without_wildcards(self.location.uri), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, label: str = "append") -> DataFrame:
@@ -93,13 +96,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content, and return that."""
-        self._write(rows).move_to(self._version_folder(self._version() + 1))
+        self._write(rows).move_to(self._version_folder(self.version + 1))
         self._register()
         return self.read()
 
-    def _version(self) -> int:
-        return max((int(name[1:]) for name in self._folder.names("v[0-9]*")), default=0)
-
     def _version_folder(self, version: int) -> Location:
         return self._folder / f"v{version:06d}"
 

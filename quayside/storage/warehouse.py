@@ -55,10 +55,10 @@ class Warehouse:
         for layer in _LAYER_COMMENTS:
             self.layer(layer)
         for name in _STAGING_FIELDS:
-            self._staging_table(name)
+            self.staging_table(name)
         if names := [entity.table for entity in replace]:
             self.finish_interrupted_loads()
-            for table in map(self._staging_table, names):
+            for table in map(self.staging_table, names):
                 table.replace(table.read().limit(0))
             self.history.replace(self.history.read().where(~F.col("table_name").isin(names)))
         return self
@@ -80,8 +80,15 @@ class Warehouse:
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(f"{self.layer(layer)}.{name}", self.table(layer, f"{name}_changes"), keys)
 
+    def staging_table(self, name: str) -> Table:
+        """One of the staging layer's own tables, created if it is absent."""
+        if name not in self._created:
+            self._staging_tables[name].create()
+            self._created.add(name)
+        return self._staging_tables[name]
+
     def staging(self, entity: Entity) -> Table:
-        return self._staging_table(entity.table)
+        return self.staging_table(entity.table)
 
     def staged(self, entity: Entity) -> DataFrame:
         return self.staging(entity).read()
@@ -89,17 +96,17 @@ class Warehouse:
     @property
     def history(self) -> Table:
         """One row for each attempt to load a file."""
-        return self._staging_table(schema.HISTORY_TABLE)
+        return self.staging_table(schema.HISTORY_TABLE)
 
     @property
     def log(self) -> Table:
         """One row for each attempt made by a recurring run."""
-        return self._staging_table(schema.LOG_TABLE)
+        return self.staging_table(schema.LOG_TABLE)
 
     @property
     def quarantine(self) -> Table:
         """The records that lenient loads set aside."""
-        return self._staging_table(schema.QUARANTINE_TABLE)
+        return self.staging_table(schema.QUARANTINE_TABLE)
 
     def stream_progress(self, name: str) -> Location:
         """Where the stream called ``name`` keeps its checkpoint."""
@@ -127,9 +134,3 @@ class Warehouse:
     def _publish(self, load: str, names: Sequence[str]) -> None:
         for name in names:
             self._staging_tables[name].publish(load)
-
-    def _staging_table(self, name: str) -> Table:
-        if name not in self._created:
-            self._staging_tables[name].create()
-            self._created.add(name)
-        return self._staging_tables[name]

@@ -13,9 +13,6 @@ from quayside.sources.landing import LandingArea
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.runner import LOAD_INTERVAL, batch_label, start
 
-# Bounds the list of files that one batch has to plan. Further files wait for the next batch.
-FILES_PER_BATCH = 100_000
-
 
 def start_ingest(
     warehouse: Warehouse, landing: LandingArea, every: str | None = LOAD_INTERVAL, clock: Clock = utc_now
@@ -34,5 +31,5 @@ def start_ingest(
         if not warehouse.history.batches(label) and (load := loader.prepare(files_of(files), label)):
             warehouse.finish_load(load)
 
-    writer = landing.arriving_files(FILES_PER_BATCH).writeStream.foreachBatch(load_batch)
+    writer = landing.arriving_files().writeStream.foreachBatch(load_batch)
     return start(writer, warehouse, "ingest", every)

@@ -6,87 +6,31 @@ the input was ordered or batched. Each batch writes only the rows that it change
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quayside.monitoring.control import LAST_LOAD_COLUMNS
 from quayside.monitoring.health import HAS_FAILED
 from quayside.operators.versions import current_rows
-from quayside.schema import ORDER_ITEMS, ORDERS
-from quayside.storage.tables import KeyedTable, Table
-from quayside.storage.warehouse import CORE, STAGING, Warehouse
-from quayside.streaming.runner import LOAD_INTERVAL, batch_label, start
+from quayside.schema import LOG_TABLE, ORDER_ITEMS, ORDERS
+from quayside.storage.warehouse import CORE, STAGING
+from quayside.streaming.runner import LOAD_INTERVAL
+from quayside.streaming.sinks import DistinctFeed, LiveAggregate
 
 ALERT_WINDOW = "2 hours"
 ALERT_FAILURES = 2
 
 
-@dataclass(frozen=True)
-class LiveAggregate:
-    """A streaming aggregation whose updates are upserted into a table.
-
-    Only rows for which the SQL condition ``shown`` holds are kept there, so a row can also leave.
-    """
-
-    layer: str
-    name: str
-    keys: tuple[str, ...]
-    aggregate: Callable[[Warehouse], DataFrame]
-    shown: str = "true"
-
-    def start(self, warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:
-        table = self.table(warehouse)
-
-        def store(updates: DataFrame, _batch_id: int) -> None:
-            table.upsert(updates, delete=F.expr(f"({self.shown}) IS NOT TRUE"))
-
-        writer = self.aggregate(warehouse).writeStream.outputMode("update").foreachBatch(store)
-        return start(writer, warehouse, self.name, every)
-
-    def table(self, warehouse: Warehouse) -> KeyedTable:
-        return warehouse.keyed_table(self.layer, self.name, self.keys)
-
-
-@dataclass(frozen=True)
-class LiveFeed:
-    """A stream whose rows are appended to a table, each exactly once."""
-
-    layer: str
-    name: str
-    rows: Callable[[Warehouse], DataFrame]
-
-    def start(self, warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:
-        table = self.table(warehouse)
-
-        def store(rows: DataFrame, batch_id: int) -> None:
-            label = batch_label(warehouse.spark, batch_id)
-            if table.batches(label):
-                # A repeated batch is stored already, but has to run for its state to be saved.
-                rows.write.format("noop").mode("append").save()
-            else:
-                table.append(rows, label)
-
-        return start(self.rows(warehouse).writeStream.foreachBatch(store), warehouse, self.name, every)
-
-    def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.layer, self.name)
-
-
-def _last_load(warehouse: Warehouse) -> DataFrame:
+def last_load(log: DataFrame) -> DataFrame:
     """The control view's columns, and the status of each table's newest log row."""
     newest_status = "max_by(status, struct(load_end_ts, log_id)) AS newest_status"
-    return warehouse.log.stream().groupBy("table_name").agg(*map(F.expr, (*LAST_LOAD_COLUMNS, newest_status)))
+    return log.groupBy("table_name").agg(*map(F.expr, (*LAST_LOAD_COLUMNS, newest_status)))
 
 
-def _failure_alerts(warehouse: Warehouse) -> DataFrame:
+def failure_alerts(log: DataFrame) -> DataFrame:
     """The sliding windows in which a table failed repeatedly. Failures only add up, so an alert stays."""
     return (
-        warehouse.log.stream()
-        .groupBy("table_name", F.window("load_end_ts", ALERT_WINDOW, LOAD_INTERVAL))
+        log.groupBy("table_name", F.window("load_end_ts", ALERT_WINDOW, LOAD_INTERVAL))
         .agg(
             F.count("*").alias("attempts"),
             F.expr(f"count_if({HAS_FAILED}) AS failed_attempts"),
@@ -104,20 +48,19 @@ def _failure_alerts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _current_orders(warehouse: Warehouse) -> DataFrame:
+def current_orders(orders: DataFrame) -> DataFrame:
     """Each order's last row in load order, which need not be the last to come down the stream."""
-    return current_rows(warehouse.staging(ORDERS).stream(), ORDERS.key, versions=F.count("*"))
+    return current_rows(orders, ORDERS.key, versions=F.count("*"))
 
 
-def _order_arrivals(warehouse: Warehouse) -> DataFrame:
+def order_arrivals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """When each order's items and header were first loaded.
 
     A union keeps one small state per order, where a join of the two streams would keep all their rows.
     """
-    items = warehouse.staging(ORDER_ITEMS).stream().selectExpr("order_id", "stg_load_ts AS item_load")
-    headers = warehouse.staging(ORDERS).stream().selectExpr("order_id", "stg_load_ts AS order_load")
     return (
-        items.unionByName(headers, allowMissingColumns=True)
+        items.selectExpr("order_id", "stg_load_ts AS item_load")
+        .unionByName(orders.selectExpr("order_id", "stg_load_ts AS order_load"), allowMissingColumns=True)
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
@@ -128,20 +71,20 @@ def _order_arrivals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _distinct_items(warehouse: Warehouse) -> DataFrame:
-    """Each item record the first time it is seen, whatever file or line it came in."""
-    return warehouse.staging(ORDER_ITEMS).stream().select(ORDER_ITEMS.columns).dropDuplicates()
-
-
-LAST_LOAD = LiveAggregate(STAGING, "live_last_load", ("table_name",), _last_load)
-FAILURE_ALERTS = LiveAggregate(STAGING, "failure_alerts", ("table_name", "window_start"), _failure_alerts)
-CURRENT_ORDERS = LiveAggregate(CORE, "live_orders", ("order_id",), _current_orders)
+LAST_LOAD = LiveAggregate(STAGING, "live_last_load", last_load, (LOG_TABLE,), keys=("table_name",))
+FAILURE_ALERTS = LiveAggregate(
+    STAGING, "failure_alerts", failure_alerts, (LOG_TABLE,), keys=("table_name", "window_start")
+)
+CURRENT_ORDERS = LiveAggregate(CORE, "live_orders", current_orders, (ORDERS.table,), keys=("order_id",))
 ITEMS_AWAITING_ORDER = LiveAggregate(
     STAGING,
     "items_awaiting_order",
-    ("order_id",),
-    _order_arrivals,
+    order_arrivals,
+    (ORDERS.table, ORDER_ITEMS.table),
+    keys=("order_id",),
     shown=f"""item_rows > 0
         AND (first_order_load IS NULL OR first_order_load > first_item_load + INTERVAL {LOAD_INTERVAL})""",
 )
-DISTINCT_ITEMS = LiveFeed(CORE, "distinct_items", _distinct_items)
+DISTINCT_ITEMS = DistinctFeed(CORE, "distinct_items", ORDER_ITEMS)
+
+LIVE_TABLES = (LAST_LOAD, FAILURE_ALERTS, CURRENT_ORDERS, ITEMS_AWAITING_ORDER, DISTINCT_ITEMS)
