@@ -1,4 +1,4 @@
-"""The tables of the core and mart layers that are rebuilt in full, and what each is built from."""
+"""The tables of the core and mart layers, and what each is built from."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quayside.core.calendar import date_dimension
-from quayside.core.customers import customer_history
+from quayside.core.customers import CustomerDimension, customer_history
 from quayside.core.orders import order_line_fact
 from quayside.core.products import product_dimension
 from quayside.functions.times import Clock, utc_now
 from quayside.loading.loader import Loader
 from quayside.marts import customers, products, sales
+from quayside.marts.daily_sales import DailySales
 from quayside.operators.versions import current_rows
 from quayside.schema import (
     CATEGORIES,
@@ -82,6 +83,14 @@ BUILDS = (
 )
 
 
+def build_all(warehouse: Warehouse, as_of: date) -> None:
+    """Rebuild all ``BUILDS``, and bring the customer dimension and daily sales up to date."""
+    for build in BUILDS:
+        build.run(warehouse, as_of)
+    CustomerDimension(warehouse).refresh(warehouse.staged(CUSTOMERS), warehouse.staged(REGIONS))
+    DailySales(warehouse).refresh(warehouse.staged(ORDERS), warehouse.staging(ORDERS).version)
+
+
 def refresh_category_sales(warehouse: Warehouse, landing: LandingArea, clock: Clock = utc_now) -> DataFrame:
     """Go through all three layers, from pending files to the mart of monthly sales per category.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.times import at
 from quayside.operators.joins import lookup_join
 from quayside.operators.sequences import OrderedGroups, assign_ids, next_id
 from quayside.operators.versions import current_rows
@@ -27,6 +28,11 @@ class CustomerDimension:
             *CUSTOMERS.columns, "region_name", "first_load", "stg_load_ts AS last_load", "customer_key"
         )
 
+    def refresh(self, customers: DataFrame, regions: DataFrame) -> None:
+        """Upsert those of the staged ``customers`` that are no older than the dimension's newest row."""
+        newest = self._table.read().agg(F.max("stg_load_ts")).first()[0] if self._table.exists() else None
+        self.upsert(customers.where(F.col("stg_load_ts") >= at(newest)) if newest else customers, regions)
+
     def upsert(self, customers: DataFrame, regions: DataFrame) -> None:
         """Apply newly staged ``customers``, and the current names of the staged ``regions``.
 

@@ -31,10 +31,11 @@ def plain_words(text: Column | str) -> Column:
 
 
 def near_spellings(text: str) -> Column:
-    """``text`` and its forms with one character left out.
+    """``text`` and its forms with one character left out, each with its words in alphabetical order.
 
     Two texts have one of these in common if one character was added, dropped or replaced, or two
     neighbours were swapped. So near matches can be found by grouping, without comparing pairs.
     """
-    shortened = f"transform(sequence(1, length({text})), at -> left({text}, at - 1) || substr({text}, at + 1))"
-    return F.expr(f"array_union(array({text}), {shortened})")
+    words = f"split(left({text}, at) || substr({text}, at + 2), ' ')"
+    spelling = f"trim(array_join(sort_array({words}), ' '))"
+    return F.expr(f"array_distinct(transform(sequence(0, length({text})), at -> {spelling}))")

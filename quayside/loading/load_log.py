@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import Clock, at, utc_now
-from quayside.operators.sequences import next_id
+from quayside.operators.sequences import assign_ids, next_id
 from quayside.schema import ENTITIES, Entity
+from quayside.storage.scratch import pin_scope
 from quayside.storage.warehouse import Warehouse
 
 
@@ -43,10 +44,11 @@ def log_entries(attempts: DataFrame, start: datetime) -> DataFrame:
 
 
 def numbered_entries(entries: DataFrame, log: DataFrame, end: datetime) -> DataFrame:
-    """Complete log entries with the run's end, and with ids above all those in ``log``. Ids may leave gaps."""
-    return entries.withColumns(
-        {"log_id": next_id(log, "log_id") + F.monotonically_increasing_id(), "load_end_ts": at(end)}
-    )
+    """Complete log entries with the run's end, and with ids that count on from those in ``log``."""
+    # The second column only tells the attempts at one file apart, so that they can be shared among tasks.
+    distinct = entries.withColumn("_attempt", F.monotonically_increasing_id())
+    numbered = assign_ids(distinct, "log_id", ["file_name", "_attempt"], next_id(log, "log_id"))
+    return numbered.drop("_attempt").withColumn("load_end_ts", at(end))
 
 
 def log_attempts_since(warehouse: Warehouse, start: datetime, clock: Clock = utc_now) -> DataFrame:
@@ -56,4 +58,5 @@ def log_attempts_since(warehouse: Warehouse, start: datetime, clock: Clock = utc
     """
     warehouse.finish_interrupted_loads()
     entries = log_entries(attempts_since(warehouse.history.read(), start), start)
-    return warehouse.log.append(numbered_entries(entries, warehouse.log.read(), clock()))
+    with pin_scope(warehouse.spark):
+        return warehouse.log.append(numbered_entries(entries, warehouse.log.read(), clock()))

@@ -64,9 +64,11 @@ def cells_sql(csv_format: CsvFormat) -> str:
 
 def plainly_good_pattern(entity: Entity, csv_format: CsvFormat) -> str:
     """A regular expression that matches nearly all good records of ``entity``, and no bad one."""
-    delimiter = re.escape(csv_format.delimiter)
+    delimiter, quote = re.escape(csv_format.delimiter), re.escape(csv_format.quote)
     first, *others = (_field_pattern(field, csv_format) for field in entity.fields)
-    return rf"\A{first}" + "".join(rf"(?:{delimiter}{field}|\z)" for field in [*others, ""])
+    unless_missing = "".join(rf"(?:{delimiter}{field}|\z)" for field in others)
+    extra_field = f"{delimiter}(?:{quote}[^{quote}]*+{quote}|[^{delimiter}{quote}]*+)"
+    return rf"\A{first}{unless_missing}(?:{extra_field})*+\z"
 
 
 def _field_pattern(field: Field, csv_format: CsvFormat) -> str:

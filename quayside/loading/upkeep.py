@@ -43,6 +43,14 @@ def compact(table: Table, order: Sequence[str] = LOAD_ORDER) -> None:
     table.replace(table.read().repartitionByRange(*order).sortWithinPartitions(*order))
 
 
+def compact_staging(warehouse: Warehouse) -> None:
+    """``compact`` the seven staging tables, the quarantine, the log and the history."""
+    warehouse.finish_interrupted_loads()
+    orders = dict.fromkeys([*map(warehouse.staging, ENTITIES), warehouse.quarantine], LOAD_ORDER)
+    orders |= {warehouse.log: ("log_id",), warehouse.history: ("load_time", "file_name")}
+    concurrently(warehouse.spark, lambda table: compact(table, orders[table]), orders)
+
+
 def roll_back(warehouse: Warehouse, moment: datetime) -> None:
     """Undo every load after ``moment``. Its files become pending again; the log keeps its record."""
     warehouse.finish_interrupted_loads()

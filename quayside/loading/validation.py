@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import folder_of, table_of
-from quayside.loading.pending import files_of
 from quayside.loading.records import faults, with_values
 from quayside.schema import ENTITIES, Entity
 from quayside.sources.csv_format import CsvFormat

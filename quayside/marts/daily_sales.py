@@ -9,7 +9,7 @@ from quayside.functions.amounts import money_total
 from quayside.functions.times import at
 from quayside.operators.joins import lookup_join
 from quayside.operators.versions import current_rows
-from quayside.schema import LOAD_ORDER, moment
+from quayside.schema import LOAD_ORDER, moment, whole
 from quayside.storage.scratch import pin, pin_scope
 from quayside.storage.warehouse import MARTS, Warehouse
 
@@ -25,21 +25,27 @@ class DailySales:
     def __init__(self, warehouse: Warehouse):
         self._days = warehouse.keyed_table(MARTS, "daily_sales", ["order_date"])
         self._counted = warehouse.keyed_table(MARTS, "daily_sales_orders", ["order_id"])
-        self._progress = warehouse.table(MARTS, "daily_sales_progress", [moment("read_until")])
+        self._progress = warehouse.table(MARTS, "daily_sales_progress", [moment("read_until"), whole("version")])
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def refresh(self, orders: DataFrame) -> None:
+    def refresh(self, orders: DataFrame, version: int = 1) -> None:
         """Recompute the days that the unread rows of staged ``orders`` touch, old dates included.
 
         The mart is written first and the progress last, so a refresh that stops is simply run again.
+        A new ``version`` of the staging table may have lost rows, and makes the mart start over.
         """
-        arrived = current_rows(self._unread(orders), "order_id", _ORDER_COLUMNS)
+        progress = self._progress.read().first() if self._progress.exists() else None
         with pin_scope(orders.sparkSession):
-            changes = self._apply(arrived) if self._progress.exists() else self._build(arrived)
+            if progress and progress.version == version:
+                # The last instant is read again, because a later load may have been given the same time.
+                unread = orders.where(F.col("stg_load_ts") >= at(progress.read_until))
+                changes = self._apply(current_rows(unread, "order_id", _ORDER_COLUMNS))
+            else:
+                changes = self._build(current_rows(orders, "order_id", _ORDER_COLUMNS))
             if not changes.isEmpty():
-                self._progress.replace(changes.agg(F.max("stg_load_ts").alias("read_until")))
+                self._progress.replace(changes.selectExpr("max(stg_load_ts) AS read_until", f"{version} AS version"))
 
     def _build(self, arrived: DataFrame) -> DataFrame:
         self._counted.replace(arrived)
@@ -60,12 +66,6 @@ class DailySales:
         self._counted.upsert(changes)
         return changes
 
-    def _unread(self, orders: DataFrame) -> DataFrame:
-        """The last instant is read again, because a later load may have been given the same time."""
-        if not self._progress.exists():
-            return orders
-        return orders.where(F.col("stg_load_ts") >= at(self._progress.read().first().read_until))
-
 
 def daily_totals(orders: DataFrame) -> DataFrame:
     """The mart's figures for a table that has one row per order."""

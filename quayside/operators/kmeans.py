@@ -29,7 +29,7 @@ def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) ->
     points = points.select(*columns)
     means, weights = _grid_summary(points)
     if len(means) < k:
-        centres = np.array(points.distinct().orderBy(*columns).take(k)).reshape(-1, len(columns))
+        centres = _far_apart_points(points, k)
     else:
         random = np.random.default_rng(seed)
         fits = (_fit_summary(means, weights, k, random) for _ in range(_STARTS))
@@ -41,11 +41,28 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     """The index of the centre nearest to each row."""
     if not len(centres):
         return F.lit(None).cast("int")
-    distances = ", ".join(
+    distances = _distances_sql(columns, centres)
+    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
+
+
+def _distances_sql(columns: Sequence[str], centres: np.ndarray) -> str:
+    squares = (
         " + ".join(f"pow({name} - ({float(value)!r}D), 2)" for name, value in zip(columns, centre))
         for centre in centres
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+    return f"CAST(array({', '.join(squares)}) AS array<double>)"
+
+
+def _far_apart_points(points: DataFrame, k: int) -> np.ndarray:
+    """Starts for points that the grid can't tell apart: up to ``k``, each the farthest from those before."""
+    centres = np.empty((0, len(points.columns)))
+    while len(centres) < k:
+        gap = F.expr(f"array_min({_distances_sql(points.columns, centres)})")
+        farthest = points.where(~gap.eqNullSafe(0)).orderBy(gap.desc(), *points.columns).first()
+        if farthest is None:
+            break
+        centres = np.vstack([centres, farthest])
+    return centres
 
 
 def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:

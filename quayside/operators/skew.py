@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quayside.session import shuffle_partitions
 
 # A hot key is cut into slices of this share of an average shuffle partition.
-_SLICE_SHARE = 0.25
+SLICE_SHARE = 0.25
 
 # Popularity is estimated on this share of the rows. That decides where rows go, never which ones do.
-_PROBED_SHARE = 0.01
+PROBED_SHARE = 0.01
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -34,7 +34,8 @@ def salted(
     ``keys_like`` may name a table that is cheaper to read than ``rows`` and has the same hot keys.
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
-    hot = slices_needed((rows if keys_like is None else keys_like).selectExpr(f"{fingerprint} AS value"))
+    probed = rows if keys_like is None else keys_like
+    hot = {} if is_small(probed) else slices_needed(probed.selectExpr(f"{fingerprint} AS value"))
     if not hot:
         return rows, partners, list(keys)
 
@@ -50,10 +51,8 @@ def slices_needed(values: DataFrame) -> dict[int, int]:
 
     There are a few slices per shuffle partition, and there cannot be more such values than slices.
     """
-    if is_small(values):
-        return {}
-    probed = values.sample(_PROBED_SHARE, seed=0)
-    slice_rows = probed.agg(F.count("*")).scalar() * (_SLICE_SHARE / shuffle_partitions(values.sparkSession))
+    probed = values.sample(PROBED_SHARE, seed=0)
+    slice_rows = probed.agg(F.count("*")).scalar() * (SLICE_SHARE / shuffle_partitions(values.sparkSession))
     slices = F.ceil(F.col("count") / F.greatest(slice_rows, F.lit(1))).alias("slices")
     hot = probed.groupBy("value").count().select("value", slices).where("slices > 1")
     return dict(sorted(hot.collect(), key=lambda row: -row.slices))

@@ -16,7 +16,7 @@ from quayside.sources.archive import archived_files, archived_records, pack
 from quayside.sources.export import export_csv, export_entities, read_multiline, written_records
 from quayside.sources.snapshot import Snapshot
 
-_DOCUMENT_FIELDS = (whole("doc_id"), text("text"), text("lang"), text("source"), whole("n_chars"))
+DOCUMENT_FIELDS = (whole("doc_id"), text("text"), text("lang"), text("source"), whole("n_chars"))
 
 
 def stage_list(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -134,5 +134,5 @@ def csv_export(spark: SparkSession, snapshot_dir: str, gzip: bool = False) -> Da
 def csv_multiline_round_trip(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Export the free text of the ``documents`` table as compressed CSV, and read it back."""
     sandbox, prefix = Sandbox(spark, snapshot_dir), "documents.csv"
-    export_csv(sandbox.snapshot.table("documents", _DOCUMENT_FIELDS), sandbox.landing, prefix, gzip=True)
-    return read_multiline(sandbox.landing, prefix, _DOCUMENT_FIELDS)
+    export_csv(sandbox.snapshot.table("documents", DOCUMENT_FIELDS), sandbox.landing, prefix, gzip=True)
+    return read_multiline(sandbox.landing, prefix, DOCUMENT_FIELDS)

@@ -14,6 +14,7 @@ from quayside.operators.sequences import OrderedGroups
 from quayside.schema import ENTITIES, Entity, Field, struct_of, text
 from quayside.session import concurrently
 from quayside.sources.landing import LandingArea
+from quayside.storage.locations import without_wildcards
 from quayside.storage.scratch import scratch_folder
 
 # Compressed files, and those with line breaks inside fields, are read by one task each.
@@ -53,8 +54,8 @@ def read_multiline(landing: LandingArea, prefix: str, fields: Sequence[Field]) -
     csv_format = landing.csv_format
     texts = (
         landing.spark.read.schema(struct_of(text(field.name) for field in fields))
-        .options(**csv_format.spark_options)
-        .csv(landing.root.uri, multiLine=True, recursiveFileLookup=True, pathGlobFilter=f"{prefix}*")
+        .options(**csv_format.spark_options, multiLine=True, recursiveFileLookup=True)
+        .csv(without_wildcards(landing.root.uri), pathGlobFilter=f"{without_wildcards(prefix)}*")
     )
     texts = texts.selectExpr(*(f"{csv_format.null_if_token_sql(name)} AS {name}" for name in texts.columns))
     return texts.selectExpr(*(f"{_value_or_error_sql(field)} AS {field.name}" for field in fields))

@@ -21,6 +21,9 @@ from quayside.functions.sql_text import quoted
 from quayside.schema import Field, arranged, struct_of
 from quayside.storage.locations import ANY_FILE_AGE, FILES_PER_BATCH, Location, read_from, without_wildcards
 
+# A keyed table is rewritten after this many upserts, which is a day of half-hourly ones.
+FOLD_AFTER = 48
+
 
 class Table:
     """An external table in the session catalog, with one writer at a time.
@@ -136,14 +139,13 @@ class KeyedTable:
     """One row per non-null key, changed by upserts that cost as much as the rows they change.
 
     Upserts are appended to the ``changes`` table, and the view ``name`` lays the newest change of
-    each key over the base rows. Every ``fold_after`` upserts, the changes are folded into a new base.
+    each key over the base rows. Now and then the changes are folded into a new base.
     """
 
-    def __init__(self, name: str, changes: Table, keys: Sequence[str], fold_after: int = 48):
+    def __init__(self, name: str, changes: Table, keys: Sequence[str]):
         self.name = name
         self._changes = changes
         self._keys = list(keys)
-        self._fold_after = fold_after
 
     def exists(self) -> bool:
         return self._changes.exists()
@@ -164,7 +166,7 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows.where("NOT _deleted").drop("_deleted"))
             return
-        if self._upserts() >= self._fold_after:
+        if self._upserts() >= FOLD_AFTER:
             self.replace(self.read())
         self._changes.append(rows.withColumn("_upsert", F.lit(self._upserts() + 1)), "upsert")
         self._register_view(rows.columns)

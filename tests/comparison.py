@@ -14,7 +14,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def run_sql(statement: str, snapshot_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of ``statement``."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for path in Path(snapshot_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(statement)
@@ -25,12 +25,9 @@ def run_sql(statement: str, snapshot_dir: str) -> tuple[list[tuple[str, str]], l
 def assert_matches_sql(result: DataFrame, statement: str, snapshot_dir: str) -> None:
     """Same column names, types and rows, repeats included. Floats agree to twelve digits."""
     columns, rows = run_sql(statement, snapshot_dir)
-    assert result.dtypes == columns
+    assert result.dtypes == columns, f"columns are {result.dtypes}, not {columns}"
     found, expected = _counted(result.collect()), _counted(rows)
-    assert {"missing": list(expected - found)[:5], "extra": list(found - expected)[:5]} == {
-        "missing": [],
-        "extra": [],
-    }
+    assert found == expected, f"missing {list(expected - found)[:3]}, extra {list(found - expected)[:3]}"
 
 
 def _counted(rows: list[tuple]) -> Counter:
