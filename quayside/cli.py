@@ -7,7 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,15 +80,15 @@ class Commands:
 
     def watch(self) -> None:
         """Keep loading and logging files as they land."""
-        every = None if self.options.drain else self.options.every
-        ingest = start_ingest(self.warehouse, self.landing, every)
+        live_tables = LIVE_TABLES if self.options.live_tables else ()
+        starters = [partial(start_ingest, landing=self.landing), *(live.start for live in live_tables)]
         if self.options.drain:
-            ingest.awaitTermination()
-        streams = [live.start(self.warehouse, every) for live in LIVE_TABLES if self.options.live_tables]
-        if not self.options.drain:
+            for start in starters:
+                start(self.warehouse, every=None).awaitTermination()
+        else:
+            for start in reversed(starters):
+                start(self.warehouse, every=self.options.every)
             self.spark.streams.awaitAnyTermination()
-        for stream in streams:
-            stream.awaitTermination()
 
     def build(self) -> None:
         """Bring the core and mart layers up to date with staging."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import at
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, narrowed_to
 from quayside.operators.sequences import OrderedGroups, assign_ids, next_id
 from quayside.operators.versions import current_rows
 from quayside.schema import AUDIT_COLUMNS, CUSTOMERS, LOAD_ORDER
@@ -39,16 +39,16 @@ class CustomerDimension:
         Only the customers that change are written. The dimension keeps each row's place in load order,
         so rows that come again, or out of turn, do no harm.
         """
-        arrived = current_rows(customers, "customer_id", first_load=F.min("stg_load_ts"))
         names = current_rows(regions, "region_id", ["region_name"])
         with pin_scope(customers.sparkSession):
             if not self._table.exists():
-                keyed = assign_ids(arrived, "customer_key", ["customer_id"])
+                keyed = assign_ids(_newest(customers), "customer_key", ["customer_id"])
                 self._table.replace(lookup_join(keyed, names, "region_id"))
                 return
 
             stored = self._table.read()
-            changed = pin(_changed_customers(stored, arrived, names))
+            batch = customers.unionByName(_in_renamed_regions(stored, names).select(customers.columns))
+            changed = pin(_changed_customers(narrowed_to(stored, batch, "customer_id"), batch, names))
             if changed.isEmpty():
                 return
             new = changed.where("customer_key IS NULL").drop("customer_key")
@@ -56,20 +56,30 @@ class CustomerDimension:
             self._table.upsert(changed.where("customer_key IS NOT NULL").unionByName(keyed))
 
 
-def _changed_customers(stored: DataFrame, arrived: DataFrame, region_names: DataFrame) -> DataFrame:
+def _newest(customers: DataFrame) -> DataFrame:
+    return current_rows(customers, "customer_id", first_load=F.min("stg_load_ts"))
+
+
+def _in_renamed_regions(stored: DataFrame, region_names: DataFrame) -> DataFrame:
+    named = lookup_join(stored.withColumnRenamed("region_name", "stored_name"), region_names, "region_id")
+    return named.where("stored_name IS DISTINCT FROM region_name")
+
+
+def _changed_customers(stored: DataFrame, batch: DataFrame, region_names: DataFrame) -> DataFrame:
     # With load order in front, the greater of two such structs is the later row.
     row = f"struct({', '.join([*LOAD_ORDER, *CUSTOMERS.columns[1:]])})"
     before = stored.selectExpr(
         "customer_id", "customer_key", f"struct({row} AS row, first_load, region_name) AS before"
     )
     merged = (
-        arrived.selectExpr("customer_id", f"{row} AS row", "first_load")
-        .join(before, "customer_id", "full")
+        _newest(batch)
+        .selectExpr("customer_id", f"{row} AS row", "first_load")
+        .join(before, "customer_id", "left")
         .withColumn("row", F.greatest("row", "before.row"))
         .withColumn("first_load", F.least("first_load", "before.first_load"))
         .select("*", "row.*")
     )
-    named = lookup_join(merged, region_names, "region_id", keys_like=stored)
+    named = lookup_join(merged, region_names, "region_id", keys_like=batch)
     return named.where("before IS DISTINCT FROM struct(row, first_load, region_name)").select(stored.columns)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.loading.pending import files_of
 from quayside.loading.validation import OnError, check_files
+from quayside.operators.joins import narrowed_to
 from quayside.operators.versions import current_rows
 from quayside.schema import ORDERS
 from quayside.sources.landing import LandingArea
-from quayside.storage.scratch import pin_scope
+from quayside.storage.scratch import pin, pin_scope
 from quayside.storage.warehouse import CORE, Warehouse
 
 
@@ -40,21 +41,20 @@ class OrderFact:
             if checked is None:
                 return
             records, order = checked.accepted_records(ORDERS), ["modified_at", "file_name", "record_number"]
-            newest = current_rows(records, "order_id", [*ORDERS.columns, "modified_at"], order)
-            self._table.upsert(self._newer_than_stored(newest))
-
-    def _newer_than_stored(self, records: DataFrame) -> DataFrame:
-        values = f"struct({', '.join(ORDERS.columns[1:])})"
-        stored = self._table.read().selectExpr(
-            "order_id", f"struct({values} AS values, modified_at, merge_action) AS stored"
-        )
-        action = f"""CASE
-            WHEN stored IS NULL THEN 'inserted'
-            WHEN stored.values != {values} THEN 'updated'
-            ELSE stored.merge_action
-        END"""
-        return (
-            records.join(stored, "order_id", "left")
-            .where("stored IS NULL OR modified_at > stored.modified_at")
-            .select(*ORDERS.columns, "modified_at", F.expr(action).alias("merge_action"))
-        )
+            newest = pin(current_rows(records, "order_id", [*ORDERS.columns, "modified_at"], order))
+            self._table.upsert(_newer_than_stored(newest, narrowed_to(self._table.read(), newest, "order_id")))
+
+
+def _newer_than_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    values = f"struct({', '.join(ORDERS.columns[1:])})"
+    before = stored.selectExpr("order_id", f"struct({values} AS values, modified_at, merge_action) AS stored")
+    action = f"""CASE
+        WHEN stored IS NULL THEN 'inserted'
+        WHEN stored.values != {values} THEN 'updated'
+        ELSE stored.merge_action
+    END"""
+    return (
+        records.join(before, "order_id", "left")
+        .where("stored IS NULL OR modified_at > stored.modified_at")
+        .select(*ORDERS.columns, "modified_at", F.expr(action).alias("merge_action"))
+    )

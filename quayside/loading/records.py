@@ -24,7 +24,7 @@ NUMBER_TYPES = sorted({field.sql_type for entity in ENTITIES for field in entity
 _INVALID_BYTES = "\N{REPLACEMENT CHARACTER}"
 
 # The days that exist in every year from 1000 to 2999.
-_EVERYDAY_DATE = "[12][0-9]{3}-(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_EVERYDAY_DATE = r"[12]\d{3}-(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 
 _FAULT_TYPE = "struct<column_position int, column_name string, reason string, raw_value string>"
 
@@ -82,7 +82,7 @@ def _field_pattern(field: Field, csv_format: CsvFormat) -> str:
         bare = enclosed = _EVERYDAY_DATE
     else:
         # With a digit to spare, a number fits however it rounds.
-        bare = enclosed = rf"[+-]?+[0-9]{{1,{field.whole_digits - 1}}}+(?:\.[0-9]++)?+"
+        bare = enclosed = rf"[+-]?+\d{{1,{field.whole_digits - 1}}}+(?:\.\d+)?+"
     nulls = "".join(f"|{re.escape(token)}" for token in tokens)
     return f"(?:{bare}|{quote}(?:{enclosed}{nulls}){quote}{nulls})"
 

@@ -63,11 +63,11 @@ def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> Ch
     sender changes the file meanwhile. All tables and folders are judged in the same few jobs, however
     many there are. None if there are no files.
     """
-    entities, paths = _listed(files)
-    if not paths:
+    entities, uris = _listed(files)
+    if not uris:
         return None
     first_fault = F.get(faults(landing.csv_format), 0).dropFields("column_position", "raw_value")
-    scan = landing.scan(landing.lines(paths).withColumn("fault", first_fault))
+    scan = landing.scan(landing.lines(uris).withColumn("fault", first_fault))
     judged = pin(_judged(_with_findings(scan), on_error))
     return CheckedFiles(entities, Scan(scan.lines, judged), landing.csv_format)
 
@@ -90,13 +90,13 @@ def lines_of(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> Dat
 
 
 def _listed(files: DataFrame) -> tuple[tuple[Entity, ...], list[str]]:
-    """The entities that have ``files``, and the files' paths.
+    """The entities that have ``files``, and the files' URIs.
 
-    Spark's readers take files as a list of names, and keep such a list for every scan themselves.
+    Only names are collected, and no more of them than Spark holds anyway to plan a scan of the files.
     """
-    listed = files.select("table_name", "path").collect()
+    listed = files.select("table_name", "uri").collect()
     tables = {file.table_name for file in listed}
-    return tuple(entity for entity in ENTITIES if entity.table in tables), [file.path for file in listed]
+    return tuple(entity for entity in ENTITIES if entity.table in tables), [file.uri for file in listed]
 
 
 def _bad_records(scan: Scan) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.amounts import money_total
 from quayside.functions.times import at
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, narrowed_to
 from quayside.operators.versions import current_rows
 from quayside.schema import LOAD_ORDER, moment, whole
 from quayside.storage.scratch import pin, pin_scope
@@ -40,22 +40,22 @@ class DailySales:
         with pin_scope(orders.sparkSession):
             if progress and progress.version == version:
                 # The last instant is read again, because a later load may have been given the same time.
-                unread = orders.where(F.col("stg_load_ts") >= at(progress.read_until))
-                changes = self._apply(current_rows(unread, "order_id", _ORDER_COLUMNS))
+                changes = self._apply(orders.where(F.col("stg_load_ts") >= at(progress.read_until)))
             else:
-                changes = self._build(current_rows(orders, "order_id", _ORDER_COLUMNS))
+                changes = self._build(orders)
             if not changes.isEmpty():
                 self._progress.replace(changes.selectExpr("max(stg_load_ts) AS read_until", f"{version} AS version"))
 
-    def _build(self, arrived: DataFrame) -> DataFrame:
-        self._counted.replace(arrived)
+    def _build(self, orders: DataFrame) -> DataFrame:
+        self._counted.replace(current_rows(orders, "order_id", _ORDER_COLUMNS))
         counted = self._counted.read()
         self._days.replace(daily_totals(counted))
         return counted
 
-    def _apply(self, arrived: DataFrame) -> DataFrame:
+    def _apply(self, unread: DataFrame) -> DataFrame:
         counted = self._counted.read()
-        changes = pin(_later_versions(arrived, counted))
+        arrived = current_rows(unread, "order_id", _ORDER_COLUMNS)
+        changes = pin(_later_versions(arrived, narrowed_to(counted, unread, "order_id")))
         if changes.isEmpty():
             return changes
         dates = changes.selectExpr("explode(array(order_date, counted_date)) AS order_date")

@@ -73,20 +73,16 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, top:
 
 def discounts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per month and category, how often and how far items sold below the list price of their day."""
-    sales = (
-        _dated_items(items, orders, ["quantity", "unit_price"], "quantity IS NOT NULL AND unit_price IS NOT NULL")
-        .groupBy("product_id", "order_date", "unit_price")
-        .agg(F.count("*").alias("items"), F.sum("quantity").alias("units"))
-    )
-    listed = as_of_join(pin(sales), products, "product_id", "order_date", ["price", "category_id"])
+    sales = _dated_items(items, orders, ["quantity", "unit_price"], "quantity IS NOT NULL AND unit_price IS NOT NULL")
+    listed = as_of_join(sales, products, "product_id", "order_date", ["price", "category_id"], keys_like=items)
     return (
         listed.where("price IS NOT NULL")
         .groupBy(month_of("order_date").alias("order_month"), "category_id")
         .agg(
-            F.sum("items").alias("item_count"),
-            F.expr("sum(if(unit_price < price, items, 0)) AS discounted_items"),
-            money_total(F.expr("units * price")).alias("list_value"),
-            money_total(F.expr("units * greatest(price - unit_price, 0)")).alias("discount_amount"),
+            F.count("*").alias("item_count"),
+            F.expr("count_if(unit_price < price) AS discounted_items"),
+            money_total(F.expr("quantity * price")).alias("list_value"),
+            money_total(F.expr("if(unit_price < price, quantity * (price - unit_price), 0)")).alias("discount_amount"),
         )
     )
 

@@ -33,12 +33,26 @@ def lookup_join(
 
 
 def with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose non-null ``keys`` some other row has too.
+    """The rows whose non-null ``keys`` some other row has too."""
+    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+    return lookup_join(rows, _measured(repeated), keys, "left_semi")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Some of ``stored``: at least the rows whose ``key``, null included, is in ``batch``.
 
-    Such keys are usually few. They are pinned so that the planner can see it, and spare ``rows`` a shuffle.
+    This spares a large table the shuffle when it meets a small batch. It is only read within the
+    batch's range of keys, and is cut down to just those keys if they are few enough to broadcast.
     """
-    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return lookup_join(rows, repeated if is_small(repeated) else pin(repeated), keys, "left_semi")
+    if is_small(stored):
+        return stored
+    wanted = _measured(batch.select(F.col(key).alias("_key")).dropna().distinct())
+    least, greatest = wanted.agg(F.min("_key"), F.max("_key")).first()
+    in_range = stored.where(F.col(key).between(least, greatest) | F.isnull(key))
+    if not is_small(wanted):
+        return in_range
+    matched = in_range.join(F.broadcast(wanted), F.col(key) == F.col("_key"), "left")
+    return matched.where(f"{key} <=> _key").drop("_key")
 
 
 def as_of_join(
@@ -77,3 +91,8 @@ def as_of_join(
         .where("_closing IS NULL")
         .select(*rows.columns, "_version.*")
     )
+
+
+def _measured(keys: DataFrame) -> DataFrame:
+    """Keys that are usually far fewer than the planner estimates, pinned so that it can see how few."""
+    return keys if is_small(keys) else pin(keys)

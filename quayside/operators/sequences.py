@@ -17,13 +17,17 @@ SMALL_GROUP_ROWS = 100_000
 
 
 def assign_ids(rows: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
-    """Add the column ``name``, which counts from ``start`` without gaps, in ``order``.
+    """Add the column ``name``, which counts from ``start`` without gaps, in ``order``."""
+    return numbered_as_sorted(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
-    The rows are sorted by range and each partition numbers its own. Only one count per partition is
-    collected, to shift each partition's numbers past those of the partitions before it.
+
+def numbered_as_sorted(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """``assign_ids`` for rows that are already sorted, within and across their partitions.
+
+    Each partition numbers its own rows. Only one count per partition is collected, to shift each
+    partition's numbers past those of the partitions before it.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = pin(ordered.withColumns({"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}))
+    counted = pin(rows.withColumns({"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}))
     parts = sorted(counted.groupBy("_part").agg(F.min("_counter"), F.count("*")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 0)
     for part, first_counter, size in parts:

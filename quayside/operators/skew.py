@@ -40,7 +40,7 @@ def salted(
         return rows, partners, list(keys)
 
     by_key = ", ".join(f"{value}L, {slices}" for value, slices in hot.items())
-    is_hot, salts = F.expr(fingerprint).isin(*hot), F.expr(f"map({by_key})[{fingerprint}]")
+    is_hot, salts = F.expr(fingerprint).isin(*hot), F.expr(f"element_at(map({by_key}), {fingerprint})")
     salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn("_salt", salt), partners.withColumn("_salt", every_salt), [*keys, "_salt"]

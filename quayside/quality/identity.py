@@ -51,7 +51,7 @@ def probable_persons(customers: DataFrame) -> DataFrame:
     does a contact that differently named people share.
     """
     accounts = pin(_comparable_accounts(customers))
-    signatures = pin(with_repeated(_signatures(accounts), ["key"]))
+    signatures = pin(with_repeated(pin(_signatures(accounts)), ["key"]))
     evidence = signatures.groupBy("node").agg(
         F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_by")
     )

@@ -28,8 +28,8 @@ def _of_staged(compute: Callable[..., DataFrame], *entities: Entity) -> Report:
 
 
 REPORTS: dict[str, Report] = {
-    "files": lambda _, landing: landing.files().drop("path"),
-    "checksums": lambda _, landing: landing.files(checksum=True).drop("path"),
+    "files": lambda _, landing: landing.files().drop("uri"),
+    "checksums": lambda _, landing: landing.files(checksum=True).drop("uri"),
     "faults": lambda _, landing: find_faults(landing),
     "completeness": lambda _, landing: deliveries.completeness(landing.files()),
     "header-drift": lambda _, landing: deliveries.header_drift(pack(landing)),

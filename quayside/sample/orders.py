@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside import rules
 from quayside.functions.draws import Draws
 from quayside.operators.joins import lookup_join
-from quayside.operators.sequences import assign_ids
+from quayside.operators.sequences import numbered_as_sorted
 from quayside.sample.pools import IdPool
 
 
@@ -42,8 +42,9 @@ def sample_items(order_ids: DataFrame, products: IdPool, seed: int) -> DataFrame
     """A few different products, with quantities, for each ``order_id``. Item ids follow the order ids."""
     size = F.least(Draws(seed, "order_id").whole("items", *rules.ITEMS_PER_ORDER), F.lit(products.size))
     slots = _subset(seed, "order_id", size, products.size)
-    picks = order_ids.where(size > 0).select("order_id", F.explode(slots).alias("slot"))
-    items = products.looked_up(assign_ids(picks, "item_id", ["order_id", "slot"]), F.col("slot"))
+    in_order = order_ids.select("order_id").repartitionByRange("order_id").sortWithinPartitions("order_id")
+    picks = in_order.withColumn("slot", F.explode(F.when(size > 0, slots)))
+    items = products.looked_up(numbered_as_sorted(picks, "item_id"), F.col("slot"))
     quantity = Draws(seed, "order_id", "product_id").whole("quantity", *rules.UNITS_PER_ITEM)
     return items.select("item_id", "order_id", "product_id", quantity.alias("quantity"))
 

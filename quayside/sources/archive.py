@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from quayside.functions.file_names import stored_name
 from quayside.functions.times import epoch_millis
 from quayside.operators.sequences import OrderedGroups
-from quayside.session import shuffle_partitions
 from quayside.sources import task_files
 from quayside.sources.csv_format import is_filled, without_line_end
 from quayside.sources.landing import LandingArea
@@ -53,7 +52,6 @@ def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> Non
     range, so a long file is sorted, encoded and compressed in pieces by many tasks. All that is left
     to a single task is to copy those pieces end to end, which is valid for gzip too.
     """
-    spark = landing.spark
     landing.root.make_folder()
     # The lines are sorted and shuffled under a number for their file, which is far shorter than its name.
     file_key = F.xxhash64("file_name").alias("file_key")
@@ -72,7 +70,7 @@ def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> Non
         )
         files = (
             pieces.unionByName(names, allowMissingColumns=True)
-            .repartition(shuffle_partitions(spark), "file_key")
+            .repartition(landing.spark.sparkContext.defaultParallelism, "file_key")
             .groupBy("file_key")
             .agg(
                 F.expr("if(count(name) = 1, max(name), raise_error('two files share a key: ' || max(name))) AS name"),

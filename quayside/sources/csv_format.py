@@ -56,7 +56,8 @@ class CsvFormat:
         texts = (f"get(_fields, {index})" for index in range(len(names)))
         if "" in self.null_tokens:
             texts = (f"if(octet_length({text}) > 0, {text}, NULL)" for text in texts)
-        return lines.selectExpr("*", f"{fields} AS _fields").selectExpr(
+        # Spark would copy the whole split into each later filter on a field, but it stops at an explode.
+        return lines.selectExpr("*", f"explode(array({fields})) AS _fields").selectExpr(
             "* EXCEPT (_fields)",
             "_fields IS NOT NULL AS well_formed",
             *(f"{text} AS {name}" for text, name in zip(texts, names)),

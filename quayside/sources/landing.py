@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import from_stored_name, table_of
+from quayside.functions.sql_text import quoted_list
 from quayside.functions.times import from_epoch_micros
 from quayside.sources import task_files
 from quayside.sources.csv_format import STANDARD_CSV, CsvFormat, is_filled, without_line_end
@@ -66,7 +68,7 @@ class LandingArea:
         self.csv_format = csv_format
 
     def files(self, checksum: bool = False) -> DataFrame:
-        """``file_name``, ``size``, ``modified_at`` and ``path`` of each file, and ``md5`` on request.
+        """``file_name``, ``size``, ``modified_at`` and ``uri`` of each file, and ``md5`` on request.
 
         Without ``checksum`` no file is opened.
         """
@@ -82,18 +84,21 @@ class LandingArea:
         reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         return self._described(reader.load(without_wildcards(self.root.uri)))
 
-    def lines(
-        self, paths: Sequence[str] | None = None, prefixes: Sequence[str] = (), verbatim: bool = False
-    ) -> DataFrame:
+    def lines(self, uris: Sequence[str] = (), prefixes: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
         """``line_text`` and ``table_name`` of every line, and its place, from which ``scan`` numbers it.
 
-        Reads the files at ``paths``, or those whose names start with one of ``prefixes``, or else all.
-        A long file is read by many tasks, each of which counts only its own lines. With ``verbatim``,
-        carriage returns stay and blank lines count as records.
+        Given ``uris`` from the listing, or ``prefixes`` of base names, no other file is opened. A long
+        file is read by many tasks, each of which counts only its own lines. With ``verbatim``, carriage
+        returns stay and blank lines count as records.
         """
-        patterns = [without_wildcards(path) for path in ([self.root.uri] if paths is None else paths)]
+        # Listing the files' folders takes far fewer requests than looking up each file.
+        folders = sorted({unquote(uri.rpartition("/")[0]) for uri in uris}) or [self.root.uri]
         names = "{" + ",".join(map(without_wildcards, prefixes)) + "}*" if prefixes else None
-        lines = self.spark.read.text(patterns, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
+        reader = self.spark.read.options(lineSep="\n", recursiveFileLookup=True)
+        lines = reader.text(list(map(without_wildcards, folders)), pathGlobFilter=names)
+        if uris:
+            lines = lines.where(f"_metadata.file_path IN ({quoted_list(uris)})")
+        lines = lines.select(
             F.col("_metadata.file_path").alias("_file"),
             F.unix_micros("_metadata.file_modification_time").alias("_modified"),
             F.col("_metadata.file_block_start").alias("_split"),
@@ -146,7 +151,7 @@ class LandingArea:
             self._file_name("_metadata.file_path").alias("file_name"),
             F.col("length").alias("size"),
             from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
-            "path",
+            F.col("_metadata.file_path").alias("uri"),
         )
 
     def _file_name(self, encoded_uri: str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import nullcontext
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -31,9 +31,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def add_md5(batches: Batches) -> Batches:
-    """Add the ``md5`` of the file at each row's ``path``."""
+    """Add the ``md5`` of the file at each row's ``uri``."""
     for batch in batches:
-        digests = [_md5(path) for path in batch["path"].to_pylist()]
+        digests = [_md5(unquote(uri)) for uri in batch["uri"].to_pylist()]
         yield batch.append_column("md5", pa.array(digests, pa.string()))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,10 @@ class Location:
         self.file_system.setTimes(self.hadoop_path, epoch_millis, -1)
 
 
-def read_from(folder: Location, spark: SparkSession, schema: StructType | None) -> DataFrame:
-    """The rows of the Parquet files now in ``folder``, at any depth."""
+def read_from(folders: Sequence[Location], spark: SparkSession, schema: StructType | None) -> DataFrame:
+    """The rows of the Parquet files now in ``folders``, at any depth."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(without_wildcards(folder.uri), recursiveFileLookup=True)
+    return reader.parquet(*(without_wildcards(folder.uri) for folder in folders), recursiveFileLookup=True)
 
 
 def without_wildcards(path: str) -> str:

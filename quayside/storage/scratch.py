@@ -43,7 +43,7 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     folder = (_pin_folder.get() or folder_until_exit(rows.sparkSession)) / uuid4().hex[:12]
     rows.write.options(**_PIN_OPTIONS).parquet(folder.uri)
-    return read_from(folder, rows.sparkSession, rows.schema)
+    return read_from([folder], rows.sparkSession, rows.schema)
 
 
 @contextmanager

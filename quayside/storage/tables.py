@@ -59,9 +59,10 @@ class Table:
         self._register()
         return self
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The rows stored now, or those of one batch. Later writes don't change the result."""
-        return read_from(self.location / batch if batch else self.location, self.spark, self._schema)
+    def read(self, *batches: str) -> DataFrame:
+        """The rows stored now, or just those of some batches. Later writes don't change the result."""
+        folder = self.location
+        return read_from([folder / batch for batch in batches] or [folder], self.spark, self._schema)
 
     def stream(self) -> DataFrame:
         """The stored rows, and every later append, as a stream."""
@@ -152,10 +153,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts don't change the result."""
-        stored = self._changes.read()
-        if not self._upserts():
+        stored, upserts = self._changes.read(), self._changes.batches("upsert")
+        if not upserts:
             return stored.drop("_upsert", "_deleted")
-        return stored.sparkSession.sql(self._overlay_sql("{stored}", stored.columns), stored=stored)
+        # Read by themselves, the upserts are seen to be small, and the base rows need no shuffle.
+        overlay = self._overlay_sql("{stored}", "{changes}", stored.columns)
+        return stored.sparkSession.sql(overlay, stored=stored, changes=self._changes.read(*upserts))
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
         """Store ``rows``, one per key, over earlier ones. Those for which ``delete`` holds remove their key.
@@ -179,19 +182,19 @@ class KeyedTable:
         return len(self._changes.batches("upsert"))
 
     def _register_view(self, columns: Sequence[str]) -> None:
-        overlay = self._overlay_sql(self._changes.name, columns)
+        overlay = self._overlay_sql(self._changes.name, self._changes.name, columns)
         self._changes.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {overlay}")
 
-    def _overlay_sql(self, source: str, stored_columns: Sequence[str]) -> str:
+    def _overlay_sql(self, stored: str, changes: str, stored_columns: Sequence[str]) -> str:
         keys = ", ".join(self._keys)
         columns = ", ".join(name for name in stored_columns if name not in ("_upsert", "_deleted"))
         return f"""
-            SELECT {columns} FROM {source}
-            LEFT ANTI JOIN (SELECT {keys} FROM {source} WHERE _upsert > 0) USING ({keys})
+            SELECT {columns} FROM {stored}
+            LEFT ANTI JOIN (SELECT {keys} FROM {changes} WHERE _upsert > 0) USING ({keys})
             WHERE _upsert = 0
             UNION ALL
             SELECT newest.* FROM (
                 SELECT max_by(if(_deleted, NULL, struct({columns})), _upsert) AS newest
-                FROM {source} WHERE _upsert > 0 GROUP BY {keys}
+                FROM {changes} WHERE _upsert > 0 GROUP BY {keys}
             ) WHERE newest IS NOT NULL
         """

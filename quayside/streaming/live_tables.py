@@ -20,6 +20,9 @@ from quayside.streaming.sinks import DistinctFeed, LiveAggregate
 ALERT_WINDOW = "2 hours"
 ALERT_FAILURES = 2
 
+# However long the log is, its aggregates hold at most one row per table and load interval.
+_LOG_STATE_PARTITIONS = 4
+
 
 def last_load(log: DataFrame) -> DataFrame:
     """The control view's columns, and the status of each table's newest log row."""
@@ -71,9 +74,16 @@ def order_arrivals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-LAST_LOAD = LiveAggregate(STAGING, "live_last_load", last_load, (LOG_TABLE,), keys=("table_name",))
+LAST_LOAD = LiveAggregate(
+    STAGING, "live_last_load", last_load, (LOG_TABLE,), keys=("table_name",), state_partitions=_LOG_STATE_PARTITIONS
+)
 FAILURE_ALERTS = LiveAggregate(
-    STAGING, "failure_alerts", failure_alerts, (LOG_TABLE,), keys=("table_name", "window_start")
+    STAGING,
+    "failure_alerts",
+    failure_alerts,
+    (LOG_TABLE,),
+    keys=("table_name", "window_start"),
+    state_partitions=_LOG_STATE_PARTITIONS,
 )
 CURRENT_ORDERS = LiveAggregate(CORE, "live_orders", current_orders, (ORDERS.table,), keys=("order_id",))
 ITEMS_AWAITING_ORDER = LiveAggregate(

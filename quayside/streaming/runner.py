@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayside.session import SHUFFLE_PARTITIONS, overriding
 from quayside.storage.warehouse import Warehouse
 
 LOAD_INTERVAL = "30 minutes"
@@ -21,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start or resume the warehouse's stream called ``name``.
@@ -28,10 +32,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     It looks for new input at the interval ``every``. With None it drains what is there and stops.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(warehouse.spark):
-        return writer.start(
-            queryName=warehouse.prefix + name, checkpointLocation=warehouse.stream_progress(name).uri
-        )
+    return writer.start(queryName=warehouse.prefix + name, checkpointLocation=warehouse.stream_progress(name).uri)
 
 
 def batch_label(spark: SparkSession, batch_id: int) -> str:
@@ -40,13 +41,16 @@ def batch_label(spark: SparkSession, batch_id: int) -> str:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A stream copies them as it starts."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings for a stateful stream, which copies them as it starts within the block.
+
+    Every partition of the state is opened and saved in every batch, and their number never changes
+    again. Without ``partitions`` it is the session's own choice, or else one per core.
+    """
+    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
+    with _starting:
+        chosen = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        if partitions:
+            chosen[SHUFFLE_PARTITIONS] = partitions
+        with overriding(spark, chosen):
+            yield

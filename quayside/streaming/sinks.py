@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.skew import is_small
+from quayside.operators.joins import narrowed_to
 from quayside.schema import Entity
+from quayside.storage.scratch import pin_scope
 from quayside.storage.tables import KeyedTable, Table
 from quayside.storage.warehouse import Warehouse
-from quayside.streaming.runner import LOAD_INTERVAL, start
+from quayside.streaming.runner import LOAD_INTERVAL, start, state_settings
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class LiveAggregate:
     sources: tuple[str, ...]
     keys: tuple[str, ...]
     shown: str = "true"
+    state_partitions: int | None = None
 
     def table(self, warehouse: Warehouse) -> KeyedTable:
         return warehouse.keyed_table(self.layer, self.name, self.keys)
@@ -45,7 +47,8 @@ class LiveAggregate:
 
         updates = self.aggregate(*(source.stream() for source in sources))
         name = "-".join([self.name, *(str(source.version) for source in sources)])
-        return start(updates.writeStream.outputMode("update").foreachBatch(store), warehouse, name, every)
+        with state_settings(warehouse.spark, self.state_partitions):
+            return start(updates.writeStream.outputMode("update").foreachBatch(store), warehouse, name, every)
 
 
 @dataclass(frozen=True)
@@ -68,23 +71,15 @@ class DistinctFeed:
         table = self.table(warehouse).create()
 
         def store(records: DataFrame, _batch_id: int) -> None:
-            table.append(unseen(records, table.read(), self.entity.key))
+            with pin_scope(warehouse.spark):
+                table.append(unseen(records, narrowed_to(table.read(), records, self.entity.key)))
 
         records = warehouse.staging(self.entity).stream().select(self.entity.columns)
         return start(records.writeStream.foreachBatch(store), warehouse, self.name, every)
 
 
-def unseen(records: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The distinct ``records`` that are not among those ``seen``, with null equal to null.
-
-    ``seen`` is only read within the records' range of ``key``. Ids grow with time, so that skips most of
-    it, and a small batch also narrows it to its own ids before anything is shuffled.
-    """
-    least, greatest = records.agg(F.min(key), F.max(key)).first()
-    seen = seen.where(F.col(key).between(least, greatest) | F.isnull(key))
-    ids = records.select(F.col(key).alias("_id"))
-    if is_small(ids):
-        seen = seen.join(F.broadcast(ids), F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``records`` that are not among those ``seen``, with null equal to null, in one shuffle."""
     return (
         records.withColumn("_seen", F.lit(False))
         .unionByName(seen.withColumn("_seen", F.lit(True)))

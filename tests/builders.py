@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.operators import components, cooccurrence, sequences, skew
 from quayside.schema import Entity, Field, struct_of
+from quayside.session import overriding
 from quayside.storage.locations import Location
 
 EARLIER, NOON, LATER = (datetime(2025, 3, 1, hour) for hour in (11, 12, 13))
@@ -69,19 +70,6 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_after(renames: int) -> Iterator[None]:
     """Stop the job in the block as a crash would, once it has committed this many steps."""
@@ -104,7 +92,7 @@ def as_on_large_data(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 2048,
     }
-    with settings(spark, lowered), pytest.MonkeyPatch.context() as patch:
+    with overriding(spark, lowered), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "PROBED_SHARE", 1.0)
         patch.setattr(sequences, "SMALL_GROUP_ROWS", 0)
         patch.setattr(components, "LAST_STEP_EDGES", 10)

@@ -15,9 +15,10 @@ from pyspark.errors import SparkRuntimeException
 from quayside import CsvFormat, LandingArea
 from quayside.loading.validation import find_faults, raw_records
 from quayside.schema import ARCHIVE_FIELDS, ORDERS, PRODUCTS, REGIONS, text, whole
+from quayside.session import overriding
 from quayside.sources.archive import pack, unpack
 from quayside.sources.export import export_csv, export_entities, read_multiline
-from tests.builders import NOON, frame, physical_plan, rows_of, settings, staged
+from tests.builders import NOON, frame, physical_plan, rows_of, staged
 from tests.odd_data import FOLDERS
 
 
@@ -30,7 +31,7 @@ def test_record_numbers_do_not_depend_on_how_files_are_split(spark, sender, land
     for name in ("orders.csv", "orders.csv.gz"):
         sender.send(name, *lines)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         found = rows_of(landing.text_fields(["first"]), "record_number", "first")
     assert found == sorted([*enumerate(records, start=1)] * 2)
 
@@ -73,7 +74,7 @@ def test_bytes_that_are_not_utf8_are_a_fault(sender, landing):
 def test_the_listing_describes_the_files_on_disk(sender, landing):
     sender.send_bytes("day 1/a+b%41.csv", b"abc\n")
     sender.send_bytes("_uploading.csv", b"half")
-    assert rows_of(landing.files(checksum=True).drop("path")) == [
+    assert rows_of(landing.files(checksum=True).drop("uri")) == [
         ("day 1/a+b%41.csv", 4, NOON, hashlib.md5(b"abc\n").hexdigest())
     ]
     assert "content" not in physical_plan(landing.files())

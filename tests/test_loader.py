@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -15,8 +16,9 @@ from quayside.loading.pending import file_states
 from quayside.monitoring.control import last_run, publish_last_load_view
 from quayside.plans import loads, monitoring, sql
 from quayside.schema import ENTITIES, LOG_FIELDS, ORDER_ITEMS, ORDERS, REGIONS
+from quayside.session import overriding
 from quayside.storage.scratch import shared_folder
-from tests.builders import LATER, NOON, frame, rows_of, settings, stopped_after
+from tests.builders import LATER, NOON, frame, rows_of, stopped_after
 from tests.comparison import assert_matches_sql
 
 
@@ -86,6 +88,27 @@ def test_only_new_overwritten_and_failed_files_are_loaded(warehouse, sender, lan
     assert ids(warehouse, ORDERS) == [1, 2, 2, 3, 4, 5]
 
 
+def test_a_file_that_cannot_be_read_stops_the_run_unless_it_is_loaded_already(warehouse, sender, landing):
+    def send_truncated():
+        sender.send("orders.csv.gz", *map(str, range(1000)))
+        path = sender.folder / "orders.csv.gz"
+        sent = path.stat()
+        os.truncate(path, sent.st_size // 2)
+        os.utime(path, (sent.st_atime, sent.st_mtime))
+
+    send_truncated()
+    with pytest.raises(Exception, match="orders.csv.gz"):
+        load_all(warehouse, landing)
+    assert warehouse.staged(ORDERS).isEmpty()
+
+    sender.send("orders.csv.gz", "1")
+    load_all(warehouse, landing)
+    send_truncated()
+    sender.send("orders.csv", "2")
+    load_all(warehouse, landing)
+    assert ids(warehouse, ORDERS) == [1, 2]
+
+
 def test_the_first_load_can_be_repeated_and_is_not_logged(warehouse, landing, one_bad_record):
     counts = dict.fromkeys((entity.table for entity in ENTITIES), 0)
     counts |= {"stg_regions": 1, "stg_orders": 1, "stg_order_items": 1}
@@ -141,7 +164,7 @@ def test_tasks_that_die_midway_do_not_disturb_the_numbering(spark, warehouse, se
     monkeypatch.setattr(
         LandingArea, "lines", lambda *given: read_lines(*given).withColumn("line_text", die_once("line_text"))
     )
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         Loader(warehouse, landing).copy_into()
     assert rows_of(warehouse.staged(ORDERS), "order_id", "stg_row_number") == [(n, n) for n in range(1, 3001)]
 

@@ -18,8 +18,9 @@ from quayside.operators.sequences import OrderedGroups, assign_ids
 from quayside.operators.skew import salted
 from quayside.operators.versions import current_rows
 from quayside.schema import CUSTOMERS, ORDERS, day, whole
+from quayside.session import overriding
 from quayside.storage.scratch import pin
-from tests.builders import NOON, frame, physical_plan, rows_of, settings, staged
+from tests.builders import NOON, frame, physical_plan, rows_of, staged
 
 
 def skewed(spark, size=3000):
@@ -36,7 +37,7 @@ def test_a_lookup_join_equals_a_plain_join(spark, any_data_size, how):
 
 
 def test_a_lookup_is_only_broadcast_within_the_threshold(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         for size, is_broadcast in ((100, True), (100_000, False)):
             joined = lookup_join(skewed(spark), spark.range(size).toDF("key"), "key")
             assert ("Broadcast" in physical_plan(joined)) == is_broadcast
@@ -44,7 +45,7 @@ def test_a_lookup_is_only_broadcast_within_the_threshold(spark):
 
 def test_salting_evens_out_the_groups_and_repeats_few_partners(spark):
     size, partners = 1_000_000, spark.range(400).toDF("key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         rows, repeated, keys = salted(skewed(spark, size), partners, ["key"])
     assert rows.groupBy(keys).count().agg(F.max("count")).first()[0] < size / 25
     assert 400 < repeated.count() < 420

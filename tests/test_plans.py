@@ -13,7 +13,8 @@ import pytest
 
 from quayside.plans import sql
 from quayside.plans.catalog import PLANS
-from tests.builders import as_on_large_data, physical_plan, settings
+from quayside.session import overriding
+from tests.builders import as_on_large_data, physical_plan
 from tests.comparison import assert_matches_sql
 from tests.odd_data import write_empty_snapshot, write_odd_snapshot
 
@@ -38,7 +39,7 @@ def outcomes(request, spark, data_dir, tmp_path_factory) -> dict[str, Future]:
         if request.param == "odd":
             write_odd_snapshot(folder)
             stack.enter_context(as_on_large_data(spark))
-            stack.enter_context(settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}))
+            stack.enter_context(overriding(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}))
         pool = stack.enter_context(ThreadPoolExecutor(6))
         return {each["name"]: pool.submit(check, each["name"]) for each in chosen if each["outcomes"] == request.param}
 

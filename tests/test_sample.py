@@ -21,7 +21,8 @@ from quayside.sample.orders import rounded_last, sample_items, sample_orders, wi
 from quayside.sample.pools import IdPool
 from quayside.sample.starter import StarterLookups
 from quayside.schema import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, SUPPLIERS, whole
-from tests.builders import as_on_large_data, frame, rows_of, settings
+from quayside.session import overriding
+from tests.builders import as_on_large_data, frame, rows_of
 
 TODAY = date(2026, 1, 1)
 CENT = Decimal("0.01")
@@ -146,7 +147,7 @@ def test_a_sample_changes_with_its_seed_but_not_with_the_cluster(spark):
 
     first = built(1)
     assert built(2) != first
-    with as_on_large_data(spark), settings(spark, {"spark.sql.shuffle.partitions": 3}):
+    with as_on_large_data(spark), overriding(spark, {"spark.sql.shuffle.partitions": 3}):
         assert built(1) == first
 
 

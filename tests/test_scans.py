@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from quayside.plans.catalog import PLANS
-from tests.builders import physical_plan, settings
+from quayside.session import overriding
+from tests.builders import physical_plan
 
 
 @pytest.fixture
 def explained(spark, snapshot):
     def explain(name):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        with overriding(spark, {"spark.sql.maxMetadataStringLength": 1000}):
             return physical_plan(PLANS[name](spark, snapshot.folder))
 
     return explain
