@@ -10,11 +10,14 @@ from quayside.schema import ENTITIES, FILE_EXTENSION
 
 _TABLES_BY_STEM = f"map({quoted_list(name for entity in ENTITIES for name in (entity.name, entity.table))})"
 
-# Hadoop hides or rejects some legal file names. The characters that cause it are stored percent-encoded,
-# as (character, where it needs encoding, its code). Ordinary names are stored as they are.
+# Endings that Hadoop takes for compression, although only files named .gz are stored compressed.
+_OTHER_CODEC = r"\.(?!gz\z)(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z)"
+
+# Hadoop hides, rejects or misreads some legal file names. The characters that cause it are stored
+# percent-encoded, as (character, where it needs encoding, its code). Ordinary names are stored as they are.
 _ENCODED_CHARACTERS = (
     ("%", r"%(?=25|2E|3A|5F)", "%25"),
-    (".", r"(?<![^/])\.|\.(?=_COPYING_)", "%2E"),
+    (".", rf"(?<![^/])\.|\.(?=_COPYING_)|{_OTHER_CODEC}", "%2E"),
     (":", r":", "%3A"),
     ("_", r"(?<![^/])_", "%5F"),
 )

@@ -23,17 +23,20 @@ from quayside.storage.warehouse import Warehouse
 
 @dataclass(eq=False)
 class LoadError(Exception):
-    """The first fault that failed a load. ``column`` is None if the record's quoting is broken."""
+    """The first fault that failed a load.
+
+    ``column`` is None if a record's quoting is broken, and so is ``record`` if the file cannot be read.
+    """
 
     table: str
     file: str
-    record: int
+    record: int | None
     column: str | None
     reason: str
 
     def __str__(self) -> str:
-        place = f"{self.file}, record {self.record}" + (f", column {self.column}" if self.column else "")
-        return f"{self.table} was not loaded: bad {self.reason} in {place}"
+        within = "".join(f", {part} {value}" for part in ("record", "column") if (value := getattr(self, part)))
+        return f"{self.table} was not loaded: bad {self.reason} in {self.file}{within}"
 
 
 def raise_if_failed(attempts: DataFrame) -> None:
@@ -106,8 +109,8 @@ def _with_lineage(records: DataFrame, time: datetime) -> DataFrame:
 
 
 def _attempts(outcomes: DataFrame, time: datetime) -> DataFrame:
-    message = """'bad ' || error.reason || ' in ' || error.file_name || ', record ' || error.record_number
-        || coalesce(', column ' || error.column_name, '')"""
+    message = """'bad ' || error.reason || ' in ' || error.file_name
+        || coalesce(', record ' || error.record_number, '') || coalesce(', column ' || error.column_name, '')"""
     return outcomes.selectExpr(
         "file_name",
         "table_name",

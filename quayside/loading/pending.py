@@ -19,7 +19,9 @@ from quayside.schema import ENTITIES, LOADED, Entity
 def files_of(files: DataFrame, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """The rows whose ``file_name`` belongs to one of ``entities``, with ``table_name`` added."""
     tables = [entity.table for entity in entities]
-    return files.withColumn("table_name", table_of("file_name")).where(F.col("table_name").isin(tables))
+    # The explode keeps Spark from moving this filter from the files down to each of their lines.
+    named = files.withColumn("table_name", F.explode(F.array(table_of("file_name"))))
+    return named.where(F.col("table_name").isin(tables))
 
 
 def pending(files: DataFrame, history: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from quayside.functions.file_names import folder_of, table_of
 from quayside.loading.records import faults, with_values
 from quayside.schema import ENTITIES, Entity
 from quayside.sources.csv_format import CsvFormat
-from quayside.sources.landing import LandingArea, Scan
+from quayside.sources.landing import LandingArea, Scan, broken_gzip_files
 from quayside.storage.scratch import pin
 
+# The reason given for a file that cannot be decompressed.
+COMPRESSION = "compression"
+
 
 class OnError(Enum):
     """How much a bad record takes down with it. It never affects another folder."""
@@ -62,14 +67,22 @@ def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> Ch
     Each file is read once, and pinned. So what gets stored is what was validated, even if a
     sender changes the file meanwhile. All tables and folders are judged in the same few jobs, however
     many there are. None if there are no files.
+
+    A gzip file that is cut short fails the read. It is then found, and treated like any bad file.
     """
     entities, uris = _listed(files)
     if not uris:
         return None
-    first_fault = F.get(faults(landing.csv_format), 0).dropFields("column_position", "raw_value")
-    scan = landing.scan(landing.lines(uris).withColumn("fault", first_fault))
-    judged = pin(_judged(_with_findings(scan), on_error))
-    return CheckedFiles(entities, Scan(scan.lines, judged), landing.csv_format)
+    try:
+        scan = _checked_scan(landing, uris)
+    except (Py4JJavaError, PySparkException):
+        broken = pin(broken_gzip_files(files))
+        if broken.isEmpty():
+            raise
+        entities, uris = _listed(files.join(broken, "uri", "left_anti"))
+        scan = _checked_scan(landing, uris)
+        scan = Scan(scan.lines, scan.splits.unionByName(_unreadable(broken), allowMissingColumns=True))
+    return CheckedFiles(entities, Scan(scan.lines, pin(_judged(scan.splits, on_error))), landing.csv_format)
 
 
 def find_faults(landing: LandingArea) -> DataFrame:
@@ -103,8 +116,10 @@ def _bad_records(scan: Scan) -> DataFrame:
     return scan.where(lines="fault.reason IS NOT NULL").records().selectExpr("* EXCEPT (fault)", "fault.*")
 
 
-def _with_findings(scan: Scan) -> DataFrame:
-    """The splits, each with its file's ``folder``, ``table_name``, ``bad_records`` and first ``error``."""
+def _checked_scan(landing: LandingArea, uris: Sequence[str]) -> Scan:
+    """Each line with its first ``fault``, and each split with its file's ``bad_records`` and first ``error``."""
+    first_fault = F.get(faults(landing.csv_format), 0).dropFields("column_position", "raw_value")
+    scan = landing.scan(landing.lines(uris).withColumn("fault", first_fault))
     findings = (
         _bad_records(scan)
         .groupBy("file_name")
@@ -113,17 +128,20 @@ def _with_findings(scan: Scan) -> DataFrame:
             F.min(F.struct("file_name", "record_number", "column_name", "reason")).alias("error"),
         )
     )
-    return (
-        scan.splits.join(findings, "file_name", "left")
-        .fillna(0, ["bad_records"])
-        .withColumns({"folder": folder_of("file_name"), "table_name": table_of("file_name")})
-    )
+    return Scan(scan.lines, scan.splits.join(findings, "file_name", "left").fillna(0, ["bad_records"]))
+
+
+def _unreadable(files: DataFrame) -> DataFrame:
+    """One split for each file, without records and with an ``error`` that points to none."""
+    error = f"struct(file_name, NULL AS record_number, NULL AS column_name, '{COMPRESSION}' AS reason) AS error"
+    return files.selectExpr("file_name", "modified_at", "0 AS _split", "0 AS records", "0 AS bad_records", error)
 
 
 def _judged(splits: DataFrame, on_error: OnError) -> DataFrame:
     """Spread each file's first error over the files that fail with it, and drop those that are not tried."""
+    splits = splits.withColumns({"folder": folder_of("file_name"), "table_name": table_of("file_name")})
     if on_error is OnError.QUARANTINE:
-        return splits.withColumn("accepted", F.lit(True))
+        return splits.withColumn("accepted", ~F.col("error.reason").eqNullSafe(COMPRESSION))
     if on_error is OnError.ABORT_RUN:
         turn = F.array_position(F.lit([entity.table for entity in ENTITIES]), F.col("table_name"))
         failing_turn = F.min(F.when(F.isnotnull("error"), turn)).over(Window.partitionBy("folder"))

@@ -32,10 +32,14 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop("_salt")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the distinct ``keys`` in all of that table's columns."""
+    return lookup_join(rows, _measured(keys), keys.columns, "left_semi")
+
+
 def with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null ``keys`` some other row has too."""
-    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return lookup_join(rows, _measured(repeated), keys, "left_semi")
+    return matching(rows, rows.groupBy(*keys).count().where("count > 1").select(*keys))
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import builds
 from quayside.core import customers, orders
 from quayside.core.order_merge import OrderFact
-from quayside.plans.sandbox import MIDWAY, TODAY, Sandbox, before_and_after
+from quayside.plans.sandbox import MIDWAY, TODAY, Sandbox, before_and_after, landed
 from quayside.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, REGIONS
 from quayside.sources.snapshot import Snapshot
 
@@ -52,10 +52,10 @@ def dim_customer_upsert(spark: SparkSession, snapshot_dir: str, cut: datetime =
 
 def fact_orders_merge(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The current orders after the landed order files were merged into them."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    fact = OrderFact(sandbox.warehouse)
-    fact.rebuild(sandbox.snapshot.staged(ORDERS))
-    fact.merge(sandbox.landing)
+    with landed(spark, snapshot_dir) as sandbox:
+        fact = OrderFact(sandbox.warehouse)
+        fact.rebuild(sandbox.snapshot.staged(ORDERS))
+        fact.merge(sandbox.landing)
     return fact.read()
 
 

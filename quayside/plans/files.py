@@ -9,10 +9,10 @@ from quayside.functions.times import whole_seconds
 from quayside.loading.pending import file_states
 from quayside.loading.preview import pending_changes
 from quayside.loading.validation import find_faults, raw_records
-from quayside.plans.sandbox import Sandbox
+from quayside.plans.sandbox import Sandbox, landed
 from quayside.quality import deliveries, landed_fields
 from quayside.schema import ENTITIES, ORDERS, Entity, text, whole
-from quayside.sources.archive import archived_files, archived_records, pack
+from quayside.sources.archive import archived_files, archived_records, pack, unpack
 from quayside.sources.export import export_csv, export_entities, read_multiline, written_records
 from quayside.sources.snapshot import Snapshot
 
@@ -21,7 +21,9 @@ DOCUMENT_FIELDS = (whole("doc_id"), text("text"), text("lang"), text("source"),
 
 def stage_list(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The landed files with their size, modification time and checksum, all uncompressed."""
-    files = Sandbox(spark, snapshot_dir).land(compress=False).landing.files(checksum=True)
+    sandbox = Sandbox(spark, snapshot_dir)
+    unpack(sandbox.snapshot.lines(), sandbox.landing, compress=False)
+    files = sandbox.landing.files(checksum=True)
     modified = whole_seconds("modified_at").alias("last_modified")
     return files.select(F.col("file_name").alias("name"), "size", modified, "md5")
 
@@ -34,8 +36,8 @@ def pending_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def pending_change_preview(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How many records of each pending file would be new, would change a staged row, or would change nothing."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    return pending_changes(sandbox.landing, sandbox.snapshot, sandbox.snapshot.history())
+    with landed(spark, snapshot_dir) as sandbox:
+        return pending_changes(sandbox.landing, sandbox.snapshot, sandbox.snapshot.history())
 
 
 def delivery_completeness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -45,25 +47,28 @@ def delivery_completeness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def archive_landing_area(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The landed files, plain and compressed, read back into one table of numbered lines."""
-    return pack(Sandbox(spark, snapshot_dir).land().landing)
+    with landed(spark, snapshot_dir) as sandbox:
+        return pack(sandbox.landing)
 
 
 def csv_format_scan(spark: SparkSession, snapshot_dir: str, fields: int = 12) -> DataFrame:
     """Every record of every landed file as numbered text fields, with its lineage."""
     names = [f"field_{position}" for position in range(1, fields + 1)]
-    return Sandbox(spark, snapshot_dir).land().landing.text_fields(names)
+    with landed(spark, snapshot_dir) as sandbox:
+        return sandbox.landing.text_fields(names)
 
 
 def stage_prefix_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every raw record of the shared landing area, with the table that its file's name sends it to."""
-    records = raw_records(Sandbox(spark, snapshot_dir).land().landing)
+    with landed(spark, snapshot_dir) as sandbox:
+        records = raw_records(sandbox.landing)
     return records.select("table_name", "file_name", "record_number", "line_text")
 
 
 def gzip_csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How many records, and bytes of records, each file holds once it is decompressed."""
-    landing = Sandbox(spark, snapshot_dir).land().landing
-    scan = landing.scan(landing.lines())
+    with landed(spark, snapshot_dir) as sandbox:
+        scan = sandbox.landing.scan(sandbox.landing.lines())
     sizes = scan.records().groupBy("file_name").agg(F.expr("sum(octet_length(line_text)) AS record_bytes"))
     return (
         scan.files()
@@ -75,32 +80,32 @@ def gzip_csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def positional_projection(spark: SparkSession, snapshot_dir: str, entity: Entity = ORDERS) -> DataFrame:
     """An entity's landed fields, still as text, under the columns that their positions bind them to."""
-    landing = Sandbox(spark, snapshot_dir).land().landing
-    return landing.text_fields(entity.columns, [entity.file_prefix]).drop("well_formed")
+    with landed(spark, snapshot_dir) as sandbox:
+        return sandbox.landing.text_fields(entity.columns, [entity.file_prefix]).drop("well_formed")
 
 
 def null_tokens(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How senders spell null in each column."""
-    landing = Sandbox(spark, snapshot_dir).land().landing
-    return landed_fields.null_spellings(raw_records(landing), landing.csv_format)
+    with landed(spark, snapshot_dir) as sandbox:
+        return landed_fields.null_spellings(raw_records(sandbox.landing), sandbox.landing.csv_format)
 
 
 def numeric_coercion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How the landed numbers convert: exactly, rounded, or not at all."""
-    landing = Sandbox(spark, snapshot_dir).land().landing
-    return landed_fields.number_conversions(raw_records(landing), landing.csv_format)
+    with landed(spark, snapshot_dir) as sandbox:
+        return landed_fields.number_conversions(raw_records(sandbox.landing), sandbox.landing.csv_format)
 
 
 def date_coercion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How the landed dates convert, and the days that they span."""
-    landing = Sandbox(spark, snapshot_dir).land().landing
-    return landed_fields.date_conversions(raw_records(landing), landing.csv_format)
+    with landed(spark, snapshot_dir) as sandbox:
+        return landed_fields.date_conversions(raw_records(sandbox.landing), sandbox.landing.csv_format)
 
 
 def varchar_bounds(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How close the landed text comes to its columns' limits."""
-    landing = Sandbox(spark, snapshot_dir).land().landing
-    return landed_fields.text_lengths(raw_records(landing), landing.csv_format)
+    with landed(spark, snapshot_dir) as sandbox:
+        return landed_fields.text_lengths(raw_records(sandbox.landing), sandbox.landing.csv_format)
 
 
 def lineage_row_number(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -111,7 +116,8 @@ def lineage_row_number(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def validate_landed_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every fault in the landed files."""
-    return find_faults(Sandbox(spark, snapshot_dir).land().landing)
+    with landed(spark, snapshot_dir) as sandbox:
+        return find_faults(sandbox.landing)
 
 
 def header_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from quayside.loading.upkeep import compact, purge_superseded, roll_back
 from quayside.loading.validation import OnError
 from quayside.monitoring.reconciliation import history_against_staging
 from quayside.operators.sequences import assign_ids, next_id
-from quayside.plans.sandbox import MIDWAY, NOW, Sandbox, before_and_after, held_clock, per_file
+from quayside.plans.sandbox import MIDWAY, NOW, Sandbox, before_and_after, held_clock, landed, per_file
 from quayside.schema import (
     AUDIT_FIELDS,
     CATEGORIES,
@@ -40,14 +40,14 @@ from quayside.storage.warehouse import CORE
 
 def initial_staging_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Set up a warehouse, load every landed file once, and count the rows that reached each table."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    return first_load(sandbox.warehouse, sandbox.landing, held_clock)
+    with landed(spark, snapshot_dir) as sandbox:
+        return first_load(sandbox.warehouse, sandbox.landing, held_clock)
 
 
 def load_entity(spark: SparkSession, snapshot_dir: str, entity: Entity) -> DataFrame:
     """The staging table of ``entity`` after its landed files were loaded into it."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    sandbox.loader().copy_into([entity])
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.loader().copy_into([entity])
     return sandbox.warehouse.staged(entity)
 
 
@@ -88,17 +88,19 @@ def load_order_items(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def load_all_staging(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The log rows that the next recurring run would write, failures included."""
-    sandbox = Sandbox(spark, snapshot_dir).restore(history=True, log=True).land()
-    first_new_id = next_id(sandbox.warehouse.log.read(), "log_id")
-    with suppress(LoadError):
-        load_all(sandbox.warehouse, sandbox.landing, held_clock)
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.restore(history=True, log=True)
+        first_new_id = next_id(sandbox.warehouse.log.read(), "log_id")
+        with suppress(LoadError):
+            load_all(sandbox.warehouse, sandbox.landing, held_clock)
     logged = sandbox.warehouse.log.read().where(F.col("log_id") >= first_new_id)
     return logged.selectExpr("file_name", "* EXCEPT (file_name)")
 
 
 def copy_into(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """What a load that skips bad files reports to its caller about each file."""
-    attempts = Sandbox(spark, snapshot_dir).land().loader(OnError.SKIP_FILE).copy_into()
+    with landed(spark, snapshot_dir) as sandbox:
+        attempts = sandbox.loader(OnError.SKIP_FILE).copy_into()
     return attempts.select(
         "file_name", "table_name", "status", "row_parsed", "row_count", "error_row", "error_column", "error_reason"
     )
@@ -106,28 +108,28 @@ def copy_into(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def copy_history(spark: SparkSession, snapshot_dir: str, entity: Entity = ORDERS) -> DataFrame:
     """Load one table's pending files on top of the snapshot's history, and read that load back from it."""
-    sandbox = Sandbox(spark, snapshot_dir).restore(history=True).land()
-    sandbox.loader().copy_into([entity])
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.restore(history=True)
+        sandbox.loader().copy_into([entity])
     return attempts_since(sandbox.warehouse.history.read(), NOW, [entity])
 
 
 def copy_new_files_only(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The snapshot's orders after two loads: the first appends the pending files, the second nothing."""
-    sandbox = Sandbox(spark, snapshot_dir).restore(ORDERS, history=True).land()
-    for _ in range(2):
-        sandbox.loader().copy_into([ORDERS])
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.restore(ORDERS, history=True)
+        for _ in range(2):
+            sandbox.loader().copy_into([ORDERS])
     return sandbox.warehouse.staged(ORDERS)
 
 
 def copy_abort_on_error(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each all-or-nothing load, of one table from one folder, and the fault that stopped it if one did."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
+    with landed(spark, snapshot_dir) as sandbox:
+        attempts = sandbox.loader().copy_into().withColumnRenamed("stage_location", "folder")
     error = ["error_file", "error_row", "error_column", "error_reason"]
-    loads = (
-        sandbox.loader()
-        .copy_into()
-        .groupBy(F.col("stage_location").alias("folder"), "table_name", "status", *error)
-        .agg(F.count("*").alias("files"), F.sum("row_parsed").alias("rows_parsed"))
+    loads = attempts.groupBy("folder", "table_name", "status", *error).agg(
+        F.count("*").alias("files"), F.sum("row_parsed").alias("rows_parsed")
     )
     staged = (
         sandbox.lineage()
@@ -145,10 +147,10 @@ def copy_abort_on_error(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def load_restart_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A recovery drill: stop a load of the items between its rows and its history, then start again."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    if interrupted := sandbox.loader().prepare(files_of(sandbox.landing.files(), [ORDER_ITEMS])):
-        sandbox.warehouse.publish_rows(interrupted)
-    sandbox.restart().loader().copy_into([ORDER_ITEMS])
+    with landed(spark, snapshot_dir) as sandbox:
+        if interrupted := sandbox.loader().prepare(files_of(sandbox.landing.files(), [ORDER_ITEMS])):
+            sandbox.warehouse.publish_rows(interrupted)
+        sandbox.restart().loader().copy_into([ORDER_ITEMS])
 
     recorded = sandbox.warehouse.history.read().groupBy("file_name")
     staged = sandbox.warehouse.staged(ORDER_ITEMS)
@@ -165,9 +167,10 @@ def load_restart_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFrame
 
 def staging_table_replace(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Reset and reload the customers. Returns the rows per file there, and in the untouched products."""
-    sandbox = Sandbox(spark, snapshot_dir).restore(CUSTOMERS, PRODUCTS, history=True).land()
-    sandbox.warehouse.set_up(replace=[CUSTOMERS])
-    sandbox.loader().copy_into([CUSTOMERS])
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.restore(CUSTOMERS, PRODUCTS, history=True)
+        sandbox.warehouse.set_up(replace=[CUSTOMERS])
+        sandbox.loader().copy_into([CUSTOMERS])
     return (
         sandbox.lineage([CUSTOMERS, PRODUCTS])
         .groupBy("table_name", "stg_file_name")
@@ -177,8 +180,8 @@ def staging_table_replace(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load every good record and set the bad ones aside. Returns how each file was divided."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    files = sandbox.loader(OnError.QUARANTINE).copy_into()
+    with landed(spark, snapshot_dir) as sandbox:
+        files = sandbox.loader(OnError.QUARANTINE).copy_into()
     staged = per_file(sandbox.lineage(), "count(*) AS rows_loaded", "max(stg_row_number) AS last_row_number")
     set_aside = per_file(
         sandbox.warehouse.quarantine.read(), "count(*) AS rows_quarantined", "min(stg_row_number) AS first_bad_row"
@@ -193,8 +196,8 @@ def load_with_quarantine(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def lineage_file_name(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """After a load, the rows and the range of ids that can be traced back to each file."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    sandbox.loader().copy_into()
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.loader().copy_into()
     return (
         sandbox.lineage()
         .groupBy("table_name", "stg_file_name")
@@ -208,9 +211,9 @@ def lineage_file_name(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def default_load_timestamp(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load the parent tables, and all the rest half an hour later. Returns the rows per table and time."""
-    sandbox = Sandbox(spark, snapshot_dir).land()
-    sandbox.loader().copy_into(entity for entity in ENTITIES if entity not in (ORDERS, ORDER_ITEMS))
-    Loader(sandbox.warehouse, sandbox.landing, clock=lambda: NOW + timedelta(minutes=30)).copy_into()
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.loader().copy_into(entity for entity in ENTITIES if entity not in (ORDERS, ORDER_ITEMS))
+        Loader(sandbox.warehouse, sandbox.landing, clock=lambda: NOW + timedelta(minutes=30)).copy_into()
     return sandbox.lineage().groupBy("table_name", "stg_load_ts").agg(F.count("*").alias("staged_rows"))
 
 

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import builds
 from quayside.marts.daily_sales import DailySales
 from quayside.plans.core import built
-from quayside.plans.sandbox import MIDWAY, TODAY, Sandbox, before_and_after, held_clock
+from quayside.plans.sandbox import MIDWAY, TODAY, Sandbox, before_and_after, held_clock, landed
 from quayside.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 
 
 def files_to_sales_mart(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Load the pending files on top of staging, rebuild the core, and publish monthly sales per category."""
-    sandbox = Sandbox(spark, snapshot_dir).restore(PRODUCTS, ORDERS, ORDER_ITEMS, history=True).land()
-    return builds.refresh_category_sales(sandbox.warehouse, sandbox.landing, held_clock)
+    with landed(spark, snapshot_dir) as sandbox:
+        sandbox.restore(PRODUCTS, ORDERS, ORDER_ITEMS, history=True)
+        return builds.refresh_category_sales(sandbox.warehouse, sandbox.landing, held_clock)
 
 
 def mart_daily_sales_refresh(spark: SparkSession, snapshot_dir: str, cut: datetime = MIDWAY) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from quayside.session import concurrently
 from quayside.sources.archive import unpack
 from quayside.sources.landing import LandingArea
 from quayside.sources.snapshot import Snapshot
-from quayside.storage.scratch import folder_until_exit
+from quayside.storage.scratch import folder_until_exit, scratch_folder, shared_folder
 from quayside.storage.warehouse import Warehouse
 
 # Plans hold the clock at the time of the snapshot, so that their results can be repeated.
@@ -42,11 +43,6 @@ class Sandbox:
         self.warehouse = Warehouse(spark, root / "warehouse", prefix=f"sandbox_{uuid4().hex[:12]}_")
         self.landing = LandingArea(spark, root / "landing")
 
-    def land(self, compress: bool = True) -> Sandbox:
-        """Put the snapshot's archived files into the landing area."""
-        unpack(self.snapshot.lines(), self.landing, compress)
-        return self
-
     def restore(self, *entities: Entity, history: bool = False, log: bool = False) -> Sandbox:
         """Copy some of the snapshot's tables into the warehouse."""
         copies = {self.warehouse.staging(entity): self.snapshot.staged(entity) for entity in entities}
@@ -75,6 +71,16 @@ class Sandbox:
         )
 
 
+@contextmanager
+def landed(spark: SparkSession, snapshot_dir: str) -> Iterator[Sandbox]:
+    """A sandbox whose landing area holds all the snapshot's files, for the length of the block."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    with scratch_folder(shared_folder(spark)) as folder:
+        sandbox.landing = LandingArea(spark, folder / "landing")
+        unpack(sandbox.snapshot.lines(), sandbox.landing)
+        yield sandbox
+
+
 def per_file(rows: DataFrame, *aggregates: str) -> DataFrame:
     """SQL ``aggregates`` over staged rows, for each ``file_name`` that they came from."""
     return rows.groupBy(F.col("stg_file_name").alias("file_name")).agg(*map(F.expr, aggregates))

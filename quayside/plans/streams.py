@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,21 +75,23 @@ def stream_items_awaiting_order(spark: SparkSession, snapshot_dir: str) -> DataF
 
 
 def _replay_log(sandbox: Sandbox, live: LiveAggregate) -> DataFrame:
-    return _replay(sandbox.warehouse, live, {sandbox.warehouse.log: sandbox.snapshot.log()})
+    return _replay(sandbox.warehouse, live, {sandbox.warehouse.log: sandbox.snapshot.log()}, ["log_id"])
 
 
 def _replay_staging(sandbox: Sandbox, live: LiveAggregate | DistinctFeed, *entities: Entity) -> DataFrame:
     inputs = {sandbox.warehouse.staging(entity): sandbox.snapshot.staged(entity) for entity in entities}
-    return _replay(sandbox.warehouse, live, inputs)
+    return _replay(sandbox.warehouse, live, inputs, ["stg_file_name", "stg_load_ts"])
 
 
-def _replay(warehouse: Warehouse, live: LiveAggregate | DistinctFeed, inputs: Mapping[Table, DataFrame]) -> DataFrame:
+def _replay(
+    warehouse: Warehouse, live: LiveAggregate | DistinctFeed, inputs: Mapping[Table, DataFrame], keys: Sequence[str]
+) -> DataFrame:
     """Write all instalments aside, then show the stream one at a time."""
     batches = [f"instalment-{number}" for number in range(INSTALMENTS)]
     writes = [
         (table, instalment, batch)
         for table, rows in inputs.items()
-        for instalment, batch in zip(_in_instalments(rows, rows.columns, INSTALMENTS), batches)
+        for instalment, batch in zip(_in_instalments(rows, keys, INSTALMENTS), batches)
     ]
     concurrently(warehouse.spark, lambda write: Table.prepare(*write), writes)
     for batch in batches:
@@ -99,7 +101,7 @@ def _replay(warehouse: Warehouse, live: LiveAggregate | DistinctFeed, inputs: Ma
     return live.table(warehouse).read()
 
 
-def _in_instalments(rows: DataFrame, keys: Iterable[str], count: int) -> list[DataFrame]:
+def _in_instalments(rows: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
     """All of ``rows``, dealt by ``keys`` into ``count`` parts that follow no order of time."""
     instalment = F.width_bucket(F.hash(*keys), F.lit(-(2**31)), F.lit(2**31), count)
     return [rows.where(instalment == number) for number in range(1, count + 1)]

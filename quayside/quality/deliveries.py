@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.file_names import folder_of
 from quayside.functions.text import ascii_lower
 from quayside.loading.pending import files_of
-from quayside.operators.joins import lookup_join, with_repeated
+from quayside.operators.joins import lookup_join, matching, with_repeated
 from quayside.schema import ENTITIES
 from quayside.sources.archive import archived_records
 from quayside.sources.csv_format import is_filled, without_line_end
@@ -48,8 +48,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
     ``verdict`` is ``ok``, ``extra_columns``, ``missing_columns``, ``reordered`` or ``unrecognized``.
     Quotes, spaces, byte-order marks and case don't count.
     """
-    headers = files_of(lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header")))
-    cleaned = ascii_lower(F.translate("header", '" \r\N{ZERO WIDTH NO-BREAK SPACE}', ""))
+    headers = files_of(matching(lines, lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))))
+    cleaned = ascii_lower(F.translate("line_text", '" \r\N{ZERO WIDTH NO-BREAK SPACE}', ""))
     expected = " ".join(f"WHEN '{entity.table}' THEN '{','.join(entity.columns)}'" for entity in ENTITIES)
     agreement = "zip_with(found, expected, (one, other) -> one <=> other)"
     verdict = """CASE
@@ -81,7 +81,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
     halves = ", ".join(f"bit_xor(xxhash64({half}, record_number, line_text))" for half in (1, 2))
     digests = (
-        archived_records(lookup_join(lines.drop("modified_at"), suspects, "file_name", "left_semi"))
+        archived_records(matching(lines.drop("modified_at"), suspects))
         .groupBy("file_name")
         .agg(F.expr(f"array({halves}) AS digest"))
     )

@@ -55,6 +55,11 @@ class Scan:
         return self.splits.where("_split = 0").drop("_file", "_split", "_shift")
 
 
+def broken_gzip_files(files: DataFrame) -> DataFrame:
+    """The rows of a listing whose file is named ``.gz`` but is truncated, or is no gzip file at all."""
+    return files.where("endswith(file_name, '.gz')").mapInArrow(task_files.only_broken_gzip, files.schema)
+
+
 class LandingArea:
     """The files under ``root``, at any depth, plain or compressed.
 
@@ -84,7 +89,9 @@ class LandingArea:
         reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         return self._described(reader.load(without_wildcards(self.root.uri)))
 
-    def lines(self, uris: Sequence[str] = (), prefixes: Sequence[str] = (), verbatim: bool = False) -> DataFrame:
+    def lines(
+        self, uris: Sequence[str] | None = None, prefixes: Sequence[str] = (), verbatim: bool = False
+    ) -> DataFrame:
         """``line_text`` and ``table_name`` of every line, and its place, from which ``scan`` numbers it.
 
         Given ``uris`` from the listing, or ``prefixes`` of base names, no other file is opened. A long
@@ -92,12 +99,12 @@ class LandingArea:
         returns stay and blank lines count as records.
         """
         # Listing the files' folders takes far fewer requests than looking up each file.
-        folders = sorted({unquote(uri.rpartition("/")[0]) for uri in uris}) or [self.root.uri]
+        folders = sorted({unquote(uri.rpartition("/")[0]) for uri in uris or ()}) or [self.root.uri]
         names = "{" + ",".join(map(without_wildcards, prefixes)) + "}*" if prefixes else None
         reader = self.spark.read.options(lineSep="\n", recursiveFileLookup=True)
         lines = reader.text(list(map(without_wildcards, folders)), pathGlobFilter=names)
-        if uris:
-            lines = lines.where(f"_metadata.file_path IN ({quoted_list(uris)})")
+        if uris is not None:
+            lines = lines.where(f"_metadata.file_path IN ({quoted_list(uris)})" if uris else "false")
         lines = lines.select(
             F.col("_metadata.file_path").alias("_file"),
             F.unix_micros("_metadata.file_modification_time").alias("_modified"),

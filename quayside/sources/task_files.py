@@ -8,6 +8,7 @@ import os
 import posixpath
 import shutil
 import sys
+import zlib
 from collections.abc import Iterator
 from contextlib import nullcontext
 from itertools import groupby
@@ -37,6 +38,12 @@ def add_md5(batches: Batches) -> Batches:
         yield batch.append_column("md5", pa.array(digests, pa.string()))
 
 
+def only_broken_gzip(batches: Batches) -> Batches:
+    """Keep the rows whose ``uri`` is a file that cannot be decompressed to its end."""
+    for batch in batches:
+        yield batch.filter([_is_broken_gzip(unquote(uri)) for uri in batch["uri"].to_pylist()])
+
+
 def write_pieces(batches: Batches, folder: str) -> Batches:
     """Write the lines of each ``file_key`` in this sorted partition as one ``piece``.
 
@@ -92,6 +99,17 @@ def _md5(uri: str) -> str:
     return digest.hexdigest()
 
 
+def _is_broken_gzip(uri: str) -> bool:
+    files, path = _resolve(uri)
+    with files.open_input_stream(path, compression=None) as source, gzip.GzipFile(fileobj=source) as content:
+        try:
+            while content.read(_BLOCK_BYTES):
+                pass
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            return True
+    return False
+
+
 def _runs(batches: Batches) -> Iterator[tuple[tuple[int, bool], pa.Array]]:
     """Each stretch of one file's lines within a batch, after its ``file_key`` and whether it is ``zipped``."""
     for batch in batches:

@@ -25,7 +25,8 @@ BAD_DATES += ["2025-01-01 ", "2025-01-01T00", "01/02/2025", "+2025-01-01", "1202
 BAD_NUMBERS = ["12,50", "abc", " 1", "1 ", "1e3", ".5", "5.", "-", "NaN", "0x1F", "1d", "\u0661", "1.2.3", "9" * 40]
 
 FOLDERS = ["", "plain/", "two words/", "deep/er/", "a+b%20c/", "ação #1?/", "[x]{y,z}*/", "_hid/.den/", "k=v/", "t:1/"]
-SUFFIXES = ["", ".gz", ".0001", ".0003.gz", " (1)"]
+FOLDERS += ["deep/", " back\\slash's /", "100%2E/"]
+SUFFIXES = ["", ".gz", ".0001", ".0003.gz", " (1)", ".GZ", ".bz2"]
 
 _CODES = {
     "status": rules.ORDER_STATUSES,

@@ -81,4 +81,6 @@ def test_a_rejected_load_sets_the_exit_status(warehouse, sender, capsys):
 def test_every_plan_is_described_and_every_statement_has_its_plan(capsys):
     main(["plans"])
     assert ": None" not in capsys.readouterr().out
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in guide] == []
     assert set(sql.stated_plans()) <= set(PLANS)

@@ -88,24 +88,35 @@ def test_only_new_overwritten_and_failed_files_are_loaded(warehouse, sender, lan
     assert ids(warehouse, ORDERS) == [1, 2, 2, 3, 4, 5]
 
 
-def test_a_file_that_cannot_be_read_stops_the_run_unless_it_is_loaded_already(warehouse, sender, landing):
-    def send_truncated():
-        sender.send("orders.csv.gz", *map(str, range(1000)))
-        path = sender.folder / "orders.csv.gz"
-        sent = path.stat()
-        os.truncate(path, sent.st_size // 2)
-        os.utime(path, (sent.st_atime, sent.st_mtime))
-
-    send_truncated()
-    with pytest.raises(Exception, match="orders.csv.gz"):
-        load_all(warehouse, landing)
-    assert warehouse.staged(ORDERS).isEmpty()
+def truncate(path):
+    """Cut a file short, as an interrupted upload would, without changing its time."""
+    sent = path.stat()
+    os.truncate(path, sent.st_size // 2)
+    os.utime(path, (sent.st_atime, sent.st_mtime))
+
+
+@pytest.mark.parametrize(("on_error", "orders"), [(OnError.ABORT_LOAD, [2]), (OnError.QUARANTINE, [1, 2])])
+def test_a_truncated_file_fails_like_any_bad_file(warehouse, sender, landing, on_error, orders):
+    sender.send("a/orders.csv", "1")
+    sender.send("b/orders.csv.gz", "2")
+    sender.send("a/orders.csv.gz", *map(str, range(50_000)))
+    truncate(sender.folder / "a/orders.csv.gz")
+    with pytest.raises(LoadError, match="bad compression in a/orders.csv.gz$"):
+        raise_if_failed(Loader(warehouse, landing, on_error).copy_into())
+    assert ids(warehouse, ORDERS) == orders
+
+
+def test_a_truncated_file_is_retried_and_a_loaded_one_is_not_opened_again(warehouse, sender, landing):
+    loader = Loader(warehouse, landing)
+    sender.send("orders.csv.gz", "1")
+    truncate(sender.folder / "orders.csv.gz")
+    assert rows_of(loader.copy_into(), "first_error_message") == [("bad compression in orders.csv.gz",)]
 
     sender.send("orders.csv.gz", "1")
-    load_all(warehouse, landing)
-    send_truncated()
+    loader.copy_into()
+    truncate(sender.folder / "orders.csv.gz")
     sender.send("orders.csv", "2")
-    load_all(warehouse, landing)
+    assert rows_of(loader.copy_into(), "file_name", "status") == [("orders.csv", "LOADED")]
     assert ids(warehouse, ORDERS) == [1, 2]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import at
 from quayside.plans import quality as plans
-from quayside.quality.identity import probable_persons
+from quayside.quality.identity import identity_groups, probable_persons
 from quayside.quality.sketches import distinct_buyers, monthly_buyer_sketches, order_value_quantiles
 from quayside.sample.customers import sample_customers
 from quayside.sample.pools import IdPool
@@ -82,6 +82,12 @@ def test_spellings_meet_but_namesakes_relatives_and_placeholders_do_not(spark, a
     assert persons(spark, accounts) == {0: 0, 1: 0, 2: 0, 5: 5, 6: 5}
 
 
+def test_most_accounts_that_share_a_contact_with_a_few_others_are_matched(snapshot):
+    customers = snapshot.staged(CUSTOMERS)
+    linked = set(rows_of(identity_groups(customers).where("group_size BETWEEN 2 AND 4"), "customer_id"))
+    assert len(linked & set(rows_of(probable_persons(customers), "customer_id"))) >= 0.9 * len(linked) > 0
+
+
 def test_planted_second_accounts_are_found_among_many(spark):
     accounts = [row.asDict() for row in sample_customers(spark, 3000, IdPool("region_id", 1), 7, NOON.date()).collect()]
     random, planted = Random(7), {}
