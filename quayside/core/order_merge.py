@@ -40,9 +40,10 @@ class OrderFact:
             checked = check_files(landing, files_of(landing.files(), [ORDERS]), OnError.ABORT_LOAD)
             if checked is None:
                 return
-            records, order = checked.accepted_records(ORDERS), ["modified_at", "file_name", "record_number"]
-            newest = pin(current_rows(records, "order_id", [*ORDERS.columns, "modified_at"], order))
-            self._table.upsert(_newer_than_stored(newest, narrowed_to(self._table.read(), newest, "order_id")))
+            order = ["modified_at", "file_name", "record_number"]
+            records = pin(checked.accepted_records(ORDERS).select(*ORDERS.columns, *order))
+            newest = current_rows(records, "order_id", [*ORDERS.columns, "modified_at"], order)
+            self._table.upsert(_newer_than_stored(newest, narrowed_to(self._table.read(), records, "order_id")))
 
 
 def _newer_than_stored(records: DataFrame, stored: DataFrame) -> DataFrame:

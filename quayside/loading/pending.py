@@ -42,22 +42,31 @@ def file_states(files: DataFrame, history: DataFrame) -> DataFrame:
     ``state`` is ``unmatched`` (it belongs to no table), ``loaded``, ``changed`` (loaded, but in
     another version), ``retry`` (tried without success) or ``new``.
     """
-    keys = ["table_name", "file_name"]
-    versions = history.groupBy(*keys, "file_modified").agg(
-        F.bool_or(F.col("status") == LOADED).alias("loaded"), F.max("load_time").alias("load_time")
+    landed = files.select("file_name", "modified_at", table_of("file_name").alias("table_name"))
+    attempts = history.select("file_name", "table_name", "file_modified", "load_time", "status")
+    versions = (
+        landed.unionByName(attempts, allowMissingColumns=True)
+        .groupBy("file_name", "table_name", F.coalesce("modified_at", "file_modified"))
+        .agg(
+            F.max("modified_at").alias("landed_version"),
+            F.bool_or(F.col("status") == LOADED).alias("loaded"),
+            F.max("load_time").alias("load_time"),
+        )
     )
     state = """CASE
         WHEN table_name IS NULL THEN 'unmatched'
-        WHEN bool_or(loaded AND file_modified = modified_at) THEN 'loaded'
+        WHEN bool_or(loaded AND landed_version IS NOT NULL) THEN 'loaded'
         WHEN bool_or(loaded) THEN 'changed'
         WHEN count(load_time) > 0 THEN 'retry'
         ELSE 'new'
     END"""
     return (
-        files.withColumn("table_name", table_of("file_name"))
-        .join(versions, keys, "left")
-        .groupBy("file_name", "table_name", "modified_at")
-        .agg(F.expr(state).alias("state"), F.max("load_time").alias("last_attempt"))
-        .withColumn("pending", F.col("state").isin("changed", "retry", "new"))
-        .select("file_name", "table_name", "modified_at", "state", "pending", "last_attempt")
+        versions.groupBy("file_name", "table_name")
+        .agg(
+            F.max("landed_version").alias("modified_at"),
+            F.expr(state).alias("state"),
+            F.expr(state).isin("changed", "retry", "new").alias("pending"),
+            F.max("load_time").alias("last_attempt"),
+        )
+        .where("modified_at IS NOT NULL")
     )

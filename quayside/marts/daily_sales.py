@@ -54,12 +54,13 @@ class DailySales:
 
     def _apply(self, unread: DataFrame) -> DataFrame:
         counted = self._counted.read()
-        arrived = current_rows(unread, "order_id", _ORDER_COLUMNS)
+        # A refresh that stopped halfway may have put an order on any of the dates that it has had since.
+        arrived = current_rows(unread, "order_id", _ORDER_COLUMNS, dates=F.collect_set("order_date"))
         changes = pin(_later_versions(arrived, narrowed_to(counted, unread, "order_id")))
         if changes.isEmpty():
             return changes
-        dates = changes.selectExpr("explode(array(order_date, counted_date)) AS order_date")
-        touched, changes = pin(dates.dropna().distinct()), changes.drop("counted_date")
+        touched = pin(changes.selectExpr("explode(dates) AS order_date").dropna().distinct())
+        changes = changes.drop("dates")
         unchanged = lookup_join(counted, touched, "order_date", "left_semi").join(changes, "order_id", "left_anti")
         days = touched.join(daily_totals(unchanged.unionByName(changes)), "order_date", "left")
         self._days.upsert(days, delete=F.isnull("orders"))
@@ -82,11 +83,11 @@ def daily_totals(orders: DataFrame) -> DataFrame:
 
 
 def _later_versions(arrived: DataFrame, counted: DataFrame) -> DataFrame:
-    """The arrived orders that follow the counted version, with that version's ``counted_date``."""
+    """The arrived orders that follow the counted version, whose date is added to their ``dates``."""
     place = f"struct({', '.join(LOAD_ORDER)})"
     before = counted.selectExpr("order_id", f"{place} AS counted_place", "order_date AS counted_date")
     return (
         arrived.join(before, "order_id", "left")
         .where(f"counted_place IS NULL OR {place} > counted_place")
-        .select(*_ORDER_COLUMNS, "counted_date")
+        .selectExpr(*_ORDER_COLUMNS, "array_append(dates, counted_date) AS dates")
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +13,17 @@ from quayside.plans import core, files, loads, marts, models, monitoring, qualit
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
-def _is_plan(value: object) -> bool:
-    if not inspect.isfunction(value):
-        return False
-    parameters = inspect.signature(value).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty] == ["spark", "snapshot_dir"]
+def _plans_in(module: ModuleType) -> Iterator[Plan]:
+    """The module's own functions that need nothing but a session and a snapshot."""
+    for value in vars(module).values():
+        if inspect.isfunction(value) and value.__module__ == module.__name__:
+            parameters = inspect.signature(value).parameters.values()
+            if [each.name for each in parameters if each.default is each.empty] == ["spark", "snapshot_dir"]:
+                yield value
 
 
 PLANS: dict[str, Plan] = {
-    name: value
+    plan.__name__: plan
     for module in (loads, files, monitoring, quality, sample, core, marts, streams, models)
-    for name, value in vars(module).items()
-    if _is_plan(value)
+    for plan in _plans_in(module)
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import stored_name
@@ -18,6 +18,7 @@ from quayside.operators.sequences import OrderedGroups
 from quayside.sources import task_files
 from quayside.sources.csv_format import is_filled, without_line_end
 from quayside.sources.landing import LandingArea
+from quayside.storage.locations import Location
 from quayside.storage.scratch import scratch_folder
 
 
@@ -46,39 +47,51 @@ def pack(landing: LandingArea) -> DataFrame:
 
 
 def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> None:
-    """Put archived files into a landing area, under their names and with their modification times.
+    """Put the archived files that a landing area lacks into it, with their modification times.
 
     Names that end in ``.gz`` are compressed unless ``compress`` is off. The lines are sorted by
     range, so a long file is sorted, encoded and compressed in pieces by many tasks. All that is left
     to a single task is to copy those pieces end to end, which is valid for gzip too.
     """
     landing.root.make_folder()
-    # The lines are sorted and shuffled under a number for their file, which is far shorter than its name.
-    file_key = F.xxhash64("file_name").alias("file_key")
+    files = archived_files(lines)
+    if landing.root.names():
+        files = files.join(landing.files(), "file_name", "left_anti")
+    with scratch_folder(landing.root) as folder:
+        to_join = _with_pieces(files, _written_pieces(lines, folder, compress))
+        join = partial(task_files.join_pieces, folder=folder.uri, target=landing.root.uri)
+        # Tasks set the times on mounted file systems. Arrow can't do so on others, which leaves it to Hadoop.
+        for name, modified in to_join.mapInArrow(join, "name string, modified bigint").collect():
+            (landing.root / name).set_modified(modified)
+
+
+def _file_key() -> Column:
+    """Lines are sorted and shuffled under a number for their file, which is far shorter than its name."""
+    return F.xxhash64("file_name").alias("file_key")
+
+
+def _written_pieces(lines: DataFrame, folder: Location, compress: bool) -> DataFrame:
     zipped = (F.col("file_name").endswith(".gz") & F.lit(compress)).alias("zipped")
-    ordered = (
-        lines.select(file_key, zipped, "line_no", "line_text")
+    return (
+        lines.select(_file_key(), zipped, "line_no", "line_text")
         .repartitionByRange("file_key", "line_no")
         .sortWithinPartitions("file_key", "line_no")
         .drop("line_no")
+        .mapInArrow(partial(task_files.write_pieces, folder=folder.uri), "file_key bigint, piece string")
     )
-    with scratch_folder(landing.root) as scratch:
-        folder = scratch.uri
-        pieces = ordered.mapInArrow(partial(task_files.write_pieces, folder=folder), "file_key bigint, piece string")
-        names = archived_files(lines).select(
-            file_key, stored_name("file_name").alias("name"), epoch_millis("modified_at").alias("modified")
-        )
-        files = (
-            pieces.unionByName(names, allowMissingColumns=True)
-            .repartition(landing.spark.sparkContext.defaultParallelism, "file_key")
-            .groupBy("file_key")
-            .agg(
-                F.expr("if(count(name) = 1, max(name), raise_error('two files share a key: ' || max(name))) AS name"),
-                F.max("modified").alias("modified"),
-                F.sort_array(F.collect_list("piece")).alias("pieces"),
-            )
+
+
+def _with_pieces(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The stored ``name``, ``modified`` time and ordered ``pieces`` of each file, spread over all cores."""
+    named = files.select(_file_key(), stored_name("file_name").alias("name"), epoch_millis("modified_at").alias("time"))
+    return (
+        named.unionByName(pieces, allowMissingColumns=True)
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_key")
+        .groupBy("file_key")
+        .agg(
+            F.expr("if(count(name) > 1, raise_error('two files share a key: ' || max(name)), max(name)) AS name"),
+            F.max("time").alias("modified"),
+            F.sort_array(F.collect_list("piece")).alias("pieces"),
         )
-        join = partial(task_files.join_pieces, folder=folder, target=landing.root.uri)
-        # Tasks set the times on mounted file systems. Arrow can't do so on others, which leaves it to Hadoop.
-        for name, modified in files.mapInArrow(join, "name string, modified bigint").collect():
-            (landing.root / name).set_modified(modified)
+        .where("name IS NOT NULL")
+    )

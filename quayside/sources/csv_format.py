@@ -49,19 +49,9 @@ class CsvFormat:
         Missing fields and null tokens give null, and extra fields are ignored. All fields of a line
         that is not well formed are null.
         """
-        # Most lines hold no quote and no spelled-out null, and only have to be cut at the delimiters.
-        marks = [self.quote, *filter(None, self.null_tokens)]
-        is_plain = " AND ".join(f"NOT contains(line_text, {quoted(mark)})" for mark in marks)
-        fields = f"if({is_plain}, {self._cut_sql(len(names))}, {self.fields_sql(len(names))})"
-        texts = (f"get(_fields, {index})" for index in range(len(names)))
-        if "" in self.null_tokens:
-            texts = (f"if(octet_length({text}) > 0, {text}, NULL)" for text in texts)
-        # Spark would copy the whole split into each later filter on a field, but it stops at an explode.
-        return lines.selectExpr("*", f"explode(array({fields})) AS _fields").selectExpr(
-            "* EXCEPT (_fields)",
-            "_fields IS NOT NULL AS well_formed",
-            *(f"{text} AS {name}" for text, name in zip(texts, names)),
-        )
+        texts = (f"get(_fields, {index}) AS {name}" for index, name in enumerate(names))
+        fields = lines.selectExpr("*", f"{self.fields_sql(len(names))} AS _fields")
+        return fields.selectExpr("* EXCEPT (_fields)", "_fields IS NOT NULL AS well_formed", *texts)
 
     def fields_sql(self, count: int) -> str:
         """SQL for an array that starts with the first ``count`` fields of ``line_text``, null tokens as null.
@@ -76,7 +66,7 @@ class CsvFormat:
         ended, mark = f"(line_text || {quoted(self.delimiter)})", quoted(self.quote)
         unquoted = f"if(startswith(piece, {mark}), replace(substr(piece, 2), {mark} || {mark}, {mark}), piece)"
         texts = f"""CASE
-            WHEN NOT contains(line_text, {mark}) THEN {self._cut_sql(count)}
+            WHEN NOT contains(line_text, {mark}) THEN split(line_text, {quoted(delimiter)}, {count + 1})
             WHEN {ended} RLIKE {whole_line}
             THEN transform(regexp_extract_all({ended}, {next_piece}), piece -> {unquoted})
         END"""
@@ -86,9 +76,6 @@ class CsvFormat:
         """SQL for the ``text`` expression with null tokens turned into null."""
         return f"if({text} IN ({quoted_list(self.null_tokens)}), NULL, {text})" if self.null_tokens else text
 
-    def _cut_sql(self, count: int) -> str:
-        return f"split(line_text, {quoted(re.escape(self.delimiter))}, {count + 1})"
-
 
 STANDARD_CSV = CsvFormat()
 

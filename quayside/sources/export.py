@@ -27,6 +27,9 @@ def export_csv(rows: DataFrame, landing: LandingArea, prefix: str, gzip: bool =
     Fields are quoted only where needed. A file appears once it is complete, and under a name that no
     other export has, so that loaders take it as new.
     """
+    if gzip:
+        # Compressing costs far more than a shuffle, and each file will be read by one task.
+        rows = rows.hint("rebalance")
     with scratch_folder(landing.root) as scratch:
         written = scratch / "parts"
         writer = rows.write.options(**landing.csv_format.spark_options, maxRecordsPerFile=RECORDS_PER_FILE)

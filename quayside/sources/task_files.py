@@ -71,10 +71,10 @@ def join_pieces(batches: Batches, folder: str, target: str) -> Batches:
     for batch in batches:
         for file in batch.to_pylist():
             unfinished, finished = f"{root}/{uuid4().hex}", f"{target_root}/{file['name']}"
-            with files.open_output_stream(unfinished, compression=None) as sink:
-                for piece in file["pieces"]:
-                    with files.open_input_stream(f"{root}/{piece}", compression=None) as source:
-                        shutil.copyfileobj(source, sink, _BLOCK_BYTES)
+            # An earlier attempt at this task may have got this far.
+            if files.get_file_info(finished).is_file:
+                continue
+            _concatenate(files, [f"{root}/{piece}" for piece in file["pieces"]], unfinished)
             if is_mounted:
                 os.utime(unfinished, ns=(file["modified"] * 1_000_000,) * 2)
             files.create_dir(posixpath.dirname(finished))
@@ -83,6 +83,13 @@ def join_pieces(batches: Batches, folder: str, target: str) -> Batches:
             yield batch.select(["name", "modified"])
 
 
+def _concatenate(files: fs.FileSystem, paths: list[str], target: str) -> None:
+    with files.open_output_stream(target, compression=None) as sink:
+        for path in paths:
+            with files.open_input_stream(path, compression=None) as source:
+                shutil.copyfileobj(source, sink, _BLOCK_BYTES)
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     if scheme == "file":

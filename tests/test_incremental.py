@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -91,9 +91,10 @@ def test_a_refresh_rewrites_only_the_days_that_changed(warehouse, first_orders,
 
 
 @pytest.mark.parametrize("renames", [1, 2, 4])
-def test_a_refresh_that_stops_is_put_right_by_the_next(warehouse, first_orders, all_orders, renames):
+def test_a_refresh_that_stops_is_put_right_by_the_next(spark, warehouse, first_orders, all_orders, renames):
     DailySales(warehouse).refresh(first_orders)
     with stopped_after(renames):
         DailySales(warehouse).refresh(all_orders)
-    DailySales(warehouse).refresh(all_orders)
-    assert totals_by_day(DailySales(warehouse)) == {2: 7, 4: 16, 5: 32}
+    moved_meanwhile = orders_on(spark, {32: 6}, LATER + timedelta(hours=1))
+    DailySales(warehouse).refresh(all_orders.union(moved_meanwhile))
+    assert totals_by_day(DailySales(warehouse)) == {2: 7, 4: 16, 6: 32}

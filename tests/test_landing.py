@@ -18,7 +18,7 @@ from quayside.schema import ARCHIVE_FIELDS, ORDERS, PRODUCTS, REGIONS, text, who
 from quayside.session import overriding
 from quayside.sources.archive import pack, unpack
 from quayside.sources.export import export_csv, export_entities, read_multiline
-from tests.builders import NOON, frame, physical_plan, rows_of, staged
+from tests.builders import LATER, NOON, frame, physical_plan, rows_of, staged
 from tests.odd_data import FOLDERS
 
 
@@ -91,6 +91,12 @@ def test_a_long_file_is_unpacked_in_order_from_many_pieces(spark, sender, landin
     assert sorted(path.name for path in sender.folder.iterdir()) == ["long", "long.gz"]
 
 
+def test_unpacking_leaves_files_alone_that_are_there_already(spark, sender, landing):
+    sender.send_bytes("there", b"sent\n")
+    unpack(frame(spark, ARCHIVE_FIELDS, [(name, 1, "archived", LATER) for name in ("there", "new")]), landing)
+    assert rows_of(pack(landing)) == [("new", 1, "archived", LATER), ("there", 1, "sent", NOON)]
+
+
 def test_pack_undoes_unpack(spark, landing):
     time = datetime(2025, 3, 1, 1, 2, 3, 456000)
     texts = ["id\r", "", "  ", '"x']
