@@ -1,6 +1,6 @@
 """Quayside: where a shop's CSV deliveries land, are checked, and go into its warehouse."""
 
-from quayside.loading.loader import Loader, LoadError
+from quayside.loading.loader import Loader, LoadError, OverlappingLoadError
 from quayside.loading.runs import first_load, load_all
 from quayside.loading.validation import OnError
 from quayside.session import build_session
@@ -15,6 +15,7 @@ __all__ = [
     "LoadError",
     "Loader",
     "OnError",
+    "OverlappingLoadError",
     "Snapshot",
     "Warehouse",
     "build_session",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -33,6 +34,8 @@ from quayside.sources.landing import LandingArea
 from quayside.storage.scratch import pin_scope
 from quayside.storage.warehouse import CORE, MARTS, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -46,6 +49,7 @@ class Build:
 
     def run(self, warehouse: Warehouse, as_of: date, source: Staging | None = None) -> DataFrame:
         """Replace the table with a new build from ``source``, by default the warehouse's own staging."""
+        logger.info("building %s.%s", self.layer, self.name)
         arguments = [(source or warehouse).staged(entity) for entity in self.inputs]
         with pin_scope(warehouse.spark):
             rows = self.compute(*arguments, as_of) if self.dated else self.compute(*arguments)

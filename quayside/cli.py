@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -197,6 +198,8 @@ def argument_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a load was rejected."""
     options = argument_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     try:
         options.method(Commands(options))
     except LoadError as error:

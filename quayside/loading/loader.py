@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import Clock, at, utc_now
 from quayside.loading.load_log import log_entries, numbered_entries
 from quayside.loading.pending import files_of, pending
-from quayside.loading.validation import OnError, check_files
+from quayside.loading.validation import CheckedFiles, OnError, check_files
 from quayside.schema import ENTITIES, FAILED, LOADED, Entity
 from quayside.session import concurrently
 from quayside.sources.landing import LandingArea
@@ -39,6 +39,10 @@ class LoadError(Exception):
         return f"{self.table} was not loaded: bad {self.reason} in {self.file}{within}"
 
 
+class OverlappingLoadError(RuntimeError):
+    """A load gave way to another that ran at the same time, because both may have taken the same files."""
+
+
 def raise_if_failed(attempts: DataFrame) -> None:
     """Raise a ``LoadError`` for the first failure among these rows of the copy history."""
     failure = (
@@ -80,28 +84,29 @@ class Loader:
         Returns the load's name, which starts with ``label``, for ``Warehouse.finish_load``. None if
         no file is pending.
         """
-        warehouse, start = self.warehouse, self.clock()
-        load = f"{label}-{uuid4().hex}"
-        with pin_scope(warehouse.spark):
-            files = pending(files, warehouse.history.read())
-            checked = check_files(self.landing, files, self.on_error)
+        history, start = self.warehouse.history, self.clock()
+        load, history_mark = f"{label}-{uuid4().hex}", history.change_mark()
+        with pin_scope(self.warehouse.spark):
+            checked = check_files(self.landing, pending(files, history.read()), self.on_error)
             if checked is None:
                 return None
-
-            records = {warehouse.staging(entity): checked.accepted_records(entity) for entity in checked.entities}
-            if self.on_error is OnError.QUARANTINE:
-                records[warehouse.quarantine] = checked.bad_records()
-            concurrently(
-                warehouse.spark, lambda table: table.prepare(_with_lineage(records[table], start), load), records
-            )
+            self._prepare_rows(checked, load, start)
 
             attempts = _attempts(checked.outcomes(), start)
             if self.logged:
-                entries = log_entries(attempts, start)
-                warehouse.log.prepare(numbered_entries(entries, warehouse.log.read(), self.clock()), load)
-            warehouse.history.prepare(attempts, load)
+                log = self.warehouse.log
+                log.prepare(numbered_entries(log_entries(attempts, start), log.read(), self.clock()), load)
+            if history.change_mark() != history_mark:
+                raise OverlappingLoadError("another load finished during this one, which has stored nothing")
+            history.prepare(attempts, load)
         return load
 
+    def _prepare_rows(self, checked: CheckedFiles, load: str, time: datetime) -> None:
+        rows = {self.warehouse.staging(entity): checked.accepted_records(entity) for entity in checked.entities}
+        if self.on_error is OnError.QUARANTINE:
+            rows[self.warehouse.quarantine] = checked.bad_records()
+        concurrently(self.warehouse.spark, lambda table: table.prepare(_with_lineage(rows[table], time), load), rows)
+
 
 def _with_lineage(records: DataFrame, time: datetime) -> DataFrame:
     renamed = records.withColumnsRenamed({"file_name": "stg_file_name", "record_number": "stg_row_number"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
@@ -18,6 +19,8 @@ from quayside.sources.csv_format import CsvFormat
 from quayside.sources.landing import LandingArea, Scan, broken_gzip_files
 from quayside.storage.scratch import pin
 
+logger = logging.getLogger(__name__)
+
 # The reason given for a file that cannot be decompressed.
 COMPRESSION = "compression"
 
@@ -71,6 +74,7 @@ def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> Ch
     A gzip file that is cut short fails the read. It is then found, and treated like any bad file.
     """
     entities, uris = _listed(files)
+    logger.info("%d files to check in %s", len(uris), landing.root)
     if not uris:
         return None
     try:
@@ -79,6 +83,7 @@ def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> Ch
         broken = pin(broken_gzip_files(files))
         if broken.isEmpty():
             raise
+        logger.warning("reading the files again, without those that cannot be decompressed")
         entities, uris = _listed(files.join(broken, "uri", "left_anti"))
         scan = _checked_scan(landing, uris)
         scan = Scan(scan.lines, scan.splits.unionByName(_unreadable(broken), allowMissingColumns=True))

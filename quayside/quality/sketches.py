@@ -53,7 +53,10 @@ def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:
-    """Estimated buyers in each month, and up to it, from the monthly sketches alone."""
+    """Estimated buyers in each month, and up to it, from the monthly sketches alone.
+
+    The window has one row per month, however many orders there are.
+    """
     to_date = F.theta_union_agg("sketch", _SKETCH_BITS).over(Window.orderBy("order_month"))
     return sketches.select(
         "order_month",

@@ -48,6 +48,10 @@ class Location:
         found = self.file_system.globStatus(self._to_path(f"{without_wildcards(self.uri)}/{pattern}"))
         return sorted(status.getPath().getName() for status in found or [])
 
+    def entries(self) -> int:
+        """How many names there are in this folder."""
+        return len(self.file_system.listStatus(self.hadoop_path)) if self.exists() else 0
+
     def move_to(self, target: Location) -> None:
         """Rename to a name that is still free."""
         if target.exists():

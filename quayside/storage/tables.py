@@ -53,6 +53,10 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    def change_mark(self) -> tuple[int, int]:
+        """A value that is different after any batch was prepared, or the table replaced."""
+        return self.version, (self._folder / "prepared").entries() + self.location.entries()
+
     def create(self) -> Table:
         """Make an empty table with the declared fields unless there is one, and put it in the catalog."""
         self.location.make_folder()

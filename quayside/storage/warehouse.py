@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from quayside.schema import ENTITIES, Entity, Field
 from quayside.storage.locations import Location
 from quayside.storage.tables import KeyedTable, Table
 
+logger = logging.getLogger(__name__)
+
 STAGING, CORE, MARTS = "staging", "dw_core", "dw_marts"
 
 _LAYER_COMMENTS = {
@@ -120,6 +123,7 @@ class Warehouse:
         """Publish whatever of a prepared load is still waiting. The history goes last."""
         self.publish_rows(load)
         self._publish(load, [schema.LOG_TABLE, schema.HISTORY_TABLE])
+        logger.info("published %s", load)
 
     def finish_interrupted_loads(self) -> None:
         """Complete the loads that stopped before they were recorded.
@@ -129,6 +133,7 @@ class Warehouse:
         has shown nothing.
         """
         for load in self.history.prepared_batches():
+            logger.warning("completing %s, which was interrupted", load)
             self.finish_load(load)
 
     def _publish(self, load: str, names: Sequence[str]) -> None:

@@ -10,12 +10,14 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import SparkRuntimeException
 
 from quayside import CsvFormat, LandingArea
 from quayside.loading.validation import find_faults, raw_records
 from quayside.schema import ARCHIVE_FIELDS, ORDERS, PRODUCTS, REGIONS, text, whole
 from quayside.session import overriding
+from quayside.sources import task_files
 from quayside.sources.archive import pack, unpack
 from quayside.sources.export import export_csv, export_entities, read_multiline
 from tests.builders import LATER, NOON, frame, physical_plan, rows_of, staged
@@ -97,7 +99,11 @@ def test_unpacking_leaves_files_alone_that_are_there_already(spark, sender, land
     assert rows_of(pack(landing)) == [("new", 1, "archived", LATER), ("there", 1, "sent", NOON)]
 
 
-def test_pack_undoes_unpack(spark, landing):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_pack_undoes_unpack(spark, landing, monkeypatch, mounted):
+    if not mounted:
+        remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+        monkeypatch.setattr(task_files, "_resolve", lambda uri: (remote, uri.removeprefix("file:/")))
     time = datetime(2025, 3, 1, 1, 2, 3, 456000)
     texts = ["id\r", "", "  ", '"x']
     lines = [(f"{folder}a.gz", place, line, time) for folder in FOLDERS for place, line in enumerate(texts, start=1)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quayside import LandingArea, Loader, LoadError, OnError, Warehouse, first_load, load_all
+from quayside import LandingArea, Loader, LoadError, OnError, OverlappingLoadError, Warehouse, first_load, load_all
 from quayside.loading.load_log import log_attempts_since
 from quayside.loading.loader import raise_if_failed
 from quayside.loading.pending import file_states
@@ -162,6 +162,22 @@ def test_a_run_that_stops_at_any_step_loses_and_doubles_nothing(warehouse, sende
         assert rows_of(record.read(), "file_name", "status") == [("orders.csv", "LOADED"), ("regions.csv", "LOADED")]
 
 
+def test_a_run_that_is_overtaken_by_another_gives_way(warehouse, sender, landing, monkeypatch):
+    sender.send("orders.csv", "1")
+    scan = LandingArea.scan
+
+    def scan_after_another_run(*given):
+        monkeypatch.undo()
+        load_all(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix), landing)
+        return scan(*given)
+
+    monkeypatch.setattr(LandingArea, "scan", scan_after_another_run)
+    with pytest.raises(OverlappingLoadError):
+        load_all(warehouse, landing)
+    load_all(warehouse, landing)
+    assert (ids(warehouse, ORDERS), warehouse.log.read().count()) == ([1], 1)
+
+
 def test_tasks_that_die_midway_do_not_disturb_the_numbering(spark, warehouse, sender, landing, monkeypatch):
     sender.send("orders.csv", *map(str, range(1, 3001)))
     read_lines = LandingArea.lines
