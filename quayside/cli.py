@@ -99,6 +99,11 @@ class Commands:
         """Run a read-only report."""
         self._show(REPORTS[self.options.name](self.warehouse, self.landing))
 
+    def sql(self) -> None:
+        """Run a Spark SQL query over the tables and views of all three layers."""
+        publish_last_load_view(self.warehouse.attach())
+        self._show(self.spark.sql(self.options.query))
+
     def export(self) -> None:
         """Write staging tables as CSV files that another warehouse can load."""
         tables = {entity: self.warehouse.staged(entity) for entity in self.entities}
@@ -177,6 +182,7 @@ def argument_parser() -> ArgumentParser:
 
     command(Commands.build).add_argument("--as-of", **as_of)
     command(Commands.report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    command(Commands.sql).add_argument("query")
 
     export = command(Commands.export)
     export.add_argument("folder")

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from quayside.core.customers import change_feed
 from quayside.core.orders import order_totals, status_milestones
+from quayside.functions.times import utc_now
 from quayside.loading.pending import file_states
 from quayside.loading.preview import pending_changes
 from quayside.loading.validation import find_faults
 from quayside.models.load_volume import expected_volumes
 from quayside.models.recommendations import recommendations
+from quayside.models.repeat_purchase import HORIZON_DAYS, repeat_probabilities
+from quayside.models.segments import value_clusters
 from quayside.monitoring import control, health, reconciliation
 from quayside.quality import deliveries, identity, integrity, profile, sketches
 from quayside.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
@@ -27,6 +31,15 @@ def _of_staged(compute: Callable[..., DataFrame], *entities: Entity) -> Report:
     return lambda warehouse, _: compute(*map(warehouse.staged, entities))
 
 
+def _distinct_buyers(orders: DataFrame) -> DataFrame:
+    return sketches.distinct_buyers(sketches.monthly_buyer_sketches(orders))
+
+
+def _repeat_purchases(orders: DataFrame) -> DataFrame:
+    today = utc_now().date()
+    return repeat_probabilities(orders, today - timedelta(HORIZON_DAYS), today)
+
+
 REPORTS: dict[str, Report] = {
     "files": lambda _, landing: landing.files().drop("uri"),
     "checksums": lambda _, landing: landing.files(checksum=True).drop("uri"),
@@ -64,5 +77,8 @@ REPORTS: dict[str, Report] = {
     "customer-changes": _of_staged(change_feed, CUSTOMERS),
     "identity-groups": _of_staged(identity.identity_groups, CUSTOMERS),
     "probable-persons": _of_staged(identity.probable_persons, CUSTOMERS),
+    "distinct-buyers": _of_staged(_distinct_buyers, ORDERS),
+    "value-clusters": _of_staged(lambda orders: value_clusters(orders, utc_now().date()), ORDERS),
+    "repeat-purchases": _of_staged(_repeat_purchases, ORDERS),
     "recommendations": _of_staged(recommendations, ORDERS, ORDER_ITEMS),
 }

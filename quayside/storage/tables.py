@@ -50,6 +50,11 @@ class Table:
         """The folder of the current version."""
         return self._version_folder(self.version or 1)
 
+    @property
+    def schema(self) -> StructType:
+        self._schema = self._schema or self.read().schema
+        return self._schema
+
     def exists(self) -> bool:
         return self.version > 0
 
@@ -60,7 +65,7 @@ class Table:
     def create(self) -> Table:
         """Make an empty table with the declared fields unless there is one, and put it in the catalog."""
         self.location.make_folder()
-        self._register()
+        self.register()
         return self
 
     def read(self, *batches: str) -> DataFrame:
@@ -70,7 +75,7 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The stored rows, and every later append, as a stream."""
-        reader = self.spark.readStream.schema(self._schema or self.read().schema)
+        reader = self.spark.readStream.schema(self.schema)
         reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         return reader.parquet(without_wildcards(self.location.uri), recursiveFileLookup=True)
 
@@ -96,7 +101,7 @@ class Table:
             if self._registered:
                 self.spark.catalog.refreshTable(self.name)
             else:
-                self._register()
+                self.register()
 
     def batches(self, label: str) -> list[str]:
         """The visible batches that were given this label."""
@@ -105,23 +110,12 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content, and return that."""
         self._write(rows).move_to(self._version_folder(self.version + 1))
-        self._register()
+        self.register()
         return self.read()
 
-    def _version_folder(self, version: int) -> Location:
-        return self._folder / f"v{version:06d}"
-
-    def _write(self, rows: DataFrame) -> Location:
-        if self._fields:
-            rows = arranged(rows, self._fields)
-        else:
-            self._schema = rows.schema
-        folder = self._folder / "writing" / uuid4().hex
-        rows.write.parquet(folder.uri)
-        return folder
-
-    def _register(self) -> None:
-        fields = self._fields or [Field(column.name, column.dataType) for column in self._schema]
+    def register(self) -> None:
+        """Make the catalog's entry point at the current version. No file is touched."""
+        fields = self._fields or [Field(column.name, column.dataType) for column in self.schema]
         location, self._registered = quoted(self.location.uri), True
         if self.spark.catalog.tableExists(self.name):
             if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
@@ -135,6 +129,18 @@ class Table:
             f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
         )
 
+    def _version_folder(self, version: int) -> Location:
+        return self._folder / f"v{version:06d}"
+
+    def _write(self, rows: DataFrame) -> Location:
+        if self._fields:
+            rows = arranged(rows, self._fields)
+        else:
+            self._schema = rows.schema
+        folder = self._folder / "writing" / uuid4().hex
+        rows.write.parquet(folder.uri)
+        return folder
+
 
 def _same_columns(left: StructType, right: StructType) -> bool:
     return left.simpleString() == right.simpleString()
@@ -143,15 +149,23 @@ def _same_columns(left: StructType, right: StructType) -> bool:
 class KeyedTable:
     """One row per non-null key, changed by upserts that cost as much as the rows they change.
 
-    Upserts are appended to the ``changes`` table, and the view ``name`` lays the newest change of
+    Upserts are appended to the table ``<name>_changes``, and the view ``<name>`` lays the newest change of
     each key over the base rows. Now and then the changes are folded into a new base.
     """
 
-    def __init__(self, name: str, changes: Table, keys: Sequence[str]):
-        self.name = name
+    SUFFIX = "_changes"
+
+    def __init__(self, changes: Table, keys: Sequence[str]):
+        self.name = changes.name.removesuffix(self.SUFFIX)
         self._changes = changes
         self._keys = list(keys)
 
+    @classmethod
+    def stored_in(cls, changes: Table) -> KeyedTable | None:
+        """The keyed table whose rows ``changes`` holds, None if it is a table like any other."""
+        schema = changes.schema
+        return cls(changes, schema["_upsert"].metadata["keys"]) if "_upsert" in schema.names else None
+
     def exists(self) -> bool:
         return self._changes.exists()
 
@@ -161,7 +175,7 @@ class KeyedTable:
         if not upserts:
             return stored.drop("_upsert", "_deleted")
         # Read by themselves, the upserts are seen to be small, and the base rows need no shuffle.
-        overlay = self._overlay_sql("{stored}", "{changes}", stored.columns)
+        overlay = self._overlay_sql("{stored}", "{changes}")
         return stored.sparkSession.sql(overlay, stored=stored, changes=self._changes.read(*upserts))
 
     def upsert(self, rows: DataFrame, delete: Column | None = None) -> None:
@@ -175,23 +189,28 @@ class KeyedTable:
             return
         if self._upserts() >= FOLD_AFTER:
             self.replace(self.read())
-        self._changes.append(rows.withColumn("_upsert", F.lit(self._upserts() + 1)), "upsert")
-        self._register_view(rows.columns)
+        self._changes.append(rows.select("*", self._number(self._upserts() + 1)), "upsert")
+        self.register_view()
 
     def replace(self, rows: DataFrame) -> None:
-        self._changes.replace(rows.selectExpr("*", "false AS _deleted", "0 AS _upsert"))
-        self._register_view(rows.columns)
+        """Make ``rows``, one per key, the whole content."""
+        self._changes.replace(rows.select("*", F.lit(False).alias("_deleted"), self._number(0)))
+        self.register_view()
+
+    def register_view(self) -> None:
+        overlay = self._overlay_sql(self._changes.name, self._changes.name)
+        self._changes.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {overlay}")
 
     def _upserts(self) -> int:
         return len(self._changes.batches("upsert"))
 
-    def _register_view(self, columns: Sequence[str]) -> None:
-        overlay = self._overlay_sql(self._changes.name, self._changes.name, columns)
-        self._changes.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {overlay}")
+    def _number(self, upsert: int) -> Column:
+        """Every file names the keys in its schema, so that a later session can register the view again."""
+        return F.lit(upsert).alias("_upsert", metadata={"keys": self._keys})
 
-    def _overlay_sql(self, stored: str, changes: str, stored_columns: Sequence[str]) -> str:
+    def _overlay_sql(self, stored: str, changes: str) -> str:
         keys = ", ".join(self._keys)
-        columns = ", ".join(name for name in stored_columns if name not in ("_upsert", "_deleted"))
+        columns = ", ".join(name for name in self._changes.schema.names if name not in ("_upsert", "_deleted"))
         return f"""
             SELECT {columns} FROM {stored}
             LEFT ANTI JOIN (SELECT {keys} FROM {changes} WHERE _upsert > 0) USING ({keys})

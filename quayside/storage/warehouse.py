@@ -66,6 +66,17 @@ class Warehouse:
             self.history.replace(self.history.read().where(~F.col("table_name").isin(names)))
         return self
 
+    def attach(self) -> Warehouse:
+        """Put every stored table into the catalog, for SQL in a session that has no lasting metastore."""
+        self.set_up()
+        for layer in _LAYER_COMMENTS:
+            names = (name for name in (self.root / layer).names() if name not in _STAGING_FIELDS)
+            for table in filter(Table.exists, (self.table(layer, name) for name in names)):
+                table.register()
+                if keyed := KeyedTable.stored_in(table):
+                    keyed.register_view()
+        return self
+
     def layer(self, layer: str) -> str:
         """The name of a layer's schema in the catalog."""
         name = self.prefix + layer
@@ -81,7 +92,7 @@ class Warehouse:
         return Table(self.spark, f"{self.layer(layer)}.{name}", self.root / layer / name, fields)
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(f"{self.layer(layer)}.{name}", self.table(layer, f"{name}_changes"), keys)
+        return KeyedTable(self.table(layer, name + KeyedTable.SUFFIX), keys)
 
     def staging_table(self, name: str) -> Table:
         """One of the staging layer's own tables, created if it is absent."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -35,7 +36,7 @@ def run(spark, folder):
     return run_command
 
 
-def test_the_layers_can_be_queried_with_sql_after_a_build(spark, run):
+def test_the_layers_can_be_queried_with_sql_after_a_build(spark, run, folder):
     assert run("build") == 0
     empty = [build.name for build in BUILDS if spark.table(f"{PREFIX}{build.layer}.{build.name}").isEmpty()]
     # All the orders are older than the first load of the price list, so none had a list price to go by.
@@ -44,6 +45,10 @@ def test_the_layers_can_be_queried_with_sql_after_a_build(spark, run):
     assert spark.table(f"{PREFIX}dw_core.dim_customer").count() == 20
     assert spark.table(f"{PREFIX}staging.vw_ultima_carga").count() == 7
 
+    joined = "SELECT * FROM new_dw_marts.customer_value JOIN new_dw_core.dim_customer USING (customer_id)"
+    run("--prefix", "new_", "--output", folder / "answer", "sql", f"SELECT sum(orders) AS orders FROM ({joined})")
+    assert rows_of(spark.read.parquet(str(folder / "answer"))) == [(60,)]
+
 
 def test_every_report_runs_and_the_checks_find_nothing(spark, run, folder):
     warehouse = Warehouse(spark, str(folder / "warehouse"), PREFIX).set_up()
