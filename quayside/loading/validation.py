@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -73,19 +73,19 @@ def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> Ch
 
     A gzip file that is cut short fails the read. It is then found, and treated like any bad file.
     """
-    entities, uris = _listed(files)
-    logger.info("%d files to check in %s", len(uris), landing.root)
-    if not uris:
+    entities, sizes = _listed(files)
+    logger.info("%d files to check in %s", len(sizes), landing.root)
+    if not sizes:
         return None
     try:
-        scan = _checked_scan(landing, uris)
+        scan = _checked_scan(landing, sizes)
     except (Py4JJavaError, PySparkException):
         broken = pin(broken_gzip_files(files))
         if broken.isEmpty():
             raise
         logger.warning("reading the files again, without those that cannot be decompressed")
-        entities, uris = _listed(files.join(broken, "uri", "left_anti"))
-        scan = _checked_scan(landing, uris)
+        entities, sizes = _listed(files.join(broken, "uri", "left_anti"))
+        scan = _checked_scan(landing, sizes)
         scan = Scan(scan.lines, scan.splits.unionByName(_unreadable(broken), allowMissingColumns=True))
     return CheckedFiles(entities, Scan(scan.lines, pin(_judged(scan.splits, on_error))), landing.csv_format)
 
@@ -107,24 +107,24 @@ def lines_of(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> Dat
     return landing.lines(prefixes=[entity.file_prefix for entity in entities])
 
 
-def _listed(files: DataFrame) -> tuple[tuple[Entity, ...], list[str]]:
-    """The entities that have ``files``, and the files' URIs.
+def _listed(files: DataFrame) -> tuple[tuple[Entity, ...], dict[str, int]]:
+    """The entities that have ``files``, and the files' sizes by URI.
 
     Only names are collected, and no more of them than Spark holds anyway to plan a scan of the files.
     """
-    listed = files.select("table_name", "uri").collect()
+    listed = files.select("table_name", "uri", "size").collect()
     tables = {file.table_name for file in listed}
-    return tuple(entity for entity in ENTITIES if entity.table in tables), [file.uri for file in listed]
+    return tuple(entity for entity in ENTITIES if entity.table in tables), {file.uri: file.size for file in listed}
 
 
 def _bad_records(scan: Scan) -> DataFrame:
     return scan.where(lines="fault.reason IS NOT NULL").records().selectExpr("* EXCEPT (fault)", "fault.*")
 
 
-def _checked_scan(landing: LandingArea, uris: Sequence[str]) -> Scan:
+def _checked_scan(landing: LandingArea, sizes: Mapping[str, int]) -> Scan:
     """Each line with its first ``fault``, and each split with its file's ``bad_records`` and first ``error``."""
-    first_fault = F.get(faults(landing.csv_format), 0).dropFields("column_position", "raw_value")
-    scan = landing.scan(landing.lines(uris).withColumn("fault", first_fault))
+    found = F.transform(faults(landing.csv_format), lambda fault: fault.dropFields("column_position", "raw_value"))
+    scan = landing.scan(landing.balanced_lines(sizes).withColumn("fault", F.get(found, 0)))
     findings = (
         _bad_records(scan)
         .groupBy("file_name")

@@ -94,14 +94,16 @@ def _comparable_accounts(customers: DataFrame) -> DataFrame:
 def _signatures(accounts: DataFrame) -> DataFrame:
     """Keys that two accounts have in common if they match under a rule.
 
-    Spellings are only varied for the few accounts that agree with another on a rule's exact value.
+    Spellings are only varied for the few accounts that agree with another on a rule's exact value,
+    and only once for all those that agree on both values.
     """
     clues = ", ".join(
         f"struct('{rule}' AS rule, '{number}:' || {exact} AS exact, {near} AS near)"
         for number, (rule, (exact, near)) in enumerate(MATCH_RULES.items())
     )
-    candidates = with_repeated(accounts.selectExpr("node", f"inline(array({clues}))").dropna(), ["exact"])
+    candidates = pin(with_repeated(accounts.selectExpr("node", f"inline(array({clues}))").dropna(), ["exact"]))
+    different = candidates.groupBy("rule", "exact", "near").agg(F.min("node").alias("node"))
     spellings = F.when(F.length("near") < _SHORTEST_WITH_TYPO, F.array("near")).otherwise(near_spellings("near"))
-    return candidates.withColumn("spelling", F.explode(spellings)).selectExpr(
-        "node", "rule", "exact || ':' || spelling AS key"
-    )
+    varied = different.withColumn("near", F.explode(spellings))
+    alike = varied.selectExpr("node", "rule", "exact || '~' || near AS key")
+    return alike.union(candidates.selectExpr("node", "rule", "exact || '=' || near AS key"))

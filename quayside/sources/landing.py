@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,6 +21,13 @@ from quayside.storage.scratch import pin
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
+# Files up to this size, once decompressed, are never worth sharing among tasks.
+SMALL_FILE_BYTES = 16 << 20
+
+# About how much CSV text a byte of gzip holds, and how many lines stay together when a file is shared.
+_GZIP_RATIO = 4
+_BLOCK_LINES = 10_000
+
 # Where a line stands: the version of its file, its split, and its task's count of lines and of filled lines.
 _LINE_PLACE = ("_file", "_modified", "_split", "_line", "_filled")
 
@@ -118,6 +125,20 @@ class LandingArea:
             {"_line": F.monotonically_increasing_id(), "_filled": F.when(filled, F.monotonically_increasing_id())}
         )
 
+    def balanced_lines(self, sizes: Mapping[str, int]) -> DataFrame:
+        """The ``lines`` of the files with these URIs and sizes, for work that costs more than reading them.
+
+        Only one task can decompress a gzip file. If a file is far more than one core's share of the
+        work, that task does nothing else and hands the lines on in blocks.
+        """
+        text_bytes = {uri: size * (_GZIP_RATIO if uri.endswith(".gz") else 1) for uri, size in sizes.items()}
+        too_much = max(SMALL_FILE_BYTES, 2 * sum(text_bytes.values()) / self.spark.sparkContext.defaultParallelism)
+        long = [uri for uri in sizes if uri.endswith(".gz") and text_bytes[uri] > too_much]
+        lines = self.lines(sorted(sizes.keys() - long))
+        if not long:
+            return lines
+        return lines.union(self.lines(long).repartition("_file", F.expr(f"_line DIV {_BLOCK_LINES}")))
+
     def scan(self, lines: DataFrame) -> Scan:
         """Read ``lines`` once, so that their records can be numbered.
 

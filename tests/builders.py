@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quayside.operators import components, cooccurrence, sequences, skew
 from quayside.schema import Entity, Field, struct_of
 from quayside.session import overriding
+from quayside.sources import landing
 from quayside.storage.locations import Location
 
 EARLIER, NOON, LATER = (datetime(2025, 3, 1, hour) for hour in (11, 12, 13))
@@ -95,6 +96,7 @@ def as_on_large_data(spark: SparkSession) -> Iterator[None]:
     with overriding(spark, lowered), pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "PROBED_SHARE", 1.0)
         patch.setattr(sequences, "SMALL_GROUP_ROWS", 0)
+        patch.setattr(landing, "SMALL_FILE_BYTES", 0)
         patch.setattr(components, "LAST_STEP_EDGES", 10)
         patch.setattr(cooccurrence, "TILE_ITEMS", 4)
         yield

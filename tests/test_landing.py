@@ -11,7 +11,9 @@ from random import Random
 
 import pytest
 from pyarrow import fs
+from pyspark import SparkContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from quayside import CsvFormat, LandingArea
 from quayside.loading.validation import find_faults, raw_records
@@ -38,6 +40,19 @@ def test_record_numbers_do_not_depend_on_how_files_are_split(spark, sender, land
     assert found == sorted([*enumerate(records, start=1)] * 2)
 
 
+@pytest.mark.parametrize("others", [[], ["regions.csv", "regions.csv.gz"]])
+def test_a_long_gzip_file_is_shared_among_tasks_and_keeps_its_numbers(sender, landing, large_data, monkeypatch, others):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    sender.send("orders.csv.gz", *(line for number in range(1, 30_001) for line in (str(number), "")))
+    for name in others:
+        sender.send(name, "1")
+    lines = landing.balanced_lines(dict(rows_of(landing.files(), "uri", "size")))
+    records = landing.scan(lines.withColumn("task", F.spark_partition_id())).records()
+
+    assert records.where("line_text = string(record_number)").count() == 30_000 + len(others)
+    assert records.where("table_name = 'stg_orders'").select("task").distinct().count() > 2
+
+
 def test_the_first_line_is_the_header_whatever_it_holds(sender, landing):
     sender.send_bytes("blank", b"\nfirst\n")
     sender.send_bytes("marked", b'\xef\xbb\xbf"open\nfirst')
