@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -51,11 +52,28 @@ def _fitted_probability(examples: DataFrame) -> Column:
     if least_label == greatest_label:
         return F.lit(least_label).cast("double")
 
-    features = [F.log1p("orders"), F.log1p("recency_days")]
     # MLlib halves its squared penalty.
-    learner = LogisticRegression(
-        weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-14, maxIter=200
-    )
-    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    learner = LogisticRegression(weightCol="count", regParam=2 * PENALTY, standardization=False, tol=1e-12)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*_terms()[1:]))))
+    return _probability(_polished(examples, np.array([model.intercept, *model.coefficients])))
+
+
+def _polished(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One Newton step, which takes MLlib's seven or so correct digits to full precision."""
+    chance, count, terms = _probability(weights), F.col("count"), _terms()
+    size, slope, curvature = examples.agg(
+        F.sum(count),
+        F.array(*(F.sum(count * (chance - F.col("label")) * term) for term in terms)),
+        F.array(*(F.sum(count * chance * (1 - chance) * one * other) for one in terms for other in terms)),
+    ).first()
+    penalty = 2 * PENALTY * size * np.diag([0, 1, 1])
+    return weights - np.linalg.solve(np.reshape(curvature, (3, 3)) + penalty, slope + penalty @ weights)
+
+
+def _terms() -> list[Column]:
+    """The intercept's constant and the two features."""
+    return [F.lit(1.0), F.log1p("orders"), F.log1p("recency_days")]
+
+
+def _probability(weights: np.ndarray) -> Column:
+    return 1 / (1 + F.exp(-sum(float(weight) * term for weight, term in zip(weights, _terms()))))

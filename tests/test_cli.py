@@ -1,4 +1,7 @@
-"""A day with the command line, from sample files to marts and a snapshot."""
+"""A day with the command line, from sample files to marts and a snapshot.
+
+The files, bad ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

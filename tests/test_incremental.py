@@ -1,4 +1,7 @@
-"""The tables that are kept up to date rather than rebuilt."""
+"""The tables that are kept up to date rather than rebuilt.
+
+The files, bad ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Listing, reading, archiving and exporting files."""
+"""Listing, reading, archiving and exporting files.
+
+The files, bad ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

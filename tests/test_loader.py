@@ -1,4 +1,7 @@
-"""Each version of a file is loaded exactly once, whatever fails and wherever the job stops."""
+"""Each version of a file is loaded exactly once, whatever fails and wherever the job stops.
+
+The files, bad ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

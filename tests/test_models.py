@@ -56,7 +56,7 @@ def test_repeat_probabilities_are_those_of_the_penalised_optimum(snapshot):
     expected = 1 / (1 + np.exp(-features(TODAY) @ weights))
 
     found = repeat_probabilities(snapshot.staged(ORDERS), LAST_QUARTER, TODAY)
-    assert dict(rows_of(found, "customer_id", "probability")) == pytest.approx(expected.to_dict(), rel=1e-7)
+    assert dict(rows_of(found, "customer_id", "probability")) == pytest.approx(expected.to_dict(), rel=1e-11)
 
 
 @pytest.mark.parametrize(("months", "probability"), [((1,), 0.0), ((1, 11), 1.0), ((11,), None)])

@@ -1,4 +1,7 @@
-"""Tables, scratch space, and the jobs that rewrite staging."""
+"""Tables, scratch space, and the jobs that rewrite staging.
+
+The files, bad ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams across stops, repeated batches, late rows and rewritten sources."""
+"""Streams across stops, repeated batches, late rows and rewritten sources.
+
+The files, bad ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
