@@ -13,6 +13,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import builds
+from quayside.core.customers import CustomerDimension
 from quayside.functions.times import utc_now
 from quayside.loading import runs, upkeep
 from quayside.loading.loader import Loader, LoadError, raise_if_failed
@@ -22,7 +23,7 @@ from quayside.plans.catalog import PLANS
 from quayside.reports import REPORTS
 from quayside.sample.dataset import SampleSize, build_sample
 from quayside.sample.starter import StarterLookups
-from quayside.schema import ENTITIES, Entity
+from quayside.schema import CUSTOMERS, ENTITIES, REGIONS, Entity
 from quayside.session import build_session
 from quayside.sources.export import export_entities
 from quayside.sources.landing import LandingArea
@@ -120,7 +121,9 @@ class Commands:
 
     def roll_back(self) -> None:
         """Undo every load after a moment, so that its files are pending again."""
-        upkeep.roll_back(self.warehouse, self.options.moment)
+        warehouse, moment = self.warehouse, self.options.moment
+        upkeep.roll_back(warehouse, moment)
+        CustomerDimension(warehouse).roll_back(warehouse.staged(CUSTOMERS), warehouse.staged(REGIONS), moment)
 
     def snapshot(self) -> None:
         """Copy the staging layer and the landing area to a folder, for plans to run on."""

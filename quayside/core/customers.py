@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ class CustomerDimension:
         newest = self._table.read().agg(F.max("stg_load_ts")).first()[0] if self._table.exists() else None
         self.upsert(customers.where(F.col("stg_load_ts") >= at(newest)) if newest else customers, regions)
 
+    def roll_back(self, customers: DataFrame, regions: DataFrame, moment: datetime) -> None:
+        """Give the customers who changed after ``moment`` the values that staged ``customers`` had then.
+
+        Those who first came after it stay as they are, so that their keys are never given to others.
+        """
+        if not self._table.exists():
+            return
+        undone = self._table.read().where(F.col("stg_load_ts") > at(moment)).select("customer_id", "customer_key")
+        restored = _newest(customers.where(F.col("stg_load_ts") <= at(moment))).join(undone, "customer_id")
+        names = current_rows(regions, "region_id", ["region_name"])
+        self._table.upsert(lookup_join(restored, names, "region_id", keys_like=customers))
+
     def upsert(self, customers: DataFrame, regions: DataFrame) -> None:
         """Apply newly staged ``customers``, and the current names of the staged ``regions``.
 

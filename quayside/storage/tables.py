@@ -189,7 +189,8 @@ class KeyedTable:
             return
         if self._upserts() >= FOLD_AFTER:
             self.replace(self.read())
-        self._changes.append(rows.select("*", self._number(self._upserts() + 1)), "upsert")
+        numbered = rows.select("*", self._number(self._upserts() + 1))
+        self._changes.append(numbered.select(self._changes.schema.names), "upsert")
         self.register_view()
 
     def replace(self, rows: DataFrame) -> None:

@@ -16,7 +16,8 @@ from quayside.cli import main
 from quayside.plans import sql
 from quayside.plans.catalog import PLANS
 from quayside.reports import REPORTS
-from tests.builders import rows_of
+from quayside.schema import CUSTOMERS
+from tests.builders import LATER, NOON, rows_of
 
 PREFIX = "cli_"
 
@@ -86,6 +87,18 @@ def test_a_rejected_load_sets_the_exit_status(warehouse, sender, capsys):
     assert main([*places, "copy", "--on-error", "quarantine"]) == 0
 
 
+def test_upkeep_commands_change_what_they_should(warehouse, sender):
+    places = ["--warehouse", warehouse.root.uri, "--landing", str(sender.folder), "--prefix", warehouse.prefix]
+    for record, modified in (("1", NOON), ("2", LATER)):
+        sender.send("customers.csv", record, modified=modified)
+        main([*places, "first-load"])
+    for command in (["purge", "customers"], ["compact"]):
+        main([*places, *command])
+    assert rows_of(warehouse.staged(CUSTOMERS), "customer_id") == [(2,)]
+    main([*places, "roll-back", "2000-01-01"])
+    assert warehouse.staged(CUSTOMERS).isEmpty()
+
+
 def test_every_plan_is_described_and_every_statement_has_its_plan(capsys):
     main(["plans"])
     assert ": None" not in capsys.readouterr().out

@@ -41,6 +41,9 @@ def test_customer_keys_stay_while_everything_else_may_change(spark, warehouse):
     assert rows_of(dimension.read(), "region_name") == [("renamed",)] * 4
     assert len(warehouse.table(CORE, "dim_customer_changes").batches("upsert")) == 2
 
+    dimension.roll_back(customers({20: "a", 30: "b", 40: "c"}, NOON), regions("renamed"), NOON)
+    assert rows_of(dimension.read(), "customer_key", "city") == [(1, "a"), (2, "b"), (3, "c"), (4, "new")]
+
 
 def test_a_merge_takes_only_newer_records_of_clean_folders(spark, warehouse, sender, landing):
     fact = OrderFact(warehouse)

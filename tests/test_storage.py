@@ -65,6 +65,13 @@ def test_upserts_behave_like_a_dictionary_across_folds(spark, warehouse, monkeyp
     assert rows_of(spark.table(table.name)) == sorted(expected.items())
 
 
+def test_an_upsert_keeps_the_order_of_the_columns(spark, warehouse):
+    for columns in (["1 AS key", "2 AS value"], ["4 AS value", "3 AS key"]):
+        table = warehouse.keyed_table(CORE, "entries", ["key"])
+        table.upsert(spark.range(1).selectExpr(*columns))
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1, 2), (3, 4)]
+
+
 def test_replacing_one_table_forgets_only_its_own_history(warehouse, sender, landing):
     sender.send("regions.csv", "1")
     sender.send("orders.csv", "1")
