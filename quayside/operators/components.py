@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
 from quayside.storage.scratch import pin
 
-# A graph that has been contracted to this many edges, a few megabytes, is finished in one step.
-LAST_STEP_EDGES = 200_000
+# A shrinking graph is handled by ever fewer tasks, each with about this many edges.
+EDGES_PER_TASK = 100_000
 
 
 def linked_groups(keys: DataFrame) -> DataFrame:
     """Group the values of ``node`` that share a ``key``, directly or through others.
 
-    Returns ``node``, ``group_id`` (the group's least node) and ``group_size`` for the nodes that are
-    linked to another. The holders of a key are tied to the least of them and not to each other, so
-    there are no more edges than rows, however common a key is.
+    The result is that of ``connected_groups``. The holders of a key are tied to the least of them and
+    not to each other, so there are no more edges than rows, however common a key is.
     """
     shared_keys = pin(
         keys.groupBy("key")
@@ -28,8 +24,12 @@ def linked_groups(keys: DataFrame) -> DataFrame:
         .where("hub < last")
         .drop("last")
     )
-    edges = lookup_join(keys, shared_keys, "key", "inner").selectExpr("hub AS a", "node AS b")
-    labels = pin(component_labels(edges))
+    return connected_groups(lookup_join(keys, shared_keys, "key", "inner").selectExpr("hub AS a", "node AS b"))
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """``node``, ``group_id`` (its least node) and ``group_size`` for each node that an edge ties to another."""
+    labels = component_labels(edges)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(labels, groups, "label", "inner").drop("label")
 
@@ -38,21 +38,24 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` of the edges (``a``, ``b``), equal exactly for connected nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with
-    the least hash. Every pass removes a constant share of the nodes, so even a long chain needs only
-    a logarithmic number of passes, each cheaper than the one before.
+    the least hash, until no edge is left. Every pass removes a constant share of the nodes, so even a
+    long chain needs only a logarithmic number of passes, each cheaper than the one before.
     """
-    edges, merges = pin(_simplified(edges)), []
-    while edges.count() > LAST_STEP_EDGES:
-        merges.append(pin(_leaders(edges, seed=len(merges))))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    edges, passes = pin(_simplified(edges)), []
+    while remaining := edges.count():
+        tasks = max(cores, remaining // EDGES_PER_TASK)
+        leaders = pin(_leaders(edges, seed=len(passes)).coalesce(tasks))
+        passes.append((leaders, tasks))
         for end in ("a", "b"):
-            relabelled = lookup_join(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
+            relabelled = lookup_join(edges, leaders.withColumnRenamed("node", end), end, "inner")
             edges = relabelled.drop(end).withColumnRenamed("leader", end)
-        edges = pin(_simplified(edges))
+        edges = pin(_simplified(edges).coalesce(tasks))
 
-    labels = _label_small_graph(edges)
-    for merge in reversed(merges):
-        of_leaders = pin(labels.withColumnRenamed("node", "leader"))
-        labels = lookup_join(merge, of_leaders, "leader").selectExpr("node", "coalesce(label, leader) AS label")
+    labels = (passes.pop()[0] if passes else edges).toDF("node", "label")
+    for leaders, tasks in reversed(passes):
+        followed = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), "leader")
+        labels = pin(followed.selectExpr("node", "coalesce(label, leader) AS label").coalesce(tasks))
     return labels
 
 
@@ -68,22 +71,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
     )
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, label bigint")

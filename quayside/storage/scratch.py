@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -28,9 +29,11 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+        own = Location(spark, tempfile.mkdtemp(prefix="quayside-"))
+        atexit.register(_discard, own)
+        context.setCheckpointDir(own.uri)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 
@@ -41,18 +44,20 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that depend on the partitioning, and tells the planner the real
     size of the rows. The table lasts as long as the enclosing ``pin_scope``, or else the application.
     """
-    folder = (_pin_folder.get() or folder_until_exit(rows.sparkSession)) / uuid4().hex[:12]
-    rows.write.options(**_PIN_OPTIONS).parquet(folder.uri)
-    return read_from([folder], rows.sparkSession, rows.schema)
+    return _pin_in(_pin_folder.get(), rows)
 
 
 @contextmanager
-def pin_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is pinned within the block when it ends. The block has to store its own result."""
+def pin_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is pinned within the block when it ends.
+
+    The block stores its own result, or hands it to the function that it is given, which pins it outside.
+    """
+    pin_outside = partial(_pin_in, _pin_folder.get())
     with scratch_folder(shared_folder(spark)) as folder:
         token = _pin_folder.set(folder)
         try:
-            yield
+            yield pin_outside
         finally:
             _pin_folder.reset(token)
 
@@ -74,6 +79,12 @@ def folder_until_exit(spark: SparkSession) -> Location:
     return folder
 
 
+def _pin_in(scope: Location | None, rows: DataFrame) -> DataFrame:
+    folder = (scope or folder_until_exit(rows.sparkSession)) / uuid4().hex[:12]
+    rows.write.options(**_PIN_OPTIONS).parquet(folder.uri)
+    return read_from([folder], rows.sparkSession, rows.schema)
+
+
 def _new_folder(parent: Location) -> Location:
     return parent / f"_scratch-{uuid4().hex}"
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.operators import components, cooccurrence, sequences, skew
+from quayside.operators import cooccurrence, sequences, skew
 from quayside.schema import Entity, Field, struct_of
 from quayside.session import overriding
 from quayside.sources import landing
@@ -97,6 +97,5 @@ def as_on_large_data(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "PROBED_SHARE", 1.0)
         patch.setattr(sequences, "SMALL_GROUP_ROWS", 0)
         patch.setattr(landing, "SMALL_FILE_BYTES", 0)
-        patch.setattr(components, "LAST_STEP_EDGES", 10)
         patch.setattr(cooccurrence, "TILE_ITEMS", 4)
         yield
