@@ -42,7 +42,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def text_key() -> Column:
     """Together with ``doc_id``, this leads a finding back to its text even where ids repeat or are null."""
-    return F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_key")
+    return F.expr("xxhash64(bigint(doc_id), coalesce(string(text), '')) AS text_key")
 
 
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

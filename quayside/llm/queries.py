@@ -12,7 +12,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.compliance.licenses import scan_licenses
+from quayside.llm.compliance.pii import find_personal_data
+from quayside.llm.dedup.lines import LineIndex
+from quayside.llm.dedup.near_duplicates import near_duplicate_groups
 from quayside.llm.dedup.passages import remove_repeated_passages
+from quayside.llm.dedup.similarity import Similarity
+from quayside.llm.quality.classifier import MIN_SCORE, QualityClassifier
+from quayside.llm.quality.rules import judge_by_rules
+from quayside.llm.search.top_k import BitSlicedIndex
 from quayside.llm.tokens import bpe
 from quayside.llm.tokens.packing import pack_documents
 from quayside.llm.tokens.pieces import WordTokenizer
@@ -21,6 +29,11 @@ from quayside.llm.tokens.vocabulary import Vocabulary
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_COUNTED_KINDS = ("email", "ip", "card", "phone")
+
+# The fifth of the documents whose labels are never learnt from, so that a classifier can be measured on them.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again: its number of tokens, and digests of the ids and of the bytes."""
@@ -34,6 +47,24 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | No
     )
 
 
+def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The license texts and notices that each document holds, and how completely."""
+    return scan_licenses(table(spark, corpus_dir, "documents"))
+
+
+def pii_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each text's personal data: counts and a digest of the certain spans, and all spans as ``kind:start:end``."""
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    counts = (f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in _COUNTED_KINDS)
+    return (
+        find_personal_data(table(spark, corpus_dir, "documents"))
+        .selectExpr("*", "filter(spans, span -> span.certain) AS certain")
+        .selectExpr(
+            "doc_id", *counts, f"sha2({listed.format('certain')}, 256) AS base_sha256", f"{listed.format('spans')} AS spans"
+        )
+    )
+
+
 def best_fit_packing(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document stands, once all are packed into sequences of 2,048 tokens."""
     tokenizer = WordTokenizer.read(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
@@ -51,6 +82,44 @@ def suffix_array_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def minhash_near_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 85% of their five-word shingles, and whether it is the one kept."""
+    return near_duplicate_groups(table(spark, corpus_dir, "documents"), Similarity(percent=85))
+
+
+def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each text's main counts, and the verdict of the rules, weighted by what their votes say of their accuracy."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_by_rules(table(spark, corpus_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "probability", "objections")
+
+
+def quality_classifier(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each text's quality score and predicted label, and whether its own label was held out of training."""
+    score = trained_classifier(spark, corpus_dir).score(spark).alias("score")
+    scored = table(spark, corpus_dir, "documents").select("doc_id", F.expr(HELD_OUT).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many of each text's lines ten or more documents have, and a digest of the others."""
+    docs = table(spark, corpus_dir, "documents")
+    stripped = LineIndex.of(docs, min_docs=10).report(docs)
+    return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def exact_top_k(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every vector whose id is a multiple of 100, the ten others with the greatest inner product."""
+    vectors = table(spark, corpus_dir, "embeddings")
+    return BitSlicedIndex.of(vectors, scale=1024).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def trained_classifier(spark: SparkSession, corpus_dir: str) -> QualityClassifier:
+    """A classifier of the corpus's ``quality`` labels, apart from those that are held out."""
+    labels = table(spark, corpus_dir, "labels").where(f"NOT ({HELD_OUT})").selectExpr("doc_id", "quality AS label")
+    return QualityClassifier.fit(table(spark, corpus_dir, "documents"), labels)
+
+
 def table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
 
