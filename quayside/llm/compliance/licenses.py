@@ -33,6 +33,8 @@ _MAX_ROWS = 3
 # The templates are broadcast, so there is a bound on their characters.
 MAX_TEMPLATE_CHARS = 2_000_000
 
+_LIBRARY = "template int, license string, family string, form string, shingles array<bigint>, n_rows int, n_bands int"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = 80, miss: float = 1e-4
@@ -56,17 +58,13 @@ def scan_licenses(
         raise ValueError(f"there must be templates, each of at least {SHINGLE_WORDS} words")
 
     settings = [band_setting(len(shingles), percent, miss) for shingles in shingled]
-    library = literal_table(
-        spark,
-        [
-            {**asdict(template), "template": number, "shingles": shingles, "n_rows": rows, "n_bands": bands}
-            for number, (template, shingles, (rows, bands)) in enumerate(zip(templates, shingled, settings))
-        ],
-        "template: int, license: string, family: string, form: string, shingles: array<bigint>, n_rows: int, n_bands: int",
-    )
-    most_bands = dict(sorted(settings))
-    last_piece = f"greatest(size(shingles) - {PIECE}, 0)"
-    pieces = library.selectExpr("*", f"explode(array_append(sequence(0, {last_piece}, {PIECE}), {last_piece})) AS first")
+    described = [
+        {**asdict(template), "template": number, "shingles": shingles, "n_rows": rows, "n_bands": bands}
+        for number, (template, shingles, (rows, bands)) in enumerate(zip(templates, shingled, settings))
+    ]
+    library, most_bands = literal_table(spark, described, _LIBRARY), dict(sorted(settings))
+    last = f"greatest(size(shingles) - {PIECE}, 0)"
+    pieces = library.selectExpr("*", f"explode(array_append(sequence(0, {last}, {PIECE}), {last})) AS first")
     index = _banded(pieces, PIECE, most_bands).where("size(seeds) = n_rows AND band < n_bands")
 
     # A text that has no shingle of any template can collide with none, so its windows are not hashed.

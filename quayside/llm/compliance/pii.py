@@ -48,7 +48,7 @@ class PiiModel:
             with_candidates(examples.select(F.coalesce("text", F.lit("")).alias("text"), "spans"))
             .selectExpr("xxhash64(text) AS draw", "spans", "inline_outer(candidates)")
             .where("features IS NOT NULL")
-            .withColumn("label", F.expr("exists(spans, span -> (span.kind, span.start, span.end) = (kind, start, end))"))
+            .selectExpr("*", "exists(spans, span -> (span.kind, span.start, span.end) = (kind, start, end)) AS label")
         )
         rows = labelled.drop("spans").orderBy("draw", "start", "end", "kind").limit(max_candidates).collect()
         features = np.array([row.features for row in rows]).reshape(-1, len(FEATURES))
@@ -95,8 +95,9 @@ def redact(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     Spans that overlap become one mark, of the first one's kind. A null text stays null.
     """
     rows = _with_spans(docs.selectExpr("struct(*) AS row", "coalesce(string(text), '') AS text"), model)
-    gap, tail = excerpt("wide", "reach[place]", "span.start"), excerpt("wide", "reach[size(found)]", "length(wide) div 4")
-    marked = f"transform(found, (span, place) -> if(span.start < reach[place], '', {gap} || '<' || upper(span.kind) || '>'))"
+    gap_and_mark = f"{excerpt('wide', 'reach[place]', 'span.start')} || '<' || upper(span.kind) || '>'"
+    marked = f"transform(found, (span, place) -> if(span.start < reach[place], '', {gap_and_mark}))"
+    tail = excerpt("wide", "reach[size(found)]", "length(wide) div 4")
     rewritten = let(f"array_join({marked}, '') || {tail}", wide=fixed_width("text"), reach=_reach("found"))
     text = F.expr(let(f"if(size(found) = 0, row.text, {rewritten})", found="spans"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -112,9 +113,11 @@ def _with_spans(rows: DataFrame, model: PiiModel | None) -> DataFrame:
         " span.kind, span.end, chance AS probability, span.features IS NULL AS certain)",
         chance=probability,
     )
-    selected = f"filter(transform(candidates, span -> {scored}), span -> span.probability >= {model.threshold_sql('span.kind')})"
-    uncovered = let("filter(found, (span, place) -> span.certain OR span.end > reach[place])", found="spans", reach=_reach("found"))
-    return with_candidates(rows).withColumn("spans", F.expr(f"sort_array({selected})")).withColumn("spans", F.expr(uncovered))
+    is_likely = f"span.probability >= {model.threshold_sql('span.kind')}"
+    selected = F.expr(f"sort_array(filter(transform(candidates, span -> {scored}), span -> {is_likely}))")
+    adds_text = "(span, place) -> span.certain OR span.end > reach[place]"
+    uncovered = F.expr(let(f"filter(found, {adds_text})", found="spans", reach=_reach("found")))
+    return with_candidates(rows).withColumn("spans", selected).withColumn("spans", uncovered)
 
 
 def _reach(spans: str) -> str:

@@ -45,7 +45,12 @@ class Generator:
 
 # Quantifiers are possessive, and matches start only where a run does, so that long runs take linear time.
 GENERATORS = (
-    Generator("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true"),
+    Generator(
+        "email",
+        "@",
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        "true",
+    ),
     Generator(
         "ip",
         r"\.[0-9]++\.",
@@ -62,10 +67,16 @@ GENERATORS = (
     ),
     Generator("ip", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator(
-        "card", "[0-9]", r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|[0-9]{4}\1[0-9]{4}\1[0-9]{4}))(?!\w)"
+        "card",
+        "[0-9]",
+        r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|[0-9]{4}\1[0-9]{4}\1[0-9]{4}))(?!\w)",
     ),
     Generator("phone", "[0-9]", r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{1,5}\)?(?:[ ./-]?[0-9]{2,5}){2,4}(?!\w)"),
-    Generator("national_id", "[0-9]", r"(?<![\w-])[0-9]{3}(?:([ -]?)[0-9]{2}\1[0-9]{4}|(?:\.[0-9]{3}){2}-[0-9]{2})(?![\w-])"),
+    Generator(
+        "national_id",
+        "[0-9]",
+        r"(?<![\w-])[0-9]{3}(?:([ -]?)[0-9]{2}\1[0-9]{4}|(?:\.[0-9]{3}){2}-[0-9]{2})(?![\w-])",
+    ),
     Generator("iban", "[0-9]", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", "[=:]", r"""(?<=[=:]|[=:][ "']|[=:] ["'])[\w+/!@#$%^&*-]{6,256}+"""),
     Generator("secret", "[0-9]|[A-Z]{16}", r"(?<![\w-])(?=[a-zA-Z_-]{0,255}[0-9]|[A-Z]{16})[\w-]{20,256}+(?![\w-])"),
@@ -82,7 +93,7 @@ _CUES = {
     "secret": r"pass(?:w|phrase|\W)|pwd|secret|token|key|bearer|credential|senha|contrase.a|passe\W",
 }
 _OTHER_CUES = "order|invoice|isbn|serial|sku|ref|track|version|commit|sha|md5|checksum|uuid|total|price|date|page|mac"
-_HAS_CUE = " ".join(f"WHEN '{kind}' THEN before RLIKE {quoted(f'(?<![a-z])(?:{cues})')}" for kind, cues in _CUES.items())
+_HAS_CUE = " ".join(f"WHEN '{kind}' THEN before RLIKE {quoted(f'(?<![a-z])({cues})')}" for kind, cues in _CUES.items())
 
 # SQL over a candidate's ``kind`` and ``value``, and the text ``before`` and ``after`` it in lower case.
 FEATURES = {
@@ -126,11 +137,9 @@ def with_candidates(rows: DataFrame) -> DataFrame:
         before=f"lower({excerpt('wide', f'greatest(span.start - {CONTEXT_CHARS}, 0)', 'span.start')})",
         after=f"lower({excerpt('wide', 'span.end', f'span.end + {CONTEXT_CHARS}')})",
     )
-    described = let(
-        f"transform(found, span -> struct(span.start, span.end, span.kind, if(span.certain, NULL, {features}) AS features))",
-        found="candidates",
-        wide=f"if(exists(found, span -> NOT span.certain), {fixed_width('text')}, NULL)",
-    )
+    span = f"struct(span.start, span.end, span.kind, if(span.certain, NULL, {features}) AS features)"
+    wide = f"if(exists(found, span -> NOT span.certain), {fixed_width('text')}, NULL)"
+    described = let(f"transform(found, span -> {span})", found="candidates", wide=wide)
     return proposed.withColumn("candidates", F.expr(described))
 
 

@@ -24,11 +24,11 @@ _EVIDENT = {
     "ip": ("2001:db8:%%%%:%%%:%%%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%:%%%%:%%%%", "2a0#:%%%%:%%::%%", "2001:db8::%%"),
     "card": ("4###.####.####.####", "5### #### #### ####", "37##-######-#####", "4############", "4###############"),
     "phone": (
-        *("(###) ###-####", "###-###-####", "###.###.####", "(##) 9####-####", "0# ## ## ## ##", "0### ### ####"),
-        *("0##/#######", "+1 (###) ###-####", "+## ## #### ####", "+## ### ###", "+###########"),
+        "(###) ###-####", "###-###-####", "###.###.####", "(##) 9####-####", "0# ## ## ## ##", "0### ### ####",
+        "0##/#######", "+1 (###) ###-####", "+## ## #### ####", "+## ### ###", "+###########",
     ),
     "national_id": ("###-##-####", "###.###.###-##"),
-    "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "FR00#######################", "NL00 ^^^^ #### #### ##"),
+    "iban": ("DE00 #### #### #### #### ##", "GB00^^^^" + "#" * 14, "FR00" + "#" * 23, "NL00 ^^^^ #### #### ##"),
     "secret": ("AKIA" + "&" * 16, "ghp_" + "~" * 36, "sk-" + "~" * 32, "AIza" + "~" * 35, "xoxb-########-" + "~" * 24),
 }
 
@@ -52,16 +52,17 @@ _CUES = {
 
 # Shapes that look like personal data and are not, and what comes with them.
 _LOOKALIKES = (
-    *("20##-0#-1#", "1#/0#/19##", "0#.1#.20##", "19##-20##", "1#:##:##", "20##-0#-2# 1#:##", "%%:%%:%%:%%:%%:%%"),
-    *("#####", "######", "#######", "########", "###.##", "##.####", "#.##.###", "# ### ###", "##.###.###", "###-###"),
-    *("978-#-###-#####-#", "1#.1##.##.1##", "1##.1##.1##.##", "3##.###.###.###", "#.##.#.1##", "## ## ## ##", "#####-####"),
-    *("1###############", "9### #### #### ####", "^^##########", "^^##&&&&&&&&&&&&", "^" * 21, "^" * 26, "std::???"),
-    *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "?????-????-???????-20##-??", "????_??????_????????_v#", "???????", "^?????"),
+    "20##-0#-1#", "1#/0#/19##", "0#.1#.20##", "19##-20##", "1#:##:##", "20##-0#-2# 1#:##", "%%:%%:%%:%%:%%:%%",
+    "#####", "######", "#######", "########", "###.##", "##.####", "#.##.###", "# ### ###", "##.###.###", "###-###",
+    "978-#-###-#####-#", "1#.1##.##.1##", "1##.1##.1##.##", "3##.###.###.###", "#.##.#.1##", "## ## ## ##",
+    "#####-####", "1###############", "9### #### #### ####", "^^##########", "^^##&&&&&&&&&&&&", "^" * 21, "^" * 26,
+    "std::???", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "?????-????-???????-20##-??", "????_??????_????????_v#",
+    "???????", "^?????",
 )
 _OTHER_CUES = (
-    *("order {}", "invoice no. {}", "ISBN {}", "serial: {}", "ref {}", "tracking {}", "version {}", "commit {}"),
-    *("sha256={}", 'checksum = "{}"', "uuid: {}", "total $ {}", "{} EUR", "{} people", "date: {}", "pages {}"),
-    *("name={}", 'mode = "{}"', "note: {}", '"colour": "{}"', "they said: {}"),
+    "order {}", "invoice no. {}", "ISBN {}", "serial: {}", "ref {}", "tracking {}", "version {}", "commit {}",
+    "sha256={}", 'checksum = "{}"', "uuid: {}", "total $ {}", "{} EUR", "{} people", "date: {}", "pages {}",
+    "name={}", 'mode = "{}"', "note: {}", '"colour": "{}"', "they said: {}",
 )
 
 
@@ -99,7 +100,8 @@ def _words(draws: Random) -> list[str]:
 def _with_check_digits(kind: str, value: str) -> str:
     if kind == "card":
         payload = [int(symbol) for symbol in reversed(value[:-1]) if symbol.isdigit()]
-        return value[:-1] + str(-sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(payload)) % 10)
+        total = sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(payload))
+        return value[:-1] + str(-total % 10)
     if kind == "iban":
         number = "".join(str(int(symbol, 36)) for symbol in (value[4:] + value[:4]).replace(" ", ""))
         return f"{value[:2]}{98 - int(number) % 97:02}{value[4:]}"

@@ -62,8 +62,8 @@ class LineIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
-        counts, filters, settings = (spark.read.parquet(f"{folder}/{name}") for name in ("counts", "filters", "settings"))
-        return cls(counts, filters, *settings.first())
+        min_docs, shards = spark.read.parquet(f"{folder}/settings").first()
+        return cls(spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/filters"), min_docs, shards)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, so that it outlasts the application."""
@@ -112,8 +112,8 @@ class LineIndex:
         with working_tables(docs.sparkSession) as keep:
             frequent = pin(self.counts.where(F.col("documents") >= self.min_docs).select(*_KEY))
             confirmed = lookup_join(pin(self._passing_filters(docs)), frequent, _KEY, "left_semi")
-            numbers = F.flatten(F.collect_set("lines")).alias("dropped")
-            dropped = keep(confirmed.groupBy("doc_id", "text_key").agg(numbers).toDF("found_id", "found_key", "dropped"))
+            per_text = confirmed.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set("lines")))
+            dropped = keep(per_text.toDF("found_id", "found_key", "dropped"))
         rows = docs.select(F.struct("*").alias("row"), text_key())
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
         text = let(f"array_join({kept}, '\\n')", lines="split(row.text, '\\n')")

@@ -49,12 +49,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
             if not further.isEmpty():
                 groups = connected_groups(further.union(groups.select("group_id", "node")))
 
-        component = F.coalesce("group_id", "doc_id")
-        return keep(
-            sketched.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-                "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-            )
-        )
+        grouped = sketched.join(groups, F.col("doc_id") == F.col("node"), "left")
+        grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(group_id, doc_id) AS component_id")
+        return keep(grouped.selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -82,7 +79,8 @@ def _neighbourhoods(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _random_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
     cuts = lookup_join(members, crowds, "pivot").selectExpr("*", "explode(if(tiles > 1, array(0, 1), array(0))) AS cut")
-    return cuts.selectExpr("xxhash64(pivot, cut, pmod(xxhash64(doc_id, cut), tiles)) AS tile", "doc_id AS label", "text")
+    tile = "xxhash64(pivot, cut, pmod(xxhash64(doc_id, cut), tiles)) AS tile"
+    return cuts.selectExpr(tile, "doc_id AS label", "text")
 
 
 def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) -> DataFrame:

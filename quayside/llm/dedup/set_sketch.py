@@ -45,7 +45,9 @@ class SetSketch:
         """The sketch of the union."""
         return np.maximum(one, other)
 
-    def similarity(self, ones: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def similarity(
+        self, ones: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray
+    ) -> np.ndarray:
         """For pairs of sets of known sizes, the Jaccard similarity under which their registers are likeliest."""
         share = (sizes / (sizes + other_sizes))[:, None]
         candidates = _GRID * np.minimum(share / (1 - share), (1 - share) / share)

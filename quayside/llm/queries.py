@@ -56,12 +56,11 @@ def pii_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each text's personal data: counts and a digest of the certain spans, and all spans as ``kind:start:end``."""
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     counts = (f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in _COUNTED_KINDS)
+    digest = f"sha2({listed.format('certain')}, 256) AS base_sha256"
     return (
         find_personal_data(table(spark, corpus_dir, "documents"))
         .selectExpr("*", "filter(spans, span -> span.certain) AS certain")
-        .selectExpr(
-            "doc_id", *counts, f"sha2({listed.format('certain')}, 256) AS base_sha256", f"{listed.format('spans')} AS spans"
-        )
+        .selectExpr("doc_id", *counts, digest, f"{listed.format('spans')} AS spans")
     )
 
 

@@ -49,7 +49,8 @@ class SlicedBlock:
             totals = self._weighted_sums(queries[first : first + step])
             query, row = _greatest(totals, _bitmaps(self.ids != query_ids[first : first + step, None]), k)
             digits = (totals[:, query, row >> 6] >> (row & 63).view(np.uint64) & 1).view(np.int64)
-            found.append((first + query, self.ids[row], baselines[first + query] + (1 << np.arange(len(totals))) @ digits))
+            scores = baselines[first + query] + (1 << np.arange(len(totals))) @ digits
+            found.append((first + query, self.ids[row], scores))
         return tuple(map(np.concatenate, zip(*found)))
 
     def _weighted_sums(self, queries: np.ndarray) -> np.ndarray:

@@ -110,6 +110,6 @@ def top_k(vectors: Sequence[tuple], queries: Sequence[tuple], k: int) -> list[tu
 
     results, candidates = [], quantised(vectors)
     for query_id, query in quantised(queries):
-        scored = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scored = [(-sum(map(int.__mul__, query, vector)), key) for key, vector in candidates if key != query_id]
         results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return results

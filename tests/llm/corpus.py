@@ -41,7 +41,7 @@ ODD_DOCUMENTS = [
     (3, " \t\n\r\x0b\x0c "),
     (4, "one"),
     (5, "ONE"),
-    (6, "﻿\0 场景 \U0001f600 é İ <|endoftext|> it's\r\n\n"),
+    (6, "\ufeff\0 场景 \U0001f600\xa0é İ <|endoftext|> it's\r\n\n"),
     (7, prose(80, 7)),
     (7, prose(80, 7)),
     (8, prose(80, 8)),

@@ -23,7 +23,7 @@ from tests.builders import physical_plan, rows_of
 from tests.llm.brute_force import SPLIT_PATTERN, utf8
 from tests.llm.corpus import documents
 
-TRICKY = ["'", "s", "t", "re", "ll", "l", "S", " ", "  ", "\n", " ", "\x1c", "1", "½", "é", "场", "!", "\U0001f600"]
+TRICKY = ["'", "s", "t", "re", "ll", "l", "S", " ", "  ", "\n", "\xa0", "\x1c", "1", "½", "é", "场", "!", "\U0001f600"]
 
 
 @pytest.fixture(scope="module")

@@ -64,7 +64,8 @@ def test_one_objection_does_not_cost_a_good_text_its_place(spark, junk_texts):
 
 def test_the_rules_agree_with_the_labels_of_the_corpus(spark, corpus_dir, corpus_texts, corpus_labels):
     judged = queries.quality_rules(spark, corpus_dir).collect()
-    assert {row.doc_id: row[1:6] for row in judged} == {key: text_statistics(text) for key, text in corpus_texts.items()}
+    expected = {key: text_statistics(text) for key, text in corpus_texts.items()}
+    assert {row.doc_id: row[1:6] for row in judged} == expected
     voted_on = [row for row in judged if row.doc_id in corpus_labels and not row.base_failed]
     assert np.mean([row.kept == corpus_labels[row.doc_id] for row in voted_on]) >= 0.99
 

@@ -23,7 +23,8 @@ ODD_VECTORS += [(7, [-1e-9, 0.5]), (8, [0.25, 0.5, 3.0]), (9, [0.25, 0.5, 3.0]),
 
 
 def searched(spark, vectors, k):
-    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").selectExpr("*", "0 AS score", "0 ids")
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    table = table.selectExpr("*", "0 AS score", "0 AS ids")
     result = BitSlicedIndex.of(table).search(table, k)
     assert_scales(result)
     return rows_of(result)
