@@ -18,7 +18,15 @@ from xxhash import xxh3_128_digest
 
 from quayside.llm.arrays import changes, runs
 from quayside.llm.dedup.cuckoo import CuckooFilter, FilterFull
-from quayside.llm.execution import Batches, map_batches, map_stream, text_key, texts_of, working_tables
+from quayside.llm.execution import (
+    Batches,
+    map_batches,
+    map_stream,
+    never_broadcast,
+    text_key,
+    texts_of,
+    working_tables,
+)
 from quayside.llm.expressions import let
 from quayside.llm.texts import Texts
 from quayside.operators.joins import lookup_join
@@ -117,7 +125,8 @@ class LineIndex:
         rows = docs.select(F.struct("*").alias("row"), text_key())
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
         text = let(f"array_join({kept}, '\\n')", lines="split(row.text, '\\n')")
-        marked = rows.join(dropped, F.expr("bigint(row.doc_id) <=> found_id AND text_key = found_key"), "left")
+        is_found = F.expr("bigint(row.doc_id) <=> found_id AND text_key = found_key")
+        marked = rows.join(never_broadcast(dropped), is_found, "left")
         return marked.selectExpr("row", "dropped", f"if(dropped IS NULL, row.text, {text}) AS text")
 
     def _passing_filters(self, docs: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def text_key() -> Column:
     return F.expr("xxhash64(bigint(doc_id), coalesce(string(text), '')) AS text_key")
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """For the side of a join that grows with the corpus. Its compressed size says little about it in memory."""
+    return findings.hint("merge")
+
+
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each non-empty batch of ``rows`` into the columns that ``work`` returns for it."""
     return map_stream(rows, lambda batches: map(work, batches), schema)
