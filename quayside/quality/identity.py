@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import ascii_lower, digits_of, near_spellings, plain_words
 from quayside.operators.components import linked_groups
-from quayside.operators.joins import lookup_join, with_repeated
+from quayside.operators.joins import lookup_join, matching, with_repeated
 from quayside.operators.versions import current_rows
 from quayside.storage.scratch import pin
 
-# Two accounts match under a rule if they agree on its first value, and on its second up to one typo.
+# Two accounts match under a rule if they agree on its first value, and nearly on its second. Part of a
+# contact, a phone without its area code or an address without its domain, counts only with a birth date.
 MATCH_RULES = {
     "same_phone": ("phone", "name"),
-    "same_mailbox": ("mailbox", "name"),
+    "same_email": ("mailbox || '@' || domain", "name"),
+    "same_birth_date_and_local_phone": ("birth_date || right(phone, 8)", "name"),
+    "same_birth_date_and_mailbox": ("birth_date || chosen_mailbox", "name"),
     "same_birth_date_and_city": ("birth_date || city", "name"),
     "same_birth_date_and_name": ("birth_date || name", "city"),
 }
 
-# Phones are compared by their last digits, so that country and area codes may be left out.
-_PHONE_DIGITS = 8
+# What may be dialled before an area code: zeros, and the shop's own country code.
+_DIALLING_PREFIX = "^0*(?:55(?=[0-9]{10}))?0*"
 
 # Forms fill in days up to this one when the birth date is not known.
 _LAST_PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 
-# In shorter text, one different character makes another word rather than a typo.
-_SHORTEST_WITH_TYPO = 6
-
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the accounts that an e-mail address or phone number links, directly or through others."""
@@ -48,10 +48,11 @@ def probable_persons(customers: DataFrame) -> DataFrame:
     ``person_id`` is the owner's least account, and ``accounts`` the number of their accounts.
     ``matched_by`` names the ``MATCH_RULES`` that link this one, and ``name_similarity``, from 0 to 1,
     compares its name with that of the least account. A name alone never links accounts, and neither
-    does a contact that differently named people share.
+    does a contact that differently named people share. Names may differ by a typo or a missing middle
+    name, unless the birth dates differ too, as those of Mario and Maria in one household do.
     """
     accounts = pin(_comparable_accounts(customers))
-    signatures = pin(with_repeated(pin(_signatures(accounts)), ["key"]))
+    signatures = pin(_shared(pin(_signatures(accounts))))
     evidence = signatures.groupBy("node").agg(
         F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_by")
     )
@@ -68,25 +69,33 @@ def probable_persons(customers: DataFrame) -> DataFrame:
 
 
 def _comparable_accounts(customers: DataFrame) -> DataFrame:
-    """Current accounts without accents, case, punctuation, word order in names, or placeholder values."""
+    """Current accounts without accents, case, punctuation, word order in names, or placeholder values.
+
+    ``chosen_mailbox`` is null where the mailbox only spells out the name, as those of namesakes do.
+    """
     columns = ["first_name", "last_name", "email", "phone", "birth_date", "city"]
     full_name = F.concat_ws(" ", "first_name", "last_name")
-    without_nickname = F.regexp_replace(full_name, r'"[^"]*"|\([^)]*\)', " ")
-    before_tag_or_domain = F.regexp_extract("email", r"^([^@+]*)[^@]*@", 1)
     plain = current_rows(customers, "customer_id", columns).select(
         F.col("customer_id").alias("node"),
-        F.array_join(F.sort_array(plain_words(without_nickname)), " ").alias("name"),
+        plain_words(F.regexp_replace(full_name, r'"[^"]*"|\([^)]*\)', " ")).alias("words"),
         F.array_join(plain_words("city"), "").alias("city"),
-        F.array_join(plain_words(before_tag_or_domain), "").alias("mailbox"),
-        F.right(digits_of("phone"), F.lit(_PHONE_DIGITS)).alias("phone"),
+        F.array_join(plain_words(F.regexp_extract("email", r"^([^@+]*)[^@]*@", 1)), "").alias("mailbox"),
+        F.lower(F.trim(F.substring_index("email", "@", -1))).alias("domain"),
+        F.regexp_replace(digits_of("phone"), _DIALLING_PREFIX, "").alias("phone"),
         "birth_date",
     )
-    return plain.where("name != ''").selectExpr(
+    without_middle = "array_join(sort_array(filter(words, (word, place) -> place != middle)), ' ')"
+    middles = "if(size(words) > 2, sequence(1, size(words) - 2), array())"
+    beyond_name = "aggregate(words, mailbox, (rest, word) -> replace(rest, word))"
+    return plain.where("size(words) > 0").selectExpr(
         "node",
-        "name",
+        "array_join(sort_array(words), ' ') AS name",
+        f"transform({middles}, middle -> {without_middle}) AS shorter_names",
         "nullif(city, '') AS city",
         "nullif(mailbox, '') AS mailbox",
-        f"if(length(phone) = {_PHONE_DIGITS} AND replace(phone, left(phone, 1)) != '', phone, NULL) AS phone",
+        f"if(length({beyond_name}) > 1, mailbox, NULL) AS chosen_mailbox",
+        "domain",
+        "if(replace(phone, left(phone, 1)) != '', phone, NULL) AS phone",
         f"if(birth_date > '{_LAST_PLACEHOLDER_BIRTH_DATE}', string(birth_date), NULL) AS birth_date",
     )
 
@@ -94,16 +103,32 @@ def _comparable_accounts(customers: DataFrame) -> DataFrame:
 def _signatures(accounts: DataFrame) -> DataFrame:
     """Keys that two accounts have in common if they match under a rule.
 
-    Spellings are only varied for the few accounts that agree with another on a rule's exact value,
-    and only once for all those that agree on both values.
+    Spellings are only varied for the few accounts that agree with another on a rule's exact value, and
+    only once for all those that agree on everything. A key that leaves out an account's birth date or
+    middle name doesn't ``invite`` others: it only meets an account that really has none.
     """
     clues = ", ".join(
-        f"struct('{rule}' AS rule, '{number}:' || {exact} AS exact, {near} AS near)"
+        f"struct('{rule}' AS rule, '{number}:' || {exact} AS exact, {near} AS near,"
+        f" {'shorter_names' if near == 'name' else 'array()'} AS shorter)"
         for number, (rule, (exact, near)) in enumerate(MATCH_RULES.items())
     )
-    candidates = pin(with_repeated(accounts.selectExpr("node", f"inline(array({clues}))").dropna(), ["exact"]))
-    different = candidates.groupBy("rule", "exact", "near").agg(F.min("node").alias("node"))
-    spellings = F.when(F.length("near") < _SHORTEST_WITH_TYPO, F.array("near")).otherwise(near_spellings("near"))
-    varied = different.withColumn("near", F.explode(spellings))
-    alike = varied.selectExpr("node", "rule", "exact || '~' || near AS key")
-    return alike.union(candidates.selectExpr("node", "rule", "exact || '=' || near AS key"))
+    clued = accounts.selectExpr("node", "birth_date", f"inline(array({clues}))").dropna(subset=["exact", "near"])
+    candidates = pin(with_repeated(clued, ["exact"]))
+    different = candidates.groupBy("rule", "exact", "near", "shorter", "birth_date").agg(F.min("node").alias("node"))
+    alike = (
+        different.withColumn("spelling", F.explode(F.concat(near_spellings("near"), "shorter")))
+        .selectExpr("*", "explode(array_compact(array(birth_date, ''))) AS born")
+        .selectExpr(
+            "node",
+            "rule",
+            "exact || '~' || spelling || '~' || born AS key",
+            "born = coalesce(birth_date, '') AND NOT array_contains(shorter, spelling) AS invite",
+        )
+    )
+    return alike.union(candidates.selectExpr("node", "rule", "exact || '=' || near AS key", "true"))
+
+
+def _shared(signatures: DataFrame) -> DataFrame:
+    """The signatures whose key several accounts have, at least one of them by invitation."""
+    keys = signatures.groupBy("key").agg(F.expr("min(node) < max(node) AND bool_or(invite) AS links"))
+    return matching(signatures, keys.where("links").select("key"))

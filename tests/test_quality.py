@@ -71,7 +71,7 @@ def test_spellings_meet_but_namesakes_relatives_and_placeholders_do_not(spark, a
     accounts = [
         {"first_name": "Zóra", "last_name": "D'Belnu", "phone": "(00) 91234-5678"},
         {"first_name": "DBELNU", "last_name": 'zora "Zo"', "phone": "+55 00912345678", "email": "z.b@example.com"},
-        {"first_name": "Zroa", "last_name": "Dbelnu", "email": " ZB+shop@example.org"},
+        {"first_name": "Zroa", "last_name": "Dbelnu", "email": " ZB+shop@Example.com"},
         {"first_name": "Quintavo", "last_name": "D'Belnu", "phone": "(00) 91234-5678"},
         {"first_name": "Zóra", "last_name": "D'Belnu"},
         {"first_name": "Pelmo", "last_name": "Varsu", "birth_date": born, "city": "Vila Gônev"},
@@ -82,6 +82,44 @@ def test_spellings_meet_but_namesakes_relatives_and_placeholders_do_not(spark, a
     assert persons(spark, accounts) == {0: 0, 1: 0, 2: 0, 5: 5, 6: 5}
 
 
+def test_part_of_a_contact_is_not_enough_and_a_middle_name_may_be_missing(spark):
+    # Made-up people and contact details.
+    older, younger = date(1950, 1, 2), date(1999, 3, 4)
+    joao = {"email": "jl77@example.com", "phone": "00 3000-0001", "birth_date": older, "city": "Tavpal"}
+    accounts = [
+        {"first_name": "Maria", "last_name": "Silva", "email": "maria.silva@example.com", "birth_date": older},
+        {"first_name": "Maria", "last_name": "Silva", "email": "maria.silva@example.org", "birth_date": younger},
+        {"first_name": "Mario", "last_name": "Souza", "phone": "11 3222-1234", "birth_date": older},
+        {"first_name": "Maria", "last_name": "Souza", "phone": "85 3222-1234", "birth_date": younger},
+        {"first_name": "Maria", "last_name": "Souza", "phone": "11 3222-1234", "birth_date": date(1952, 5, 6)},
+        {"first_name": "Joao Pedro", "last_name": "Lima", **joao},
+        {"first_name": "Joao", "last_name": "Lima", **joao},
+        {"first_name": "Ana Clara", "last_name": "Reis", "phone": "00 3000-0002"},
+        {"first_name": "Ana Luiza", "last_name": "Reis", "phone": "00 3000-0002"},
+        {"first_name": "Li", "last_name": "Wu", "phone": "4321"},
+        {"first_name": "Lu", "last_name": "Wu", "phone": "43-21"},
+    ]
+    assert persons(spark, accounts) == {5: 5, 6: 5, 9: 9, 10: 9}
+
+
+def test_precision_and_recall_among_many_namesakes(spark):
+    # Made-up people who have 100 names among them, and mailboxes made of those names.
+    random, owners, accounts = Random(3), [], []
+    for owner in range(3000):
+        first, last = f"Mari{random.choice('aoeuiknlst')}", f"Silv{random.choice('aoeuiknlst')}"
+        contacts = {"email": f"{first}.{last}@mail{owner}.example", "phone": f"{11 + owner % 80} 3222-{owner // 80:04}"}
+        origin = {"birth_date": date.fromordinal(710_000 + random.randrange(25_000)), "city": f"Vila {owner**3}"}
+        accounts.append({"first_name": f"{first} Bel", "last_name": last, **contacts, **origin})
+        owners.append(owner)
+        if owner % 10 == 0:
+            kept = random.choice([{"email": contacts["email"].upper()}, {"phone": f"+55 {contacts['phone']}"}, origin])
+            accounts.append({"first_name": random.choice([first, f"{first}h Bel"]), "last_name": last, **kept})
+            owners.append(owner)
+
+    links = [owners[one] == owners[other] for one, other in persons(spark, accounts).items() if one != other]
+    assert sum(links) >= 0.99 * len(links) and sum(links) >= 0.99 * 300
+
+
 def test_most_accounts_that_share_a_contact_with_a_few_others_are_matched(snapshot):
     customers = snapshot.staged(CUSTOMERS)
     linked = set(rows_of(identity_groups(customers).where("group_size BETWEEN 2 AND 4"), "customer_id"))
