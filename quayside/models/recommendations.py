@@ -31,7 +31,6 @@ def recommendations(
     buyers = current_rows(orders, "order_id", ["customer_id"]).dropna().withColumnRenamed("order_id", "basket")
     owned = pin(lookup_join(contents, buyers, "basket", "inner").select("customer_id", "item").distinct())
     rules = _rules(product_pairs(contents, min_orders), baskets).where(F.col("gain") >= min_gain)
-    rules = assign_ids(rules, "strength", ["gain", "because_of", "item"])
 
     by_rule = lookup_join(owned.withColumnRenamed("item", "because_of"), rules, "because_of", "inner")
     by_sales = lookup_join(_places_to_try(owned, offers), best_sellers.drop("rarity"), "place", "inner")
@@ -41,7 +40,7 @@ def recommendations(
         candidates.groupBy("customer_id", F.col("item").alias("product_id"))
         .agg(
             F.expr("round(max(share) + coalesce(sum(gain), 0), 12) AS score"),
-            F.max_by("because_of", "strength").alias("because_of"),
+            F.max_by("because_of", F.struct("gain", "because_of")).alias("because_of"),
             F.count("owned").alias("owned"),
         )
         .where("owned = 0")

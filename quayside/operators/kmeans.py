@@ -18,18 +18,21 @@ _CELL_WIDTH = 0.2
 _GRID_REACH = 30
 
 _STARTS = 10
-_MAX_STEPS = 100
+MAX_STEPS = 1000
 
 # Refinement ends when no more than this share of the points would still change cluster.
 _SETTLED_SHARE = 0.005
 
 
 def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
-    """The centres of ``k`` non-empty clusters, or one per distinct point if there are fewer of those."""
+    """The centres of ``k`` non-empty clusters, or one per distinct point if there are fewer of those.
+
+    Raises ``RuntimeError`` rather than return centres that have not settled.
+    """
     points = points.select(*columns)
     means, weights = _grid_summary(points)
     if len(means) < k:
-        centres = _far_apart_points(points, k)
+        centres = _with_far_points(points, np.empty((0, len(columns))), k)
     else:
         random = np.random.default_rng(seed)
         fits = (_fit_summary(means, weights, k, random) for _ in range(_STARTS))
@@ -53,9 +56,8 @@ def _distances_sql(columns: Sequence[str], centres: np.ndarray) -> str:
     return f"CAST(array({', '.join(squares)}) AS array<double>)"
 
 
-def _far_apart_points(points: DataFrame, k: int) -> np.ndarray:
-    """Starts for points that the grid can't tell apart: up to ``k``, each the farthest from those before."""
-    centres = np.empty((0, len(points.columns)))
+def _with_far_points(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
+    """Add points until there are ``k`` centres or no different ones left, each the farthest from those before."""
     while len(centres) < k:
         gap = F.expr(f"array_min({_distances_sql(points.columns, centres)})")
         farthest = points.where(~gap.eqNullSafe(0)).orderBy(gap.desc(), *points.columns).first()
@@ -87,7 +89,7 @@ def _fit_summary(means: np.ndarray, weights: np.ndarray, k: int, random: np.rand
         centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
         odds = weights * _distances(means, centres).min(axis=1)
     cluster = _distances(means, centres).argmin(axis=1)
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         membership = (cluster == np.arange(k)[:, None]) * weights
         moved = membership @ means / membership.sum(axis=1, keepdims=True)
         regrouped = _distances(means, moved).argmin(axis=1)
@@ -101,8 +103,8 @@ def _fit_summary(means: np.ndarray, weights: np.ndarray, k: int, random: np.rand
 
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps over all points, each one aggregation that returns a row per cluster."""
-    previous = centres
-    for step in range(_MAX_STEPS):
+    previous, refilled = centres, False
+    for step in range(MAX_STEPS):
         cluster = nearest_centre(points.columns, centres)
         clusters = points.groupBy(cluster.alias("cluster")).agg(
             F.array(*map(F.avg, points.columns)).alias("mean"),
@@ -111,7 +113,8 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         )
         clusters = sorted(clusters.collect())
         settled = step > 0 and sum(row.moved - _SETTLED_SHARE * row.n for row in clusters) <= 0
-        if settled or len(clusters) < len(centres):
-            break
-        previous, centres = centres, np.array([row.mean for row in clusters])
-    return previous
+        if settled and len(clusters) == len(centres) and not refilled:
+            return previous
+        means, refilled = np.array([row.mean for row in clusters]), len(clusters) < len(centres)
+        previous, centres = centres, _with_far_points(points, means, len(centres))
+    raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")

@@ -14,6 +14,7 @@ from quayside.models.load_volume import expected_volumes
 from quayside.models.recommendations import recommendations
 from quayside.models.repeat_purchase import repeat_probabilities
 from quayside.models.segments import value_clusters
+from quayside.operators import kmeans
 from quayside.operators.versions import current_rows
 from quayside.schema import LOG_FIELDS, ORDER_ITEMS, ORDERS
 from tests.builders import NOON, frame, rows_of, staged
@@ -132,3 +133,9 @@ def test_an_offer_names_the_product_behind_it(spark, any_data_size):
     items = staged(spark, ORDER_ITEMS, [{"item_id": number, **line} for number, line in enumerate(lines)])
     offers = recommendations(orders, items).where("customer_id >= 8")
     assert rows_of(offers, "customer_id", "offer_rank", "product_id", "because_of") == [(8, 1, 2, 1), (8, 2, 9, None)]
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.fit_centres(spark.range(100).selectExpr("id / 30 AS x"), ["x"], k=3, seed=0)
