@@ -54,7 +54,7 @@ def _count_around_large_baskets(contents: DataFrame, large: DataFrame, hold_back
         return candidates.withColumn("item", F.col(other))
 
     candidates = union_all([held_back_by("a", "b"), held_back_by("b", "a")])
-    shared = lookup_join(candidates, in_large, ["item", "basket"], "left_semi", keys_like=contents)
+    shared = lookup_join(candidates, in_large, ["item", "basket"], "left_semi")
     also_met = _counted(shared.select("a", "b", "basket").distinct())
     return met.unionByName(also_met).groupBy("a", "b").agg(F.sum("together").alias("together"))
 
