@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from quayside.core.calendar import date_dimension
 from quayside.core.customers import CustomerDimension, customer_history
 from quayside.core.orders import order_line_fact
-from quayside.core.products import product_dimension
+from quayside.core.products import monthly_stock, product_dimension
 from quayside.functions.times import Clock, utc_now
 from quayside.loading.loader import Loader
 from quayside.marts import customers, products, sales
@@ -60,6 +60,7 @@ DIM_DATE = Build(CORE, "dim_date", date_dimension, (ORDERS,))
 DIM_PRODUCT = Build(CORE, "dim_product", product_dimension, (PRODUCTS, CATEGORIES, SUPPLIERS))
 DIM_CUSTOMER_HISTORY = Build(CORE, "dim_customer_history", customer_history, (CUSTOMERS,))
 FACT_ORDER_LINES = Build(CORE, "fact_order_lines", order_line_fact, (ORDER_ITEMS, ORDERS, PRODUCTS, CUSTOMERS))
+FACT_MONTHLY_STOCK = Build(CORE, "fact_monthly_stock", monthly_stock, (PRODUCTS,), dated=True)
 SALES_ROLLUP = Build(MARTS, "sales_rollup", sales.sales_rollup, (ORDERS, CUSTOMERS, REGIONS))
 SUPPLIER_MARGIN = Build(
     MARTS, "supplier_margin", products.supplier_margin, (ORDER_ITEMS, PRODUCTS, SUPPLIERS, CATEGORIES)
@@ -76,6 +77,7 @@ BUILDS = (
     DIM_PRODUCT,
     DIM_CUSTOMER_HISTORY,
     FACT_ORDER_LINES,
+    FACT_MONTHLY_STOCK,
     SALES_ROLLUP,
     SUPPLIER_MARGIN,
     TOP_PRODUCTS,

@@ -7,7 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import builds
 from quayside.core.customers import CustomerDimension
 from quayside.functions.times import utc_now
-from quayside.loading import runs, upkeep
+from quayside.loading import retention, runs, upkeep
 from quayside.loading.loader import Loader, LoadError, raise_if_failed
 from quayside.loading.validation import OnError
-from quayside.monitoring.control import publish_last_load_view
 from quayside.plans.catalog import PLANS
 from quayside.reports import REPORTS
 from quayside.sample.dataset import SampleSize, build_sample
 from quayside.sample.starter import StarterLookups
-from quayside.schema import CUSTOMERS, ENTITIES, REGIONS, Entity
+from quayside.schema import CUSTOMERS, ENTITIES, ORDERS, REGIONS, Entity
 from quayside.session import build_session
 from quayside.sources.export import export_entities
 from quayside.sources.landing import LandingArea
@@ -31,7 +30,7 @@ from quayside.sources.snapshot import Snapshot
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.ingest import start_ingest
 from quayside.streaming.live_tables import LIVE_TABLES
-from quayside.streaming.runner import LOAD_INTERVAL
+from quayside.streaming.runner import LOAD_INTERVAL, STATE_PARTITIONS
 
 
 @dataclass
@@ -64,7 +63,7 @@ class Commands:
 
     def set_up(self) -> None:
         """Create the layers, staging tables and control view where they are absent."""
-        publish_last_load_view(self.warehouse.set_up(replace=self.entities))
+        self.warehouse.set_up(replace=self.entities)
 
     def first_load(self) -> None:
         """Set up, load every landed file, and count the rows in each table."""
@@ -82,8 +81,9 @@ class Commands:
 
     def watch(self) -> None:
         """Keep loading and logging files as they land."""
-        live_tables = LIVE_TABLES if self.options.live_tables else ()
-        starters = [partial(start_ingest, landing=self.landing), *(live.start for live in live_tables)]
+        starters = [partial(start_ingest, landing=self.landing)]
+        if self.options.live_tables:
+            starters += [partial(live.start, state_partitions=self.options.state_partitions) for live in LIVE_TABLES]
         if self.options.drain:
             for start in starters:
                 start(self.warehouse, every=None).awaitTermination()
@@ -102,7 +102,7 @@ class Commands:
 
     def sql(self) -> None:
         """Run a Spark SQL query over the tables and views of all three layers."""
-        publish_last_load_view(self.warehouse.attach())
+        self.warehouse.attach()
         self._show(self.spark.sql(self.options.query))
 
     def export(self) -> None:
@@ -125,6 +125,17 @@ class Commands:
         upkeep.roll_back(warehouse, moment)
         CustomerDimension(warehouse).roll_back(warehouse.staged(CUSTOMERS), warehouse.staged(REGIONS), moment)
 
+    def erase_inactive(self) -> None:
+        """Erase inactive customers' personal details from staging, and print the old folders that still hold them."""
+        customers, orders = map(self.warehouse.staged, (CUSTOMERS, ORDERS))
+        inactive = retention.inactive_customers(customers, orders, self.options.cut_off)
+        sys.stdout.writelines(f"{folder}\n" for folder in retention.erase_customers(self.warehouse, inactive))
+
+    def expired(self) -> None:
+        """Print the folders of the table versions that were replaced long enough ago to be deleted."""
+        folders = retention.expired_versions(self.warehouse, timedelta(days=self.options.days))
+        sys.stdout.writelines(f"{folder}\n" for folder in folders)
+
     def snapshot(self) -> None:
         """Copy the staging layer and the landing area to a folder, for plans to run on."""
         Snapshot.take(self.warehouse, self.landing, self.options.folder)
@@ -182,6 +193,7 @@ def argument_parser() -> ArgumentParser:
     watch.add_argument("--every", default=LOAD_INTERVAL, help="how often to look for files")
     watch.add_argument("--drain", action="store_true", help="load what is there, then stop")
     watch.add_argument("--live-tables", action="store_true", help="also keep the live tables up to date")
+    watch.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, help="fixed by their first start")
 
     command(Commands.build).add_argument("--as-of", **as_of)
     command(Commands.report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
@@ -195,6 +207,8 @@ def argument_parser() -> ArgumentParser:
     command(Commands.purge).add_argument("entities", nargs="+", choices=names)
     command(Commands.compact)
     command(Commands.roll_back).add_argument("moment", type=datetime.fromisoformat, help="in UTC, unless it has a zone")
+    command(Commands.erase_inactive).add_argument("cut_off", type=datetime.fromisoformat, help="no order since then")
+    command(Commands.expired).add_argument("--days", type=float, default=retention.RETENTION.days)
     command(Commands.snapshot).add_argument("folder")
     command(Commands.plans)
 

@@ -24,6 +24,7 @@ class CustomerDimension:
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.keyed_table(CORE, "dim_customer", ["customer_id"])
+        self._applied_names = warehouse.table(CORE, "dim_customer_regions")
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(
@@ -51,23 +52,36 @@ class CustomerDimension:
         """Apply newly staged ``customers``, and the current names of the staged ``regions``.
 
         Only the customers that change are written. The dimension keeps each row's place in load order,
-        so rows that come again, or out of turn, do no harm.
+        so rows that come again, or out of turn, do no harm. It also remembers the region names that it
+        has applied, and is only searched for customers to rename when those have changed.
         """
-        names = current_rows(regions, "region_id", ["region_name"])
         with pin_scope(customers.sparkSession):
+            names = pin(current_rows(regions, "region_id", ["region_name"]))
+            is_renamed = not self._applied_names.exists() or _differ(names, self._applied_names.read())
             if not self._table.exists():
                 keyed = assign_ids(_newest(customers), "customer_key", ["customer_id"])
                 self._table.replace(lookup_join(keyed, names, "region_id"))
-                return
-
-            stored = self._table.read()
-            batch = customers.unionByName(_in_renamed_regions(stored, names).select(customers.columns))
-            changed = pin(_changed_customers(narrowed_to(stored, batch, "customer_id"), batch, names))
-            if changed.isEmpty():
-                return
-            new = changed.where("customer_key IS NULL").drop("customer_key")
-            keyed = assign_ids(new, "customer_key", ["customer_id"], next_id(stored, "customer_key"))
-            self._table.upsert(changed.where("customer_key IS NOT NULL").unionByName(keyed))
+            elif is_renamed:
+                renamed = pin(_in_renamed_regions(self._table.read(), names).select(customers.columns))
+                self._apply(customers.unionByName(renamed), names)
+            else:
+                self._apply(customers, names)
+            if is_renamed:
+                self._applied_names.replace(names)
+
+    def _apply(self, batch: DataFrame, region_names: DataFrame) -> None:
+        stored = self._table.read()
+        changed = pin(_changed_customers(narrowed_to(stored, batch, "customer_id"), batch, region_names))
+        if changed.isEmpty():
+            return
+        new = changed.where("customer_key IS NULL").drop("customer_key")
+        keyed = assign_ids(new, "customer_key", ["customer_id"], next_id(stored, "customer_key"))
+        self._table.upsert(changed.where("customer_key IS NOT NULL").unionByName(keyed))
+
+
+def _differ(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether either of two tables without repeats has a row that the other lacks."""
+    return not rows.unionByName(others).groupBy(rows.columns).count().where("count = 1").isEmpty()
 
 
 def _newest(customers: DataFrame) -> DataFrame:

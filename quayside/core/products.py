@@ -1,12 +1,17 @@
-"""The product dimension."""
+"""The product dimension, and the stock of each product over time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime, time, timedelta
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quayside.functions.amounts import MONEY_TOTAL
+from quayside.functions.times import at, month_of
 from quayside.operators.joins import lookup_join
 from quayside.operators.versions import current_rows
-from quayside.schema import PRODUCTS
+from quayside.schema import LOAD_ORDER, PRODUCTS
 
 
 def product_dimension(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -20,3 +25,26 @@ def with_category_and_supplier_names(rows: DataFrame, categories: DataFrame, sup
     """Add the current ``category_name`` and ``supplier_name``, null where the id is unknown."""
     rows = lookup_join(rows, current_rows(categories, "category_id", ["category_name"]), "category_id")
     return lookup_join(rows, current_rows(suppliers, "supplier_id", ["supplier_name"]), "supplier_id")
+
+
+def monthly_stock(products: DataFrame, as_of: date) -> DataFrame:
+    """Each product's stock and its value at cost, at the end of every month from its first load until ``as_of``.
+
+    A month without a load carries on the row before it, whole, and ``reported_at`` says how old that is.
+    A product's loads are first cut down to one per month, so its window is short however often it was sent.
+    """
+    stock = F.struct("category_id", "supplier_id", "stock_quantity", "cost")
+    reports = (
+        products.where(F.isnotnull("product_id") & (F.col("stg_load_ts") < at(datetime.combine(as_of, time.min))))
+        .groupBy("product_id", month_of("stg_load_ts").alias("month"))
+        .agg(F.max_by(stock, F.struct(*LOAD_ORDER)).alias("stock"), F.max("stg_load_ts").alias("reported_at"))
+    )
+    next_report = F.lead("month").over(Window.partitionBy("product_id").orderBy("month"))
+    last_month = F.coalesce(F.add_months(next_report, -1), F.lit((as_of - timedelta(1)).replace(day=1)))
+    return reports.withColumn("last_month", last_month).select(
+        "product_id",
+        F.expr("explode(sequence(month, last_month, INTERVAL 1 MONTH)) AS stock_month"),
+        "stock.*",
+        F.expr("stock.stock_quantity * stock.cost").cast(MONEY_TOTAL).alias("stock_value"),
+        "reported_at",
+    )

@@ -36,7 +36,7 @@ def table_of(file_name: str) -> Column:
 
 
 def stored_name(file_name: Column | str) -> Column:
-    """The name under which to put a file, so that the landing area shows it as ``file_name``."""
+    """A name that Hadoop can see and read, for a copy of the file that a sender called ``file_name``."""
     for _, pattern, code in _ENCODED_CHARACTERS:
         file_name = F.regexp_replace(file_name, pattern, code)
     return file_name

@@ -28,8 +28,8 @@ def from_epoch_micros(micros: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, at(_EPOCH))
 
 
-def epoch_millis(time: str) -> Column:
-    return F.timestamp_diff("MILLISECOND", at(_EPOCH), time)
+def epoch_micros(time: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", at(_EPOCH), time)
 
 
 def whole_seconds(time: str) -> Column:

@@ -60,7 +60,7 @@ class Loader:
     """Appends the records of landed files to their staging tables, with file, record number and time.
 
     Nothing is deduplicated and no key is checked. Every attempt goes to the copy history, and with
-    ``logged`` also to the load log.
+    ``logged`` also to the load log. Without ``retry``, a version that has failed is not tried again.
     """
 
     warehouse: Warehouse
@@ -68,26 +68,27 @@ class Loader:
     on_error: OnError = OnError.ABORT_LOAD
     clock: Clock = utc_now
     logged: bool = False
+    retry: bool = True
 
     def copy_into(self, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
         """Load the pending files of ``entities`` and return the attempts, as rows of the copy history."""
         self.warehouse.finish_interrupted_loads()
-        load = self.prepare(files_of(self.landing.files(), entities))
+        load = self.prepare(entities)
         if load is None:
             return self.warehouse.history.read().limit(0)
         self.warehouse.finish_load(load)
         return self.warehouse.history.read(load)
 
-    def prepare(self, files: DataFrame, label: str = "load") -> str | None:
-        """Write all that a load of the pending ones among ``files`` adds, without showing any of it.
+    def prepare(self, entities: Iterable[Entity] = ENTITIES) -> str | None:
+        """Write all that a load of the pending files of ``entities`` adds, without showing any of it.
 
-        Returns the load's name, which starts with ``label``, for ``Warehouse.finish_load``. None if
-        no file is pending.
+        Returns the load's name, for ``Warehouse.finish_load``. None if no file is pending.
         """
-        history, start = self.warehouse.history, self.clock()
-        load, history_mark = f"{label}-{uuid4().hex}", history.change_mark()
+        entities, history, start = list(entities), self.warehouse.history, self.clock()
+        load, history_mark = f"load-{uuid4().hex}", history.change_mark()
+        files = pending(files_of(self.landing.files(), entities), self.warehouse.attempts(entities), self.retry)
         with pin_scope(self.warehouse.spark):
-            checked = check_files(self.landing, pending(files, history.read()), self.on_error)
+            checked = check_files(self.landing, files, self.on_error)
             if checked is None:
                 return None
             self._prepare_rows(checked, load, start)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import table_of
-from quayside.functions.times import epoch_millis
 from quayside.schema import ENTITIES, LOADED, Entity
 
 
@@ -24,16 +23,11 @@ def files_of(files: DataFrame, entities: Iterable[Entity] = ENTITIES) -> DataFra
     return named.where(F.col("table_name").isin(tables))
 
 
-def pending(files: DataFrame, history: DataFrame) -> DataFrame:
-    """The ``files`` that are not loaded yet. Times count to the millisecond, as file systems report them."""
-    loaded = history.where(F.col("status") == LOADED).select(
-        "table_name", "file_name", epoch_millis("file_modified").alias("_version")
-    )
-    return (
-        files.withColumn("_version", epoch_millis("modified_at"))
-        .join(loaded, ["table_name", "file_name", "_version"], "left_anti")
-        .drop("_version")
-    )
+def pending(files: DataFrame, history: DataFrame, retry: bool = True) -> DataFrame:
+    """The ``files`` whose version is not loaded yet. Without ``retry``, only those that were never tried."""
+    settled = history.where(F.col("status") == LOADED) if retry else history
+    versions = settled.selectExpr("table_name", "file_name", "file_modified AS modified_at")
+    return files.join(versions, versions.columns, "left_anti")
 
 
 def file_states(files: DataFrame, history: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ def pending_changes(landing: LandingArea, staging: Staging, history: DataFrame)
     def effects(entity: Entity) -> DataFrame:
         values = F.struct(*entity.columns[1:])
         current = current_rows(staging.staged(entity), entity.key, entity.columns)
-        arriving = checked.accepted_records(entity).select("table_name", "file_name", entity.key, values.alias("sent"))
+        # The number tells repeats of a record apart, so that they can be shared among tasks.
+        lineage = ("table_name", "file_name", "record_number")
+        arriving = checked.accepted_records(entity).select(*lineage, entity.key, values.alias("sent"))
         effect = f"""CASE
             WHEN {entity.key} IS NULL THEN 'no_id'
             WHEN staged IS NULL THEN 'new'

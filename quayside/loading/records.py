@@ -7,12 +7,14 @@ the lines of all seven tables are checked in one pass, by one small plan.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conversion import cast_sql, value_by_type_sql
-from quayside.functions.sql_text import quoted
+from quayside.functions.sql_text import quoted, quoted_list
 from quayside.schema import ENTITIES, Entity, Field
 from quayside.sources.csv_format import CsvFormat
 
@@ -35,6 +37,26 @@ def with_values(lines: DataFrame, entity: Entity, csv_format: CsvFormat) -> Data
     return csv_format.split(lines, entity.columns).selectExpr(*lines.columns, *values)
 
 
+def with_slots(lines: DataFrame, entities: Sequence[Entity], csv_format: CsvFormat) -> DataFrame:
+    """``with_values`` for the lines of several entities at once. Fields of one position and type share a column."""
+    tables = defaultdict(list)
+    for entity in entities:
+        for position, field in enumerate(entity.fields):
+            tables[position, field.sql_type].append(entity.table)
+    slots = (
+        f"if(table_name IN ({quoted_list(names)}), {cast_sql(f'get(_fields, {position})', sql_type)}, NULL)"
+        f" AS {_slot(position, sql_type)}"
+        for (position, sql_type), names in tables.items()
+    )
+    fields = csv_format.fields_sql(max(len(entity.fields) for entity in entities))
+    return lines.selectExpr("*", f"{fields} AS _fields").selectExpr(*lines.columns, *slots)
+
+
+def from_slots(entity: Entity) -> list[str]:
+    """SQL for the entity's columns among those that ``with_slots`` added."""
+    return [f"{_slot(position, field.sql_type)} AS {field.name}" for position, field in enumerate(entity.fields)]
+
+
 def faults(csv_format: CsvFormat) -> Column:
     """The line's faults, in column order: ``column_position``, ``column_name``, ``reason``, ``raw_value``.
 
@@ -71,6 +93,10 @@ def plainly_good_pattern(entity: Entity, csv_format: CsvFormat) -> str:
     return rf"\A{first}{unless_missing}(?:{extra_field})*+\z"
 
 
+def _slot(position: int, sql_type: str) -> str:
+    return re.sub(r"\W+", "_", f"{sql_type} {position}")
+
+
 def _field_pattern(field: Field, csv_format: CsvFormat) -> str:
     delimiter, quote = re.escape(csv_format.delimiter), re.escape(csv_format.quote)
     tokens = csv_format.null_tokens

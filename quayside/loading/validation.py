@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.file_names import folder_of, table_of
-from quayside.loading.records import faults, with_values
+from quayside.functions.times import epoch_micros
+from quayside.loading.records import faults, from_slots, with_slots
 from quayside.schema import ENTITIES, Entity
-from quayside.sources.csv_format import CsvFormat
-from quayside.sources.landing import LandingArea, Scan, broken_gzip_files
+from quayside.sources.landing import LandingArea, Scan, broken_gzip_files, pin_lines, with_record_numbers
 from quayside.storage.scratch import pin
 
 logger = logging.getLogger(__name__)
@@ -44,50 +44,53 @@ class CheckedFiles:
 
     entities: tuple[Entity, ...]
     _scan: Scan
-    _csv_format: CsvFormat
 
     def outcomes(self) -> DataFrame:
         """One row for each file that was tried.
 
         It has ``file_name``, ``folder``, ``table_name``, ``modified_at``, ``records``, ``bad_records``,
-        whether the file is ``accepted``, and the first ``error`` that affects it.
+        whether the file is ``accepted``, and its own first ``error``. A clean file that fails along with
+        others has the first of theirs.
         """
-        return self._scan.files()
+        return self._scan.splits.where("_split IS NULL")
 
     def accepted_records(self, entity: Entity) -> DataFrame:
         """The typed records that may be loaded, with ``file_name``, ``modified_at`` and ``record_number``."""
         accepted = self._scan.where(lines=f"table_name = '{entity.table}' AND fault IS NULL", files="accepted")
-        return with_values(accepted.records("modified_at"), entity, self._csv_format)
+        lineage = ("table_name", "file_name", "modified_at", "record_number")
+        return accepted.records("modified_at").selectExpr(*lineage, *from_slots(entity))
 
     def bad_records(self) -> DataFrame:
         """The ``raw_line``, first ``column_name`` and ``reason``, table and lineage of each bad record."""
-        return _bad_records(self._scan).withColumnRenamed("line_text", "raw_line")
+        bad = self._scan.where(lines="fault.reason IS NOT NULL").records()
+        return bad.select("table_name", "file_name", "record_number", "fault.*")
 
 
 def check_files(landing: LandingArea, files: DataFrame, on_error: OnError) -> CheckedFiles | None:
     """Read and judge ``files``, which are rows of the landing area's listing with a ``table_name``.
 
-    Each file is read once, and pinned. So what gets stored is what was validated, even if a
+    Each file is read and parsed once, and pinned. So what gets stored is what was validated, even if a
     sender changes the file meanwhile. All tables and folders are judged in the same few jobs, however
     many there are. None if there are no files.
 
     A gzip file that is cut short fails the read. It is then found, and treated like any bad file.
     """
-    entities, sizes = _listed(files)
-    logger.info("%d files to check in %s", len(sizes), landing.root)
-    if not sizes:
+    seen = Observation()
+    counts = (F.count_if(F.col("table_name") == entity.table).alias(entity.name) for entity in ENTITIES)
+    files, by_entity = pin(files.observe(seen, *counts)), seen.get
+    logger.info("%d files to check in %s", sum(by_entity.values()), landing.root)
+    if not (entities := tuple(entity for entity in ENTITIES if by_entity[entity.name])):
         return None
     try:
-        scan = _checked_scan(landing, sizes)
+        lines, listed = _parsed_lines(landing, files, entities), files.withColumn("unreadable", F.lit(False))
     except (Py4JJavaError, PySparkException):
-        broken = pin(broken_gzip_files(files))
+        broken = pin(broken_gzip_files(files)).selectExpr("uri", "true AS unreadable")
         if broken.isEmpty():
             raise
         logger.warning("reading the files again, without those that cannot be decompressed")
-        entities, sizes = _listed(files.join(broken, "uri", "left_anti"))
-        scan = _checked_scan(landing, sizes)
-        scan = Scan(scan.lines, scan.splits.unionByName(_unreadable(broken), allowMissingColumns=True))
-    return CheckedFiles(entities, Scan(scan.lines, pin(_judged(scan.splits, on_error))), landing.csv_format)
+        listed = pin(files.join(broken, "uri", "left"))
+        lines = _parsed_lines(landing, listed.where("unreadable IS NULL"), entities)
+    return CheckedFiles(entities, Scan(lines, pin(_judged(_with_findings(landing, lines, listed), on_error))))
 
 
 def find_faults(landing: LandingArea) -> DataFrame:
@@ -102,49 +105,65 @@ def raw_records(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) ->
     return landing.scan(lines_of(landing, entities)).records()
 
 
+def unnumbered_records(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """``raw_records`` without record numbers, straight from the files."""
+    return landing.marked_lines([entity.file_prefix for entity in entities]).where("is_record")
+
+
 def lines_of(landing: LandingArea, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """The lines of the files of ``entities``. No other file is opened."""
     return landing.lines(prefixes=[entity.file_prefix for entity in entities])
 
 
-def _listed(files: DataFrame) -> tuple[tuple[Entity, ...], dict[str, int]]:
-    """The entities that have ``files``, and the files' sizes by URI.
-
-    Only names are collected, and no more of them than Spark holds anyway to plan a scan of the files.
-    """
-    listed = files.select("table_name", "uri", "size").collect()
-    tables = {file.table_name for file in listed}
-    return tuple(entity for entity in ENTITIES if entity.table in tables), {file.uri: file.size for file in listed}
-
-
-def _bad_records(scan: Scan) -> DataFrame:
-    return scan.where(lines="fault.reason IS NOT NULL").records().selectExpr("* EXCEPT (fault)", "fault.*")
+def _parsed_lines(landing: LandingArea, files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The typed values of each line. Only a line with a ``fault`` keeps its text, and is counted by ``_faulty``."""
+    fault = F.transform(
+        faults(landing.csv_format),
+        lambda found: found.dropFields("column_position", "raw_value").withField("raw_line", F.col("line_text")),
+    )
+    return pin_lines(
+        with_slots(lines.withColumn("fault", F.get(fault, 0)), entities, landing.csv_format)
+        .withColumn("_faulty", F.expr("if(fault IS NULL OR _filled IS NULL, NULL, monotonically_increasing_id())"))
+        .drop("line_text")
+        for lines in landing.lines_in_rounds(files)
+    )
 
 
-def _checked_scan(landing: LandingArea, sizes: Mapping[str, int]) -> Scan:
-    """Each line with its first ``fault``, and each split with its file's ``bad_records`` and first ``error``."""
-    found = F.transform(faults(landing.csv_format), lambda fault: fault.dropFields("column_position", "raw_value"))
-    scan = landing.scan(landing.balanced_lines(sizes).withColumn("fault", F.get(found, 0)))
-    findings = (
-        _bad_records(scan)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("bad_records"),
-            F.min(F.struct("file_name", "record_number", "column_name", "reason")).alias("error"),
+def _with_findings(landing: LandingArea, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The splits, and a row without ``_split`` for each file, all with the file's ``bad_records`` and ``error``."""
+    # A header's fault doesn't count, so a split keeps its first two: the first at an even count and at an odd one.
+    first = "min(if(_faulty % 2 = {}, struct(_filled, fault.column_name, fault.reason), NULL))"
+    splits = landing.splits(
+        lines, F.count("_faulty").alias("faults"), F.expr(f"array({first.format(0)}, {first.format(1)}) AS firsts")
+    )
+    own = "array_min(filter(firsts, found -> found._filled IS DISTINCT FROM header_counter))"
+    in_header = "int(array_contains(firsts._filled, header_counter) IS TRUE)"
+    error = f"""CASE
+        WHEN own IS NOT NULL THEN struct(file_name, own._filled + _shift AS record_number, own.column_name, own.reason)
+        WHEN unreadable THEN struct(file_name, NULL AS record_number, NULL AS column_name, '{COMPRESSION}' AS reason)
+    END"""
+    listed = files.select("file_name", "modified_at", "unreadable").withColumns(
+        {"folder": folder_of("file_name"), "_modified": F.floor(epoch_micros("modified_at") / 1000)}
+    )
+    file = Window.partitionBy("folder", "file_name")
+    return (
+        with_record_numbers(splits.unionByName(listed, allowMissingColumns=True).repartition("folder"))
+        .withColumn("own", F.expr(own))
+        .select(
+            *("_file", "_split", "_shift", "file_name", "folder", "records"),
+            F.max("modified_at").over(file).alias("modified_at"),
+            F.sum(F.expr(f"coalesce(faults - {in_header}, 0)")).over(file).alias("bad_records"),
+            F.min(F.expr(error)).over(file).alias("error"),
+            (F.min("_modified").over(file) < F.max("_modified").over(file)).alias("overwritten"),
         )
+        # What was read of such a file is not the version that was listed. It stays pending.
+        .where("NOT overwritten")
     )
-    return Scan(scan.lines, scan.splits.join(findings, "file_name", "left").fillna(0, ["bad_records"]))
-
-
-def _unreadable(files: DataFrame) -> DataFrame:
-    """One split for each file, without records and with an ``error`` that points to none."""
-    error = f"struct(file_name, NULL AS record_number, NULL AS column_name, '{COMPRESSION}' AS reason) AS error"
-    return files.selectExpr("file_name", "modified_at", "0 AS _split", "0 AS records", "0 AS bad_records", error)
 
 
 def _judged(splits: DataFrame, on_error: OnError) -> DataFrame:
-    """Spread each file's first error over the files that fail with it, and drop those that are not tried."""
-    splits = splits.withColumns({"folder": folder_of("file_name"), "table_name": table_of("file_name")})
+    """Give a load's first error to the clean files that fail with it, and drop the files that are not tried."""
+    splits = splits.withColumn("table_name", table_of("file_name"))
     if on_error is OnError.QUARANTINE:
         return splits.withColumn("accepted", ~F.col("error.reason").eqNullSafe(COMPRESSION))
     if on_error is OnError.ABORT_RUN:
@@ -152,5 +171,6 @@ def _judged(splits: DataFrame, on_error: OnError) -> DataFrame:
         failing_turn = F.min(F.when(F.isnotnull("error"), turn)).over(Window.partitionBy("folder"))
         splits = splits.withColumn("tried", turn <= F.coalesce(failing_turn, turn)).where("tried").drop("tried")
     if on_error is not OnError.SKIP_FILE:
-        splits = splits.withColumn("error", F.min("error").over(Window.partitionBy("folder", "table_name")))
+        of_load = F.min("error").over(Window.partitionBy("folder", "table_name"))
+        splits = splits.withColumn("error", F.coalesce("error", of_load))
     return splits.withColumn("accepted", F.isnull("error"))

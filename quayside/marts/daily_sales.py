@@ -15,6 +15,9 @@ from quayside.storage.warehouse import MARTS, Warehouse
 
 _ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "total_amount", "shipping_cost", *LOAD_ORDER)
 
+# The counted orders are stored by month, so that a refresh opens only the months of the days that it recomputes.
+_MONTH = "string(trunc(order_date, 'month'))"
+
 
 class DailySales:
     """Orders, buyers and amounts per order date. After every refresh it equals a full rebuild.
@@ -24,7 +27,7 @@ class DailySales:
 
     def __init__(self, warehouse: Warehouse):
         self._days = warehouse.keyed_table(MARTS, "daily_sales", ["order_date"])
-        self._counted = warehouse.keyed_table(MARTS, "daily_sales_orders", ["order_id"])
+        self._counted = warehouse.keyed_table(MARTS, "daily_sales_orders", ["order_id"], _MONTH)
         self._progress = warehouse.table(MARTS, "daily_sales_progress", [moment("read_until"), whole("version")])
 
     def read(self) -> DataFrame:
@@ -47,7 +50,7 @@ class DailySales:
                 self._progress.replace(changes.selectExpr("max(stg_load_ts) AS read_until", f"{version} AS version"))
 
     def _build(self, orders: DataFrame) -> DataFrame:
-        self._counted.replace(current_rows(orders, "order_id", _ORDER_COLUMNS))
+        self._counted.replace(_by_month(current_rows(orders, "order_id", _ORDER_COLUMNS)))
         counted = self._counted.read()
         self._days.replace(daily_totals(counted))
         return counted
@@ -61,10 +64,11 @@ class DailySales:
             return changes
         touched = pin(changes.selectExpr("explode(dates) AS order_date").dropna().distinct())
         changes = changes.drop("dates")
-        unchanged = lookup_join(counted, touched, "order_date", "left_semi").join(changes, "order_id", "left_anti")
+        nearby = self._counted.read([month for (month,) in touched.selectExpr(_MONTH).distinct().collect()])
+        unchanged = lookup_join(nearby, touched, "order_date", "left_semi").join(changes, "order_id", "left_anti")
         days = touched.join(daily_totals(unchanged.unionByName(changes)), "order_date", "left")
         self._days.upsert(days, delete=F.isnull("orders"))
-        self._counted.upsert(changes)
+        self._counted.upsert(_by_month(changes))
         return changes
 
 
@@ -82,6 +86,11 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def _by_month(orders: DataFrame) -> DataFrame:
+    """Spread so that a month is written as a few files of a good size, and not as one by every task."""
+    return orders.withColumn("_month", F.expr(_MONTH)).hint("rebalance", "_month").drop("_month")
+
+
 def _later_versions(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     """The arrived orders that follow the counted version, whose date is added to their ``dates``."""
     place = f"struct({', '.join(LOAD_ORDER)})"

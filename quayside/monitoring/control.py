@@ -6,22 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.unions import union_all
-from quayside.schema import ENTITIES, LOADED, Staging
-from quayside.storage.warehouse import STAGING, Warehouse
-
-LAST_LOAD_VIEW = "vw_ultima_carga"
-
-# The control view's columns, under the names that dashboards know: last load, rows loaded, last status.
-LAST_LOAD_COLUMNS = (
-    "max(load_end_ts) AS ultima_carga",
-    "sum(rows_loaded) AS total_linhas_carregadas_execucao",
-    "max(status) AS ultimo_status",
-)
-
-_LAST_LOAD_SQL = f"""
-    SELECT table_name, {", ".join(LAST_LOAD_COLUMNS)}
-    FROM {{log}} GROUP BY table_name ORDER BY ultima_carga DESC, table_name
-"""
+from quayside.schema import ENTITIES, LAST_LOAD_SQL, LOADED, Staging
 
 
 def row_counts(staging: Staging) -> DataFrame:
@@ -37,14 +22,7 @@ def last_load(log: DataFrame) -> DataFrame:
 
     The greatest status is not the newest: ``LOADED`` hides a later ``FAILED``. See ``last_run``.
     """
-    return log.sparkSession.sql(_LAST_LOAD_SQL, log=log)
-
-
-def publish_last_load_view(warehouse: Warehouse) -> DataFrame:
-    """Create or replace ``last_load`` as a live view over the stored log, and read through it."""
-    view = f"{warehouse.layer(STAGING)}.{LAST_LOAD_VIEW}"
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_LAST_LOAD_SQL.format(log=warehouse.log.name)}")
-    return warehouse.spark.table(view)
+    return log.sparkSession.sql(LAST_LOAD_SQL, log=log)
 
 
 def last_run(log: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def fact_order_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return built(spark, snapshot_dir, builds.FACT_ORDER_LINES)
 
 
+def fact_monthly_stock(spark: SparkSession, snapshot_dir: str, as_of: date = TODAY) -> DataFrame:
+    """The inventory fact: each product's stock and its value at every month's end."""
+    return built(spark, snapshot_dir, builds.FACT_MONTHLY_STOCK, as_of)
+
+
 def dim_customer_upsert(spark: SparkSession, snapshot_dir: str, cut: datetime = MIDWAY) -> DataFrame:
     """Build the customer dimension as of ``cut``, and upsert the later rows twice, as after a retry."""
     sandbox = Sandbox(spark, snapshot_dir)

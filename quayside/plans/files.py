@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import whole_seconds
 from quayside.loading.pending import file_states
 from quayside.loading.preview import pending_changes
-from quayside.loading.validation import find_faults, raw_records
+from quayside.loading.retention import file_clearance
+from quayside.loading.validation import find_faults, raw_records, unnumbered_records
 from quayside.plans.sandbox import Sandbox, landed
 from quayside.quality import deliveries, landed_fields
 from quayside.schema import ENTITIES, ORDERS, Entity, text, whole
 from quayside.sources.archive import archived_files, archived_records, pack, unpack
+from quayside.sources.csv_format import CsvFormat
 from quayside.sources.export import export_csv, export_entities, read_multiline, written_records
 from quayside.sources.snapshot import Snapshot
+from quayside.storage.scratch import pin
 
 DOCUMENT_FIELDS = (whole("doc_id"), text("text"), text("lang"), text("source"), whole("n_chars"))
 
@@ -34,6 +39,12 @@ def pending_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return file_states(archived_files(snapshot.lines()), snapshot.history())
 
 
+def removable_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Which landed files staging provably holds in full, and why each of the others has to stay."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return file_clearance(archived_files(snapshot.lines()), snapshot.history(), snapshot)
+
+
 def pending_change_preview(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How many records of each pending file would be new, would change a staged row, or would change nothing."""
     with landed(spark, snapshot_dir) as sandbox:
@@ -68,14 +79,14 @@ def stage_prefix_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def gzip_csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How many records, and bytes of records, each file holds once it is decompressed."""
     with landed(spark, snapshot_dir) as sandbox:
-        scan = sandbox.landing.scan(sandbox.landing.lines())
-    sizes = scan.records().groupBy("file_name").agg(F.expr("sum(octet_length(line_text)) AS record_bytes"))
-    return (
-        scan.files()
-        .join(sizes, "file_name", "left")
-        .fillna(0, ["record_bytes"])
-        .selectExpr("file_name", "endswith(file_name, '.gz') AS compressed", "records", "record_bytes")
-    )
+        files = sandbox.landing.marked_lines().groupBy("file_name")
+        return pin(
+            files.agg(
+                F.expr("endswith(file_name, '.gz') AS compressed"),
+                F.count_if("is_record").alias("records"),
+                F.expr("sum(if(is_record, octet_length(line_text), 0)) AS record_bytes"),
+            )
+        )
 
 
 def positional_projection(spark: SparkSession, snapshot_dir: str, entity: Entity = ORDERS) -> DataFrame:
@@ -86,26 +97,22 @@ def positional_projection(spark: SparkSession, snapshot_dir: str, entity: Entity
 
 def null_tokens(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How senders spell null in each column."""
-    with landed(spark, snapshot_dir) as sandbox:
-        return landed_fields.null_spellings(raw_records(sandbox.landing), sandbox.landing.csv_format)
+    return _summary(spark, snapshot_dir, landed_fields.null_spellings)
 
 
 def numeric_coercion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How the landed numbers convert: exactly, rounded, or not at all."""
-    with landed(spark, snapshot_dir) as sandbox:
-        return landed_fields.number_conversions(raw_records(sandbox.landing), sandbox.landing.csv_format)
+    return _summary(spark, snapshot_dir, landed_fields.number_conversions)
 
 
 def date_coercion(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How the landed dates convert, and the days that they span."""
-    with landed(spark, snapshot_dir) as sandbox:
-        return landed_fields.date_conversions(raw_records(sandbox.landing), sandbox.landing.csv_format)
+    return _summary(spark, snapshot_dir, landed_fields.date_conversions)
 
 
 def varchar_bounds(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """How close the landed text comes to its columns' limits."""
-    with landed(spark, snapshot_dir) as sandbox:
-        return landed_fields.text_lengths(raw_records(sandbox.landing), sandbox.landing.csv_format)
+    return _summary(spark, snapshot_dir, landed_fields.text_lengths)
 
 
 def lineage_row_number(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -142,3 +149,9 @@ def csv_multiline_round_trip(spark: SparkSession, snapshot_dir: str) -> DataFram
     sandbox, prefix = Sandbox(spark, snapshot_dir), "documents.csv"
     export_csv(sandbox.snapshot.table("documents", DOCUMENT_FIELDS), sandbox.landing, prefix, gzip=True)
     return read_multiline(sandbox.landing, prefix, DOCUMENT_FIELDS)
+
+
+def _summary(spark: SparkSession, folder: str, summarise: Callable[[DataFrame, CsvFormat], DataFrame]) -> DataFrame:
+    """A summary of the landed records, aggregated straight from the files while they are there."""
+    with landed(spark, folder) as sandbox:
+        return pin(summarise(unnumbered_records(sandbox.landing), sandbox.landing.csv_format))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.amounts import MONEY_TOTAL
 from quayside.functions.file_names import folder_of
+from quayside.functions.times import at
+from quayside.loading import retention
 from quayside.loading.load_log import attempts_since
 from quayside.loading.loader import Loader, LoadError
-from quayside.loading.pending import files_of
 from quayside.loading.runs import first_load, load_all
 from quayside.loading.upkeep import compact, purge_superseded, roll_back
 from quayside.loading.validation import OnError
+from quayside.monitoring.control import row_counts
 from quayside.monitoring.reconciliation import history_against_staging
 from quayside.operators.sequences import assign_ids, next_id
 from quayside.plans.sandbox import MIDWAY, NOW, Sandbox, before_and_after, held_clock, landed, per_file
@@ -24,6 +26,7 @@ from quayside.schema import (
     CATEGORIES,
     CUSTOMERS,
     ENTITIES,
+    FAILED,
     LOAD_ORDER,
     LOADED,
     ORDER_ITEMS,
@@ -34,7 +37,8 @@ from quayside.schema import (
     Entity,
     whole,
 )
-from quayside.storage.scratch import pin_scope
+from quayside.sources.archive import replay_uploads
+from quayside.storage.scratch import pin, pin_scope
 from quayside.storage.warehouse import CORE
 
 
@@ -44,6 +48,23 @@ def initial_staging_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         return first_load(sandbox.warehouse, sandbox.landing, held_clock)
 
 
+def setup_to_control_view(spark: SparkSession, snapshot_dir: str, cut: datetime = datetime(2025, 12, 15)) -> DataFrame:
+    """A warehouse's first hour: set-up, a first load of the uploads before ``cut``, and two runs after the rest."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    warehouse, landing, uploads = sandbox.warehouse.set_up(), sandbox.landing, sandbox.snapshot.uploads()
+    replay_uploads(uploads.where(F.col("modified_at") < at(cut)), landing)
+    first_load(warehouse, landing, lambda: cut)
+    replay_uploads(uploads.where(F.col("modified_at") >= at(cut)), landing)
+    for start in (NOW, NOW + timedelta(minutes=30)):
+        with suppress(LoadError):
+            load_all(warehouse, landing, lambda start=start: start)
+
+    logged = warehouse.log.read().groupBy("table_name")
+    attempts = logged.agg(F.count("*").alias("log_rows"), F.expr(f"count_if(status = '{FAILED}') AS failed_attempts"))
+    counted = row_counts(warehouse).withColumnRenamed("tabela", "table_name").join(attempts, "table_name", "left")
+    return counted.fillna(0).join(warehouse.control_view(), "table_name", "left")
+
+
 def load_entity(spark: SparkSession, snapshot_dir: str, entity: Entity) -> DataFrame:
     """The staging table of ``entity`` after its landed files were loaded into it."""
     with landed(spark, snapshot_dir) as sandbox:
@@ -111,7 +132,7 @@ def copy_history(spark: SparkSession, snapshot_dir: str, entity: Entity = ORDERS
     with landed(spark, snapshot_dir) as sandbox:
         sandbox.restore(history=True)
         sandbox.loader().copy_into([entity])
-    return attempts_since(sandbox.warehouse.history.read(), NOW, [entity])
+    return attempts_since(sandbox.warehouse.attempts([entity]), NOW, [entity])
 
 
 def copy_new_files_only(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -127,9 +148,10 @@ def copy_abort_on_error(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each all-or-nothing load, of one table from one folder, and the fault that stopped it if one did."""
     with landed(spark, snapshot_dir) as sandbox:
         attempts = sandbox.loader().copy_into().withColumnRenamed("stage_location", "folder")
-    error = ["error_file", "error_row", "error_column", "error_reason"]
-    loads = attempts.groupBy("folder", "table_name", "status", *error).agg(
-        F.count("*").alias("files"), F.sum("row_parsed").alias("rows_parsed")
+    loads = attempts.groupBy("folder", "table_name", "status").agg(
+        F.count("*").alias("files"),
+        F.sum("row_parsed").alias("rows_parsed"),
+        F.min(F.struct("error_file", "error_row", "error_column", "error_reason")).alias("error"),
     )
     staged = (
         sandbox.lineage()
@@ -141,14 +163,14 @@ def copy_abort_on_error(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return (
         loads.join(staged, ["folder", "table_name"], "left")
         .fillna(0, ["rows_loaded"])
-        .select("folder", "table_name", "status", "files", "rows_parsed", "rows_loaded", *error)
+        .select("folder", "table_name", "status", "files", "rows_parsed", "rows_loaded", "error.*")
     )
 
 
 def load_restart_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A recovery drill: stop a load of the items between its rows and its history, then start again."""
     with landed(spark, snapshot_dir) as sandbox:
-        if interrupted := sandbox.loader().prepare(files_of(sandbox.landing.files(), [ORDER_ITEMS])):
+        if interrupted := sandbox.loader().prepare([ORDER_ITEMS]):
             sandbox.warehouse.publish_rows(interrupted)
         sandbox.restart().loader().copy_into([ORDER_ITEMS])
 
@@ -238,6 +260,17 @@ def roll_back_loads(spark: SparkSession, snapshot_dir: str, moment: datetime = M
     return history_against_staging(warehouse.history.read(), warehouse)
 
 
+def erase_inactive_customers(
+    spark: SparkSession, snapshot_dir: str, cut_off: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """The staged customers, once those without an order since ``cut_off`` have lost their personal details."""
+    sandbox = Sandbox(spark, snapshot_dir).restore(CUSTOMERS)
+    warehouse = sandbox.warehouse
+    inactive = pin(retention.inactive_customers(warehouse.staged(CUSTOMERS), sandbox.snapshot.staged(ORDERS), cut_off))
+    retention.erase_customers(warehouse, inactive)
+    return retention.with_erased(warehouse.staged(CUSTOMERS), inactive)
+
+
 def surrogate_ids(spark: SparkSession, snapshot_dir: str, cut: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Append the items staged before ``cut``, and then the rest, under ids that count on without gaps."""
     sandbox = Sandbox(spark, snapshot_dir)

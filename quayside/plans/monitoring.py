@@ -28,7 +28,7 @@ def last_load_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def last_load_view(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Publish the control view over a stored log, and read through it."""
-    return control.publish_last_load_view(Sandbox(spark, snapshot_dir).restore(log=True).warehouse)
+    return Sandbox(spark, snapshot_dir).restore(log=True).warehouse.create_control_view().control_view()
 
 
 def last_run_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:

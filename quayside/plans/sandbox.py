@@ -41,7 +41,7 @@ class Sandbox:
         root = folder_until_exit(spark)
         self.snapshot = Snapshot(spark, snapshot_dir)
         self.warehouse = Warehouse(spark, root / "warehouse", prefix=f"sandbox_{uuid4().hex[:12]}_")
-        self.landing = LandingArea(spark, root / "landing")
+        self.landing = LandingArea(spark, root / "landing", encoded_names=True)
 
     def restore(self, *entities: Entity, history: bool = False, log: bool = False) -> Sandbox:
         """Copy some of the snapshot's tables into the warehouse."""
@@ -76,7 +76,7 @@ def landed(spark: SparkSession, snapshot_dir: str) -> Iterator[Sandbox]:
     """A sandbox whose landing area holds all the snapshot's files, for the length of the block."""
     sandbox = Sandbox(spark, snapshot_dir)
     with scratch_folder(shared_folder(spark)) as folder:
-        sandbox.landing = LandingArea(spark, folder / "landing")
+        sandbox.landing = LandingArea(spark, folder / "landing", encoded_names=True)
         unpack(sandbox.snapshot.lines(), sandbox.landing)
         yield sandbox
 

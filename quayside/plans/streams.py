@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.sandbox import Sandbox, held_clock, per_file
+from quayside.operators.sequences import OrderedGroups
+from quayside.plans.sandbox import NOW, Sandbox, held_clock, per_file
 from quayside.schema import ORDER_ITEMS, ORDERS, Entity
 from quayside.session import concurrently
-from quayside.sources.archive import unpack
+from quayside.sources.archive import replay_uploads, unpack
+from quayside.storage.scratch import pin
 from quayside.storage.tables import Table
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming import live_tables
@@ -19,6 +22,10 @@ from quayside.streaming.sinks import DistinctFeed, LiveAggregate
 
 INSTALMENTS = 3
 
+# A replay knows all the rows that will ever come, so it sizes the stream's state by them.
+ROWS_PER_STATE_PARTITION = 2_000_000
+MIN_STATE_PARTITIONS = 4
+
 
 def continuous_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Ingest files that land before and after a stop. Returns what is stored about each file."""
@@ -49,6 +56,30 @@ def continuous_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
+def continuous_reload_same_name(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Ingest uploads that overwrite each other, with a restart between them. Returns what is stored about each."""
+    sandbox = Sandbox(spark, snapshot_dir)
+    warehouse, uploads, version = sandbox.warehouse, sandbox.snapshot.uploads(), ["file_name", "modified_at"]
+    in_order = OrderedGroups.of(uploads.select(version), ["file_name"], ["modified_at"])
+    turns = pin(in_order.with_running_total("turn", F.lit(1)).rows)
+    for turn in range(turns.agg(F.max("turn")).first()[0] or 0):
+        replay_uploads(uploads.join(turns.where(F.col("turn") == turn + 1), version, "left_semi"), sandbox.landing)
+        now = NOW + turn * timedelta(minutes=30)
+        start_ingest(warehouse, sandbox.landing, every=None, clock=lambda now=now: now).awaitTermination()
+
+    load = ["file_name", "load_time"]
+    staged = sandbox.lineage().groupBy("stg_file_name", "stg_load_ts").agg(F.count("*"), F.count_distinct("entity_id"))
+    logged = warehouse.log.read().groupBy("file_name", "load_start_ts").count()
+    counts = ["staged_rows", "distinct_ids", "log_rows"]
+    return (
+        warehouse.history.read()
+        .join(staged.toDF(*load, "staged_rows", "distinct_ids"), load, "left")
+        .join(logged.toDF(*load, "log_rows"), load, "left")
+        .fillna(0, counts)
+        .selectExpr("file_name", "file_modified", "table_name", "status", "row_parsed AS rows_parsed", *counts)
+    )
+
+
 def stream_last_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The last-load summary, kept live as log rows arrive."""
     return _replay_log(Sandbox(spark, snapshot_dir), live_tables.LAST_LOAD)
@@ -94,10 +125,11 @@ def _replay(
         for instalment, batch in zip(_in_instalments(rows, keys, INSTALMENTS), batches)
     ]
     concurrently(warehouse.spark, lambda write: Table.prepare(*write), writes)
+    partitions = max(MIN_STATE_PARTITIONS, sum(rows.count() for rows in inputs.values()) // ROWS_PER_STATE_PARTITION)
     for batch in batches:
         for table in inputs:
             table.publish(batch)
-        live.start(warehouse, every=None).awaitTermination()
+        live.start(warehouse, every=None, state_partitions=partitions).awaitTermination()
     return live.table(warehouse).read()
 
 

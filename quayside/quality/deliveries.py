@@ -14,28 +14,39 @@ from quayside.sources.archive import archived_records
 from quayside.sources.csv_format import is_filled, without_line_end
 from quayside.storage.scratch import pin
 
-# The number in a name such as orders.csv.0002 or orders.csv.0002.gz.
-_PART_NUMBER = r"\.csv\.0*([1-9][0-9]{0,8})(?:\.gz)?\z"
+# The end of a name such as orders.csv.0002.gz, or of an export's orders.csv.3fa91c07-00002: series and number.
+_PART = r"\.csv\.(?:([0-9a-f]+)-)?0*([1-9][0-9]*)(?:\.gz)?\z"
 
 
 def completeness(files: DataFrame) -> DataFrame:
     """For each folder that delivers to some table, and each of the seven tables, what has come.
 
-    ``verdict`` is ``absent`` (no file), ``has_gaps`` (``missing_parts`` of the numbers from 1 to
-    ``last_part`` have no file) or ``present``.
+    ``verdict`` is ``absent`` (no file), ``has_gaps`` or ``present``. Parts count from 1, separately for
+    each export, and ``missing_parts`` are the numbers below the last of their series that have no file.
+    That count is null where it, or a part's number, has more than 38 digits.
     """
-    part = F.regexp_extract("file_name", _PART_NUMBER, 1).try_cast("bigint")
-    delivered = files_of(files).withColumns({"folder": folder_of("file_name"), "part": part})
-    tables = F.lit([entity.table for entity in ENTITIES])
-    verdict = "CASE WHEN files = 0 THEN 'absent' WHEN missing_parts > 0 THEN 'has_gaps' ELSE 'present' END"
+    number = F.nullif(F.regexp_extract("file_name", _PART, 2), F.lit(""))
+    last = F.max(number.try_cast("decimal(38,0)"))
+    series = (
+        files_of(files)
+        .groupBy(folder_of("file_name").alias("folder"), "table_name", F.regexp_extract("file_name", _PART, 1))
+        .agg(
+            F.count("*").alias("files"),
+            last.alias("last_part"),
+            F.coalesce(F.try_subtract(last, F.count_distinct(number)), F.lit(0)).alias("missing"),
+            F.max(F.length(number)).alias("digits"),
+        )
+    )
     own = "FILTER (WHERE table_name = expected)"
+    missing = f"if(max(digits) {own} > 38, NULL, try_sum(if(table_name = expected, missing, 0)))"
+    verdict = "CASE WHEN files = 0 THEN 'absent' WHEN missing_parts = 0 THEN 'present' ELSE 'has_gaps' END"
     return (
-        delivered.withColumn("expected", F.explode(tables))
+        series.withColumn("expected", F.explode(F.lit([entity.table for entity in ENTITIES])))
         .groupBy("folder", "expected")
         .agg(
-            F.expr(f"count(*) {own} AS files"),
-            F.expr(f"max(part) {own} AS last_part"),
-            F.expr(f"coalesce(max(part) {own}, 0) - count(DISTINCT part) {own} AS missing_parts"),
+            F.expr(f"coalesce(sum(files) {own}, 0) AS files"),
+            F.expr(f"max(last_part) {own} AS last_part"),
+            F.expr(f"{missing} AS missing_parts"),
         )
         .withColumnRenamed("expected", "table_name")
         .withColumn("verdict", F.expr(verdict))

@@ -12,6 +12,7 @@ from quayside.core.orders import order_totals, status_milestones
 from quayside.functions.times import utc_now
 from quayside.loading.pending import file_states
 from quayside.loading.preview import pending_changes
+from quayside.loading.retention import file_clearance
 from quayside.loading.validation import find_faults
 from quayside.models.load_volume import expected_volumes
 from quayside.models.recommendations import recommendations
@@ -48,6 +49,7 @@ REPORTS: dict[str, Report] = {
     "header-drift": lambda _, landing: deliveries.header_drift(pack(landing)),
     "duplicate-files": lambda _, landing: deliveries.duplicate_files(pack(landing)),
     "pending": lambda warehouse, landing: file_states(landing.files(), warehouse.history.read()),
+    "removable-files": lambda warehouse, landing: file_clearance(landing.files(), warehouse.history.read(), warehouse),
     "preview": lambda warehouse, landing: pending_changes(landing, warehouse, warehouse.history.read()),
     "replica-check": lambda warehouse, landing: reconciliation.files_against_staging(
         pack(landing), warehouse, landing.csv_format

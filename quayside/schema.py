@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DecimalType,
@@ -237,6 +238,21 @@ LOG_FIELDS = (
     text("file_name", 500),
 )
 
+# The control view over the log, under the names that dashboards know: last load, rows loaded, last status.
+LAST_LOAD_VIEW = "vw_ultima_carga"
+LAST_LOAD_COLUMNS = (
+    "max(load_end_ts) AS ultima_carga",
+    "sum(rows_loaded) AS total_linhas_carregadas_execucao",
+    "max(status) AS ultimo_status",
+)
+LAST_LOAD_SQL = f"""
+    SELECT table_name, {", ".join(LAST_LOAD_COLUMNS)}
+    FROM {{log}} GROUP BY table_name ORDER BY ultima_carga DESC, table_name
+"""
+
+UPLOAD_TABLE = "stage_uploads"
+UPLOAD_FIELDS = (text("file_name", 500), moment("modified_at"), Field("content", BinaryType()))
+
 ARCHIVE_TABLE = "stage_lines"
 ARCHIVE_FIELDS = (text("file_name", 500), whole("line_no"), text("line_text"), moment("modified_at"))
 

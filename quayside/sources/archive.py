@@ -6,20 +6,20 @@ gaps, ``line_text`` without its line feed, and ``modified_at``.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.file_names import stored_name
-from quayside.functions.times import epoch_millis
+from quayside.functions.times import epoch_micros
 from quayside.operators.sequences import OrderedGroups
 from quayside.sources import task_files
 from quayside.sources.csv_format import is_filled, without_line_end
-from quayside.sources.landing import LandingArea
+from quayside.sources.landing import LandingArea, Scan
 from quayside.storage.locations import Location
-from quayside.storage.scratch import scratch_folder
+from quayside.storage.scratch import pin, scratch_folder
 
 
 def archived_files(lines: DataFrame) -> DataFrame:
@@ -41,13 +41,15 @@ def archived_records(lines: DataFrame) -> DataFrame:
 
 def pack(landing: LandingArea) -> DataFrame:
     """The files of a landing area as an archive. Only their byte-order marks are not kept."""
-    headless = LandingArea(landing.spark, landing.root, replace(landing.csv_format, header=False))
-    lines = headless.scan(headless.lines(verbatim=True)).records("modified_at")
+    headless = copy(landing)
+    headless.csv_format = replace(landing.csv_format, header=False)
+    scan = headless.scan(headless.lines(verbatim=True))
+    lines = Scan(scan.lines, pin(scan.splits.join(landing.files(), "file_name"))).records("modified_at")
     return lines.selectExpr("file_name", "record_number AS line_no", "line_text", "modified_at")
 
 
-def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> None:
-    """Put the archived files that a landing area lacks into it, with their modification times.
+def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True, overwrite: bool = False) -> None:
+    """Put the archived files that a landing area lacks into it, or all with ``overwrite``, with their times.
 
     Names that end in ``.gz`` are compressed unless ``compress`` is off. The lines are sorted by
     range, so a long file is sorted, encoded and compressed in pieces by many tasks. All that is left
@@ -55,14 +57,30 @@ def unpack(lines: DataFrame, landing: LandingArea, compress: bool = True) -> Non
     """
     landing.root.make_folder()
     files = archived_files(lines)
-    if landing.root.names():
+    if not overwrite and landing.root.entries():
         files = files.join(landing.files(), "file_name", "left_anti")
     with scratch_folder(landing.root) as folder:
-        to_join = _with_pieces(files, _written_pieces(lines, folder, compress))
-        join = partial(task_files.join_pieces, folder=folder.uri, target=landing.root.uri)
-        # Tasks set the times on mounted file systems. Arrow can't do so on others, which leaves it to Hadoop.
-        for name, modified in to_join.mapInArrow(join, "name string, modified bigint").collect():
-            (landing.root / name).set_modified(modified)
+        _put(_with_pieces(files, _written_pieces(lines, folder, compress)), folder, landing)
+
+
+def replay_uploads(uploads: DataFrame, landing: LandingArea) -> None:
+    """Write each name's latest ``content`` as its sender did, with ``modified_at`` as the file's time."""
+    times = uploads.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
+    landing.root.make_folder()
+    with scratch_folder(landing.root) as folder:
+        _put(uploads.join(times, ["file_name", "modified_at"], "left_semi"), folder, landing)
+
+
+def _put(files: DataFrame, folder: Location, landing: LandingArea) -> None:
+    named = files.withColumns({"name": landing.stored_name("file_name"), "modified": epoch_micros("modified_at")})
+    put = partial(task_files.put_files, folder=folder.uri, target=landing.root.uri)
+    written = named.drop("file_name", "modified_at").mapInArrow(put, "name string, modified bigint")
+    if task_files.is_mounted(landing.root.uri):
+        written.write.format("noop").mode("append").save()
+        return
+    # Elsewhere only Hadoop can set a time, and those stores keep no more than its milliseconds.
+    for name, modified in pin(written).toLocalIterator():
+        (landing.root / name).set_modified(modified // 1000)
 
 
 def _file_key() -> Column:
@@ -82,16 +100,17 @@ def _written_pieces(lines: DataFrame, folder: Location, compress: bool) -> DataF
 
 
 def _with_pieces(files: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The stored ``name``, ``modified`` time and ordered ``pieces`` of each file, spread over all cores."""
-    named = files.select(_file_key(), stored_name("file_name").alias("name"), epoch_millis("modified_at").alias("time"))
+    """``file_name``, ``modified_at`` and the ordered ``pieces`` of each file, spread over all cores."""
+    clash = "raise_error('two files share a key: ' || max(file_name))"
     return (
-        named.unionByName(pieces, allowMissingColumns=True)
+        files.select("*", _file_key())
+        .unionByName(pieces, allowMissingColumns=True)
         .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_key")
         .groupBy("file_key")
         .agg(
-            F.expr("if(count(name) > 1, raise_error('two files share a key: ' || max(name)), max(name)) AS name"),
-            F.max("time").alias("modified"),
+            F.expr(f"if(count(file_name) > 1, {clash}, max(file_name)) AS file_name"),
+            F.max("modified_at").alias("modified_at"),
             F.sort_array(F.collect_list("piece")).alias("pieces"),
         )
-        .where("name IS NOT NULL")
+        .where("file_name IS NOT NULL")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from quayside.functions.sql_text import quoted
 from quayside.operators.sequences import OrderedGroups
 from quayside.schema import ENTITIES, Entity, Field, struct_of, text
 from quayside.session import concurrently
+from quayside.sources import task_files
 from quayside.sources.landing import LandingArea
 from quayside.storage.locations import without_wildcards
-from quayside.storage.scratch import scratch_folder
+from quayside.storage.scratch import pin, pin_scope, scratch_folder
 
 # Compressed files, and those with line breaks inside fields, are read by one task each.
 RECORDS_PER_FILE = 2_000_000
@@ -27,26 +29,33 @@ def export_csv(rows: DataFrame, landing: LandingArea, prefix: str, gzip: bool =
     Fields are quoted only where needed. A file appears once it is complete, and under a name that no
     other export has, so that loaders take it as new.
     """
-    if gzip:
-        # Compressing costs far more than a shuffle, and each file will be read by one task.
-        rows = rows.hint("rebalance")
-    with scratch_folder(landing.root) as scratch:
-        written = scratch / "parts"
-        writer = rows.write.options(**landing.csv_format.spark_options, maxRecordsPerFile=RECORDS_PER_FILE)
-        writer.csv(written.uri, compression="gzip" if gzip else "none")
-        export = uuid4().hex[:12]
-        parts = [name for name in written.names() if name.startswith("part-")]
-        for number, part in enumerate(parts, start=1):
-            (written / part).move_to(landing.root / f"{prefix}.{export}-{number:05d}{'.gz' if gzip else ''}")
+    _export({prefix: rows}, landing, gzip)
 
 
 def export_entities(tables: Mapping[Entity, DataFrame], landing: LandingArea, gzip: bool = False) -> None:
     """Export the source columns of each entity, in file order and under the entity's file prefix."""
+    _export({entity.file_prefix: rows.select(entity.columns) for entity, rows in tables.items()}, landing, gzip)
 
-    def export(entity: Entity) -> None:
-        export_csv(tables[entity].select(entity.columns), landing, entity.file_prefix, gzip)
 
-    concurrently(landing.spark, export, tables)
+def _export(by_prefix: Mapping[str, DataFrame], landing: LandingArea, gzip: bool) -> None:
+    """Write all tables aside. Tasks then number the parts and rename them into the landing area."""
+    spark, export = landing.spark, uuid4().hex[:12]
+    with scratch_folder(landing.root) as scratch, pin_scope(spark):
+        folders = {prefix: (scratch / str(place)).uri for place, prefix in enumerate(by_prefix)}
+
+        def write(prefix: str) -> None:
+            # Compressing costs far more than a shuffle, and each file will be read by one task.
+            rows = by_prefix[prefix].hint("rebalance") if gzip else by_prefix[prefix]
+            writer = rows.write.options(**landing.csv_format.spark_options, maxRecordsPerFile=RECORDS_PER_FILE)
+            writer.csv(folders[prefix], compression="gzip" if gzip else "none")
+
+        concurrently(spark, write, by_prefix)
+        names = {folder: (f"{prefix}.{export}-", ".gz" if gzip else "") for prefix, folder in folders.items()}
+        number = partial(task_files.number_parts, names=names)
+        parts = pin(spark.range(len(names), numPartitions=1).mapInArrow(number, "part string, name string"))
+        spread = parts.repartition(spark.sparkContext.defaultParallelism, "name")
+        moved = spread.mapInArrow(partial(task_files.move_parts, target=landing.root.uri), parts.schema)
+        moved.write.format("noop").mode("append").save()
 
 
 def read_multiline(landing: LandingArea, prefix: str, fields: Sequence[Field]) -> DataFrame:
@@ -58,6 +67,8 @@ def read_multiline(landing: LandingArea, prefix: str, fields: Sequence[Field]) -
     texts = (
         landing.spark.read.schema(struct_of(text(field.name) for field in fields))
         .options(**csv_format.spark_options, multiLine=True, recursiveFileLookup=True)
+        # By default this is U+0000, which would then vanish before a quote.
+        .option("charToEscapeQuoteEscaping", csv_format.quote)
         .csv(without_wildcards(landing.root.uri), pathGlobFilter=f"{without_wildcards(prefix)}*")
     )
     texts = texts.selectExpr(*(f"{csv_format.null_if_token_sql(name)} AS {name}" for name in texts.columns))

@@ -3,34 +3,43 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.file_names import from_stored_name, table_of
-from quayside.functions.sql_text import quoted_list
+from quayside.functions.file_names import folder_of, from_stored_name, stored_name, table_of
 from quayside.functions.times import from_epoch_micros
+from quayside.session import overriding
 from quayside.sources import task_files
 from quayside.sources.csv_format import STANDARD_CSV, CsvFormat, is_filled, without_line_end
-from quayside.storage.locations import ANY_FILE_AGE, FILES_PER_BATCH, Location, without_wildcards
-from quayside.storage.scratch import pin
+from quayside.storage.locations import Location, without_wildcards
+from quayside.storage.scratch import pin, pin_together
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# Spark plans a scan from a list of files. More files than this are read in several rounds.
+FILES_PER_ROUND = 20_000
 
 # Files up to this size, once decompressed, are never worth sharing among tasks.
 SMALL_FILE_BYTES = 16 << 20
 
 # About how much CSV text a byte of gzip holds, and how many lines stay together when a file is shared.
 _GZIP_RATIO = 4
-_BLOCK_LINES = 10_000
+BLOCK_LINES = 100_000
+
+# Each of these tasks lists the top folder, and then walks its own share of it.
+_MAX_LISTING_TASKS = 32
 
 # Where a line stands: the version of its file, its split, and its task's count of lines and of filled lines.
 _LINE_PLACE = ("_file", "_modified", "_split", "_line", "_filled")
 
+# Stores the counters as differences, in next to no space.
+_DELTA_ENCODED = {"parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -57,44 +66,75 @@ class Scan:
             .drop(*_LINE_PLACE, "_shift")
         )
 
-    def files(self) -> DataFrame:
-        """One row for each file, with its number of ``records``, which may be 0."""
-        return self.splits.where("_split = 0").drop("_file", "_split", "_shift")
+
+def pin_lines(rounds: Iterable[DataFrame]) -> DataFrame:
+    """Read the rounds of lines one after the other into one table, which fixes their places."""
+    return pin_together(rounds, **_DELTA_ENCODED)
+
+
+def with_record_numbers(splits: DataFrame) -> DataFrame:
+    """Give each split its file's ``records``, and the ``_shift`` from its counter to the record numbers.
+
+    That follows from the counts of the splits before it. A header comes out as record 0, and unless it
+    is blank, its split has its ``header_counter``.
+    """
+    file = Window.partitionBy("folder", "file_name")
+    header = F.when(F.col("_split") == F.min("_split").over(file), F.col("if_header"))
+    records = F.sum(F.expr("coalesce(filled_lines, 0) - int(header_counter IS NOT NULL)"))
+    shift = records.over(file.orderBy("_split")) - F.col("last_counter")
+    return splits.withColumn("header_counter", header).withColumns({"_shift": shift, "records": records.over(file)})
 
 
 def broken_gzip_files(files: DataFrame) -> DataFrame:
-    """The rows of a listing whose file is named ``.gz`` but is truncated, or is no gzip file at all."""
-    return files.where("endswith(file_name, '.gz')").mapInArrow(task_files.only_broken_gzip, files.schema)
+    """The rows of a listing whose file is named ``.gz`` but is truncated, damaged, or no gzip file at all."""
+    zipped = files.where("endswith(file_name, '.gz') AND size > 0")
+    spread = zipped.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
+    return spread.mapInArrow(task_files.only_broken_gzip, files.schema)
 
 
 class LandingArea:
     """The files under ``root``, at any depth, plain or compressed.
 
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen, so a
-    sender can upload under such a name and rename when done.
+    As everywhere in Spark, names that start with ``_`` or ``.`` are not seen, so a sender can upload
+    under such a name and rename when done. An area with ``encoded_names`` is one that no sender writes
+    to. It holds copies of files under their ``stored_name``, so that any name can be seen there.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Location, csv_format: CsvFormat = STANDARD_CSV):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | Location,
+        csv_format: CsvFormat = STANDARD_CSV,
+        encoded_names: bool = False,
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self.csv_format = csv_format
+        self.encoded_names = encoded_names
 
     def files(self, checksum: bool = False) -> DataFrame:
         """``file_name``, ``size``, ``modified_at`` and ``uri`` of each file, and ``md5`` on request.
 
-        Without ``checksum`` no file is opened.
+        Without ``checksum`` no file is opened. Tasks list the folders whenever the result is used.
+        Spark's own listing would leave out empty files, and cut the times to milliseconds.
         """
-        reader = self.spark.read.format("binaryFile")
-        files = self._described(reader.load(without_wildcards(self.root.uri), recursiveFileLookup=True))
+        shares = min(self.spark.sparkContext.defaultParallelism, _MAX_LISTING_TASKS)
+        walk = partial(task_files.list_files, root=self.root.uri, shares=shares)
+        tasks = self.spark.range(shares, numPartitions=shares)
+        files = tasks.mapInArrow(walk, "name string, size bigint, modified bigint").select(
+            self._shown_name(F.col("name")).alias("file_name"),
+            "size",
+            from_epoch_micros("modified").alias("modified_at"),
+            F.concat(F.lit((self.root / "").uri), "name").alias("uri"),
+        )
         if not checksum:
             return files
-        return files.mapInArrow(task_files.add_md5, f"{files.schema.toDDL()}, md5 string")
+        spread = files.repartition(self.spark.sparkContext.defaultParallelism, "uri")
+        return spread.mapInArrow(task_files.add_md5, f"{files.schema.toDDL()}, md5 string")
 
-    def arriving_files(self) -> DataFrame:
-        """The same rows as ``files``, as a stream that reports each file name once."""
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
-        return self._described(reader.load(without_wildcards(self.root.uri)))
+    def stored_name(self, file_name: str) -> Column:
+        """The name under which to put a file, so that this area shows it as ``file_name``."""
+        return stored_name(file_name) if self.encoded_names else F.col(file_name)
 
     def lines(
         self, uris: Sequence[str] | None = None, prefixes: Sequence[str] = (), verbatim: bool = False
@@ -105,31 +145,41 @@ class LandingArea:
         file is read by many tasks, each of which counts only its own lines. With ``verbatim``, carriage
         returns stay and blank lines count as records.
         """
-        # Listing the files' folders takes far fewer requests than looking up each file.
-        folders = sorted({unquote(uri.rpartition("/")[0]) for uri in uris or ()}) or [self.root.uri]
         names = "{" + ",".join(map(without_wildcards, prefixes)) + "}*" if prefixes else None
-        reader = self.spark.read.options(lineSep="\n", recursiveFileLookup=True)
-        lines = reader.text(list(map(without_wildcards, folders)), pathGlobFilter=names)
-        if uris is not None:
-            lines = lines.where(f"_metadata.file_path IN ({quoted_list(uris)})" if uris else "false")
-        lines = lines.select(
+        paths = [without_wildcards(uri) for uri in ([self.root.uri] if uris is None else uris)]
+        # Left alone, Spark would start a task for each file just to look it up.
+        with overriding(self.spark, {_LOOKUP_TASKS: self.spark.sparkContext.defaultParallelism}):
+            text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        lines = text.select(
             F.col("_metadata.file_path").alias("_file"),
-            F.unix_micros("_metadata.file_modification_time").alias("_modified"),
+            F.unix_millis("_metadata.file_modification_time").alias("_modified"),
             F.col("_metadata.file_block_start").alias("_split"),
             table_of("_metadata.file_name").alias("table_name"),
-            (F.col("value") if verbatim else without_line_end("value")).alias("line_text"),
+            F.make_valid_utf8("value").alias("line_text"),
         )
+        if not verbatim:
+            lines = lines.withColumn("line_text", without_line_end("line_text"))
         # A counter only advances where its branch is taken, so the second one skips blank lines.
         filled = F.lit(True) if verbatim else is_filled("line_text")
         return lines.withColumns(
             {"_line": F.monotonically_increasing_id(), "_filled": F.when(filled, F.monotonically_increasing_id())}
         )
 
+    def lines_in_rounds(self, files: DataFrame) -> Iterator[DataFrame]:
+        """The ``balanced_lines`` of the files in a pinned listing, so many files at a time, in one round at least."""
+        filled = left = files.where("size > 0").select("uri", "size")
+        while True:
+            listed = left.orderBy("uri").limit(FILES_PER_ROUND).collect()
+            yield self.balanced_lines(dict(listed))
+            if len(listed) < FILES_PER_ROUND:
+                return
+            left = filled.where(F.col("uri") > listed[-1].uri)
+
     def balanced_lines(self, sizes: Mapping[str, int]) -> DataFrame:
         """The ``lines`` of the files with these URIs and sizes, for work that costs more than reading them.
 
         Only one task can decompress a gzip file. If a file is far more than one core's share of the
-        work, that task does nothing else and hands the lines on in blocks.
+        work, that task does nothing else and hands the lines on in blocks, which then count as splits.
         """
         text_bytes = {uri: size * (_GZIP_RATIO if uri.endswith(".gz") else 1) for uri, size in sizes.items()}
         too_much = max(SMALL_FILE_BYTES, 2 * sum(text_bytes.values()) / self.spark.sparkContext.defaultParallelism)
@@ -137,52 +187,47 @@ class LandingArea:
         lines = self.lines(sorted(sizes.keys() - long))
         if not long:
             return lines
-        return lines.union(self.lines(long).repartition("_file", F.expr(f"_line DIV {_BLOCK_LINES}")))
+        blocks = self.lines(long).withColumn("_split", F.expr(f"_line DIV {BLOCK_LINES}"))
+        return lines.union(blocks.repartition("_file", "_split"))
+
+    def marked_lines(self, prefixes: Sequence[str] = ()) -> DataFrame:
+        """``file_name``, ``table_name`` and ``line_text`` of every line, and whether it ``is_record``.
+
+        This is for summaries, which need no record numbers. The lines are neither stored nor shuffled.
+        """
+        lines = self.lines(prefixes=prefixes)
+        lines = lines.selectExpr("_file", "table_name", "line_text", "if(_split = 0, _file, '') AS opening")
+        marked = lines.mapInArrow(task_files.mark_first_lines, f"{lines.schema.toDDL()}, is_first boolean")
+        is_record = is_filled("line_text") & ~(F.col("is_first") & F.lit(self.csv_format.header))
+        return marked.select(self._file_name(), "table_name", "line_text", is_record.alias("is_record"))
 
     def scan(self, lines: DataFrame) -> Scan:
         """Read ``lines`` once, so that their records can be numbered.
 
         They are all rows of a call to ``lines``. Columns may have been added, and the text dropped.
         """
-        lines = pin(lines)
-        return Scan(lines, pin(self._splits(lines)))
+        lines = pin_lines([lines])
+        return Scan(lines, pin(with_record_numbers(self.splits(lines))))
 
     def text_fields(self, names: Sequence[str], prefixes: Sequence[str] = ()) -> DataFrame:
         """Query files in place: each record's lineage, ``well_formed``, and its fields as text."""
         fields = self.csv_format.split(self.scan(self.lines(prefixes=prefixes)).records(), names)
         return fields.select("file_name", "record_number", "well_formed", *names)
 
-    def _splits(self, lines: DataFrame) -> DataFrame:
-        """The splits of pinned ``lines``, each with its file's ``file_name``, ``modified_at`` and ``records``.
-
-        The counts of the splits before it give each split the ``_shift`` from its counter to the
-        record numbers. A header comes out as record 0.
-        """
+    def splits(self, lines: DataFrame, *aggregates: Column) -> DataFrame:
+        """The splits of pinned ``lines``, with ``file_name``, ``folder``, their counters and further ``aggregates``."""
         splits = lines.groupBy("_file", "_modified", "_split").agg(
+            F.when(F.lit(self.csv_format.header), F.min_by("_filled", "_line")).alias("if_header"),
             F.count("_filled").alias("filled_lines"),
             F.max("_filled").alias("last_counter"),
-            F.expr("min_by(_filled, _line) IS NOT NULL AS starts_filled"),
-        )
-        headers = "int(_split = 0 AND starts_filled)" if self.csv_format.header else "0"
-        records, file = F.sum(F.expr(f"filled_lines - {headers}")), Window.partitionBy("_file")
-        return splits.select(
-            "_file",
-            "_split",
-            (records.over(file.orderBy("_split")) - F.col("last_counter")).alias("_shift"),
-            self._file_name("_file").alias("file_name"),
-            from_epoch_micros("_modified").alias("modified_at"),
-            records.over(file).alias("records"),
-        )
-
-    def _described(self, listing: DataFrame) -> DataFrame:
-        return listing.select(
-            self._file_name("_metadata.file_path").alias("file_name"),
-            F.col("length").alias("size"),
-            from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
-            F.col("_metadata.file_path").alias("uri"),
+            *aggregates,
         )
+        return splits.select("*", self._file_name()).withColumn("folder", folder_of("file_name"))
 
-    def _file_name(self, encoded_uri: str) -> Column:
+    def _file_name(self) -> Column:
         root = re.sub(_SCHEME_AND_HOST, "", self.root.uri).rstrip("/")
-        uri = F.expr(f"url_decode(replace({encoded_uri}, '+', '%2B'))")
-        return from_stored_name(F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2)))
+        path = F.regexp_replace(F.expr("url_decode(replace(_file, '+', '%2B'))"), _SCHEME_AND_HOST, "")
+        return self._shown_name(F.substr(path, F.lit(len(root) + 2))).alias("file_name")
+
+    def _shown_name(self, name: Column) -> Column:
+        return from_stored_name(name) if self.encoded_names else name

@@ -43,6 +43,10 @@ class Snapshot:
     def lines(self) -> DataFrame:
         return self.table(schema.ARCHIVE_TABLE, schema.ARCHIVE_FIELDS)
 
+    def uploads(self) -> DataFrame:
+        """Files as they were sent, one row of bytes per upload. Only a snapshot that was given them has these."""
+        return self.table(schema.UPLOAD_TABLE, schema.UPLOAD_FIELDS)
+
     def history(self) -> DataFrame:
         return self.table(schema.HISTORY_TABLE, schema.HISTORY_FIELDS)
 

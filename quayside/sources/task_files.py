@@ -1,4 +1,7 @@
-"""Byte-level file work that runs inside tasks, a block at a time whatever the size of the file."""
+"""Byte-level file work that runs inside tasks, a block at a time whatever the size of the file.
+
+A ``uri`` here is a scheme followed by a plain path, in which nothing is percent-encoded.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,13 @@ import gzip
 import hashlib
 import os
 import posixpath
-import shutil
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import nullcontext
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -26,22 +28,61 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_BYTES = 4 << 20
+_BATCH_ROWS = 10_000
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Tells zlib to expect a gzip header and trailer.
+_GZIP_MEMBER = 16 + zlib.MAX_WBITS
+
+
+def is_mounted(uri: str) -> bool:
+    """Whether this is on a file system of the machines themselves, where tasks can set a file's time."""
+    return isinstance(_resolve(uri)[0], fs.LocalFileSystem)
+
+
+def list_files(batches: Batches, root: str, shares: int) -> Batches:
+    """The visible files under ``root``. Each ``id`` stands for one of so many shares of the names at its top."""
+    files, top = _resolve(root)
+    own = {share for batch in batches for share in batch["id"].to_pylist()}
+
+    def visible(folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+        for entry in files.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+            name = entry.path[len(top) :].lstrip("/")
+            if not any(part.startswith(("_", ".")) or part.endswith("._COPYING_") for part in name.split("/")):
+                yield name, entry
+
+    found = chain.from_iterable(
+        [(name, entry)] if entry.is_file else visible(entry.path, recursive=True)
+        for name, entry in visible(top, recursive=False)
+        if zlib.crc32(name.encode()) % shares in own
+    )
+    return _in_batches(
+        {"name": name, "size": entry.size, "modified": entry.mtime_ns // 1000} for name, entry in found if entry.is_file
+    )
+
 
 def add_md5(batches: Batches) -> Batches:
     """Add the ``md5`` of the file at each row's ``uri``."""
     for batch in batches:
-        digests = [_md5(unquote(uri)) for uri in batch["uri"].to_pylist()]
-        yield batch.append_column("md5", pa.array(digests, pa.string()))
+        yield batch.append_column("md5", pa.array(map(_md5, batch["uri"].to_pylist()), pa.string()))
 
 
 def only_broken_gzip(batches: Batches) -> Batches:
-    """Keep the rows whose ``uri`` is a file that cannot be decompressed to its end."""
+    """Keep the rows whose ``uri`` is a file that is not made of whole, valid gzip members."""
+    for batch in batches:
+        yield batch.filter([_is_broken_gzip(uri) for uri in batch["uri"].to_pylist()])
+
+
+def mark_first_lines(batches: Batches) -> Batches:
+    """Add ``is_first`` to lines as they are read. ``opening`` is the file of a line in its first split, else empty."""
+    previous = pa.array([""])
     for batch in batches:
-        yield batch.filter([_is_broken_gzip(unquote(uri)) for uri in batch["uri"].to_pylist()])
+        opening = batch["opening"].cast(previous.type)
+        changed = compute.not_equal(opening, pa.concat_arrays([previous, opening])[:-1])
+        yield batch.append_column("is_first", compute.and_(changed, compute.not_equal(opening, "")))
+        previous = pa.concat_arrays([previous, opening])[-1:]
 
 
 def write_pieces(batches: Batches, folder: str) -> Batches:
@@ -61,33 +102,49 @@ def write_pieces(batches: Batches, folder: str) -> Batches:
         yield pa.record_batch({"file_key": [file_key], "piece": [piece]})
 
 
-def join_pieces(batches: Batches, folder: str, target: str) -> Batches:
-    """Concatenate each row's ``pieces`` into the file ``name``, which appears only once it is complete.
+def put_files(batches: Batches, folder: str, target: str) -> Batches:
+    """Make each row's ``content``, or its ``pieces`` in ``folder``, the file ``name``, which appears all at once.
 
-    Returns the files whose time could not be set to ``modified``.
+    Returns each ``name`` and the microsecond at which it was ``modified``, which is set where that is possible.
     """
-    files, root = _resolve(folder)
-    target_root, is_mounted = _resolve(target)[1], isinstance(files, fs.LocalFileSystem)
+    (files, root), target_root, can_set_times = _resolve(folder), _resolve(target)[1], is_mounted(target)
+    files.create_dir(root)
     for batch in batches:
         for file in batch.to_pylist():
             unfinished, finished = f"{root}/{uuid4().hex}", f"{target_root}/{file['name']}"
-            # An earlier attempt at this task may have got this far.
-            if files.get_file_info(finished).is_file:
-                continue
-            _concatenate(files, [f"{root}/{piece}" for piece in file["pieces"]], unfinished)
-            if is_mounted:
-                os.utime(unfinished, ns=(file["modified"] * 1_000_000,) * 2)
+            with files.open_output_stream(unfinished, compression=None) as sink:
+                sink.write(file.get("content", b""))
+                for piece in file.get("pieces", ()):
+                    sink.writelines(_blocks(files, f"{root}/{piece}"))
+            if can_set_times:
+                os.utime(unfinished, ns=(file["modified"] * 1000,) * 2)
             files.create_dir(posixpath.dirname(finished))
             files.move(unfinished, finished)
-        if not is_mounted:
-            yield batch.select(["name", "modified"])
+        yield batch.select(["name", "modified"])
 
 
-def _concatenate(files: fs.FileSystem, paths: list[str], target: str) -> None:
-    with files.open_output_stream(target, compression=None) as sink:
-        for path in paths:
-            with files.open_input_stream(path, compression=None) as source:
-                shutil.copyfileobj(source, sink, _BLOCK_BYTES)
+def number_parts(batches: Batches, names: Mapping[str, tuple[str, str]]) -> Batches:
+    """A new ``name`` for each ``part`` that Spark wrote to the folder with each row's ``id`` among ``names``.
+
+    It is the part's number, from 1, between the two texts that go with the folder.
+    """
+    for place in (place for batch in batches for place in batch["id"].to_pylist()):
+        folder, (before, after) = list(names.items())[place]
+        files, root = _resolve(folder)
+        written = (entry.base_name for entry in files.get_file_info(fs.FileSelector(root)))
+        parts = enumerate(sorted(name for name in written if name.startswith("part-")), start=1)
+        yield from _in_batches({"part": f"{root}/{part}", "name": f"{before}{nth:05d}{after}"} for nth, part in parts)
+
+
+def move_parts(batches: Batches, target: str) -> Batches:
+    """Rename each row's ``part`` to its ``name`` in ``target``, unless an earlier attempt at this task did."""
+    files, root = _resolve(target)
+    for batch in batches:
+        for part, name in zip(batch["part"].to_pylist(), batch["name"].to_pylist()):
+            if not files.get_file_info(f"{root}/{name}").is_file:
+                files.create_dir(posixpath.dirname(f"{root}/{name}"))
+                files.move(part, f"{root}/{name}")
+        yield batch
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -97,24 +154,36 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def _md5(uri: str) -> str:
-    files, path = _resolve(uri)
-    digest = hashlib.md5(usedforsecurity=False)
+def _in_batches(rows: Iterable[dict]) -> Batches:
+    rows = iter(rows)
+    while some := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _blocks(files: fs.FileSystem, path: str) -> Iterator[bytes]:
     with files.open_input_stream(path, compression=None) as source:
         while block := source.read(_BLOCK_BYTES):
-            digest.update(block)
+            yield block
+
+
+def _md5(uri: str) -> str:
+    digest = hashlib.md5(usedforsecurity=False)
+    for block in _blocks(*_resolve(uri)):
+        digest.update(block)
     return digest.hexdigest()
 
 
 def _is_broken_gzip(uri: str) -> bool:
-    files, path = _resolve(uri)
-    with files.open_input_stream(path, compression=None) as source, gzip.GzipFile(fileobj=source) as content:
-        try:
-            while content.read(_BLOCK_BYTES):
-                pass
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            return True
-    return False
+    member = zlib.decompressobj(_GZIP_MEMBER)
+    try:
+        for block in _blocks(*_resolve(uri)):
+            while block:
+                member = zlib.decompressobj(_GZIP_MEMBER) if member.eof else member
+                member.decompress(block, _BLOCK_BYTES)
+                block = member.unused_data if member.eof else member.unconsumed_tail
+    except zlib.error:
+        return True
+    return not member.eof
 
 
 def _runs(batches: Batches) -> Iterator[tuple[tuple[int, bool], pa.Array]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from copy import copy
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,6 +62,11 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, path):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def modified(self) -> datetime:
+        """When this last changed, in UTC."""
+        millis = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
     def set_modified(self, epoch_millis: int) -> None:
         self.file_system.setTimes(self.hadoop_path, epoch_millis, -1)
 

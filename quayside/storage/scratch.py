@@ -1,16 +1,15 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
-The folders made here have new, unique names, and are the only thing that this library ever deletes.
+The folders made here have new, unique names, so removing them can never touch anything else.
 """
 
 from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import partial
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -44,7 +43,12 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that depend on the partitioning, and tells the planner the real
     size of the rows. The table lasts as long as the enclosing ``pin_scope``, or else the application.
     """
-    return _pin_in(_pin_folder.get(), rows)
+    return _pin_in(_pin_folder.get(), [rows])
+
+
+def pin_together(parts: Iterable[DataFrame], **options: str) -> DataFrame:
+    """``pin`` one or more parts with the same columns, one after the other, as a single table."""
+    return _pin_in(_pin_folder.get(), parts, **options)
 
 
 @contextmanager
@@ -53,11 +57,11 @@ def pin_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
     The block stores its own result, or hands it to the function that it is given, which pins it outside.
     """
-    pin_outside = partial(_pin_in, _pin_folder.get())
+    outside = _pin_folder.get()
     with scratch_folder(shared_folder(spark)) as folder:
         token = _pin_folder.set(folder)
         try:
-            yield pin_outside
+            yield lambda rows: _pin_in(outside, [rows])
         finally:
             _pin_folder.reset(token)
 
@@ -79,10 +83,12 @@ def folder_until_exit(spark: SparkSession) -> Location:
     return folder
 
 
-def _pin_in(scope: Location | None, rows: DataFrame) -> DataFrame:
-    folder = (scope or folder_until_exit(rows.sparkSession)) / uuid4().hex[:12]
-    rows.write.options(**_PIN_OPTIONS).parquet(folder.uri)
-    return read_from([folder], rows.sparkSession, rows.schema)
+def _pin_in(scope: Location | None, parts: Iterable[DataFrame], **options: str) -> DataFrame:
+    folders = []
+    for rows in parts:
+        folders.append((scope or folder_until_exit(rows.sparkSession)) / uuid4().hex[:12])
+        rows.write.options(**_PIN_OPTIONS, **options).parquet(folders[-1].uri)
+    return read_from(folders, rows.sparkSession, rows.schema)
 
 
 def _new_folder(parent: Location) -> Location:

@@ -11,6 +11,7 @@ Rows are written aside and then appear through a single folder rename. Nothing i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,21 +25,36 @@ from quayside.storage.locations import ANY_FILE_AGE, FILES_PER_BATCH, Location,
 # A keyed table is rewritten after this many upserts, which is a day of half-hourly ones.
 FOLD_AFTER = 48
 
+_PARTITION = "partition_value"
+
+# An empty folder inside a version, made when the next version takes its place.
+_REPLACED = "_replaced"
+
 
 class Table:
     """An external table in the session catalog, with one writer at a time.
 
     With ``fields``, written rows are arranged to match them. Without, the table has the columns of
-    the rows that last replaced it.
+    the rows that last replaced it. With ``partition``, a SQL expression, each batch has a folder for
+    each of its values.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: Location, fields: Sequence[Field] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: Location,
+        fields: Sequence[Field] = (),
+        partition: str | None = None,
+    ):
         self.spark = spark
         self.name = name
         self._folder = folder
         self._fields = tuple(fields)
         self._schema = struct_of(fields) if fields else None
+        self._partition = partition
         self._registered = False
+        self._own_versions: set[int] = set()
 
     @property
     def version(self) -> int:
@@ -64,7 +80,9 @@ class Table:
 
     def create(self) -> Table:
         """Make an empty table with the declared fields unless there is one, and put it in the catalog."""
-        self.location.make_folder()
+        if not self.exists():
+            self.location.make_folder()
+            self._own_versions.add(1)
         self.register()
         return self
 
@@ -73,11 +91,22 @@ class Table:
         folder = self.location
         return read_from([folder / batch for batch in batches] or [folder], self.spark, self._schema)
 
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The rows for which ``partition``, as text, is one of ``values``. No other file is opened."""
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_PARTITION, "string"))
+        # Spark would otherwise refuse partitions that lie in the folders of several batches.
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(without_wildcards(self.location.uri))
+        return rows.where(F.col(_PARTITION).isin(*values)).drop(_PARTITION)
+
     def stream(self) -> DataFrame:
-        """The stored rows, and every later append, as a stream."""
+        """The stored rows, and every later append, as a stream. It fails on seeing that the table was replaced."""
+        *_, table, version = self.location.uri.split("/")
+        later = (f"{version[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(version) if digit < "9")
         reader = self.spark.readStream.schema(self.schema)
-        reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
-        return reader.parquet(without_wildcards(self.location.uri), recursiveFileLookup=True)
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
+        rows = reader.parquet(f"{without_wildcards(self._folder.uri)}/{{{','.join([version, *later])}}}")
+        is_current = F.col("_metadata.file_path").contains(f"/{table}/{version}/")
+        return rows.where(F.isnull(F.assert_true(is_current, f"{self.name} was replaced; start the stream again")))
 
     def append(self, rows: DataFrame, label: str = "append") -> DataFrame:
         """Add ``rows``, as a batch whose name starts with ``label``, and return them as stored."""
@@ -109,10 +138,32 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its whole content, and return that."""
-        self._write(rows).move_to(self._version_folder(self.version + 1))
+        version = self.version + 1
+        self._write(rows).move_to(self._version_folder(version))
+        self._own_versions.add(version)
+        if version > 1:
+            (self._version_folder(version - 1) / _REPLACED).make_folder()
         self.register()
         return self.read()
 
+    def replaced_versions(self) -> dict[str, datetime]:
+        """The folders of the earlier versions, each with a time by which it had been replaced."""
+        folders = [self._folder / name for name in self._folder.names("v[0-9]*")[:-1]]
+        marks = (mark if (mark := folder / _REPLACED).exists() else self._folder for folder in folders)
+        return {folder.uri: mark.modified() for folder, mark in zip(folders, marks)}
+
+    def unpublished_folders(self) -> list[str]:
+        """What running jobs are writing, and what jobs that died have left."""
+        parents = (self._folder / name for name in ("writing", "prepared"))
+        return [(parent / name).uri for parent in parents for name in parent.names()]
+
+    def discard_own_replaced_versions(self) -> None:
+        """Remove the earlier versions that this very object created. Those that it found are never touched."""
+        for version in self._own_versions - {self.version}:
+            folder = self._version_folder(version)
+            folder.file_system.delete(folder.hadoop_path, True)
+            self._own_versions.remove(version)
+
     def register(self) -> None:
         """Make the catalog's entry point at the current version. No file is touched."""
         fields = self._fields or [Field(column.name, column.dataType) for column in self.schema]
@@ -138,7 +189,10 @@ class Table:
         else:
             self._schema = rows.schema
         folder = self._folder / "writing" / uuid4().hex
-        rows.write.parquet(folder.uri)
+        if self._partition:
+            # The files keep every column, so that readers need not know of the partitions.
+            rows = rows.withColumn(_PARTITION, F.expr(self._partition).cast("string"))
+        rows.write.parquet(folder.uri, partitionBy=_PARTITION if self._partition else None)
         return folder
 
 
@@ -169,10 +223,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._changes.exists()
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts don't change the result."""
-        stored, upserts = self._changes.read(), self._changes.batches("upsert")
-        if not upserts:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or at least those in some ``partitions``. Later upserts don't change the result."""
+        stored = self._changes.read() if partitions is None else self._changes.read_partitions(partitions)
+        if not (upserts := self._changes.batches("upsert")):
             return stored.drop("_upsert", "_deleted")
         # Read by themselves, the upserts are seen to be small, and the base rows need no shuffle.
         overlay = self._overlay_sql("{stored}", "{changes}")

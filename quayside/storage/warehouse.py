@@ -31,6 +31,8 @@ _STAGING_FIELDS = {
     schema.HISTORY_TABLE: schema.HISTORY_FIELDS,
 }
 
+_STAGING_PARTITIONS = {schema.HISTORY_TABLE: "table_name"}
+
 
 class Warehouse:
     """The tables under ``root``. All state lives there, so any later session can carry on from it.
@@ -46,11 +48,12 @@ class Warehouse:
         self._layers: set[str] = set()
         self._created: set[str] = set()
         self._staging_tables = {
-            name: self.table(STAGING, name, fields) for name, fields in _STAGING_FIELDS.items()
+            name: self.table(STAGING, name, fields, _STAGING_PARTITIONS.get(name))
+            for name, fields in _STAGING_FIELDS.items()
         }
 
     def set_up(self, replace: Iterable[Entity] = ()) -> Warehouse:
-        """Create the layers and staging tables that are absent, leaving all others as they are.
+        """Create the layers, staging tables and control view that are absent, leaving all others as they are.
 
         The tables of the entities in ``replace`` are emptied and their copy history is forgotten,
         so that the next load takes all their files again.
@@ -59,6 +62,7 @@ class Warehouse:
             self.layer(layer)
         for name in _STAGING_FIELDS:
             self.staging_table(name)
+        self.create_control_view()
         if names := [entity.table for entity in replace]:
             self.finish_interrupted_loads()
             for table in map(self.staging_table, names):
@@ -66,12 +70,23 @@ class Warehouse:
             self.history.replace(self.history.read().where(~F.col("table_name").isin(names)))
         return self
 
+    def create_control_view(self) -> Warehouse:
+        """Publish each table's last load, as a live view over the log. ``set_up`` includes this."""
+        if schema.LAST_LOAD_VIEW not in self._created:
+            query = schema.LAST_LOAD_SQL.format(log=self.log.name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.layer(STAGING)}.{schema.LAST_LOAD_VIEW} AS {query}")
+            self._created.add(schema.LAST_LOAD_VIEW)
+        return self
+
+    def control_view(self) -> DataFrame:
+        return self.spark.table(f"{self.layer(STAGING)}.{schema.LAST_LOAD_VIEW}")
+
     def attach(self) -> Warehouse:
         """Put every stored table into the catalog, for SQL in a session that has no lasting metastore."""
         self.set_up()
-        for layer in _LAYER_COMMENTS:
-            names = (name for name in (self.root / layer).names() if name not in _STAGING_FIELDS)
-            for table in filter(Table.exists, (self.table(layer, name) for name in names)):
+        registered = {table.name for table in self._staging_tables.values()}
+        for table in self.stored_tables():
+            if table.name not in registered:
                 table.register()
                 if keyed := KeyedTable.stored_in(table):
                     keyed.register_view()
@@ -88,11 +103,16 @@ class Warehouse:
             self._layers.add(layer)
         return name
 
-    def table(self, layer: str, name: str, fields: Sequence[Field] = ()) -> Table:
-        return Table(self.spark, f"{self.layer(layer)}.{name}", self.root / layer / name, fields)
+    def table(self, layer: str, name: str, fields: Sequence[Field] = (), partition: str | None = None) -> Table:
+        return Table(self.spark, f"{self.layer(layer)}.{name}", self.root / layer / name, fields, partition)
+
+    def keyed_table(self, layer: str, name: str, keys: Sequence[str], partition: str | None = None) -> KeyedTable:
+        return KeyedTable(self.table(layer, name + KeyedTable.SUFFIX, partition=partition), keys)
 
-    def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.table(layer, name + KeyedTable.SUFFIX), keys)
+    def stored_tables(self) -> list[Table]:
+        """Every table that has a folder in one of the layers."""
+        tables = (self.table(layer, name) for layer in _LAYER_COMMENTS for name in (self.root / layer).names())
+        return [table for table in tables if table.exists()]
 
     def staging_table(self, name: str) -> Table:
         """One of the staging layer's own tables, created if it is absent."""
@@ -112,6 +132,10 @@ class Warehouse:
         """One row for each attempt to load a file."""
         return self.staging_table(schema.HISTORY_TABLE)
 
+    def attempts(self, entities: Iterable[Entity]) -> DataFrame:
+        """The history of some entities, read without opening that of the others."""
+        return self.history.read_partitions([entity.table for entity in entities])
+
     @property
     def log(self) -> Table:
         """One row for each attempt made by a recurring run."""

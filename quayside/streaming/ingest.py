@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import Clock, utc_now
 from quayside.loading.loader import Loader
-from quayside.loading.pending import files_of
 from quayside.loading.validation import OnError
 from quayside.sources.landing import LandingArea
 from quayside.storage.warehouse import Warehouse
-from quayside.streaming.runner import LOAD_INTERVAL, batch_label, start
+from quayside.streaming.runner import LOAD_INTERVAL, start
 
 
 def start_ingest(
@@ -19,17 +18,15 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep loading and logging the files of all seven tables. A bad file holds up no other.
 
-    The stream carries file names, and each batch of them goes through the same loader as a scheduled
-    run. It notices a name once: files that are overwritten in place need ``load_all``.
+    Each version of a file is tried once, so a name that is uploaded again loads again, and a failed file
+    waits for its repair. Spark's file source would notice a name only once, and an empty file never.
+    So each batch compares a new listing with the copy history, which is the stream's real progress and
+    makes a repeated batch harmless.
     """
-    loader = Loader(warehouse.set_up(), landing, OnError.SKIP_FILE, clock, logged=True)
+    loader = Loader(warehouse.set_up(), landing, OnError.SKIP_FILE, clock, logged=True, retry=False)
 
-    def load_batch(files: DataFrame, batch_id: int) -> None:
-        label = batch_label(warehouse.spark, batch_id)
-        warehouse.finish_interrupted_loads()
-        # Spark repeats a batch whose end it did not see, although the batch may have been recorded.
-        if not warehouse.history.batches(label) and (load := loader.prepare(files_of(files), label)):
-            warehouse.finish_load(load)
+    def load_new_versions(_tick: DataFrame, _batch_id: int) -> None:
+        loader.copy_into()
 
-    writer = landing.arriving_files().writeStream.foreachBatch(load_batch)
-    return start(writer, warehouse, "ingest", every)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return start(ticks.writeStream.foreachBatch(load_new_versions), warehouse, "ingest", every)

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.monitoring.control import LAST_LOAD_COLUMNS
 from quayside.monitoring.health import HAS_FAILED
 from quayside.operators.versions import current_rows
-from quayside.schema import LOG_TABLE, ORDER_ITEMS, ORDERS
+from quayside.schema import LAST_LOAD_COLUMNS, LOG_TABLE, ORDER_ITEMS, ORDERS
 from quayside.storage.warehouse import CORE, STAGING
 from quayside.streaming.runner import LOAD_INTERVAL
 from quayside.streaming.sinks import DistinctFeed, LiveAggregate
@@ -75,7 +74,7 @@ def order_arrivals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 LAST_LOAD = LiveAggregate(
-    STAGING, "live_last_load", last_load, (LOG_TABLE,), keys=("table_name",), state_partitions=_LOG_STATE_PARTITIONS
+    STAGING, "live_last_load", last_load, (LOG_TABLE,), keys=("table_name",), max_partitions=_LOG_STATE_PARTITIONS
 )
 FAILURE_ALERTS = LiveAggregate(
     STAGING,
@@ -83,7 +82,7 @@ FAILURE_ALERTS = LiveAggregate(
     failure_alerts,
     (LOG_TABLE,),
     keys=("table_name", "window_start"),
-    state_partitions=_LOG_STATE_PARTITIONS,
+    max_partitions=_LOG_STATE_PARTITIONS,
 )
 CURRENT_ORDERS = LiveAggregate(CORE, "live_orders", current_orders, (ORDERS.table,), keys=("order_id",))
 ITEMS_AWAITING_ORDER = LiveAggregate(

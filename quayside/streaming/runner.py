@@ -23,6 +23,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# How many partitions a stream's state has unless it is told. Allow one for every few million keys to come.
+STATE_PARTITIONS = 200
+
 _starting = Lock()
 
 
@@ -41,16 +44,13 @@ def batch_label(spark: SparkSession, batch_id: int) -> str:
 
 
 @contextmanager
-def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Settings for a stateful stream, which copies them as it starts within the block.
 
-    Every partition of the state is opened and saved in every batch, and their number never changes
-    again. Without ``partitions`` it is the session's own choice, or else one per core.
+    Every partition of the state is opened and saved in every batch, and their number is fixed for good
+    by the stream's first start. So it never depends on the session or on the size of the cluster.
     """
-    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
     with _starting:
-        chosen = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        if partitions:
-            chosen[SHUFFLE_PARTITIONS] = partitions
-        with overriding(spark, chosen):
+        chosen = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        with overriding(spark, {**chosen, SHUFFLE_PARTITIONS: partitions}):
             yield

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.joins import narrowed_to
 from quayside.schema import Entity
-from quayside.storage.scratch import pin_scope
 from quayside.storage.tables import KeyedTable, Table
 from quayside.storage.warehouse import Warehouse
-from quayside.streaming.runner import LOAD_INTERVAL, start, state_settings
+from quayside.streaming.runner import LOAD_INTERVAL, STATE_PARTITIONS, batch_label, start, state_settings
 
 
 @dataclass(frozen=True)
@@ -22,6 +20,7 @@ class LiveAggregate:
     """A stateful ``aggregate`` of the staging tables in ``sources``, whose updates are upserted by ``keys``.
 
     Only rows for which the SQL condition ``shown`` holds are kept in the table, so a row can also leave.
+    ``max_partitions`` is for a state that is known to stay small.
     """
 
     layer: str
@@ -30,13 +29,15 @@ class LiveAggregate:
     sources: tuple[str, ...]
     keys: tuple[str, ...]
     shown: str = "true"
-    state_partitions: int | None = None
+    max_partitions: int | None = None
 
     def table(self, warehouse: Warehouse) -> KeyedTable:
         return warehouse.keyed_table(self.layer, self.name, self.keys)
 
-    def start(self, warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:
-        """Start or resume the stream. It starts over if a source has been purged or reset since."""
+    def start(
+        self, warehouse: Warehouse, every: str | None = LOAD_INTERVAL, state_partitions: int = STATE_PARTITIONS
+    ) -> StreamingQuery:
+        """Start or resume the stream. It fails when a source is rewritten, and the next start begins afresh."""
         table, sources = self.table(warehouse), [warehouse.staging_table(name) for name in self.sources]
 
         def store(updates: DataFrame, batch_id: int) -> None:
@@ -46,17 +47,16 @@ class LiveAggregate:
                 table.upsert(updates, delete=F.expr(f"({self.shown}) IS NOT TRUE"))
 
         updates = self.aggregate(*(source.stream() for source in sources))
-        name = "-".join([self.name, *(str(source.version) for source in sources)])
-        with state_settings(warehouse.spark, self.state_partitions):
-            return start(updates.writeStream.outputMode("update").foreachBatch(store), warehouse, name, every)
+        writer = updates.writeStream.outputMode("update").foreachBatch(store)
+        with state_settings(warehouse.spark, min(state_partitions, self.max_partitions or state_partitions)):
+            return start(writer, warehouse, _stream_name(self.name, *sources), every)
 
 
 @dataclass(frozen=True)
 class DistinctFeed:
     """Each staged record of ``entity``, appended to a table the first time it is seen.
 
-    The table itself is the memory of what was seen. A state store would hold a second copy of it, and
-    would send all copies of a record to one task.
+    What was seen is in the stream's state, so a batch costs one lookup per record and never reads the table.
     """
 
     layer: str
@@ -66,25 +66,27 @@ class DistinctFeed:
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(self.layer, self.name, self.entity.fields)
 
-    def start(self, warehouse: Warehouse, every: str | None = LOAD_INTERVAL) -> StreamingQuery:
-        """Start or resume the stream."""
-        table = self.table(warehouse).create()
+    def start(
+        self, warehouse: Warehouse, every: str | None = LOAD_INTERVAL, state_partitions: int = STATE_PARTITIONS
+    ) -> StreamingQuery:
+        """Start or resume the stream. It fails when its source is rewritten, and the next start begins afresh."""
+        table, source = self.table(warehouse).create(), warehouse.staging(self.entity)
 
-        def store(records: DataFrame, _batch_id: int) -> None:
-            with pin_scope(warehouse.spark):
-                table.append(unseen(records, narrowed_to(table.read(), records, self.entity.key)))
+        def store(records: DataFrame, batch_id: int) -> None:
+            label = batch_label(warehouse.spark, batch_id)
+            if batch_id == 0:
+                table.replace(records)
+            elif not table.batches(label):
+                table.append(records, label)
+            else:
+                # The rows of a repeated batch are stored already, but the state still has to see them.
+                records.write.format("noop").mode("append").save()
 
-        records = warehouse.staging(self.entity).stream().select(self.entity.columns)
-        return start(records.writeStream.foreachBatch(store), warehouse, self.name, every)
+        writer = source.stream().select(self.entity.columns).dropDuplicates().writeStream.foreachBatch(store)
+        with state_settings(warehouse.spark, state_partitions):
+            return start(writer, warehouse, _stream_name(self.name, source), every)
 
 
-def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``records`` that are not among those ``seen``, with null equal to null, in one shuffle."""
-    return (
-        records.withColumn("_seen", F.lit(False))
-        .unionByName(seen.withColumn("_seen", F.lit(True)))
-        .groupBy(*records.columns)
-        .agg(F.bool_or("_seen").alias("_seen"))
-        .where("NOT _seen")
-        .drop("_seen")
-    )
+def _stream_name(name: str, *sources: Table) -> str:
+    """A stream keeps its progress for as long as its sources keep their versions."""
+    return "-".join([name, *(str(source.version) for source in sources)])

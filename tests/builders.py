@@ -6,13 +6,13 @@ import gzip
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.operators import cooccurrence, sequences, skew
@@ -23,6 +23,9 @@ from quayside.storage.locations import Location
 
 EARLIER, NOON, LATER = (datetime(2025, 3, 1, hour) for hour in (11, 12, 13))
 
+# Joins of everything with everything, and Python called row by row.
+UNSCALABLE_STEPS = ("Cartesian", "NestedLoop", "BatchEvalPython")
+
 
 class Sender:
     """Drops files into a landing folder."""
@@ -39,7 +42,7 @@ class Sender:
         path = self.folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
-        os.utime(path, (modified.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+        os.utime(path, ns=(1000 * ((modified - datetime(1970, 1, 1)) // timedelta(microseconds=1)),) * 2)
 
 
 def arrow_table(fields: Sequence[Field], rows: Iterable[Mapping]) -> pa.Table:
@@ -71,6 +74,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scales(rows: DataFrame, banned: Sequence[str] = UNSCALABLE_STEPS) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in banned if step in plan], plan
+
+
+@contextmanager
+def inspecting_writes(banned: Sequence[str] = UNSCALABLE_STEPS) -> Iterator[None]:
+    """``assert_scales`` for every plan that is pinned or stored within the block."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scales(writer._df, banned)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
 @contextmanager
 def stopped_after(renames: int) -> Iterator[None]:
     """Stop the job in the block as a crash would, once it has committed this many steps."""
@@ -97,5 +119,7 @@ def as_on_large_data(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "PROBED_SHARE", 1.0)
         patch.setattr(sequences, "SMALL_GROUP_ROWS", 0)
         patch.setattr(landing, "SMALL_FILE_BYTES", 0)
+        patch.setattr(landing, "BLOCK_LINES", 7)
+        patch.setattr(landing, "FILES_PER_ROUND", 40)
         patch.setattr(cooccurrence, "TILE_ITEMS", 4)
         yield

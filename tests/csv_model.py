@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -62,6 +63,21 @@ def parse(line: str, entity: Entity, csv_format: CsvFormat) -> tuple[list, list[
     return values, faults
 
 
+def records_in(name: str, content: bytes) -> list[str] | None:
+    """The lines of a file that are records, or None if it cannot be decompressed."""
+    rest, content = (content, b"") if name.endswith(".gz") else (b"", content)
+    while rest:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        try:
+            content, rest = content + member.decompress(rest), member.unused_data
+        except zlib.error:
+            return None
+        if not member.eof:
+            return None
+    lines = (line.removesuffix("\r") for line in content.decode(errors="replace").split("\n")[1:])
+    return [line for line in lines if line.strip(" ")]
+
+
 def _number(text: str, field: Field) -> int | Decimal:
     parts = (text[1:] if text.startswith(("+", "-")) else text).split(".")
     if len(parts) > 2 or not all(part.isascii() and part.isdigit() for part in parts):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -26,7 +27,7 @@ BAD_NUMBERS = ["12,50", "abc", " 1", "1 ", "1e3", ".5", "5.", "-", "NaN", "0x1F"
 
 FOLDERS = ["", "plain/", "two words/", "deep/er/", "a+b%20c/", "ação #1?/", "[x]{y,z}*/", "_hid/.den/", "k=v/", "t:1/"]
 FOLDERS += ["deep/", " back\\slash's /", "100%2E/"]
-SUFFIXES = ["", ".gz", ".0001", ".0003.gz", " (1)", ".GZ", ".bz2"]
+SUFFIXES = ["", ".gz", ".0001", ".0003.gz", " (1)", ".GZ", ".bz2", ".3fa91c07-00002", ".12345678901"]
 
 _CODES = {
     "status": rules.ORDER_STATUSES,
@@ -91,6 +92,7 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> None:
         schema.LOG_TABLE: odd.log(),
         "documents": odd.documents(),
         **{entity.table: odd.staged(entity) for entity in ENTITIES},
+        schema.UPLOAD_TABLE: odd.uploads(),
     }
     for name, fields in _layouts().items():
         rows = list(tables[name])
@@ -105,6 +107,7 @@ def _layouts() -> dict[str, tuple[Field, ...]]:
         schema.LOG_TABLE: schema.LOG_FIELDS,
         "documents": DOCUMENT_FIELDS,
         **{entity.table: entity.staged_fields for entity in ENTITIES},
+        schema.UPLOAD_TABLE: schema.UPLOAD_FIELDS,
     }
 
 
@@ -112,7 +115,7 @@ class _OddRows:
     def __init__(self, random: Random):
         self.random = random
         self.files = {
-            folder + entity.file_prefix + suffix: (entity, self.time().replace(microsecond=0))
+            folder + entity.file_prefix + suffix: (entity, self.time())
             for folder in FOLDERS
             for entity in random.sample(ENTITIES, 4)
             for suffix in random.sample(SUFFIXES, random.choice([1, 1, 2]))
@@ -172,9 +175,22 @@ class _OddRows:
             line_end, line_no = random.choice(["", "\r"]), random.choice([-5, 0, 2**40])
             for age, text in enumerate([header, *texts]):
                 line_no += random.choice([1, 1, 1000])
-                time = modified.replace(microsecond=0) - timedelta(seconds=age)
+                time = modified - timedelta(seconds=age)
                 yield {"file_name": name, "line_no": line_no, "line_text": text + line_end, "modified_at": time}
 
+    def uploads(self) -> Iterator[dict]:
+        random = self.random
+        for name, (entity, modified) in list(self.files.items())[::2]:
+            for step in random.sample([0, 1, 10**13], random.choice([1, 1, 2])):
+                fault_chance = random.choice([0, 0, 0, 0.05])
+                lines = ["header", *(odd_line(random, entity, fault_chance) for _ in range(random.choice([0, 3, 12])))]
+                content = "\r\n".join(lines).encode() + random.choice([b"", b"\n", b"\n", b"\n1,\xe9\r\n"])
+                content = random.choice([content] * 8 + [b""])
+                if name.endswith(".gz"):
+                    zipped = gzip.compress(content[:9]) + gzip.compress(content[9:])
+                    content = random.choice([zipped] * 5 + [zipped[:-3], zipped + b"\0", content, b""])
+                yield {"file_name": name, "modified_at": modified + timedelta(microseconds=step), "content": content}
+
     def history(self) -> Iterator[dict]:
         random = self.random
         for name in random.choices(list(self.files)[::2], k=120):
@@ -183,7 +199,7 @@ class _OddRows:
                 "file_name": name,
                 "table_name": random.choice([entity.table] * 8 + [entity.table.upper()]),
                 "stage_location": random.choice([None, "", "plain"]),
-                "file_modified": random.choice([modified, modified - timedelta(seconds=1), None]),
+                "file_modified": random.choice([modified, modified - timedelta(microseconds=1), None]),
                 "load_time": self.time(),
                 "status": random.choice([schema.LOADED, schema.FAILED, "loaded", None]),
                 "row_count": random.choice([None, 0, 1, 2]),

@@ -75,7 +75,7 @@ def test_plans_run_on_a_snapshot_of_the_warehouse(spark, run, folder):
 def test_an_export_can_be_ingested_by_another_warehouse(spark, run, folder):
     run("export", folder / "export", "--only", "orders")
     elsewhere = ["--warehouse", folder / "other", "--landing", folder / "export", "--prefix", "cli_other_"]
-    run(*elsewhere, "watch", "--drain", "--live-tables")
+    run(*elsewhere, "watch", "--drain", "--live-tables", "--state-partitions", 2)
     assert spark.table("cli_other_dw_core.live_orders").count() == 60
 
 
@@ -87,7 +87,7 @@ def test_a_rejected_load_sets_the_exit_status(warehouse, sender, capsys):
     assert main([*places, "copy", "--on-error", "quarantine"]) == 0
 
 
-def test_upkeep_commands_change_what_they_should(warehouse, sender):
+def test_upkeep_commands_change_what_they_should(warehouse, sender, capsys):
     places = ["--warehouse", warehouse.root.uri, "--landing", str(sender.folder), "--prefix", warehouse.prefix]
     for record, modified in (("1", NOON), ("2", LATER)):
         sender.send("customers.csv", record, modified=modified)
@@ -95,6 +95,8 @@ def test_upkeep_commands_change_what_they_should(warehouse, sender):
     for command in (["purge", "customers"], ["compact"]):
         main([*places, *command])
     assert rows_of(warehouse.staged(CUSTOMERS), "customer_id") == [(2,)]
+    assert main([*places, "erase-inactive", "2100-01-01"]) == main([*places, "expired", "--days", "0"]) == 0
+    assert capsys.readouterr().out.count("stg_customers/v000001\n") == 2
     main([*places, "roll-back", "2000-01-01"])
     assert warehouse.staged(CUSTOMERS).isEmpty()
 

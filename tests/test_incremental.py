@@ -12,10 +12,11 @@ import pytest
 
 from quayside.core.customers import CustomerDimension
 from quayside.core.order_merge import OrderFact
+from quayside.marts import daily_sales
 from quayside.marts.daily_sales import DailySales
 from quayside.schema import CUSTOMERS, ORDERS, REGIONS
 from quayside.storage.warehouse import CORE, MARTS
-from tests.builders import EARLIER, LATER, NOON, rows_of, staged, stopped_after
+from tests.builders import EARLIER, LATER, NOON, physical_plan, rows_of, staged, stopped_after
 
 
 def test_customer_keys_stay_while_everything_else_may_change(spark, warehouse):
@@ -45,10 +46,18 @@ def test_customer_keys_stay_while_everything_else_may_change(spark, warehouse):
     assert rows_of(dimension.read(), "customer_key", "city") == [(1, "a"), (2, "b"), (3, "c"), (4, "new")]
 
 
+def test_the_dimension_is_not_searched_for_renames_while_the_names_stay(spark, warehouse, monkeypatch):
+    dimension, regions = CustomerDimension(warehouse), staged(spark, REGIONS, [{"region_id": 1, "region_name": "Sul"}])
+    for key in (1, 2):
+        dimension.upsert(staged(spark, CUSTOMERS, [{"customer_id": key, "region_id": 1}]), regions)
+        monkeypatch.setattr("quayside.core.customers._in_renamed_regions", None)
+    assert rows_of(dimension.read(), "customer_id", "region_name") == [(1, "Sul"), (2, "Sul")]
+
+
 def test_a_merge_takes_only_newer_records_of_clean_folders(spark, warehouse, sender, landing):
     fact = OrderFact(warehouse)
     fact.rebuild(staged(spark, ORDERS, [{"order_id": key, "customer_id": 9} for key in (1, 2, 3, 4)]))
-    sender.send("newer/orders.csv", "1,7", "1,", "2,9", ",7", modified=LATER)
+    sender.send("newer/orders.csv", "1,7", "1,", "2,9", ",7", modified=NOON + timedelta(microseconds=1))
     sender.send("as_old/orders.csv", "3,7", "5,7", modified=NOON)
     sender.send("bad/orders.csv", "4,7", "x", modified=LATER)
 
@@ -96,6 +105,16 @@ def test_a_refresh_rewrites_only_the_days_that_changed(warehouse, first_orders,
     assert totals_by_day(mart) == {1: 1, 2: 6, 3: 8, 4: 16}
 
 
+def test_a_refresh_reads_only_the_months_of_the_days_that_changed(spark, warehouse, first_orders, monkeypatch):
+    mart, totals, plans = DailySales(warehouse), daily_sales.daily_totals, []
+    mart.refresh(first_orders)
+    monkeypatch.setattr(daily_sales, "daily_totals", lambda rows: plans.append(physical_plan(rows)) or totals(rows))
+    in_may = staged(spark, ORDERS, [{"order_id": 9, "order_date": date(2025, 5, 20), "total_amount": 9}], LATER)
+    mart.refresh(first_orders.union(in_may))
+    assert "PartitionFilters: [isnotnull(partition_value" in plans[0] and "= 2025-05-01" in plans[0]
+    assert totals_by_day(mart) == {1: 1, 2: 6, 3: 8, 4: 16, 20: 9}
+
+
 @pytest.mark.parametrize("renames", [1, 2, 4])
 def test_a_refresh_that_stops_is_put_right_by_the_next(spark, warehouse, first_orders, all_orders, renames):
     DailySales(warehouse).refresh(first_orders)

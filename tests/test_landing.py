@@ -13,6 +13,8 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.errors import SparkRuntimeException
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside import CsvFormat, LandingArea
 from quayside.loading.validation import find_faults, raw_records
+from quayside.quality.deliveries import completeness
 from quayside.schema import ARCHIVE_FIELDS, ORDERS, PRODUCTS, REGIONS, text, whole
 from quayside.session import overriding
 from quayside.sources import task_files
@@ -40,7 +43,9 @@ def test_record_numbers_do_not_depend_on_how_files_are_split(spark, sender, land
 
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         found = rows_of(landing.text_fields(["first"]), "record_number", "first")
+        unnumbered = rows_of(landing.marked_lines().where("is_record"), "line_text")
     assert found == sorted([*enumerate(records, start=1)] * 2)
+    assert [line for (line,) in unnumbered] == sorted(records * 2)
 
 
 @pytest.mark.parametrize("others", [[], ["regions.csv", "regions.csv.gz"]])
@@ -118,11 +123,12 @@ def test_unpacking_leaves_files_alone_that_are_there_already(spark, sender, land
 
 
 @pytest.mark.parametrize("mounted", [True, False])
-def test_pack_undoes_unpack(spark, landing, monkeypatch, mounted):
+def test_pack_undoes_unpack(spark, sender, monkeypatch, mounted):
+    landing = LandingArea(spark, str(sender.folder), encoded_names=True)
     if not mounted:
         remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
         monkeypatch.setattr(task_files, "_resolve", lambda uri: (remote, uri.removeprefix("file:/")))
-    time = datetime(2025, 3, 1, 1, 2, 3, 456000)
+    time = datetime(2025, 3, 1, 1, 2, 3, 456789 if mounted else 456000)
     texts = ["id\r", "", "  ", '"x']
     lines = [(f"{folder}a.gz", place, line, time) for folder in FOLDERS for place, line in enumerate(texts, start=1)]
     unpack(frame(spark, ARCHIVE_FIELDS, lines), landing)
@@ -152,6 +158,28 @@ def test_multiline_text_comes_back_from_a_folder_with_an_odd_name(spark, tmp_pat
     assert rows_of(read_multiline(landing, "notes.csv", fields)) == [(1, 'a\r\n"b",\n')]
 
 
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from('\0",\r\n\\ #')), min_size=200, max_size=200))
+@example(['a,\0"b', '"\0', "\0"])
+def test_any_text_survives_an_export(spark, tmp_path_factory, notes):
+    landing, fields = LandingArea(spark, str(tmp_path_factory.mktemp("export"))), [whole("id"), text("note")]
+    rows = [(number, note) for number, note in enumerate(notes) if note not in landing.csv_format.null_tokens]
+    export_csv(frame(spark, fields, rows).coalesce(1), landing, "notes.csv")
+    assert rows_of(read_multiline(landing, "notes.csv", fields)) == rows
+
+
+def test_a_lost_part_of_an_export_is_missed_although_another_export_has_its_number(spark, sender, landing):
+    for _ in range(2):
+        export_csv(spark.range(3, numPartitions=3), landing, "orders.csv")
+    min(sender.folder.glob("orders.csv.*-00002")).unlink()
+    sender.send("regions.csv.12345678901")
+    sender.send(f"products.csv.{'9' * 50}")
+    assert rows_of(completeness(landing.files()).where("files > 0"), "table_name", "missing_parts", "verdict") == [
+        ("stg_orders", 1, "has_gaps"),
+        ("stg_products", None, "has_gaps"),
+        ("stg_regions", 12345678900, "has_gaps"),
+    ]
+
+
 def test_a_multiline_read_fails_on_a_bad_number(sender, landing):
     sender.send("notes.csv", '"12,50",text')
     with pytest.raises(SparkRuntimeException, match="id is not a valid bigint"):

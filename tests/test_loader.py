@@ -6,7 +6,7 @@ The files, bad ones included, are made up for the tests.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -16,12 +16,12 @@ from quayside import LandingArea, Loader, LoadError, OnError, OverlappingLoadErr
 from quayside.loading.load_log import log_attempts_since
 from quayside.loading.loader import raise_if_failed
 from quayside.loading.pending import file_states
-from quayside.monitoring.control import last_run, publish_last_load_view
+from quayside.monitoring.control import last_run
 from quayside.plans import loads, monitoring, sql
 from quayside.schema import ENTITIES, LOG_FIELDS, ORDER_ITEMS, ORDERS, REGIONS
 from quayside.session import overriding
 from quayside.storage.scratch import shared_folder
-from tests.builders import LATER, NOON, frame, rows_of, stopped_after
+from tests.builders import LATER, NOON, frame, physical_plan, rows_of, stopped_after
 from tests.comparison import assert_matches_sql
 
 
@@ -91,6 +91,68 @@ def test_only_new_overwritten_and_failed_files_are_loaded(warehouse, sender, lan
     assert ids(warehouse, ORDERS) == [1, 2, 2, 3, 4, 5]
 
 
+def test_each_bad_file_of_a_load_shows_its_own_first_error(warehouse, sender, landing):
+    sender.send("orders.csv.1", "1")
+    sender.send("orders.csv.2", "2", "3,x", "y")
+    sender.send("orders.csv.3", '"4', "5,1,never")
+    assert rows_of(Loader(warehouse, landing).copy_into(), "file_name", "first_error_message") == [
+        ("orders.csv.1", "bad number in orders.csv.2, record 2, column customer_id"),
+        ("orders.csv.2", "bad number in orders.csv.2, record 2, column customer_id"),
+        ("orders.csv.3", "bad quoting in orders.csv.3, record 1"),
+    ]
+
+
+def test_a_file_overwritten_within_a_millisecond_loads_again(warehouse, sender, landing):
+    for order_id, micros in ((1, 100), (2, 900)):
+        sender.send("orders.csv", str(order_id), modified=NOON + timedelta(microseconds=micros))
+        assert rows_of(file_states(landing.files(), warehouse.history.read()), "pending") == [(True,)]
+        load_all(warehouse, landing)
+    assert rows_of(file_states(landing.files(), warehouse.history.read()), "pending") == [(False,)]
+    assert ids(warehouse, ORDERS) == [1, 2]
+
+
+def test_a_file_overwritten_during_a_load_is_left_to_the_next(warehouse, sender, landing, monkeypatch):
+    sender.send("orders.csv", "1")
+    read_lines = LandingArea.lines
+
+    def overwrite_and_read(*given):
+        sender.send("orders.csv", "2", modified=LATER)
+        return read_lines(*given)
+
+    monkeypatch.setattr(LandingArea, "lines", overwrite_and_read)
+    assert [Loader(warehouse, landing).copy_into().count() for _ in range(2)] == [0, 1]
+    assert ids(warehouse, ORDERS) == [2]
+
+
+@pytest.mark.parametrize("name", ["orders.csv", "orders.csv.gz"])
+def test_an_empty_file_is_recorded_once(warehouse, sender, landing, name):
+    sender.send_bytes(name, b"")
+    for _ in range(2):
+        load_all(warehouse, landing)
+    assert rows_of(warehouse.log.read(), "file_name", "status", "rows_parsed") == [(name, "LOADED", 0)]
+    assert len(warehouse.history.batches("load")) == 1
+
+
+def test_lineage_keeps_a_name_that_only_looks_encoded(warehouse, sender, landing):
+    sender.send("x%3Ay/orders.csv", "1")
+    load_all(warehouse, landing)
+    assert rows_of(warehouse.staged(ORDERS), "stg_file_name") == [("x%3Ay/orders.csv",)]
+
+
+def test_a_load_that_takes_several_rounds_is_judged_as_one(warehouse, landing, one_bad_record, monkeypatch):
+    monkeypatch.setattr("quayside.sources.landing.FILES_PER_ROUND", 1)
+    assert Loader(warehouse, landing).copy_into().count() == 5
+    assert [ids(warehouse, entity) for entity in (REGIONS, ORDERS, ORDER_ITEMS)] == [[1], [5], [1]]
+
+
+def test_the_history_of_one_table_is_read_without_the_others(warehouse, landing, one_bad_record):
+    for _ in range(2):
+        Loader(warehouse, landing).copy_into()
+    attempts = warehouse.attempts([ORDERS])
+    assert rows_of(attempts) == rows_of(warehouse.history.read().where("table_name = 'stg_orders'"))
+    assert "PartitionFilters: [isnotnull(partition_value" in physical_plan(attempts)
+
+
 def truncate(path):
     """Cut a file short, as an interrupted upload would, without changing its time."""
     sent = path.stat()
@@ -128,7 +190,7 @@ def test_the_first_load_can_be_repeated_and_is_not_logged(warehouse, landing, on
     counts |= {"stg_regions": 1, "stg_orders": 1, "stg_order_items": 1}
     for _ in range(2):
         assert dict(first_load(warehouse, landing).collect()) == counts
-    assert warehouse.log.read().isEmpty()
+    assert warehouse.log.read().isEmpty() and warehouse.control_view().isEmpty()
     assert len(warehouse.spark.catalog.listDatabases(f"{warehouse.prefix}*")) == 3
 
 
@@ -167,14 +229,14 @@ def test_a_run_that_stops_at_any_step_loses_and_doubles_nothing(warehouse, sende
 
 def test_a_run_that_is_overtaken_by_another_gives_way(warehouse, sender, landing, monkeypatch):
     sender.send("orders.csv", "1")
-    scan = LandingArea.scan
+    read_lines = LandingArea.lines
 
-    def scan_after_another_run(*given):
+    def read_after_another_run(*given):
         monkeypatch.undo()
         load_all(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix), landing)
-        return scan(*given)
+        return read_lines(*given)
 
-    monkeypatch.setattr(LandingArea, "scan", scan_after_another_run)
+    monkeypatch.setattr(LandingArea, "lines", read_after_another_run)
     with pytest.raises(OverlappingLoadError):
         load_all(warehouse, landing)
     load_all(warehouse, landing)
@@ -219,7 +281,7 @@ def test_the_control_view_is_live_and_hides_a_late_failure(spark, warehouse):
         warehouse.log.append(frame(spark, LOG_FIELDS, [(log_id, table, "", rows, rows, status, None, time, time)]))
 
     log(1, "stg_regions", 5, "LOADED", 9)
-    assert publish_last_load_view(warehouse).count() == 1
+    assert warehouse.set_up().control_view().count() == 1
     log(2, "stg_orders", 150, "LOADED", 10)
     log(3, "stg_orders", 0, "FAILED", 11)
 

@@ -1,7 +1,8 @@
 """Every plan on three snapshots, against its SQL statement if it has one.
 
 The odd snapshot runs the way very large data would, and far from UTC. Plans without a statement are
-only run here; their results are checked in the tests of their modules.
+only run here; their results are checked in the tests of their modules. Every step that a plan
+pins or stores is also searched for operators that would not scale.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pytest
 from quayside.plans import sql
 from quayside.plans.catalog import PLANS
 from quayside.session import overriding
-from tests.builders import as_on_large_data, physical_plan
+from tests.builders import as_on_large_data, assert_scales, inspecting_writes
 from tests.comparison import assert_matches_sql
 from tests.odd_data import write_empty_snapshot, write_odd_snapshot
 
@@ -27,7 +28,7 @@ def outcomes(request, spark, data_dir, tmp_path_factory) -> dict[str, Future]:
 
     def check(name: str) -> None:
         result = PLANS[name](spark, str(folder))
-        assert not any(step in physical_plan(result) for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+        assert_scales(result)
         if name in sql.stated_plans():
             assert_matches_sql(result, sql.statement(name), str(folder))
         else:
@@ -40,6 +41,7 @@ def outcomes(request, spark, data_dir, tmp_path_factory) -> dict[str, Future]:
             write_odd_snapshot(folder)
             stack.enter_context(as_on_large_data(spark))
             stack.enter_context(overriding(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}))
+        stack.enter_context(inspecting_writes())
         pool = stack.enter_context(ThreadPoolExecutor(6))
         return {each["name"]: pool.submit(check, each["name"]) for each in chosen if each["outcomes"] == request.param}
 

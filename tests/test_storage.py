@@ -18,7 +18,7 @@ from quayside.schema import ORDERS, REGIONS, text, whole
 from quayside.session import concurrently
 from quayside.storage.scratch import pin, pin_scope, shared_folder
 from quayside.storage.warehouse import CORE
-from tests.builders import LATER, NOON, frame, rows_of, staged
+from tests.builders import LATER, NOON, frame, inspecting_writes, rows_of, staged
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -127,6 +127,13 @@ def test_pins_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert outside.count() == 1
 
 
+def test_a_cross_join_cannot_hide_behind_a_stored_result(spark, warehouse):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    for store in (pin, warehouse.table(CORE, "pairs").replace):
+        with inspecting_writes(), pytest.raises(AssertionError, match="NestedLoop"):
+            store(pairs)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from time import sleep
 from urllib.parse import urlparse
 
 import pytest
@@ -20,10 +21,18 @@ from tests.builders import LATER, NOON, frame, rows_of, staged
 
 
 def drained(live, warehouse):
-    live.start(warehouse, every=None).awaitTermination()
+    live.start(warehouse, every=None, state_partitions=2).awaitTermination()
     return live.table(warehouse).read()
 
 
+def wait_until(condition, seconds=120):
+    for _ in range(10 * seconds):
+        if condition():
+            return
+        sleep(0.1)
+    raise TimeoutError
+
+
 def forget_last_commit(warehouse):
     """Leave the checkpoint as a crash would between a batch's writes and Spark's note of them."""
     (commits,) = Path(urlparse(warehouse.root.uri).path).glob("streams/*/commits")
@@ -56,13 +65,30 @@ def test_a_running_ingest_takes_over_from_scheduled_runs(warehouse, sender, land
     load_all(warehouse, landing)
     stream = start_ingest(warehouse, landing, every="100 milliseconds")
     try:
-        stream.processAllAvailable()
-        sender.send("_upload", "2")
-        (sender.folder / "_upload").rename(sender.folder / "orders.csv")
-        stream.processAllAvailable()
+        for loads, (record, modified) in enumerate([("bad", NOON), ("2", NOON + timedelta(microseconds=1))], start=2):
+            sender.send("_upload", record, modified=modified)
+            (sender.folder / "_upload").rename(sender.folder / "orders.csv")
+            wait_until(lambda loads=loads: len(warehouse.history.batches("load")) == loads)
     finally:
         stream.stop()
     assert rows_of(warehouse.staged(ORDERS), "order_id") == [(1,), (2,)]
+    assert rows_of(warehouse.log.read(), "status") == [("FAILED",), ("LOADED",), ("LOADED",)]
+
+
+def test_a_running_live_table_fails_when_its_source_is_rewritten(spark, warehouse):
+    orders = warehouse.staging(ORDERS)
+    orders.append(staged(spark, ORDERS, [{"order_id": 1}]))
+    stream = CURRENT_ORDERS.start(warehouse, every="100 milliseconds", state_partitions=3)
+    try:
+        stream.processAllAvailable()
+        assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+        compact(orders)
+        with pytest.raises(Exception, match="stg_orders was replaced"):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    orders.append(staged(spark, ORDERS, [{"order_id": 2}]))
+    assert rows_of(drained(CURRENT_ORDERS, warehouse), "order_id", "versions") == [(1, 1), (2, 1)]
 
 
 def test_current_orders_ignore_the_order_of_arrival_and_repeated_batches(spark, warehouse):
