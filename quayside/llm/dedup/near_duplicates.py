@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.dedup.similarity import Similarity
-from quayside.llm.execution import map_batches, map_stream, texts_of, whole_groups, working_tables
+from quayside.llm.execution import map_batches, map_stream, never_broadcast, texts_of, whole_groups, working_tables
+from quayside.llm.key_filter import KeyFilter
 from quayside.operators.components import connected_groups
 from quayside.operators.joins import lookup_join
 from quayside.storage.scratch import pin
@@ -59,12 +60,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with working_tables(docs.sparkSession) as keep:
         groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
         affected = keep(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count"))
-    unaffected = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
-    repeated = affected.where("kept")
+    rows, is_affected = docs.select(F.struct("*").alias("row"), "doc_id"), KeyFilter.of(affected, "doc_id")
+    suspects, repeated = is_affected.passed(rows, "doc_id"), affected.where("kept")
+    kept = is_affected.turned_away(rows, "doc_id").unionByName(
+        suspects.join(never_broadcast(affected), "doc_id", "left_anti")
+    )
     if repeated.isEmpty():
-        return unaffected
-    repeats = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi")
-    return unaffected.union(repeats.dropDuplicates(["doc_id", "text"]))
+        return kept.select("row.*")
+    repeats = suspects.join(never_broadcast(repeated), "doc_id", "left_semi")
+    return kept.select("row.*").union(repeats.select("row.*").dropDuplicates(["doc_id", "text"]))
 
 
 def _neighbourhoods(sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -72,9 +76,11 @@ def _neighbourhoods(sets: DataFrame, texts: DataFrame) -> DataFrame:
     banded = sets.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
     shared = pin(buckets.where("pivot < last").drop("last"))
-    members = pin(lookup_join(banded, shared, "bucket", "inner").select("pivot", "doc_id").distinct())
+    colliding = KeyFilter.of(shared, "bucket").passed(banded, "bucket")
+    members = pin(lookup_join(colliding, shared, "bucket", "inner").select("pivot", "doc_id").distinct())
+    needed = KeyFilter.of(members, "doc_id").passed(texts, "doc_id")
     load = F.greatest(F.lit(1 / TILE_TEXTS), F.least(F.octet_length("text") / TILE_BYTES, F.lit(1.0)))
-    return texts.join(members, "doc_id").distinct().withColumn("load", load)
+    return needed.join(never_broadcast(members), "doc_id").distinct().withColumn("load", load)
 
 
 def _random_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
