@@ -4,15 +4,16 @@
 2. The least id in a band's bucket is its *pivot*. All buckets with one pivot form a *neighbourhood*, so
    a text travels once or twice and not once per band, and any two that share a band share a neighbourhood.
 3. A task searches one *tile* of texts at a time, and returns no more edges than it has texts. Most
-   neighbourhoods are one tile. A crowded one is cut into tiles at random, twice over, which at linear
-   cost connects what is densely linked.
+   neighbourhoods are one tile. A crowded one is cut into tiles at random, twice over, and its most
+   typical text joins every tile. At linear cost that connects what is densely linked, and all the
+   variants of one original.
 4. What is still outside a crowd's largest component is then searched against the whole crowd, tile by
    tile. So no bucket is capped and no link is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.dedup.similarity import Similarity
@@ -43,15 +44,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         copies = lookup_join(linkable.selectExpr("set_key", "doc_id AS b"), copied, "set_key", "inner").select("a", "b")
 
         members = pin(_neighbourhoods(sets.selectExpr("a AS doc_id", "bands"), texts))
-        crowds = pin(members.groupBy("pivot").agg(_tiles_for(F.col("load")).alias("tiles")).where("tiles > 1"))
+        crowds = pin(_crowds(members))
         groups = pin(connected_groups(copies.union(_links(_random_tiles(members, crowds), similarity))))
-        if not crowds.isEmpty():
-            further = pin(_links(_outsider_tiles(members, crowds, groups), similarity))
-            if not further.isEmpty():
-                groups = connected_groups(further.union(groups.select("group_id", "node")))
-
         grouped = sketched.join(groups, F.col("doc_id") == F.col("node"), "left")
         grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(group_id, doc_id) AS component_id")
+        if not crowds.isEmpty():
+            merged = connected_groups(_links(_outsider_tiles(members, crowds, groups), similarity))
+            grouped = lookup_join(grouped, pin(merged.withColumnRenamed("node", "component_id")), "component_id")
+            grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(group_id, component_id) AS component_id")
         return keep(grouped.selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
@@ -72,21 +72,32 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _neighbourhoods(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pivot``, ``doc_id``, ``text`` and the ``load`` that it puts on a tile, for every member of each."""
+    """Every member of each: ``pivot``, ``doc_id``, ``text``, its ``collisions``, and its ``load`` on a tile."""
     banded = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    shared = pin(buckets.where("pivot < last").drop("last"))
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    shared = pin(buckets.where("size > 1"))
     colliding = KeyFilter.of(shared, "bucket").passed(banded, "bucket")
-    members = pin(lookup_join(colliding, shared, "bucket", "inner").select("pivot", "doc_id").distinct())
+    by_member = lookup_join(colliding, shared, "bucket", "inner").groupBy("pivot", "doc_id")
+    members = pin(by_member.agg(F.sum(F.sum("size")).over(Window.partitionBy("doc_id")).alias("collisions")))
     needed = KeyFilter.of(members, "doc_id").passed(texts, "doc_id")
     load = F.greatest(F.lit(1 / TILE_TEXTS), F.least(F.octet_length("text") / TILE_BYTES, F.lit(1.0)))
     return needed.join(never_broadcast(members), "doc_id").distinct().withColumn("load", load)
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    """The neighbourhoods that need several ``tiles``, and the ``centre`` of each, which collides the most."""
+    centre = F.max_by("doc_id", "collisions").alias("centre")
+    return members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("tiles"), centre).where("tiles > 1")
+
+
 def _random_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
-    cuts = lookup_join(members, crowds, "pivot").selectExpr("*", "explode(if(tiles > 1, array(0, 1), array(0))) AS cut")
-    tile = "xxhash64(pivot, cut, pmod(xxhash64(doc_id, cut), tiles)) AS tile"
-    return cuts.selectExpr(tile, "doc_id AS label", "text")
+    numbers = """CASE
+        WHEN tiles IS NULL THEN array(0L)
+        WHEN doc_id = centre THEN sequence(0L, tiles - 1)
+        ELSE array(pmod(xxhash64(doc_id), tiles), tiles + pmod(hash(doc_id), tiles))
+    END"""
+    placed = lookup_join(members, crowds, "pivot").withColumn("number", F.explode(F.expr(numbers)))
+    return placed.selectExpr("xxhash64(pivot, number) AS tile", "doc_id AS label", "text")
 
 
 def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) -> DataFrame:
@@ -99,7 +110,7 @@ def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) ->
     components = labelled.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
     divided = components.groupBy("pivot").agg(
         F.max_by("label", F.struct("load", "label")).alias("largest"),
-        _tiles_for(F.col("load"), F.max("load")).alias("outer_tiles"),
+        F.ceil(F.sum("load") - F.max("load")).alias("outer_tiles"),
         F.ceil(F.max("load")).alias("inner_tiles"),
     )
     placed = lookup_join(labelled, pin(divided.where("outer_tiles > 0")), "pivot", "inner").selectExpr(
@@ -113,7 +124,3 @@ def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) ->
 def _links(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     tiles = tiled.repartition("tile").sortWithinPartitions("tile", "label")
     return map_stream(tiles, lambda batches: map(similarity.links, whole_groups(batches, "tile")), "a bigint, b bigint")
-
-
-def _tiles_for(load: Column, less: Column | float = 0.0) -> Column:
-    return F.ceil(F.sum(load) - less)

@@ -11,6 +11,7 @@ from quayside.llm.dedup import near_duplicates
 from quayside.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from quayside.llm.dedup.set_sketch import SetSketch
 from quayside.llm.dedup.similarity import Similarity
+from quayside.llm.key_filter import KeyFilter
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
@@ -76,6 +77,27 @@ def test_no_link_is_lost_in_a_crowd_that_is_cut_into_tiles(spark, large_data, mo
     assert_grouped_as_by_brute_force(spark, list(enumerate(texts)), 85)
 
 
+def test_variants_that_only_resemble_their_original_are_not_compared_pair_by_pair(spark, monkeypatch):
+    original = [f"word{number}" for number in range(204)]
+    variants = [" ".join([*original, *(f"tail{seed}_{place}" for place in range(30))]) for seed in range(600)]
+    outsider_tiles, searched = near_duplicates._outsider_tiles, []
+
+    def counted(*tables):
+        searched.append(outsider_tiles(*tables).count())
+        return outsider_tiles(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", counted)
+    groups = near_duplicate_groups(documents(spark, enumerate([*variants, " ".join(original)])), Similarity(85))
+    assert rows_of(groups.where("kept"), "doc_id") == [(0,)] and searched == [0]
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    rows, known = spark.range(20_000), KeyFilter.of(spark.range(0, 20_000, 10), "id")
+    passed = {row.id for row in known.passed(rows, "id").collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2_300
+    assert known.turned_away(rows, "id").count() == 20_000 - len(passed)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(200, 1)
     docs = documents(spark, [(3, edited(text, 1, 0)), (2, text), (2, text), (4, None), (5, ""), (None, text)])
