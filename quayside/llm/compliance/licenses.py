@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.compliance.license_templates import TEMPLATES, Template
-from quayside.llm.execution import texts_of
+from quayside.llm.documents import texts_of
 from quayside.llm.expressions import let, literal_table
 
 SHINGLE_WORDS = 3

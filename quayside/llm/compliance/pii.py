@@ -18,7 +18,7 @@ from quayside.functions.sql_text import quoted_list
 from quayside.llm.compliance.boosting import BoostedTrees, platt_scaling, sigmoid
 from quayside.llm.compliance.pii_candidates import FEATURES, KINDS, with_candidates
 from quayside.llm.compliance.pii_examples import made_up_examples
-from quayside.llm.execution import texts_of
+from quayside.llm.documents import texts_of
 from quayside.llm.expressions import excerpt, fixed_width, let, literal_table, running
 
 MAX_CANDIDATES = 50_000

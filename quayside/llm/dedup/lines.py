@@ -18,15 +18,8 @@ from xxhash import xxh3_128_digest
 
 from quayside.llm.arrays import changes, runs
 from quayside.llm.dedup.cuckoo import CuckooFilter, FilterFull
-from quayside.llm.execution import (
-    Batches,
-    map_batches,
-    map_stream,
-    never_broadcast,
-    text_key,
-    texts_of,
-    working_tables,
-)
+from quayside.llm.documents import never_broadcast, text_key, texts_of
+from quayside.llm.execution import Batches, map_batches, map_stream, working_tables
 from quayside.llm.expressions import let
 from quayside.llm.texts import Texts
 from quayside.operators.joins import lookup_join

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.dedup.similarity import Similarity
-from quayside.llm.execution import map_batches, map_stream, never_broadcast, texts_of, whole_groups, working_tables
+from quayside.llm.documents import never_broadcast, texts_of
+from quayside.llm.execution import map_batches, map_stream, whole_groups, working_tables
 from quayside.llm.key_filter import KeyFilter
 from quayside.operators.components import connected_groups
 from quayside.operators.joins import lookup_join

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import changes, flat, list_array, mix, offsets_of, owners, ranges, runs, sums
 from quayside.llm.dedup.segments import Segments
 from quayside.llm.dedup.suffix_array import permuted_common_prefixes, suffix_array
-from quayside.llm.execution import Batches, map_batches, map_stream, text_key, texts_of, whole_groups, working_tables
+from quayside.llm.documents import text_key, texts_of
+from quayside.llm.execution import Batches, map_batches, map_stream, whole_groups, working_tables
 from quayside.llm.texts import Texts
 from quayside.operators import skew
 from quayside.operators.joins import lookup_join

@@ -1,4 +1,4 @@
-"""How the corpus operators meet Spark: their input, their Arrow batches and their intermediate tables."""
+"""How the corpus operators meet Spark: their Arrow batches and their intermediate tables."""
 
 from __future__ import annotations
 
@@ -12,8 +12,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.arrays import changes
 from quayside.session import overriding
@@ -34,22 +33,6 @@ _prepared_contexts: WeakSet = WeakSet()
 _preparing = Lock()
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash. A null text is empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
-
-
-def text_key() -> Column:
-    """Together with ``doc_id``, this leads a finding back to its text even where ids repeat or are null."""
-    return F.expr("xxhash64(bigint(doc_id), coalesce(string(text), '')) AS text_key")
-
-
-def never_broadcast(findings: DataFrame) -> DataFrame:
-    """For the side of a join that grows with the corpus. Its compressed size says little about it in memory."""
-    return findings.hint("merge")
-
-
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each non-empty batch of ``rows`` into the columns that ``work`` returns for it."""
     return map_stream(rows, lambda batches: map(work, batches), schema)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import sums
-from quayside.llm.execution import Batches, map_stream, prepare_executors, texts_of, working_tables
+from quayside.llm.documents import texts_of
+from quayside.llm.execution import Batches, map_stream, prepare_executors, working_tables
 from quayside.llm.quality.ngram_features import NgramFeatures
 from quayside.llm.texts import Texts
 from quayside.storage.scratch import pin

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayside.llm.arrays import changes, mix, owners, ranges, sums
-from quayside.llm.execution import map_batches, texts_of
+from quayside.llm.documents import texts_of
+from quayside.llm.execution import map_batches
 from quayside.llm.texts import Texts, Words, ngram_hashes
 
 WINDOW_WORDS = 5

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayside.llm.arrays import flat, list_array, offsets_of
-from quayside.llm.execution import map_batches, texts_of
+from quayside.llm.documents import texts_of
+from quayside.llm.execution import map_batches
 from quayside.llm.texts import Texts
 from quayside.llm.tokens.pretokenize import pieces_of
 from quayside.llm.tokens.vocabulary import Vocabulary

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from quayside.llm.arrays import flat, list_array, offsets_of, ranges
-from quayside.llm.execution import map_batches, texts_of
+from quayside.llm.documents import texts_of
+from quayside.llm.execution import map_batches
 from quayside.llm.texts import Texts, Words
 from quayside.llm.tokens.piece_cache import PieceCache
 
