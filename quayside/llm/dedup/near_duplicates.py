@@ -123,5 +123,6 @@ def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) ->
 
 
 def _links(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    tiles = tiled.repartition("tile").sortWithinPartitions("tile", "label")
+    # A task that is repeated has to choose the same edges, so the order within a tile is fixed too.
+    tiles = tiled.repartition("tile").sortWithinPartitions("tile", "label", "text")
     return map_stream(tiles, lambda batches: map(similarity.links, whole_groups(batches, "tile")), "a bigint, b bigint")

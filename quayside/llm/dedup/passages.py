@@ -26,10 +26,12 @@ from quayside.llm.execution import Batches, map_batches, map_stream, whole_group
 from quayside.llm.texts import Texts
 from quayside.operators import skew
 from quayside.operators.joins import lookup_join
+from quayside.session import shuffle_partitions
 from quayside.storage.scratch import pin
 
-# There is a bucket of anchors for every so many bytes of the corpus.
-BYTES_PER_BUCKET = 1 << 20
+# There is a bucket of anchors for every so many bytes of the corpus, and a few for every shuffle partition.
+BYTES_PER_BUCKET = 16 << 20
+_BUCKETS_PER_PARTITION = 8
 
 # The segments, with their columns, that go into one suffix array.
 SHARD_BYTES = 3 << 20
@@ -88,9 +90,12 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
 def _shared_segment_starts(texts: DataFrame, window: int) -> DataFrame:
     """For each ``doc_id``, the ``starts`` of at least the segments whose anchor another document has too."""
-    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_BUCKET
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(corpus_bytes // BYTES_PER_BUCKET, _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
     schema = ", ".join(["bucket bigint", *(f"{field} binary" for field in _SIGHTING)])
-    sightings = map_batches(texts.drop("text_key"), partial(_sightings, window=window, buckets=buckets), schema)
+    # Where a sighting goes depends on its batch, so a task that is repeated has to form the same batches.
+    in_order = texts.sortWithinPartitions("doc_id", "text_key").drop("text_key")
+    sightings = map_batches(in_order, partial(_sightings, window=window, buckets=buckets), schema)
     shared = map_stream(
         sightings.repartition("bucket").sortWithinPartitions("bucket"),
         lambda batches: map(_shared_sightings, whole_groups(batches, "bucket")),
