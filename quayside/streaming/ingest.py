@@ -29,4 +29,4 @@ def start_ingest(
         loader.copy_into()
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    return start(ticks.writeStream.foreachBatch(load_new_versions), warehouse, "ingest", every)
+    return start(ticks.writeStream.foreachBatch(load_new_versions), warehouse, "watch", every)
