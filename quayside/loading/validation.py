@@ -16,7 +16,7 @@ from quayside.functions.file_names import folder_of, table_of
 from quayside.functions.times import epoch_micros
 from quayside.loading.records import faults, from_slots, with_slots
 from quayside.schema import ENTITIES, Entity
-from quayside.sources.landing import LandingArea, Scan, broken_gzip_files, pin_lines, with_record_numbers
+from quayside.sources.landing import LandingArea, Scan, broken_gzip_files, pin_lines, read_mark, with_record_numbers
 from quayside.storage.scratch import pin
 
 logger = logging.getLogger(__name__)
@@ -142,9 +142,8 @@ def _with_findings(landing: LandingArea, lines: DataFrame, files: DataFrame) ->
         WHEN own IS NOT NULL THEN struct(file_name, own._filled + _shift AS record_number, own.column_name, own.reason)
         WHEN unreadable THEN struct(file_name, NULL AS record_number, NULL AS column_name, '{COMPRESSION}' AS reason)
     END"""
-    listed = files.select("file_name", "modified_at", "unreadable").withColumns(
-        {"folder": folder_of("file_name"), "_modified": F.floor(epoch_micros("modified_at") / 1000)}
-    )
+    mark = read_mark(epoch_micros("modified_at"), F.col("size"))
+    listed = files.select("file_name", folder_of("file_name").alias("folder"), "modified_at", "unreadable", mark)
     file = Window.partitionBy("folder", "file_name")
     return (
         with_record_numbers(splits.unionByName(listed, allowMissingColumns=True).repartition("folder"))
@@ -154,7 +153,7 @@ def _with_findings(landing: LandingArea, lines: DataFrame, files: DataFrame) ->
             F.max("modified_at").over(file).alias("modified_at"),
             F.sum(F.expr(f"coalesce(faults - {in_header}, 0)")).over(file).alias("bad_records"),
             F.min(F.expr(error)).over(file).alias("error"),
-            (F.min("_modified").over(file) < F.max("_modified").over(file)).alias("overwritten"),
+            (F.min("_mark").over(file) < F.max("_mark").over(file)).alias("overwritten"),
         )
         # What was read of such a file is not the version that was listed. It stays pending.
         .where("NOT overwritten")

@@ -35,7 +35,7 @@ BLOCK_LINES = 100_000
 _MAX_LISTING_TASKS = 32
 
 # Where a line stands: the version of its file, its split, and its task's count of lines and of filled lines.
-_LINE_PLACE = ("_file", "_modified", "_split", "_line", "_filled")
+_LINE_PLACE = ("_file", "_mark", "_split", "_line", "_filled")
 
 # Stores the counters as differences, in next to no space.
 _DELTA_ENCODED = {"parquet.writer.version": "v2"}
@@ -67,6 +67,14 @@ class Scan:
         )
 
 
+def read_mark(modified_micros: Column, size: Column) -> Column:
+    """Tells whether the file that Spark read is still the one that was listed.
+
+    Some stores give a single file's time less finely than they list it, so the two are compared by the second.
+    """
+    return F.xxhash64(F.floor(modified_micros / 1_000_000), size).alias("_mark")
+
+
 def pin_lines(rounds: Iterable[DataFrame]) -> DataFrame:
     """Read the rounds of lines one after the other into one table, which fixes their places."""
     return pin_together(rounds, **_DELTA_ENCODED)
@@ -152,7 +160,7 @@ class LandingArea:
             text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
         lines = text.select(
             F.col("_metadata.file_path").alias("_file"),
-            F.unix_millis("_metadata.file_modification_time").alias("_modified"),
+            read_mark(F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_size")),
             F.col("_metadata.file_block_start").alias("_split"),
             table_of("_metadata.file_name").alias("table_name"),
             F.make_valid_utf8("value").alias("line_text"),
@@ -216,7 +224,7 @@ class LandingArea:
 
     def splits(self, lines: DataFrame, *aggregates: Column) -> DataFrame:
         """The splits of pinned ``lines``, with ``file_name``, ``folder``, their counters and further ``aggregates``."""
-        splits = lines.groupBy("_file", "_modified", "_split").agg(
+        splits = lines.groupBy("_file", "_mark", "_split").agg(
             F.when(F.lit(self.csv_format.header), F.min_by("_filled", "_line")).alias("if_header"),
             F.count("_filled").alias("filled_lines"),
             F.max("_filled").alias("last_counter"),
