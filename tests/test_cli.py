@@ -6,6 +6,7 @@ The files, bad ones included, are made up for the tests.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ import pytest
 from quayside import LandingArea, Warehouse
 from quayside.builds import BUILDS
 from quayside.cli import main
+from quayside.functions.times import utc_now
 from quayside.plans import sql
 from quayside.plans.catalog import PLANS
 from quayside.reports import REPORTS
@@ -41,7 +43,8 @@ def run(spark, folder):
 
 
 def test_the_layers_can_be_queried_with_sql_after_a_build(spark, run, folder):
-    assert run("build") == 0
+    # The stock fact only counts what was loaded before its day.
+    assert run("build", "--as-of", utc_now().date() + timedelta(days=1)) == 0
     empty = [build.name for build in BUILDS if spark.table(f"{PREFIX}{build.layer}.{build.name}").isEmpty()]
     # All the orders are older than the first load of the price list, so none had a list price to go by.
     assert empty == ["discounts"]
