@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from random import Random
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +62,15 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     ids, texts = list(zip(*rows)) or ((), ())
     table = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string()), "doc_id": pa.array(ids, pa.int64())}))
     return table.repartition(partitions).withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
+
+
+def failing_once(docs: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of each task that reads them dies after its first batch."""
+
+    def read(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+
+    return docs.mapInArrow(read, docs.schema)

@@ -14,7 +14,7 @@ from quayside.session import overriding
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
 from tests.llm.brute_force import without_frequent_lines
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, failing_once
 
 KEYS = mix(np.arange(1, 200_000, dtype=np.uint64))
 
@@ -54,7 +54,7 @@ def test_odd_documents(spark, odd_rows):
 
 
 def test_removing_documents_undoes_adding_them_even_in_a_later_session(spark, tmp_path):
-    grown = LineIndex.of(documents(spark, EARLY), min_docs=3, shards=3).add(documents(spark, LATE))
+    grown = LineIndex.of(documents(spark, EARLY), min_docs=3, shards=3).add(failing_once(documents(spark, LATE)))
     assert_strips_as_if_it_had_counted(spark, grown, EARLY + LATE, EARLY + LATE)
 
     grown.save(str(tmp_path))

@@ -15,7 +15,7 @@ from quayside.llm.key_filter import KeyFilter
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, failing_once, prose
 
 SKETCH = SetSketch()
 
@@ -27,7 +27,7 @@ def sketches(*sets):
 
 def assert_grouped_as_by_brute_force(spark, rows, percent):
     group = brute_force.near_duplicate_groups(rows, percent)
-    assert rows_of(near_duplicate_groups(documents(spark, rows), Similarity(percent))) == rows_of(
+    assert rows_of(near_duplicate_groups(failing_once(documents(spark, rows)), Similarity(percent))) == rows_of(
         (doc_id, len(brute_force.shingles(text)), group.get(doc_id), group.get(doc_id) == doc_id)
         for doc_id, text in rows
     )

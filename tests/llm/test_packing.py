@@ -16,7 +16,7 @@ from quayside.llm import queries
 from quayside.llm.tokens.packing import BestFit, pack_documents, sequences
 from quayside.llm.tokens.pieces import WordTokenizer
 from tests.builders import rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, failing_once, prose
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,7 @@ def test_the_best_bin_is_chosen_and_the_fullest_closes(lengths, open_bins):
 
 
 def test_odd_documents_are_packed_whole(spark, tokenizer, odd_rows):
-    checked_lengths(pack_documents(documents(spark, odd_rows), tokenizer), odd_rows, 2048)
+    checked_lengths(pack_documents(failing_once(documents(spark, odd_rows)), tokenizer), odd_rows, 2048)
 
 
 def test_many_shards_give_one_result_whatever_the_partitioning(spark, tokenizer):

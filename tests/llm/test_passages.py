@@ -21,11 +21,11 @@ from quayside.llm.texts import Texts
 from quayside.session import overriding
 from tests.builders import rows_of
 from tests.llm.brute_force import without_repeated_passages
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, failing_once, prose
 
 
 def removed(spark, rows, window=50):
-    result = passages.remove_repeated_passages(documents(spark, rows), window).collect()
+    result = passages.remove_repeated_passages(failing_once(documents(spark, rows)), window).collect()
     return rows_of((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), row.kept) for row in result)
 
 
