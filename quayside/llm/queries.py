@@ -38,8 +38,7 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again: its number of tokens, and digests of the ids and of the bytes."""
     vocabulary = Vocabulary.read(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = bpe.encode(table(spark, corpus_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(table(spark, corpus_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -13,6 +13,8 @@ from quayside.llm.texts import Texts
 from quayside.llm.tokens.pretokenize import pieces_of
 from quayside.llm.tokens.vocabulary import Vocabulary
 
+_DECODED = "doc_id bigint, ids array<int>, decoded binary"
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, the token ``ids`` of its text, and their ``offsets``, the UTF-8 byte at which each starts.
@@ -22,21 +24,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_batch(batch: pa.RecordBatch) -> dict:
-        texts = Texts.of(batch["text"])
-        pieces = pieces_of(texts)
-        ids, per_piece = flat(shared.value.cache.ids_of(pieces.to_arrow()))
-        per_text = per_piece[np.searchsorted(pieces.offsets, texts.offsets)]
-        starts = offsets_of(Texts.of(shared.value.tokens).lengths[ids])[:-1]
-        starts -= np.repeat(texts.offsets[:-1], np.diff(per_text))
-        return {
-            "doc_id": batch["doc_id"],
-            "ids": list_array(ids, per_text),
-            "offsets": list_array(starts.astype(np.int32), per_text),
-        }
-
-    return map_batches(texts_of(docs), encode_batch, "doc_id bigint, ids array<int>, offsets array<int>")
+    schema = "doc_id bigint, ids array<int>, offsets array<int>"
+    return map_batches(texts_of(docs), lambda batch: _encoded(batch, shared.value), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -45,14 +34,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a stretch of ids may end within a character. Null or empty ``ids`` give no
     bytes, and nor does an id that is null or not in the vocabulary. Other columns are ignored.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(ids AS array<int>) AS ids")
+    return map_batches(rows, lambda batch: _decoded(batch, shared.value), _DECODED)
 
-    def decode_batch(batch: pa.RecordBatch) -> dict:
-        ids, per_text = flat(batch["ids"])
-        known = (ids >= 0) & (ids < len(shared.value))
-        tokens = Texts.of(shared.value.take(pa.array(ids, pa.int32(), mask=~known)))
-        decoded = Texts(tokens.data, tokens.offsets[per_text])
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": decoded.to_arrow()}
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(ids AS array<int>) AS ids")
-    return map_batches(rows, decode_batch, "doc_id bigint, ids array<int>, decoded binary")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker per task and not two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return map_batches(texts_of(docs), lambda batch: _decoded(_encoded(batch, shared.value), shared.value), _DECODED)
+
+
+def _encoded(batch: pa.RecordBatch, vocabulary: Vocabulary) -> dict:
+    texts = Texts.of(batch["text"])
+    pieces = pieces_of(texts)
+    ids, per_piece = flat(vocabulary.cache.ids_of(pieces.to_arrow()))
+    per_text = per_piece[np.searchsorted(pieces.offsets, texts.offsets)]
+    starts = offsets_of(Texts.of(vocabulary.tokens).lengths[ids])[:-1]
+    starts -= np.repeat(texts.offsets[:-1], np.diff(per_text))
+    offsets = list_array(starts.astype(np.int32), per_text)
+    return {"doc_id": batch["doc_id"], "ids": list_array(ids, per_text), "offsets": offsets}
+
+
+def _decoded(batch: pa.RecordBatch | dict, vocabulary: Vocabulary) -> dict:
+    ids, per_text = flat(batch["ids"])
+    known = (ids >= 0) & (ids < len(vocabulary.tokens))
+    tokens = Texts.of(vocabulary.tokens.take(pa.array(ids, pa.int32(), mask=~known)))
+    decoded = Texts(tokens.data, tokens.offsets[per_text])
+    return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": decoded.to_arrow()}
