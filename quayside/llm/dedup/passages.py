@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import changes, flat, list_array, mix, offsets_of, owners, ranges, runs, sums
 from quayside.llm.dedup.segments import Segments
 from quayside.llm.dedup.suffix_array import permuted_common_prefixes, suffix_array
-from quayside.llm.documents import text_key, texts_of
+from quayside.llm.documents import texts_of
 from quayside.llm.execution import Batches, map_batches, map_stream, whole_groups, working_tables
 from quayside.llm.texts import Texts
 from quayside.operators import skew
@@ -45,7 +45,7 @@ _NO_DOCUMENT = np.iinfo(np.int64).max
 _SIGHTING = {"fingerprint": np.uint32, "doc_id": np.int64, "start": np.int32, "is_shared": np.bool_}
 
 # A span is one number: its first byte in the upper half and its end in the lower.
-_SPANS = "doc_id bigint, text_key bigint, span bigint"
+_SPANS = "doc_id bigint, text_key int, span bigint"
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -59,7 +59,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    texts = texts_of(docs).select("*", text_key())
+    # Every segment carries this key, which only has to tell the texts with one id apart.
+    texts = texts_of(docs).withColumn("text_key", F.hash("text"))
     with working_tables(docs.sparkSession) as keep:
         spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), min_bytes)
         per_text = keep(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")))
@@ -70,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     marked = texts.join(pin(_shared_segment_starts(texts, window)), "doc_id")
-    schema = "doc_id bigint, text_key bigint, start bigint, length bigint, anchor bigint, content binary"
+    schema = "doc_id bigint, text_key int, start bigint, length bigint, anchor int, content binary"
     segments = pin(map_batches(marked, partial(_shared_segments, window=window), schema))
 
     copies = _as_spans(segments.where("anchor IS NULL"), "start", "length")
@@ -135,7 +136,7 @@ def _shared_sightings(batch: pa.RecordBatch) -> dict:
 
 
 def _shared_segments(batch: pa.RecordBatch, window: int) -> dict:
-    """Cut out the marked segments.
+    """Cut out the marked segments. Half of an anchor's bits are enough to choose a shard.
 
     One that an earlier document of the batch has, byte for byte, needs no shard. It loses its anchor and
     content, so that a passage with millions of copies sends only one from each batch.
@@ -155,7 +156,7 @@ def _shared_segments(batch: pa.RecordBatch, window: int) -> dict:
         "text_key": batch["text_key"].take(segments.row),
         "start": segments.start,
         "length": segments.length,
-        "anchor": pa.array(segments.anchor.view(np.int64), mask=is_copy),
+        "anchor": pa.array(segments.anchor.astype(np.int32), mask=is_copy),
         "content": coded.dictionary.take(pa.array(codes, mask=is_copy)),
     }
 
