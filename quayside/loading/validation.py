@@ -16,14 +16,17 @@ from quayside.functions.file_names import folder_of, table_of
 from quayside.functions.times import epoch_micros
 from quayside.loading.records import faults, from_slots, with_slots
 from quayside.schema import ENTITIES, Entity
-from quayside.sources.landing import LandingArea, Scan, broken_gzip_files, pin_lines, read_mark, with_record_numbers
-from quayside.storage.scratch import pin
+from quayside.sources.landing import LandingArea, Scan, broken_gzip_files, read_mark, with_record_numbers
+from quayside.storage.scratch import pin, pin_together
 
 logger = logging.getLogger(__name__)
 
 # The reason given for a file that cannot be decompressed.
 COMPRESSION = "compression"
 
+# Stores the lines' counters as differences, in next to no space.
+_DELTA_ENCODED = {"parquet.writer.version": "v2"}
+
 
 class OnError(Enum):
     """How much a bad record takes down with it. It never affects another folder."""
@@ -121,12 +124,13 @@ def _parsed_lines(landing: LandingArea, files: DataFrame, entities: Sequence[Ent
         faults(landing.csv_format),
         lambda found: found.dropFields("column_position", "raw_value").withField("raw_line", F.col("line_text")),
     )
-    return pin_lines(
+    rounds = (
         with_slots(lines.withColumn("fault", F.get(fault, 0)), entities, landing.csv_format)
         .withColumn("_faulty", F.expr("if(fault IS NULL OR _filled IS NULL, NULL, monotonically_increasing_id())"))
         .drop("line_text")
         for lines in landing.lines_in_rounds(files)
     )
+    return pin_together(rounds, **_DELTA_ENCODED)
 
 
 def _with_findings(landing: LandingArea, lines: DataFrame, files: DataFrame) -> DataFrame:

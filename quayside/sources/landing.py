@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from quayside.session import overriding
 from quayside.sources import task_files
 from quayside.sources.csv_format import STANDARD_CSV, CsvFormat, is_filled, without_line_end
 from quayside.storage.locations import Location, without_wildcards
-from quayside.storage.scratch import pin, pin_together
+from quayside.storage.scratch import pin
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 _LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -37,9 +37,6 @@ _MAX_LISTING_TASKS = 32
 # Where a line stands: the version of its file, its split, and its task's count of lines and of filled lines.
 _LINE_PLACE = ("_file", "_mark", "_split", "_line", "_filled")
 
-# Stores the counters as differences, in next to no space.
-_DELTA_ENCODED = {"parquet.writer.version": "v2"}
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -75,11 +72,6 @@ def read_mark(modified_micros: Column, size: Column) -> Column:
     return F.xxhash64(F.floor(modified_micros / 1_000_000), size).alias("_mark")
 
 
-def pin_lines(rounds: Iterable[DataFrame]) -> DataFrame:
-    """Read the rounds of lines one after the other into one table, which fixes their places."""
-    return pin_together(rounds, **_DELTA_ENCODED)
-
-
 def with_record_numbers(splits: DataFrame) -> DataFrame:
     """Give each split its file's ``records``, and the ``_shift`` from its counter to the record numbers.
 
@@ -214,7 +206,7 @@ class LandingArea:
 
         They are all rows of a call to ``lines``. Columns may have been added, and the text dropped.
         """
-        lines = pin_lines([lines])
+        lines = pin(lines)
         return Scan(lines, pin(with_record_numbers(self.splits(lines))))
 
     def text_fields(self, names: Sequence[str], prefixes: Sequence[str] = ()) -> DataFrame:
