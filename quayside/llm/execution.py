@@ -40,8 +40,14 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
 
 def map_stream(rows: DataFrame, work: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """``map_batches`` for work that carries state from one batch of a partition to the next."""
+
+    def run(batches: Batches) -> Batches:
+        yield from map(pa.record_batch, work(filter(len, batches)))
+        # The worker outlives this task, and Arrow would keep all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
+
     prepare_executors(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(pa.record_batch, work(filter(len, batches))), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def whole_groups(batches: Batches, key: str, min_bytes: int = BATCH_BYTES // 2) -> Batches:

@@ -28,6 +28,9 @@ MIN_SCORE = 0.3
 
 EXAMPLES_PER_SHARD = 2_500
 
+# Scoring takes nearly thirty times the bytes of the texts, so a batch is scored in parts.
+_BYTES_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -95,7 +98,9 @@ class QualityClassifier:
         shared = spark.sparkContext.broadcast(self)
 
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(shared.value.scores(Texts.of(texts)))
+            step = 1 + len(texts) * _BYTES_AT_ONCE // (1 + texts.nbytes)
+            parts = (Texts.of(texts[first : first + step]) for first in range(0, len(texts) + 1, step))
+            return pa.array(np.concatenate([shared.value.scores(part) for part in parts]))
 
         return F.arrow_udf(quality_score, "double")(F.col(text).cast("string"))
 

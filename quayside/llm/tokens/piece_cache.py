@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,13 @@ CACHE_BYTES = 48 << 20
 
 
 class PieceCache:
-    """Remembers the token ids of pieces in two Arrow arrays. When full, it starts again from the latest batch."""
+    """Remembers the token ids of pieces in two Arrow arrays. When full, it starts again from the latest batch.
+
+    ``encode`` is a method of the cache's owner. It is held weakly, so that both are freed as soon as their job ends.
+    """
 
     def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = CACHE_BYTES):
-        self._encode = encode
+        self._encode = WeakMethod(encode)
         self._max_bytes = max_bytes
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -31,7 +35,7 @@ class PieceCache:
         if len(new):
             slots[new] = len(self._pieces) + np.arange(len(new))
             unseen = distinct.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
+            self._ids = pa.concat_arrays([self._ids, self._encode()(unseen)])
             self._pieces = pa.concat_arrays([self._pieces, unseen])
         ids = self._ids.take(slots)
         if self._pieces.nbytes + self._ids.nbytes > self._max_bytes:

@@ -52,7 +52,14 @@ def test_every_code_point_is_classed_as_the_library_does(vocabulary, library):
 
 def test_a_full_cache_starts_again_and_stays_right(vocabulary):
     encoded = []
-    cache = PieceCache(lambda pieces: encoded.extend(pieces.to_pylist()) or vocabulary.merge(pieces), max_bytes=70)
+
+    class Owner:
+        def encode(self, pieces):
+            encoded.extend(pieces.to_pylist())
+            return vocabulary.merge(pieces)
+
+    owner = Owner()
+    cache = PieceCache(owner.encode, max_bytes=70)
     for pieces in ([b"kalomi", b" tu", b"kalomi"], [b" tu"], [b"berandolpraix" * 3], [b" tu"]):
         assert cache.ids_of(pa.array(pieces)) == vocabulary.merge(pa.array(pieces))
     assert encoded == [b"kalomi", b" tu", b"berandolpraix" * 3, b" tu"]
