@@ -49,7 +49,8 @@ def sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.
 
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value starts a run of equal values."""
-    changed = np.ones(len(values), bool)
+    changed = np.empty(len(values), bool)
+    changed[:1] = True
     np.not_equal(values[1:], values[:-1], out=changed[1:])
     return changed
 

@@ -33,8 +33,8 @@ from quayside.storage.scratch import pin
 BYTES_PER_BUCKET = 16 << 20
 _BUCKETS_PER_PARTITION = 8
 
-# The segments, with their columns, that go into one suffix array.
-SHARD_BYTES = 3 << 20
+# The segments, with their columns, that go into one suffix array. Larger ones fall out of the processor's cache.
+SHARD_BYTES = 1 << 20
 
 # An anchor with more segments than this would not fit a shard. Its windows are compared one by one.
 HOT_ANCHOR_SEGMENTS = 20_000

@@ -32,8 +32,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     by_symbol = np.sort(symbols[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF
     in_order = np.append(len(text), upward.seeds_among(induce(by_symbol)[1]))
     names = _substring_names(symbols, leftmost, in_order)
-    if names.max() < len(names) - 1:
-        in_order = leftmost[suffix_array(names)]
+    holders = np.bincount(names)
+    in_order[np.repeat(holders > 1, holders)] = leftmost[_tied_in_order(names, holders[names] > 1)]
 
     of_larger, of_smaller = induce(in_order)
     sizes = np.column_stack([upward.sizes, downward.sizes[::-1]]).ravel()
@@ -78,7 +78,7 @@ class _Sweep:
     def __init__(self, symbols: np.ndarray, wanted: np.ndarray):
         self._symbols = symbols
         self._bucket_before = np.append(np.int32(-1), (symbols[:-1] + 1) * wanted[:-1] - 1)
-        self.sizes = np.bincount(self._bucket_before + 1, minlength=symbols.max() + 2)[1:]
+        self.sizes = np.bincount(symbols.compress(wanted), minlength=symbols.max() + 1)
         self.is_seed = np.append(False, wanted[:-1] & ~wanted[1:])
 
     def seeds_among(self, suffixes: np.ndarray) -> np.ndarray:
@@ -126,3 +126,14 @@ def _substring_names(symbols: np.ndarray, leftmost: np.ndarray, in_order: np.nda
     is_new = changes(lengths) | (np.diff(offsets_of(unequal)[offsets_of(lengths)]) > 0)
     by_position[in_order >> 1] = np.cumsum(is_new) - 1
     return by_position[leftmost >> 1]
+
+
+def _tied_in_order(names: np.ndarray, is_tied: np.ndarray) -> np.ndarray:
+    """The positions whose name another has too, in the order of their suffixes of ``names``.
+
+    Every comparison ends at the first unique name, so the recursion goes without the unique ones after it.
+    """
+    needed = np.flatnonzero(is_tied | np.roll(is_tied, 1))
+    renamed = np.cumsum(np.bincount(names[needed]) > 0) - 1
+    in_order = needed[suffix_array(renamed[names[needed]])]
+    return in_order[is_tied[in_order]]
