@@ -87,6 +87,16 @@ class QualityClassifier:
                 state = _after_pass(shards, state, features, rule)
         return cls(rule.weights(state), features)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        weights, order, bits = spark.read.parquet(folder).select("weights", "order", "bits").first()
+        return cls(np.array(weights, np.float32), NgramFeatures(order, bits))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged alike and need no labels."""
+        model = pa.table({"weights": [self.weights], "order": [self.features.order], "bits": [self.features.bits]})
+        spark.createDataFrame(model).write.parquet(folder)
+
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability of label 1 for each text, from the sparse dot product of its features and the weights."""
         features, values, offsets = self.features.of(texts)

@@ -7,7 +7,7 @@ once and returns at most ``k`` rows per query, so no list of all pairs ever exis
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,19 @@ class BitSlicedIndex:
 
         return cls(pin(map_stream(_vectors(vectors), sliced, "ids binary, lows binary, slices binary")), scale)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BitSlicedIndex:
+        return cls(spark.read.parquet(f"{folder}/blocks"), spark.read.parquet(f"{folder}/settings").first().scale)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, so that it outlasts the application."""
+        self.blocks.write.parquet(f"{folder}/blocks")
+        self.blocks.sparkSession.range(1).select(F.lit(self.scale).alias("scale")).write.parquet(f"{folder}/settings")
+
+    def add(self, vectors: DataFrame) -> BitSlicedIndex:
+        """An index that has ``vectors`` too. Only those are sliced, and this index stays as it is."""
+        return replace(self, blocks=self.blocks.unionByName(self.of(vectors, self.scale).blocks))
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows, or all if fewer.
 

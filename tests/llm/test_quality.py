@@ -12,6 +12,7 @@ from quayside.llm import queries
 from quayside.llm.quality import classifier
 from quayside.llm.quality.classifier import Ftrl, QualityClassifier
 from quayside.llm.quality.label_model import LabelModel
+from quayside.llm.quality.ngram_features import NgramFeatures
 from quayside.llm.quality.rules import judge_by_rules
 from tests.builders import rows_of
 from tests.llm.brute_force import text_statistics
@@ -110,3 +111,12 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, corpus_dir, corpu
     only_texts = parquet.read_table(f"{corpus_dir}/documents.parquet", columns=["doc_id", "text"])
     parquet.write_table(only_texts, tmp_path / "documents.parquet")
     assert rows_of(queries.quality_classifier(spark, str(tmp_path))) == rows_of(scored)
+
+
+def test_a_saved_classifier_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [(number, prose(30, number) if number % 2 else "!! " * number) for number in range(20)])
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS label")
+    fitted, folder = QualityClassifier.fit(docs, labels, features=NgramFeatures(3, 10)), str(tmp_path / "model")
+    fitted.save(spark, folder)
+    scores = rows_of(docs.select(fitted.score(spark), QualityClassifier.load(spark, folder).score(spark)))
+    assert all(before == after for before, after in scores) and scores[0] < (0.5,) < scores[-1]

@@ -67,5 +67,13 @@ def test_many_blocks_when_a_third_of_the_vectors_are_equal(spark, large_data, mo
         assert searched(spark, vectors, 4) == rows_of(brute_force.top_k(vectors, vectors, 4))
 
 
+def test_a_saved_index_keeps_its_scale_and_takes_further_vectors(spark, tmp_path):
+    drawn = np.random.default_rng(1).normal(size=(40, 5)).tolist()
+    table = spark.createDataFrame(list(enumerate(drawn)), "vec_id long, embedding array<double>")
+    BitSlicedIndex.of(table.where("vec_id < 25"), scale=16).save(str(tmp_path))
+    grown = BitSlicedIndex.load(spark, str(tmp_path)).add(table.where("vec_id >= 25"))
+    assert rows_of(grown.search(table, 3)) == rows_of(BitSlicedIndex.of(table, scale=16).search(table, 3))
+
+
 def test_the_corpus(spark, corpus_dir):
     assert_matches_sql(queries.exact_top_k(spark, corpus_dir), sql.GREATEST_INNER_PRODUCTS, corpus_dir)
