@@ -22,12 +22,16 @@ from quayside.llm.execution import map_batches, map_stream, whole_groups, workin
 from quayside.llm.key_filter import KeyFilter
 from quayside.operators.components import connected_groups
 from quayside.operators.joins import lookup_join
+from quayside.session import shuffle_partitions
 from quayside.storage.scratch import pin
 
 # A tile is full with this many texts, or this many bytes of text.
 TILE_TEXTS = 128
 TILE_BYTES = 2 << 20
 
+# A text that joins more tiles than this is copied by several tasks, in runs of this length.
+COPIES_PER_RUN = 4096
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id it can reach) and ``kept``.
@@ -92,13 +96,11 @@ def _crowds(members: DataFrame) -> DataFrame:
 
 
 def _random_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
-    numbers = """CASE
-        WHEN tiles IS NULL THEN array(0L)
-        WHEN doc_id = centre THEN sequence(0L, tiles - 1)
-        ELSE array(pmod(xxhash64(doc_id), tiles), tiles + pmod(hash(doc_id), tiles))
-    END"""
-    placed = lookup_join(members, crowds, "pivot").withColumn("number", F.explode(F.expr(numbers)))
-    return placed.selectExpr("xxhash64(pivot, number) AS tile", "doc_id AS label", "text")
+    """Deal each crowd to its tiles twice over. Its centre is in all tiles of the first deal."""
+    count = "CASE WHEN tiles IS NULL THEN 1 WHEN doc_id = centre THEN tiles ELSE 2 END"
+    number = "if(doc_id != centre, copy * tiles + pmod(xxhash64(doc_id, copy), tiles), copy)"
+    placed = _copies(lookup_join(members, crowds, "pivot"), count)
+    return placed.selectExpr(f"xxhash64(pivot, {number}) AS tile", "doc_id AS label", "text")
 
 
 def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) -> DataFrame:
@@ -117,9 +119,21 @@ def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) ->
     placed = lookup_join(labelled, pin(divided.where("outer_tiles > 0")), "pivot", "inner").selectExpr(
         "*",
         "if(label = largest, outer_tiles + pmod(hash(doc_id), inner_tiles), pmod(hash(doc_id), outer_tiles)) AS own",
-        "explode(sequence(0L, if(label = largest, outer_tiles, outer_tiles + inner_tiles) - 1)) AS other",
     )
-    return placed.selectExpr("xxhash64(pivot, least(own, other), greatest(own, other)) AS tile", "label", "text")
+    paired = _copies(placed, "if(label = largest, outer_tiles, outer_tiles + inner_tiles)")
+    return paired.selectExpr("xxhash64(pivot, least(own, copy), greatest(own, copy)) AS tile", "label", "text")
+
+
+def _copies(members: DataFrame, count: str) -> DataFrame:
+    """Each member ``count`` times, numbered from 0 by ``copy``. No task makes all the copies that a crowd needs."""
+    counted, is_few = members.selectExpr("*", f"{count} AS copies"), F.col("copies") <= COPIES_PER_RUN
+    runs = (
+        counted.where(~is_few)
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN})) AS first")
+        .repartition(shuffle_partitions(members.sparkSession), "doc_id", "first")
+        .union(counted.where(is_few).selectExpr("*", "0L AS first"))
+    )
+    return runs.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_RUN}, copies) - 1)) AS copy")
 
 
 def _links(tiled: DataFrame, similarity: Similarity) -> DataFrame:

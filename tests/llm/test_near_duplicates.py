@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import queries, sql
 from quayside.llm.arrays import mix, offsets_of
@@ -72,6 +73,7 @@ def test_pairs_at_the_threshold_are_linked_into_chains_and_those_just_below_are_
 
 def test_no_link_is_lost_in_a_crowd_that_is_cut_into_tiles(spark, large_data, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 6)
+    monkeypatch.setattr(near_duplicates, "COPIES_PER_RUN", 3)
     variants = [edited(prose(150, 1), 1 + seed % 4, seed) for seed in range(70)]
     texts = [*variants, prose(150, 1), *[prose(40, 2)] * 50, *(prose(40, seed) for seed in range(3, 30))]
     assert_grouped_as_by_brute_force(spark, list(enumerate(texts)), 85)
@@ -91,6 +93,15 @@ def test_variants_that_only_resemble_their_original_are_not_compared_pair_by_pai
     assert rows_of(groups.where("kept"), "doc_id") == [(0,)] and searched == [0]
 
 
+def test_a_text_that_joins_very_many_tiles_is_copied_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COPIES_PER_RUN", 10)
+    counts = {1: 1, 2: 10, 3: 11, 4: 2_005}
+    members = spark.createDataFrame(list(counts.items()), "doc_id bigint, tiles bigint")
+    made = near_duplicates._copies(members, "tiles").select("doc_id", "copy", F.spark_partition_id()).collect()
+    assert rows_of(row[:2] for row in made) == [(key, copy) for key, count in counts.items() for copy in range(count)]
+    assert np.bincount([task for *_, task in made]).max() < len(made) / 4
+
+
 def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     rows, known = spark.range(20_000), KeyFilter.of(spark.range(0, 20_000, 10), "id")
     passed = {row.id for row in known.passed(rows, "id").collect()}
