@@ -12,8 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.documents import texts_of
 from quayside.llm.execution import Batches, map_stream
 from quayside.llm.tokens.pieces import WordTokenizer, token_pieces
+from quayside.session import shuffle_partitions
 
 OPEN_BINS = 4096
 
@@ -23,6 +25,9 @@ WAVES_PER_SHARD = 2
 # With this many documents per open bin in a wave, a bin stays open until it is nearly full.
 _WAVE_DOCUMENTS_PER_BIN = 2
 
+# However few and long the documents are, a shard gets the pieces of about this much text at most.
+SHARD_TEXT_BYTES = 128 << 20
+
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
 
 
@@ -79,7 +84,7 @@ def pack_documents(
     than a sequence are cut. The result does not depend on the order or partitioning of ``docs``. Without
     ``with_ids`` it is only the layout, and no tokens are shuffled.
     """
-    shards = 1 + docs.count() // (WAVES_PER_SHARD * _WAVE_DOCUMENTS_PER_BIN * open_bins)
+    shards = _shards_needed(docs, open_bins)
     pieces = token_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
     pieces = pieces.select(*_PIECE_COLUMNS, *(["ids"] if with_ids else []))
     columns = pieces.columns
@@ -98,8 +103,8 @@ def pack_documents(
 
     wave = F.pmod(F.xxhash64(*_PIECE_COLUMNS), F.lit(shards * WAVES_PER_SHARD))
     streams = (
-        pieces.withColumn("shard", wave % shards)
-        .repartition("shard")
+        pieces.withColumn("shard", (wave % shards).cast("int"))
+        .repartitionById(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
         .sortWithinPartitions("shard", wave, F.desc("length"), *_PIECE_COLUMNS)
     )
     return map_stream(streams, place, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
@@ -120,5 +125,11 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _shards_needed(docs: DataFrame, open_bins: int) -> int:
+    documents, text_bytes = texts_of(docs).agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    per_shard = WAVES_PER_SHARD * _WAVE_DOCUMENTS_PER_BIN * open_bins
+    return 1 + max(documents // per_shard, (text_bytes or 0) // SHARD_TEXT_BYTES)
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

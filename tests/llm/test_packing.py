@@ -10,9 +10,11 @@ from math import ceil
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quayside.llm import queries
+from quayside.llm.tokens import packing
 from quayside.llm.tokens.packing import BestFit, pack_documents, sequences
 from quayside.llm.tokens.pieces import WordTokenizer
 from tests.builders import rows_of
@@ -72,6 +74,17 @@ def test_many_shards_give_one_result_whatever_the_partitioning(spark, tokenizer)
     assert not lengths
 
 
+def test_a_few_long_documents_are_shared_evenly_among_tasks(spark, tokenizer, monkeypatch):
+    rows = [(number, prose(15_000, number)) for number in range(2)]
+    monkeypatch.setattr(packing, "SHARD_TEXT_BYTES", sum(len(text.encode()) for _, text in rows) // 5)
+    packed = pack_documents(documents(spark, rows), tokenizer, 64)
+    per_task = [row["count"] for row in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 6 and max(per_task) < 1.5 * min(per_task)
+
+    lengths = checked_lengths(packed, rows, 64)
+    assert len(lengths) <= ceil(lengths.total() / 64) + 1
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer.read(queries.tokenizer_file("byte_bpe_50k.json"))
