@@ -13,12 +13,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.dedup.similarity import Similarity
 from quayside.llm.documents import never_broadcast, texts_of
-from quayside.llm.execution import map_batches, map_stream, whole_groups, working_tables
+from quayside.llm.execution import PART_BYTES, Batches, in_parts, map_parts, map_stream, whole_groups, working_tables
 from quayside.llm.key_filter import KeyFilter
 from quayside.operators.components import connected_groups
 from quayside.operators.joins import lookup_join
@@ -42,7 +44,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = texts_of(docs)
     with working_tables(docs.sparkSession) as keep:
-        sketched = pin(map_batches(texts, similarity.sketched, similarity.SKETCHED))
+        sketched = pin(map_parts(texts, similarity.sketched, similarity.SKETCHED))
         linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = pin(linkable.groupBy("set_key", "bands").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")))
         copied = pin(sets.where("a < last").select("set_key", "a"))
@@ -137,6 +139,9 @@ def _copies(members: DataFrame, count: str) -> DataFrame:
 
 
 def _links(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    def search(batches: Batches) -> Iterator[dict]:
+        return map(similarity.links, whole_groups(in_parts(batches), "tile", PART_BYTES))
+
     # A task that is repeated has to choose the same edges, so the order within a tile is fixed too.
     tiles = tiled.repartition("tile").sortWithinPartitions("tile", "label", "text")
-    return map_stream(tiles, lambda batches: map(similarity.links, whole_groups(batches, "tile")), "a bigint, b bigint")
+    return map_stream(tiles, search, "a bigint, b bigint")

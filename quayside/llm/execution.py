@@ -24,6 +24,9 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Work that treats each row by itself takes a batch in parts of about this size.
+PART_BYTES = 1 << 20
+
 _SMALL_FOOTPRINT = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -38,18 +41,31 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
     return map_stream(rows, lambda batches: map(work, batches), schema)
 
 
+def map_parts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """``map_batches`` in less memory, for work that gains nothing from seeing many rows at once."""
+    return map_stream(rows, lambda batches: map(work, in_parts(batches)), schema)
+
+
 def map_stream(rows: DataFrame, work: Callable[[Batches], Iterable[dict]], schema: str) -> DataFrame:
     """``map_batches`` for work that carries state from one batch of a partition to the next."""
 
     def run(batches: Batches) -> Batches:
         yield from map(pa.record_batch, work(filter(len, batches)))
-        # The worker outlives this task, and Arrow would keep all the memory that it ever needed.
+        # The worker outlives this task. Arrow's allocator, and the system's under NumPy, would keep what they had.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     prepare_executors(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The same rows in the same order, with each batch cut into parts of about ``PART_BYTES``."""
+    for batch in batches:
+        step = 1 + len(batch) // (1 + batch.nbytes // PART_BYTES)
+        yield from (batch[first : first + step] for first in range(0, max(len(batch), 1), step))
+
+
 def whole_groups(batches: Batches, key: str, min_bytes: int = BATCH_BYTES // 2) -> Batches:
     """Recut batches that are sorted by an integer ``key``, so that no key is split between two."""
     held: list[pa.RecordBatch] = []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import sums
 from quayside.llm.documents import texts_of
-from quayside.llm.execution import Batches, map_stream, prepare_executors, working_tables
+from quayside.llm.execution import Batches, in_parts, map_stream, prepare_executors, working_tables
 from quayside.llm.quality.ngram_features import NgramFeatures
 from quayside.llm.texts import Texts
 from quayside.storage.scratch import pin
@@ -28,9 +28,6 @@ MIN_SCORE = 0.3
 
 EXAMPLES_PER_SHARD = 2_500
 
-# Scoring takes nearly thirty times the bytes of the texts, so a batch is scored in parts.
-_BYTES_AT_ONCE = 1 << 20
-
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -108,9 +105,7 @@ class QualityClassifier:
         shared = spark.sparkContext.broadcast(self)
 
         def quality_score(texts: pa.Array) -> pa.Array:
-            step = 1 + len(texts) * _BYTES_AT_ONCE // (1 + texts.nbytes)
-            parts = (Texts.of(texts[first : first + step]) for first in range(0, len(texts) + 1, step))
-            return pa.array(np.concatenate([shared.value.scores(part) for part in parts]))
+            return pa.array(np.concatenate([shared.value.scores(Texts.of(part)) for part in in_parts([texts])]))
 
         return F.arrow_udf(quality_score, "double")(F.col(text).cast("string"))
 
@@ -135,7 +130,7 @@ def _after_pass(shards: DataFrame, state: np.ndarray, features: NgramFeatures, r
 
     def learn(batches: Batches) -> Iterator[dict]:
         states = defaultdict(start.value.copy)
-        for batch in batches:
+        for batch in in_parts(batches):
             indices, values, offsets = features.of(Texts.of(batch["text"]))
             for shard, label, bounds in zip(batch["shard"].to_pylist(), batch["label"].to_pylist(), pairwise(offsets)):
                 own = slice(*bounds)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from quayside.llm.arrays import flat, list_array, offsets_of, ranges
 from quayside.llm.documents import texts_of
-from quayside.llm.execution import map_batches
+from quayside.llm.execution import map_parts
 from quayside.llm.texts import Texts, Words
 from quayside.llm.tokens.piece_cache import PieceCache
 
@@ -90,4 +90,4 @@ def token_pieces(docs: DataFrame, tokenizer: WordTokenizer, max_length: int = 20
             "ids": Texts(ended.view(np.uint8), ended.itemsize * offsets_of(length)).to_arrow(),
         }
 
-    return map_batches(texts_of(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_parts(texts_of(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
