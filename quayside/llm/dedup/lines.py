@@ -7,7 +7,6 @@ table is asked. Counts can fall and fingerprints can be deleted, so removing doc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,27 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from quayside.llm.arrays import changes, runs
-from quayside.llm.dedup.cuckoo import CuckooFilter, FilterFull
-from quayside.llm.documents import never_broadcast, text_key, texts_of
-from quayside.llm.execution import Batches, map_batches, map_stream, working_tables
+from quayside.llm.dedup.sharded_filter import KEY, ShardedFilter
+from quayside.llm.documents import keyed_texts_of, never_broadcast, text_key, texts_of
+from quayside.llm.execution import map_batches, working_tables
 from quayside.llm.expressions import let
+from quayside.llm.key_filter import KeyFilter
 from quayside.llm.texts import Texts
 from quayside.operators.joins import lookup_join
-from quayside.session import shuffle_partitions
 from quayside.storage.scratch import pin
 
-# Filters of up to this many bytes in all, some ten million lines, are sent to the documents.
-# Beyond that the lines' keys are sent to the filters.
-BROADCAST_BYTES = 32 << 20
-
-# In that case each shard is asked in this many places, so that a popular line doesn't fill one task.
-REPLICAS = 64
-
-# The two halves of a line's 128-bit hash. The first chooses the shard, and the filter holds the second.
-_KEY = ["high", "low"]
 _LINES = "doc_id bigint, text_key bigint, high bigint, low bigint, lines array<int>"
-_FILTERS = "shard bigint, slots binary"
 
 
 @dataclass(frozen=True)
@@ -46,39 +34,53 @@ class LineIndex:
     Lines end at a line feed, and are compared without ASCII white space at their ends and with A to Z in
     lower case. Blank lines are never counted or dropped. Every row is one document, whatever its id, and
     a null or empty text is one blank line.
+
+    A line's count is the sum of its rows in ``counts``. A change appends rows for its own lines and
+    rewrites no others. ``frequent`` lists the lines whose sum is high enough, and ``filters`` holds those.
     """
 
     counts: DataFrame
-    filters: DataFrame
+    frequent: DataFrame
+    filters: ShardedFilter
     min_docs: int
-    shards: int
 
     @classmethod
-    def of(cls, docs: DataFrame, min_docs: int = 10, shards: int | None = None) -> LineIndex:
-        """An index of ``docs``. It keeps its number of ``shards`` for good, by default one per shuffle partition."""
-        nothing = docs.sparkSession.range(0).limit(0)
-        counts = nothing.selectExpr("id AS high", "id AS low", "id AS documents")
-        filters = nothing.selectExpr("id AS shard", "X'' AS slots")
-        return cls(counts, filters, min_docs, shards or shuffle_partitions(docs.sparkSession)).add(docs)
+    def of(cls, docs: DataFrame, min_docs: int = 10) -> LineIndex:
+        if min_docs < 1:
+            raise ValueError("min_docs must be at least 1")
+        with working_tables(docs.sparkSession) as keep:
+            counts = keep(_line_counts(docs, 1))
+            frequent = keep(counts.where(F.col("documents") >= min_docs).select(*KEY))
+        return cls(counts, frequent, ShardedFilter.of(frequent), min_docs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
-        min_docs, shards = spark.read.parquet(f"{folder}/settings").first()
-        return cls(spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/filters"), min_docs, shards)
+        counts, frequent, filters, settings = (
+            spark.read.parquet(f"{folder}/{name}") for name in ("counts", "frequent", "filters", "settings")
+        )
+        min_docs, shards = settings.first()
+        return cls(counts, frequent, ShardedFilter(filters, shards), min_docs)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, so that it outlasts the application."""
         self.counts.write.parquet(f"{folder}/counts")
-        self.filters.write.parquet(f"{folder}/filters")
-        settings = self.counts.sparkSession.range(1).select(F.lit(self.min_docs), F.lit(self.shards))
+        self.frequent.write.parquet(f"{folder}/frequent")
+        self.filters.table.write.parquet(f"{folder}/filters")
+        settings = self.counts.sparkSession.range(1).select(F.lit(self.min_docs), F.lit(self.filters.shards))
         settings.toDF("min_docs", "shards").write.parquet(f"{folder}/settings")
 
     def add(self, docs: DataFrame) -> LineIndex:
-        return self._counting(docs, 1)
+        return self._changed_by(_line_counts(docs, 1))
 
     def remove(self, docs: DataFrame) -> LineIndex:
         """The index without documents that were added. Raises ``ValueError`` if a count would fall below 0."""
-        return self._counting(docs, -1)
+        return self._changed_by(_line_counts(docs, -1))
+
+    def compacted(self) -> LineIndex:
+        """The same index with one row of ``counts`` per line, and no trace of lines that only removed documents had."""
+        summed = self.counts.groupBy(*KEY).agg(F.sum("documents").alias("documents"))
+        with working_tables(summed.sparkSession) as keep:
+            return replace(self, counts=keep(summed.where("documents > 0")))
 
     def strip(self, docs: DataFrame) -> DataFrame:
         """``docs``, with all their columns, and texts without the frequent lines. A null text stays null."""
@@ -93,26 +95,26 @@ class LineIndex:
             "text",
         )
 
-    def _counting(self, docs: DataFrame, change: int) -> LineIndex:
-        stored = self.counts.selectExpr(*_KEY, "documents AS before", "documents")
-        changed = map_batches(_keyed(docs), _line_keys, _LINES).selectExpr(*_KEY, "0L", f"bigint({change})")
-        totals = (F.sum(name).alias(name) for name in ("before", "documents"))
-        with working_tables(docs.sparkSession) as keep:
-            counts = keep(stored.union(changed).groupBy(*_KEY).agg(*totals))
-            if change < 0 and not counts.where("documents < 0").isEmpty():
+    def _changed_by(self, change: DataFrame) -> LineIndex:
+        with working_tables(change.sparkSession) as keep:
+            change = keep(change)
+            touched = KeyFilter.of(change, "low").passed(self.counts, "low").selectExpr("*", "0L AS change")
+            both = touched.unionByName(change.selectExpr("*", "documents AS change"))
+            summed = both.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in ("documents", "change")))
+            crosses = f"(documents >= {self.min_docs}) != (documents - change >= {self.min_docs})"
+            crossing = pin(summed.where(f"{crosses} OR documents < 0"))
+            if not crossing.where("documents < 0").isEmpty():
                 raise ValueError("some of the documents to remove are not in the index")
-            frequent = counts.selectExpr(
-                self._shard, "low", f"before >= {self.min_docs} AS was", f"documents >= {self.min_docs} AS is"
-            ).where("was OR is")
-            shards = self.filters.groupBy("shard").cogroup(frequent.groupBy("shard"))
-            filters = keep(shards.applyInArrow(_updated_filter, _FILTERS))
-        return replace(self, counts=counts.where("documents > 0").drop("before"), filters=filters)
+            paired = self.frequent.selectExpr("*", "true AS was").join(crossing, KEY, "full")
+            keys = keep(paired.selectExpr(*KEY, "was IS NOT NULL AS was", "coalesce(change > 0, was) AS is"))
+        counts, frequent = self.counts.unionByName(change), keys.where("is").select(*KEY)
+        return LineIndex(counts, frequent, self.filters.following(keys), self.min_docs)
 
     def _stripped(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` as a struct, the numbers of its ``dropped`` lines, and its remaining ``text``."""
         with working_tables(docs.sparkSession) as keep:
-            frequent = pin(self.counts.where(F.col("documents") >= self.min_docs).select(*_KEY))
-            confirmed = lookup_join(pin(self._passing_filters(docs)), frequent, _KEY, "left_semi")
+            suspects = pin(self.filters.passed(keyed_texts_of(docs), _line_keys, _LINES))
+            confirmed = lookup_join(suspects, self.frequent, KEY, "left_semi")
             per_text = confirmed.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set("lines")))
             dropped = keep(per_text.toDF("found_id", "found_key", "dropped"))
         rows = docs.select(F.struct("*").alias("row"), text_key())
@@ -122,29 +124,11 @@ class LineIndex:
         marked = rows.join(never_broadcast(dropped), is_found, "left")
         return marked.selectExpr("row", "dropped", f"if(dropped IS NULL, row.text, {text}) AS text")
 
-    def _passing_filters(self, docs: DataFrame) -> DataFrame:
-        """The lines of ``docs`` that their shard's filter holds."""
-        if (self.filters.agg(F.sum(F.length("slots"))).first()[0] or 0) <= BROADCAST_BYTES:
-            filters = {shard: CuckooFilter(slots) for shard, slots in self.filters.collect()}
-            shared, shards = docs.sparkSession.sparkContext.broadcast(filters), self.shards
-            return map_batches(
-                _keyed(docs), lambda batch: _held(pa.record_batch(_line_keys(batch)), shared.value, shards), _LINES
-            )
-
-        lines = map_batches(_keyed(docs), _line_keys, _LINES)
-        asking = lines.selectExpr("*", self._shard, f"int(pmod(text_key, {REPLICAS})) AS replica")
-        answering = self.filters.selectExpr("*", f"explode(sequence(0, {REPLICAS - 1})) AS replica")
-        meeting = asking.unionByName(answering, allowMissingColumns=True).repartition("shard", "replica")
-        in_order = meeting.sortWithinPartitions("shard", F.isnull("slots"))
-        return map_stream(in_order, lambda batches, shards=self.shards: _held_in_turn(batches, shards), _LINES)
-
-    @property
-    def _shard(self) -> str:
-        return f"pmod(high, {self.shards}) AS shard"
 
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    return texts_of(docs).select("*", text_key())
+def _line_counts(docs: DataFrame, each: int) -> DataFrame:
+    """A row per distinct line, to whose ``documents`` every text that has it adds ``each``."""
+    lines = map_batches(keyed_texts_of(docs), _line_keys, _LINES)
+    return lines.groupBy(*KEY).agg((F.count("*") * each).alias("documents"))
 
 
 def _line_keys(batch: pa.RecordBatch) -> dict:
@@ -166,36 +150,3 @@ def _line_keys(batch: pa.RecordBatch) -> dict:
         "low": low,
         "lines": pa.array(numbers, pa.list_(pa.int32())),
     }
-
-
-def _held(lines: pa.RecordBatch, filters: dict[int, CuckooFilter], shards: int) -> dict:
-    shard, low = lines["high"].to_numpy() % shards, lines["low"].to_numpy()
-    order, is_held = np.argsort(shard), np.zeros(len(lines), bool)
-    for rows in np.split(order, runs(changes(shard[order])))[1:-1]:
-        if shard[rows[0]] in filters:
-            is_held[rows] = filters[shard[rows[0]]].contains(low[rows])
-    return {name: lines[name].filter(is_held) for name in ("doc_id", "text_key", *_KEY, "lines")}
-
-
-def _held_in_turn(batches: Batches, shards: int) -> Iterator[dict]:
-    """``_held`` for rows sorted by shard, among which each shard's filter comes before its lines."""
-    filters: dict[int, CuckooFilter] = {}
-    for batch in batches:
-        is_filter = batch["slots"].is_valid()
-        arrived = batch.filter(is_filter).select(["shard", "slots"]).to_pylist()
-        filters = dict(list(filters.items())[-1:]) | {row["shard"]: CuckooFilter(row["slots"]) for row in arrived}
-        yield _held(batch.filter(batch["slots"].is_null()), filters, shards)
-
-
-def _updated_filter(key: tuple[pa.Scalar, ...], stored: pa.Table, keys: pa.Table) -> pa.Table:
-    """Follow the lines that became or stopped being frequent. A filter that overflows is rebuilt larger."""
-    low, was, is_now = (keys[name].to_numpy() for name in ("low", "was", "is"))
-    updated = CuckooFilter(stored["slots"][0].as_py()) if len(stored) else None
-    try:
-        if updated:
-            updated.delete(low[was & ~is_now])
-            updated.insert(low[is_now & ~was])
-    except FilterFull:
-        updated = None
-    updated = updated or CuckooFilter.of(low[is_now])
-    return pa.table({"shard": [key[0].as_py()], "slots": [updated.to_bytes()]})

@@ -18,6 +18,10 @@ def text_key() -> Column:
     return F.expr(f"xxhash64({_ID}, {_TEXT}) AS text_key")
 
 
+def keyed_texts_of(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).select("*", text_key())
+
+
 def never_broadcast(findings: DataFrame) -> DataFrame:
     """For the side of a join that grows with the corpus. Its compressed size says little about it in memory."""
     return findings.hint("merge")

@@ -7,7 +7,7 @@ import pytest
 
 from quayside.llm import queries, sql
 from quayside.llm.arrays import mix
-from quayside.llm.dedup import lines
+from quayside.llm.dedup import sharded_filter
 from quayside.llm.dedup.cuckoo import CuckooFilter, FilterFull
 from quayside.llm.dedup.lines import LineIndex
 from quayside.session import overriding
@@ -29,6 +29,10 @@ def assert_strips_as_if_it_had_counted(spark, index, counted, rows):
     )
 
 
+def keys_by_shard(index):
+    return [np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in index.filters.table.collect()]
+
+
 def test_a_filter_holds_what_was_inserted_and_not_deleted():
     held = CuckooFilter.of(KEYS[:10_000])
     held.insert(KEYS[10_000:14_000])
@@ -53,21 +57,29 @@ def test_odd_documents(spark, odd_rows):
     assert_strips_as_if_it_had_counted(spark, LineIndex.of(documents(spark, odd_rows), min_docs=2), odd_rows, odd_rows)
 
 
-def test_removing_documents_undoes_adding_them_even_in_a_later_session(spark, tmp_path):
-    grown = LineIndex.of(documents(spark, EARLY), min_docs=3, shards=3).add(failing_once(documents(spark, LATE)))
+@pytest.mark.parametrize("keys_per_shard", [100, 10_000], ids=["more shards", "a larger filter"])
+def test_removing_documents_undoes_adding_them_even_in_a_later_session(spark, tmp_path, monkeypatch, keys_per_shard):
+    monkeypatch.setattr(sharded_filter, "MAX_KEYS_PER_SHARD", keys_per_shard)
+    first = LineIndex.of(documents(spark, EARLY), min_docs=3)
+    grown = first.add(failing_once(documents(spark, LATE)))
     assert_strips_as_if_it_had_counted(spark, grown, EARLY + LATE, EARLY + LATE)
+    assert sum(keys_by_shard(grown)) == 406 and max(keys_by_shard(grown)) <= keys_per_shard
+    assert set(first.counts.inputFiles()) < set(grown.counts.inputFiles())
 
     grown.save(str(tmp_path))
     shrunk = LineIndex.load(spark, str(tmp_path)).remove(documents(spark, LATE))
     assert_strips_as_if_it_had_counted(spark, shrunk, EARLY, EARLY + LATE)
-    assert sum(np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in shrunk.filters.collect()) == 5
+    assert sum(keys_by_shard(shrunk)) == 5
+    assert rows_of(shrunk.compacted().counts) == rows_of(first.counts)
     with pytest.raises(ValueError, match="not in the index"):
         shrunk.remove(documents(spark, LATE))
 
 
 def test_filters_that_are_too_large_to_broadcast_give_the_same_result(spark, large_data, monkeypatch):
-    monkeypatch.setattr(lines, "BROADCAST_BYTES", 0)
-    index = LineIndex.of(documents(spark, EARLY + LATE), min_docs=3, shards=3)
+    monkeypatch.setattr(sharded_filter, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sharded_filter, "MAX_KEYS_PER_SHARD", 300)
+    index = LineIndex.of(documents(spark, EARLY + LATE), min_docs=3)
+    assert index.filters.shards == 3
     with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert_strips_as_if_it_had_counted(spark, index, EARLY + LATE, EARLY + LATE)
 
