@@ -70,16 +70,17 @@ class QualityClassifier:
         """Learn the ``label``, 0 or 1, that ``labels`` gives to some ``doc_id``.
 
         At most ``max_examples`` labels are used, chosen by a hash of the id. Other labels, null ones and
-        those without a document are ignored, and repeated rows count once. With no example at all, every
-        score is 0.5. The model does not depend on the order or partitioning of either table.
+        those without a document are ignored, and repeated rows count once. Where texts share an id, a hash
+        chooses the one that its label is about. With no example at all, every score is 0.5. The model does
+        not depend on the order or partitioning of either table.
         """
         usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL")
         usable = usable.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label").distinct()
         chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
         state = np.zeros((2, features.size + 1), np.float32)
         with working_tables(docs.sparkSession):
-            examples = pin(texts_of(docs).join(F.broadcast(chosen), "doc_id").distinct())
-            shards = _in_shards(examples)
+            by_label = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+            shards = _in_shards(pin(by_label.agg(F.min_by("text", F.xxhash64("text")).alias("text"))))
             for _ in range(passes):
                 state = _after_pass(shards, state, features, rule)
         return cls(rule.weights(state), features)

@@ -92,6 +92,14 @@ def test_shards_learn_one_model_whatever_the_partitioning(spark, monkeypatch):
     assert rows_of(one.accepted(unseen)) == rows_of(unseen.where("doc_id % 4 > 0"))
 
 
+def test_a_label_is_one_example_however_many_texts_have_its_id(spark):
+    docs = documents(spark, [(1, "!! " * 9), *((2, prose(30, seed)) for seed in range(200))])
+    labels = spark.range(1, 3).selectExpr("id AS doc_id", "id - 1 AS label")
+    one_each = docs.selectExpr("*", "xxhash64(text) AS draw").orderBy("doc_id", "draw").limit(2)
+    crowded, plain = (QualityClassifier.fit(texts, labels, max_examples=2, passes=1) for texts in (docs, one_each))
+    assert plain.weights.any() and (crowded.weights == plain.weights).all()
+
+
 def test_the_classifier_learns_from_and_scores_odd_documents(spark, odd_rows):
     docs = documents(spark, odd_rows)
     model = QualityClassifier.fit(docs, docs.selectExpr("doc_id", "nullif(pmod(doc_id, 4), 3) AS label"))
