@@ -6,6 +6,8 @@ No machine can hold a suffix array of the corpus, so it is sharded by content (s
 2. The segments with such an anchor are cut out. All other text is known to be unique.
 3. Segments are dealt to shards by anchor, which brings all copies of a window together. A shard's
    suffix array and common prefixes then give the first document of each window.
+
+Findings are gathered by their *owner*, a number for one text under one id, so no group outgrows a text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import changes, flat, list_array, mix, offsets_of, owners, ranges, runs, sums
 from quayside.llm.dedup.segments import Segments
 from quayside.llm.dedup.suffix_array import permuted_common_prefixes, suffix_array
-from quayside.llm.documents import texts_of
+from quayside.llm.documents import never_broadcast, text_key, texts_of
 from quayside.llm.execution import Batches, map_batches, map_stream, whole_groups, working_tables
 from quayside.llm.texts import Texts
 from quayside.operators import skew
@@ -42,10 +44,10 @@ HOT_ANCHOR_SEGMENTS = 20_000
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 # What is shuffled about each segment in step 1. A row holds many, as the bytes of one array per field.
-_SIGHTING = {"fingerprint": np.uint32, "doc_id": np.int64, "start": np.int32, "is_shared": np.bool_}
+_SIGHTING = {"fingerprint": np.uint32, "owner": np.int64, "start": np.int32, "is_shared": np.bool_}
 
 # A span is one number: its first byte in the upper half and its end in the lower.
-_SPANS = "doc_id bigint, text_key int, span bigint"
+_SPANS = "owner bigint, span bigint"
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -59,19 +61,22 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    # Every segment carries this key, which only has to tell the texts with one id apart.
-    texts = texts_of(docs).withColumn("text_key", F.hash("text"))
+    texts = texts_of(docs)
+    ids_repeat = not texts.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty()
+    # Ids that tell the texts apart make the better owners, because they compress in a shuffle and hashes don't.
+    texts = texts.withColumn("owner", text_key() if ids_repeat else F.col("doc_id"))
     with working_tables(docs.sparkSession) as keep:
-        spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), min_bytes)
-        per_text = keep(spans.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("spans")))
-    marked = texts.join(per_text, ["doc_id", "text_key"], "left")
+        identified = texts.where("doc_id IS NOT NULL")
+        spans = _repeated_spans(pin(identified.distinct()) if ids_repeat else identified, min_bytes)
+        per_text = keep(spans.groupBy("owner").agg(F.collect_list("span").alias("spans")))
+    marked = texts.join(never_broadcast(per_text), "owner", "left")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     return map_batches(marked, _cut_out, schema)
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    marked = texts.join(pin(_shared_segment_starts(texts, window)), "doc_id")
-    schema = "doc_id bigint, text_key int, start bigint, length bigint, anchor int, content binary"
+    marked = texts.join(never_broadcast(pin(_shared_segment_starts(texts, window))), "owner")
+    schema = "doc_id bigint, owner bigint, start bigint, length bigint, anchor int, content binary"
     segments = pin(map_batches(marked, partial(_shared_segments, window=window), schema))
 
     copies = _as_spans(segments.where("anchor IS NULL"), "start", "length")
@@ -90,19 +95,19 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _shared_segment_starts(texts: DataFrame, window: int) -> DataFrame:
-    """For each ``doc_id``, the ``starts`` of at least the segments whose anchor another document has too."""
+    """For each ``owner``, the ``starts`` of at least the segments whose anchor another document has too."""
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(corpus_bytes // BYTES_PER_BUCKET, _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
     schema = ", ".join(["bucket bigint", *(f"{field} binary" for field in _SIGHTING)])
     # Where a sighting goes depends on its batch, so a task that is repeated has to form the same batches.
-    in_order = texts.sortWithinPartitions("doc_id", "text_key").drop("text_key")
+    in_order = texts.select("owner", "text").sortWithinPartitions("owner")
     sightings = map_batches(in_order, partial(_sightings, window=window, buckets=buckets), schema)
     shared = map_stream(
         sightings.repartition("bucket").sortWithinPartitions("bucket"),
         lambda batches: map(_shared_sightings, whole_groups(batches, "bucket")),
-        "doc_id bigint, starts array<int>",
+        "owner bigint, starts array<int>",
     )
-    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    return shared.groupBy("owner").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _sightings(batch: pa.RecordBatch, window: int, buckets: int) -> dict:
@@ -112,27 +117,27 @@ def _sightings(batch: pa.RecordBatch, window: int, buckets: int) -> dict:
     to share it and go to any bucket, so that no anchor is too popular for a task.
     """
     segments = Segments.of(Texts.of(batch["text"]), window)
-    doc_id, anchor = batch["doc_id"].to_numpy()[segments.row], mix(segments.anchor)
-    first, last = _first_and_last(doc_id, anchor)
-    bucket = (np.where(doc_id == first, anchor, mix(doc_id.view(np.uint64))) >> 32) % buckets
+    owner, anchor = batch["owner"].to_numpy()[segments.row], mix(segments.anchor)
+    first, last = _first_and_last(owner, anchor)
+    bucket = (np.where(owner == first, anchor, mix(owner.view(np.uint64))) >> 32) % buckets
     order = np.sort(bucket.view(np.int64) << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
     bounds = runs(changes(bucket[order]))
 
     columns = {"bucket": bucket[order[bounds[:-1]]].view(np.int64)}
-    for (field, kind), values in zip(_SIGHTING.items(), (anchor, doc_id, segments.start, first < last)):
+    for (field, kind), values in zip(_SIGHTING.items(), (anchor, owner, segments.start, first < last)):
         packed = values.astype(kind)[order]
         columns[field] = Texts(packed.view(np.uint8), bounds * packed.itemsize).to_arrow()
     return columns
 
 
 def _shared_sightings(batch: pa.RecordBatch) -> dict:
-    fingerprint, doc_id, start, is_shared = (Texts.of(batch[name]).data.view(kind) for name, kind in _SIGHTING.items())
+    fingerprint, owner, start, is_shared = (Texts.of(batch[name]).data.view(kind) for name, kind in _SIGHTING.items())
     bucket = np.repeat(batch["bucket"].to_numpy(), Texts.of(batch["is_shared"]).lengths)
-    first, last = _first_and_last(doc_id, bucket << 32 | fingerprint)
+    first, last = _first_and_last(owner, bucket << 32 | fingerprint)
     shared = np.flatnonzero(is_shared | (first < last))
-    shared = shared[np.argsort(doc_id[shared])]
-    bounds = runs(changes(doc_id[shared]))
-    return {"doc_id": doc_id[shared[bounds[:-1]]], "starts": list_array(start[shared], bounds)}
+    shared = shared[np.argsort(owner[shared])]
+    bounds = runs(changes(owner[shared]))
+    return {"owner": owner[shared[bounds[:-1]]], "starts": list_array(start[shared], bounds)}
 
 
 def _shared_segments(batch: pa.RecordBatch, window: int) -> dict:
@@ -153,7 +158,7 @@ def _shared_segments(batch: pa.RecordBatch, window: int) -> dict:
     is_copy = doc_id > _first_documents(doc_id, coded)[codes]
     return {
         "doc_id": doc_id,
-        "text_key": batch["text_key"].take(segments.row),
+        "owner": batch["owner"].take(segments.row),
         "start": segments.start,
         "length": segments.length,
         "anchor": pa.array(segments.anchor.astype(np.int32), mask=is_copy),
@@ -183,7 +188,7 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> dict:
     row, first, last = row[bounds[:-1]], step[bounds[:-1]], step[bounds[1:] - 1]
     start = shard["start"].to_numpy()[row]
     span = (start + first) << 32 | (start + last + window)
-    return {"doc_id": doc_id[row], "text_key": shard["text_key"].take(row), "span": span}
+    return {"owner": shard["owner"].take(row), "span": span}
 
 
 def _compare_windows(segments: DataFrame, window: int) -> DataFrame:
@@ -196,7 +201,7 @@ def _compare_windows(segments: DataFrame, window: int) -> DataFrame:
 
 
 def _as_spans(rows: DataFrame, start: str, length: str) -> DataFrame:
-    return rows.selectExpr("doc_id", "text_key", f"shiftleft({start}, 32) + {start} + {length} AS span")
+    return rows.selectExpr("owner", f"shiftleft({start}, 32) + {start} + {length} AS span")
 
 
 def _cut_out(batch: pa.RecordBatch) -> dict:
@@ -225,8 +230,8 @@ def _first_documents(doc_id: np.ndarray, coded: pa.DictionaryArray) -> np.ndarra
     return first
 
 
-def _first_and_last(doc_id: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_and_last(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the least and the greatest id among the rows with its key."""
     coded = pa.array(keys).dictionary_encode()
     codes = coded.indices.to_numpy()
-    return _first_documents(doc_id, coded)[codes], ~_first_documents(~doc_id, coded)[codes]
+    return _first_documents(ids, coded)[codes], ~_first_documents(~ids, coded)[codes]

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quayside.llm import queries
 from quayside.llm.dedup import passages
@@ -71,6 +72,19 @@ def test_a_passage_in_a_third_of_all_documents_over_many_small_shards(spark, lar
         assert removed(spark, rows) == rows_of(without_repeated_passages(rows, 50))
 
 
+def test_one_id_on_a_third_of_all_rows(spark, large_data):
+    rows = [(number if number % 3 else 50, edited(prose(60, number % 40), 2, number)) for number in range(120)]
+    rows += [rows[3]] * 40
+    assert removed(spark, rows) == rows_of(without_repeated_passages(rows, 50))
+
+
+def test_texts_with_one_id_and_one_short_hash_are_told_apart(spark):
+    drawn = spark.range(300_000).selectExpr("sha2(string(id), 256) AS text")
+    alike = drawn.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) = 2")
+    one, other = alike.first().texts
+    assert [row[-1] for row in removed(spark, [(1, one), (2, one), (2, other)])] == [one.encode(), other.encode(), b""]
+
+
 def test_the_corpus(spark, corpus_dir, corpus_texts):
     assert rows_of(queries.suffix_array_dedup(spark, corpus_dir)) == rows_of(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
