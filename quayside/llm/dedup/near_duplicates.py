@@ -1,7 +1,7 @@
 """Grouping documents that are near duplicates, directly or through others.
 
 1. Every text is sketched. Texts with the same set of shingles go on as one.
-2. The least id in a band's bucket is its *pivot*. All buckets with one pivot form a *neighbourhood*, so
+2. The least key in a band's bucket is its *pivot*. All buckets with one pivot form a *neighbourhood*, so
    a text travels once or twice and not once per band, and any two that share a band share a neighbourhood.
 3. A task searches one *tile* of texts at a time, and returns no more edges than it has texts. Most
    neighbourhoods are one tile. A crowded one is cut into tiles at random, twice over, and its most
@@ -9,6 +9,8 @@
    variants of one original.
 4. What is still outside a crowd's largest component is then searched against the whole crowd, tile by
    tile. So no bucket is capped and no link is lost.
+
+Texts are fetched and dealt by their ``text_key``. Ids only label the edges, so any number of texts may share one.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.dedup.similarity import Similarity
-from quayside.llm.documents import never_broadcast, texts_of
+from quayside.llm.documents import keyed_texts_of, never_broadcast
 from quayside.llm.execution import PART_BYTES, Batches, in_parts, map_parts, map_stream, whole_groups, working_tables
 from quayside.llm.key_filter import KeyFilter
 from quayside.operators.components import connected_groups
@@ -42,15 +44,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Rows that share an id share a component. A row without an id has no component and is kept. Other
     columns are ignored.
     """
-    texts = texts_of(docs)
+    texts = keyed_texts_of(docs)
     with working_tables(docs.sparkSession) as keep:
         sketched = pin(map_parts(texts, similarity.sketched, similarity.SKETCHED))
         linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
-        sets = pin(linkable.groupBy("set_key", "bands").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")))
+        holders = map(F.expr, ("min(doc_id) AS a", "max(doc_id) AS last", "min(text_key) AS text_key"))
+        sets = pin(linkable.groupBy("set_key", "bands").agg(*holders))
         copied = pin(sets.where("a < last").select("set_key", "a"))
         copies = lookup_join(linkable.selectExpr("set_key", "doc_id AS b"), copied, "set_key", "inner").select("a", "b")
 
-        members = pin(_neighbourhoods(sets.selectExpr("a AS doc_id", "bands"), texts))
+        members = pin(_neighbourhoods(sets, texts.where("doc_id IS NOT NULL")))
         crowds = pin(_crowds(members))
         groups = pin(connected_groups(copies.union(_links(_random_tiles(members, crowds), similarity))))
         grouped = sketched.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -79,28 +82,28 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _neighbourhoods(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every member of each: ``pivot``, ``doc_id``, ``text``, its ``collisions``, and its ``load`` on a tile."""
-    banded = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    """Every member of each: its ``pivot``, its row of ``texts``, its ``collisions``, and its ``load`` on a tile."""
+    banded = sets.select("text_key", F.explode("bands").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("text_key").alias("pivot"), F.count("*").alias("size"))
     shared = pin(buckets.where("size > 1"))
     colliding = KeyFilter.of(shared, "bucket").passed(banded, "bucket")
-    by_member = lookup_join(colliding, shared, "bucket", "inner").groupBy("pivot", "doc_id")
-    members = pin(by_member.agg(F.sum(F.sum("size")).over(Window.partitionBy("doc_id")).alias("collisions")))
-    needed = KeyFilter.of(members, "doc_id").passed(texts, "doc_id")
+    by_member = lookup_join(colliding, shared, "bucket", "inner").groupBy("pivot", "text_key")
+    members = pin(by_member.agg(F.sum(F.sum("size")).over(Window.partitionBy("text_key")).alias("collisions")))
+    needed = KeyFilter.of(members, "text_key").passed(texts, "text_key")
     load = F.greatest(F.lit(1 / TILE_TEXTS), F.least(F.octet_length("text") / TILE_BYTES, F.lit(1.0)))
-    return needed.join(never_broadcast(members), "doc_id").distinct().withColumn("load", load)
+    return needed.join(never_broadcast(members), "text_key").distinct().withColumn("load", load)
 
 
 def _crowds(members: DataFrame) -> DataFrame:
     """The neighbourhoods that need several ``tiles``, and the ``centre`` of each, which collides the most."""
-    centre = F.max_by("doc_id", "collisions").alias("centre")
+    centre = F.max_by("text_key", "collisions").alias("centre")
     return members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("tiles"), centre).where("tiles > 1")
 
 
 def _random_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:
     """Deal each crowd to its tiles twice over. Its centre is in all tiles of the first deal."""
-    count = "CASE WHEN tiles IS NULL THEN 1 WHEN doc_id = centre THEN tiles ELSE 2 END"
-    number = "if(doc_id != centre, copy * tiles + pmod(xxhash64(doc_id, copy), tiles), copy)"
+    count = "CASE WHEN tiles IS NULL THEN 1 WHEN text_key = centre THEN tiles ELSE 2 END"
+    number = "if(text_key != centre, copy * tiles + pmod(xxhash64(text_key, copy), tiles), copy)"
     placed = _copies(lookup_join(members, crowds, "pivot"), count)
     return placed.selectExpr(f"xxhash64(pivot, {number}) AS tile", "doc_id AS label", "text")
 
@@ -120,7 +123,7 @@ def _outsider_tiles(members: DataFrame, crowds: DataFrame, groups: DataFrame) ->
     )
     placed = lookup_join(labelled, pin(divided.where("outer_tiles > 0")), "pivot", "inner").selectExpr(
         "*",
-        "if(label = largest, outer_tiles + pmod(hash(doc_id), inner_tiles), pmod(hash(doc_id), outer_tiles)) AS own",
+        "if(label = largest, outer_tiles + pmod(text_key, inner_tiles), pmod(text_key, outer_tiles)) AS own",
     )
     paired = _copies(placed, "if(label = largest, outer_tiles, outer_tiles + inner_tiles)")
     return paired.selectExpr("xxhash64(pivot, least(own, copy), greatest(own, copy)) AS tile", "label", "text")
@@ -132,7 +135,7 @@ def _copies(members: DataFrame, count: str) -> DataFrame:
     runs = (
         counted.where(~is_few)
         .selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN})) AS first")
-        .repartition(shuffle_partitions(members.sparkSession), "doc_id", "first")
+        .repartition(shuffle_partitions(members.sparkSession), "text_key", "first")
         .union(counted.where(is_few).selectExpr("*", "0L AS first"))
     )
     return runs.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_RUN}, copies) - 1)) AS copy")

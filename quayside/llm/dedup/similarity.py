@@ -30,7 +30,7 @@ class Similarity:
     miss: float = 1e-6
     sketch: SetSketch = SetSketch()
 
-    SKETCHED = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
+    SKETCHED = "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bands array<bigint>"
 
     def __post_init__(self) -> None:
         if not 20 <= self.percent <= 100:
@@ -63,6 +63,7 @@ class Similarity:
         rows = np.arange(len(batch) + 1)
         return {
             "doc_id": batch["doc_id"],
+            "text_key": batch["text_key"],
             "n_shingles": np.diff(offsets),
             "set_key": Texts(digests.ravel().view(np.uint8), 16 * rows).to_arrow(),
             "bands": list_array(keys.ravel(), keys.shape[1] * rows),

@@ -93,11 +93,20 @@ def test_variants_that_only_resemble_their_original_are_not_compared_pair_by_pai
     assert rows_of(groups.where("kept"), "doc_id") == [(0,)] and searched == [0]
 
 
+def test_texts_that_share_an_id_only_go_where_they_themselves_collide(spark, monkeypatch):
+    rows = [(0, prose(100, seed)) for seed in range(100)]
+    rows += [(number, edited(prose(100, number % 100), 1 + number % 3, number)) for number in range(1, 201)]
+    crowds, members = near_duplicates._crowds, []
+    monkeypatch.setattr(near_duplicates, "_crowds", lambda table: members.append(table.count()) or crowds(table))
+    assert_grouped_as_by_brute_force(spark, rows, 85)
+    assert members[0] < 2 * len(rows)
+
+
 def test_a_text_that_joins_very_many_tiles_is_copied_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "COPIES_PER_RUN", 10)
     counts = {1: 1, 2: 10, 3: 11, 4: 2_005}
-    members = spark.createDataFrame(list(counts.items()), "doc_id bigint, tiles bigint")
-    made = near_duplicates._copies(members, "tiles").select("doc_id", "copy", F.spark_partition_id()).collect()
+    members = spark.createDataFrame(list(counts.items()), "text_key bigint, tiles bigint")
+    made = near_duplicates._copies(members, "tiles").select("text_key", "copy", F.spark_partition_id()).collect()
     assert rows_of(row[:2] for row in made) == [(key, copy) for key, count in counts.items() for copy in range(count)]
     assert np.bincount([task for *_, task in made]).max() < len(made) / 4
 
