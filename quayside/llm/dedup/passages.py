@@ -175,10 +175,17 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> dict:
     # Suffixes that run on into the next segment within a window belong to no document.
     holder = np.full(len(distinct.data), _NO_DOCUMENT)
     holder[ranges(distinct.offsets[:-1], windows)] = np.repeat(_first_documents(doc_id, coded), windows)
-    suffixes = suffix_array(distinct.data)
-    like_previous = (permuted_common_prefixes(distinct.data, suffixes) >= window)[suffixes]
+
+    # Distinct segments are in order of anchor. One that is alone with its anchor shares no window with the others.
+    anchors = np.empty(len(distinct), np.int32)
+    anchors[codes] = shard["anchor"].to_numpy()
+    has_company = ~(changes(anchors) & np.roll(changes(anchors), -1))
+    places = ranges(distinct.offsets[:-1][has_company], distinct.lengths[has_company])
+    compared = distinct.data[places]
+    suffixes = suffix_array(compared)
+    like_previous = (permuted_common_prefixes(compared, suffixes) >= window)[suffixes]
     ranks = np.flatnonzero(like_previous | np.roll(like_previous, -1))
-    repeated, bounds = suffixes[ranks], runs(~like_previous[ranks])
+    repeated, bounds = places[suffixes[ranks]], runs(~like_previous[ranks])
     holder[repeated] = np.repeat(np.minimum.reduceat(holder[repeated], bounds[:-1]), np.diff(bounds))
 
     row, step = np.repeat(np.arange(len(shard)), windows[codes]), ranges(0, windows[codes])
