@@ -74,8 +74,8 @@ def order_line_fact(items: DataFrame, orders: DataFrame, products: DataFrame, cu
     )
     catalogue = current_rows(products, "product_id", ["category_id", "supplier_id", "cost"])
     lines = current_rows(items, "item_id", ["order_id", "product_id", "quantity", "total_price"])
-    lines = lookup_join(lines, catalogue, "product_id", keys_like=items)
-    return lookup_join(lines, headers, "order_id", keys_like=items).selectExpr(
+    lines = lookup_join(lines, catalogue, "product_id", keys_like=items, narrow=True)
+    return lookup_join(lines, headers, "order_id", keys_like=items, narrow=True).selectExpr(
         "item_id",
         "order_id",
         "order_date",

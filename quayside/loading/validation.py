@@ -27,6 +27,8 @@ COMPRESSION = "compression"
 # Stores the lines' counters as differences, in next to no space.
 _DELTA_ENCODED = {"parquet.writer.version": "v2"}
 
+_SPLIT = ["_file", "_mark", "_split"]
+
 
 class OnError(Enum):
     """How much a bad record takes down with it. It never affects another folder."""
@@ -135,11 +137,7 @@ def _parsed_lines(landing: LandingArea, files: DataFrame, entities: Sequence[Ent
 
 def _with_findings(landing: LandingArea, lines: DataFrame, files: DataFrame) -> DataFrame:
     """The splits, and a row without ``_split`` for each file, all with the file's ``bad_records`` and ``error``."""
-    # A header's fault doesn't count, so a split keeps its first two: the first at an even count and at an odd one.
-    first = "min(if(_faulty % 2 = {}, struct(_filled, fault.column_name, fault.reason), NULL))"
-    splits = landing.splits(
-        lines, F.count("_faulty").alias("faults"), F.expr(f"array({first.format(0)}, {first.format(1)}) AS firsts")
-    )
+    splits = landing.splits(lines, F.count("_faulty").alias("faults")).join(_first_faults(lines), _SPLIT, "left")
     own = "array_min(filter(firsts, found -> found._filled IS DISTINCT FROM header_counter))"
     in_header = "int(array_contains(firsts._filled, header_counter) IS TRUE)"
     error = f"""CASE
@@ -164,6 +162,23 @@ def _with_findings(landing: LandingArea, lines: DataFrame, files: DataFrame) ->
     )
 
 
+def _first_faults(lines: DataFrame) -> DataFrame:
+    """The ``firsts`` of each split that has faults.
+
+    Spark sorts the rows among which it finds the least struct. So the lines are first reduced to one
+    for each kind of fault, which only compares numbers.
+    """
+    # A header's fault doesn't count, so a split keeps its first two: the first at an even count and at an odd one.
+    first = "min(if(parity = {}, struct(_filled, column_name, reason), NULL))"
+    return (
+        lines.where("_faulty IS NOT NULL")
+        .groupBy(*_SPLIT, F.expr("_faulty % 2 AS parity"), "fault.column_name", "fault.reason")
+        .agg(F.min("_filled").alias("_filled"))
+        .groupBy(*_SPLIT)
+        .agg(F.expr(f"array({first.format(0)}, {first.format(1)}) AS firsts"))
+    )
+
+
 def _judged(splits: DataFrame, on_error: OnError) -> DataFrame:
     """Give a load's first error to the clean files that fail with it, and drop the files that are not tried."""
     splits = splits.withColumn("table_name", table_of("file_name"))

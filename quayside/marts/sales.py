@@ -55,10 +55,10 @@ def sales_rollup(orders: DataFrame, customers: DataFrame, regions: DataFrame) ->
 def category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly sales per category, from tables that have one row per id. Null is a month and a category."""
     lines = items.select("item_id", "order_id", "product_id", "quantity", "total_price")
-    lines = lookup_join(lines, products.select("product_id", "category_id"), "product_id")
+    lines = lookup_join(lines, products.select("product_id", "category_id"), "product_id", narrow=True)
     months = orders.select("order_id", month_of("order_date").alias("order_month"))
     return (
-        lookup_join(lines, months, "order_id", keys_like=items)
+        lookup_join(lines, months, "order_id", keys_like=items, narrow=True)
         .groupBy("order_month", "category_id")
         .agg(
             F.count("*").alias("item_count"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import is_small, salted
+from quayside.operators.skew import is_small, rows_read, salted, tasks_needed
 from quayside.schema import LOAD_ORDER
 from quayside.storage.scratch import pin
 
@@ -18,17 +18,24 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key. Unmatched lookup rows are dropped.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, hot keys are ``salted``.
     Adaptive execution would not split them by itself, because it leaves joins alone that reuse the
     partitioning of an aggregation, as joins to current rows do.
+
+    Tables of ``narrow`` rows meet in as many tasks as their number of rows needs, however few bytes
+    those are. That also bounds a grouping that starts in the same tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    rows, lookup, keys = salted(rows, lookup, keys, keys_like)
+    tasks = tasks_needed(rows.sparkSession, rows_read(rows) + rows_read(lookup)) if narrow else None
+    rows, lookup, keys = salted(rows, lookup, keys, keys_like, tasks)
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
     return rows.join(lookup, keys, how).drop("_salt")
 
 

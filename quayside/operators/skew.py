@@ -1,10 +1,11 @@
-"""Finding the keys that are too popular for one task, and spreading their rows over many."""
+"""Finding the tables and keys that are too large for a few tasks, and spreading their rows over many."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import shuffle_partitions
@@ -15,6 +16,12 @@ SLICE_SHARE = 0.25
 # Popularity is estimated on this share of the rows. That decides where rows go, never which ones do.
 PROBED_SHARE = 0.01
 
+# About this many rows are sorted, joined or grouped by one task, however large their table.
+TASK_ROWS = 750_000
+
+# About what a row of a few numbers takes in a Parquet file. A wider row counts as several.
+_STORED_ROW_BYTES = 10
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate for ``rows`` is within the session's broadcast threshold."""
@@ -22,8 +29,51 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def rows_read(rows: DataFrame) -> int:
+    """Roughly how many rows are read to make ``rows``. Streams and sources of unknown size count as none."""
+    if rows.isStreaming:
+        return 0
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    return sum(size for size in sizes if size < unknown) // _STORED_ROW_BYTES
+
+
+def tasks_needed(spark: SparkSession, count: int) -> int | None:
+    """The tasks to share ``count`` rows among, or None if Spark uses that many anyway.
+
+    Spark sizes the tasks after a shuffle by compressed bytes, which gives each of them millions of
+    narrow rows, and it never makes more of them than the session has shuffle partitions.
+    """
+    tasks = ceil(count / TASK_ROWS)
+    return tasks if tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)) else None
+
+
+def spread(
+    rows: DataFrame, keys: Sequence[str], parts: Sequence[str], keys_like: DataFrame | None = None, count: int = 0
+) -> DataFrame:
+    """Deal ``rows`` by ``keys`` and a new column ``_salt`` to as many tasks as they need.
+
+    A grouping or window by those columns then takes no further shuffle. The salt is 0 except for hot
+    keys, which it cuts up by their ``parts``. Without hot keys, ``keys`` alone will do as well.
+
+    ``count`` is the number of rows, where that is known to exceed ``rows_read``. For ``keys_like`` see ``salted``.
+    """
+    tasks = tasks_needed(rows.sparkSession, count or rows_read(rows))
+    if not tasks:
+        return rows.withColumn("_salt", F.lit(0))
+    salts = _salt_counts(rows if keys_like is None else keys_like, keys, tasks)
+    if salts is None:
+        return rows.repartition(tasks, *keys).withColumn("_salt", F.lit(0))
+    return rows.withColumn("_salt", F.pmod(F.hash(*parts), salts)).repartition(tasks, *keys, "_salt")
+
+
 def salted(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    keys_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare ``rows`` to meet their few ``partners`` per key. Returns both, and the columns to meet on.
 
@@ -32,27 +82,36 @@ def salted(
     partitioning that is already there can be reused.
 
     ``keys_like`` may name a table that is cheaper to read than ``rows`` and has the same hot keys.
+    ``tasks`` is the number of tasks in which they will meet, if the caller fixes it.
     """
-    fingerprint = f"xxhash64({', '.join(keys)})"
     probed = rows if keys_like is None else keys_like
-    hot = {} if is_small(probed) else slices_needed(probed.selectExpr(f"{fingerprint} AS value"))
-    if not hot:
+    salts = None if is_small(probed) else _salt_counts(probed, keys, tasks)
+    if salts is None:
         return rows, partners, list(keys)
 
-    by_key = ", ".join(f"{value}L, {slices}" for value, slices in hot.items())
-    is_hot, salts = F.expr(fingerprint).isin(*hot), F.expr(f"element_at(map({by_key}), {fingerprint})")
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salt, every_salt = F.pmod(F.hash(*rows.columns), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return rows.withColumn("_salt", salt), partners.withColumn("_salt", every_salt), [*keys, "_salt"]
 
 
-def slices_needed(values: DataFrame) -> dict[int, int]:
+def slices_needed(values: DataFrame, tasks: int | None = None) -> dict[int, int]:
     """How many slices each ``value`` fills that fills more than one, the most popular first.
 
-    There are a few slices per shuffle partition, and there cannot be more such values than slices.
+    There are a few slices per shuffle partition, or per task if there are more ``tasks``, and there
+    cannot be more such values than slices.
     """
     probed = values.sample(PROBED_SHARE, seed=0)
-    slice_rows = probed.agg(F.count("*")).scalar() * (SLICE_SHARE / shuffle_partitions(values.sparkSession))
+    partitions = max(tasks or 0, shuffle_partitions(values.sparkSession))
+    slice_rows = probed.agg(F.count("*")).scalar() * (SLICE_SHARE / partitions)
     slices = F.ceil(F.col("count") / F.greatest(slice_rows, F.lit(1))).alias("slices")
     hot = probed.groupBy("value").count().select("value", slices).where("slices > 1")
     return dict(sorted(hot.collect(), key=lambda row: -row.slices))
+
+
+def _salt_counts(probed: DataFrame, keys: Sequence[str], tasks: int | None) -> Column | None:
+    """How many salts the key of a row gets. None if no key is hot."""
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    hot = slices_needed(probed.selectExpr(f"{fingerprint} AS value"), tasks)
+    if not hot:
+        return None
+    by_key = ", ".join(f"{value}L, {slices}" for value, slices in hot.items())
+    return F.when(F.expr(fingerprint).isin(*hot), F.expr(f"element_at(map({by_key}), {fingerprint})")).otherwise(1)

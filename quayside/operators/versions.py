@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import spread
 from quayside.schema import LOAD_ORDER
 
 
@@ -20,12 +21,13 @@ def current_rows(
     """For each non-null ``key``, the ``columns`` of its last row in ``order``, taken whole.
 
     ``aggregates`` add columns computed over all of the key's rows. This is an aggregation and not a
-    window, so each task sends on one row per key, however often that key was sent.
+    window, so each task sends on one row per key, however often that key was sent. Spark sorts the
+    rows for it, so a large table is ``spread`` first, and no task has to sort a whole file split.
     """
     values = [name for name in (rows.columns if columns is None else columns) if name != key]
     last = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS _last")
     return (
-        rows.where(f"{key} IS NOT NULL")
+        spread(rows.where(f"{key} IS NOT NULL"), [key], order)
         .groupBy(key)
         .agg(last, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .select(key, "_last.*", *aggregates)
