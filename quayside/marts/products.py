@@ -12,6 +12,7 @@ from quayside.functions.amounts import MONEY_TOTAL, money_total, unit_total
 from quayside.functions.times import month_of
 from quayside.operators.cooccurrence import frequent_pairs
 from quayside.operators.joins import as_of_join, lookup_join
+from quayside.operators.skew import spread
 from quayside.operators.versions import current_rows
 from quayside.storage.scratch import pin
 
@@ -122,9 +123,13 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
 
 
 def basket_contents(items: DataFrame) -> DataFrame:
-    """Each order, as ``basket``, with each of its products, as ``item``, once."""
-    lines = current_rows(items, "item_id", ["order_id", "product_id"])
-    return lines.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct()
+    """Each order, as ``basket``, with each of its products, as ``item``, once.
+
+    In a large table a basket's rows come out of one task, so that later groupings by basket shuffle less.
+    """
+    columns = ("order_id AS basket", "product_id AS item")
+    lines = current_rows(items, "item_id", ["order_id", "product_id"]).selectExpr(*columns).dropna()
+    return spread(lines, ["basket"], ["item"], keys_like=items.selectExpr(*columns).dropna()).distinct().drop("_salt")
 
 
 def product_pairs(contents: DataFrame, min_orders: int) -> DataFrame:
@@ -141,4 +146,4 @@ def _dated_items(items: DataFrame, orders: DataFrame, columns: list[str], condit
     lines = current_rows(items, "item_id", ["order_id", "product_id", *columns])
     dates = current_rows(orders, "order_id", ["order_date"]).where("order_date IS NOT NULL")
     lines = lines.where("product_id IS NOT NULL").where(condition)
-    return lookup_join(lines, dates, "order_id", "inner", keys_like=items)
+    return lookup_join(lines, dates, "order_id", "inner", keys_like=items, narrow=True)

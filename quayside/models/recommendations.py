@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.amounts import unit_total
 from quayside.marts.products import basket_contents, product_pairs
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, matching
 from quayside.operators.sequences import OrderedGroups, assign_ids
+from quayside.operators.skew import spread
 from quayside.operators.unions import union_all
 from quayside.operators.versions import current_rows
 from quayside.storage.scratch import pin
 
+# Nearly every buyer lacks enough of this many best sellers. Only the others are taken further down the list.
+HEAD_PLACES = 64
+
 
 def recommendations(
     orders: DataFrame, items: DataFrame, offers: int = 5, min_orders: int = 3, min_gain: float = 0.02
@@ -25,43 +30,67 @@ def recommendations(
     """
     contents = pin(basket_contents(items))
     baskets = max(contents.agg(F.count_distinct("basket")).first()[0], 1)
-    shares = contents.groupBy("item").agg((F.count("*") / baskets).alias("share"))
-    best_sellers = assign_ids(shares.withColumn("rarity", -F.col("share")), "place", ["rarity", "item"])
+    sales = contents.groupBy("item").agg(F.count("*").alias("orders_offer"))
+    best_sellers = assign_ids(sales.withColumn("rarity", -F.col("orders_offer")), "place", ["rarity", "item"])
+
+    # Candidates are shuffled with their counts, which compress far better than these fractions of them.
+    share = F.col("orders_offer") / baskets
+    gain = F.col("orders_both") / F.col("orders_had") - share
 
     buyers = current_rows(orders, "order_id", ["customer_id"]).dropna().withColumnRenamed("order_id", "basket")
-    owned = pin(lookup_join(contents, buyers, "basket", "inner").select("customer_id", "item").distinct())
-    rules = _rules(product_pairs(contents, min_orders), baskets).where(F.col("gain") >= min_gain)
+    owned = pin(lookup_join(contents, buyers, "basket", "inner", narrow=True).select("customer_id", "item").distinct())
+    rules = pin(_rules(product_pairs(contents, min_orders)).where(gain >= min_gain))
 
-    by_rule = lookup_join(owned.withColumnRenamed("item", "because_of"), rules, "because_of", "inner")
-    by_sales = lookup_join(_places_to_try(owned, offers), best_sellers.drop("rarity"), "place", "inner")
+    # A product has no more buyers than baskets, which bounds how often each of its rules applies.
+    matches = rules.agg(unit_total("orders_had")).first()[0]
+    by_rule = lookup_join(owned.withColumnRenamed("item", "because_of"), rules, "because_of", "inner", matches=matches)
+    places = _places_to_try(owned, best_sellers, offers)
+    by_sales = lookup_join(places, best_sellers.drop("rarity"), "place", "inner")
     candidates = union_all([by_rule, by_sales.drop("place"), owned.withColumn("owned", F.lit(True))], pad=True)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        candidates.groupBy("customer_id", F.col("item").alias("product_id"))
+    at_most = matches + 2 * owned.count() + offers * baskets
+    scored = (
+        spread(candidates, ["customer_id"], ["item"], keys_like=owned, count=at_most)
+        .withColumns({"share": share, "gain": gain})
+        .groupBy("customer_id", "_salt", F.col("item").alias("product_id"))
         .agg(
             F.expr("round(max(share) + coalesce(sum(gain), 0), 12) AS score"),
             F.max_by("because_of", F.struct("gain", "because_of")).alias("because_of"),
             F.count("owned").alias("owned"),
         )
         .where("owned = 0")
-        .withColumn("offer_rank", F.row_number().over(best_first))
-        .where(F.col("offer_rank") <= offers)
-        .select("customer_id", "offer_rank", "product_id", "score", "because_of")
     )
+    chosen = _best(_best(scored, offers, "customer_id", "_salt"), offers, "customer_id")
+    return chosen.select("customer_id", "offer_rank", "product_id", "score", "because_of")
+
+
+def _best(scored: DataFrame, offers: int, *keys: str) -> DataFrame:
+    """The best ``offers`` among the rows with the same ``keys``, and their ``offer_rank``."""
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("offer_rank", F.row_number().over(best_first)).where(F.col("offer_rank") <= offers)
 
 
-def _rules(pairs: DataFrame, baskets: int) -> DataFrame:
-    """Both directions of each pair: ``item``, its ``share`` of baskets, and its ``gain`` given ``because_of``."""
+def _rules(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair: ``item`` is offered ``because_of`` the other, with the orders of each and both."""
     directions = ", ".join(
-        f"struct(product_{had} AS because_of, product_{offer} AS item, orders_{offer} / {baskets} AS share, "
-        f"orders_both / orders_{had} - orders_{offer} / {baskets} AS gain)"
+        f"struct(product_{had} AS because_of, orders_{had} AS orders_had, "
+        f"product_{offer} AS item, orders_{offer} AS orders_offer, orders_both)"
         for had, offer in ("ab", "ba")
     )
     return pairs.selectExpr(f"inline(array({directions}))")
 
 
-def _places_to_try(owned: DataFrame, offers: int) -> DataFrame:
-    """For each buyer, enough places of the best-seller list to leave ``offers`` that they don't own."""
-    counted = OrderedGroups.of(owned, ["customer_id"], ["item"]).with_running_total("nth", F.lit(1))
+def _places_to_try(owned: DataFrame, best_sellers: DataFrame, offers: int) -> DataFrame:
+    """For each buyer, enough places of the best-seller list to leave ``offers`` that they don't own.
+
+    That is one more place for each product that they own at the head of the list. Where the head is
+    too short for that, it is one more for each product that they own at all.
+    """
+    placed = owned.join(F.broadcast(best_sellers.where(F.col("place") <= HEAD_PLACES)), "item", "left")
+    depths = pin(placed.groupBy("customer_id").agg((F.count("place") + offers).alias("depth")))
+    fits = F.col("depth") <= HEAD_PLACES
+    within_head = depths.where(fits).selectExpr("customer_id", "explode(sequence(1, depth)) AS place")
+
+    beyond_head = pin(matching(owned, depths.where(~fits).select("customer_id")))
+    counted = OrderedGroups.of(beyond_head, ["customer_id"], ["item"]).with_running_total("nth", F.lit(1))
     places = f"sequence(if(nth = 1, 1, nth + {offers}), nth + {offers})"
-    return counted.rows.selectExpr("customer_id", f"explode({places}) AS place")
+    return within_head.union(counted.rows.selectExpr("customer_id", f"explode({places}) AS place"))

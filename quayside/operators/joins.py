@@ -19,6 +19,7 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | None = None,
     narrow: bool = False,
+    matches: int = 0,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key. Unmatched lookup rows are dropped.
 
@@ -27,12 +28,13 @@ def lookup_join(
     partitioning of an aggregation, as joins to current rows do.
 
     Tables of ``narrow`` rows meet in as many tasks as their number of rows needs, however few bytes
-    those are. That also bounds a grouping that starts in the same tasks.
+    those are. That also bounds a grouping that starts in the same tasks. A join that multiplies its rows
+    can name how many ``matches`` it expects. Those are then shared out likewise, even if the lookup is small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup):
+    if is_small(lookup) and not tasks_needed(rows.sparkSession, matches):
         return rows.join(F.broadcast(lookup), keys, how)
-    tasks = tasks_needed(rows.sparkSession, rows_read(rows) + rows_read(lookup)) if narrow else None
+    tasks = tasks_needed(rows.sparkSession, max(matches, rows_read(rows) + rows_read(lookup) if narrow else 0))
     rows, lookup, keys = salted(rows, lookup, keys, keys_like, tasks)
     if tasks:
         rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
