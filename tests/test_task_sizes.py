@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.loading import validation
 from quayside.loading.pending import files_of
+from quayside.marts.products import top_products
 from quayside.marts.sales import category_sales
 from quayside.operators import skew
 from quayside.operators.versions import current_rows
@@ -77,3 +78,11 @@ def test_first_faults_are_found_without_sorting_the_lines(sender, landing):
     assert {step for step, below in zip(steps, steps[1:]) if below.startswith("FileScan")} == {"HashAggregate"}
     file = found.where("_split IS NULL")
     assert rows_of(file, "bad_records", "error.record_number", "error.column_name") == [(4, 2, "customer_id")]
+
+
+@pytest.mark.parametrize("size", [2000, 6000])
+def test_top_products_take_more_tasks_for_more_items(spark, small_tasks, size):
+    best = top_products(*shop(spark, size))
+    assert fixed_tasks(best, "order_id") >= size / TASK_ROWS
+    each_quarter = [(rank, 10 - rank, (10 - rank) * size // 20, size // 20) for rank in range(1, 6)]
+    assert rows_of(best, "sales_rank", "product_id", "revenue", "orders") == sorted(each_quarter * 2)
