@@ -12,7 +12,7 @@ from quayside.functions.amounts import MONEY_TOTAL, money_total, unit_total
 from quayside.functions.times import month_of
 from quayside.operators.cooccurrence import frequent_pairs
 from quayside.operators.joins import as_of_join, lookup_join
-from quayside.operators.skew import spread
+from quayside.operators.skew import gather, spread, with_hot_keys_summed
 from quayside.operators.versions import current_rows
 from quayside.storage.scratch import pin
 
@@ -55,12 +55,22 @@ def supplier_margin(
 def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products by revenue in each category and quarter.
 
+    A popular product is cut into slices by order, so the slices' counts of distinct orders add up exactly.
     Spark applies the rank limit inside every task first, so a category is never sorted whole.
     """
+    lines = _dated_items(items, orders, ["total_price"], "total_price IS NOT NULL").select(
+        F.trunc("order_date", "quarter").alias("order_quarter"), "product_id", "order_id", "total_price"
+    )
+    lines = with_hot_keys_summed(lines, ["product_id", "order_id"], ["total_price"], keys_like=items)
+    slices = (
+        spread(lines, ["product_id"], ["order_id"], keys_like=items)
+        .groupBy("order_quarter", "product_id", "_salt")
+        .agg(F.sum("total_price").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    )
     sales = (
-        _dated_items(items, orders, ["total_price"], "total_price IS NOT NULL")
-        .groupBy(F.trunc("order_date", "quarter").alias("order_quarter"), "product_id")
-        .agg(money_total("total_price").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+        gather(slices, ["product_id"])
+        .groupBy("order_quarter", "product_id")
+        .agg(money_total("revenue").alias("revenue"), unit_total("orders").alias("orders"))
     )
     catalogue = current_rows(products, "product_id", ["category_id", "product_name"])
     best_first = Window.partitionBy("order_quarter", "category_id").orderBy(F.desc("revenue"), "product_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.amounts import money_total, unit_total
 from quayside.functions.times import month_of
 from quayside.operators.joins import lookup_join
+from quayside.operators.skew import gather, with_hot_keys_summed
 from quayside.operators.versions import current_rows
 
 
@@ -57,11 +58,15 @@ def category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     lines = items.select("item_id", "order_id", "product_id", "quantity", "total_price")
     lines = lookup_join(lines, products.select("product_id", "category_id"), "product_id", narrow=True)
     months = orders.select("order_id", month_of("order_date").alias("order_month"))
+    lines = lookup_join(lines, months, "order_id", keys_like=items, narrow=True).selectExpr(
+        "order_month", "category_id", "order_id", "1L AS item_count", "quantity", "total_price"
+    )
+    lines = with_hot_keys_summed(lines, ["order_id"], ["item_count", "quantity", "total_price"], keys_like=items)
     return (
-        lookup_join(lines, months, "order_id", keys_like=items, narrow=True)
+        gather(lines, ["order_id"])
         .groupBy("order_month", "category_id")
         .agg(
-            F.count("*").alias("item_count"),
+            unit_total("item_count").alias("item_count"),
             F.count_distinct("order_id").alias("orders"),
             unit_total("quantity").alias("units"),
             money_total("total_price").alias("revenue"),

@@ -68,6 +68,30 @@ def spread(
     return rows.withColumn("_salt", F.pmod(F.hash(*parts), salts)).repartition(tasks, *keys, "_salt")
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` by ``keys``, none of which is hot, to as many tasks as they need.
+
+    A grouping or join by those columns stays in these tasks. Rows that are dealt so already are not moved.
+    """
+    tasks = tasks_needed(rows.sparkSession, rows_read(rows))
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def with_hot_keys_summed(
+    rows: DataFrame, keys: Sequence[str], amounts: Sequence[str], keys_like: DataFrame
+) -> DataFrame:
+    """In a large table, add up the rows of hot ``keys`` that differ only in their ``amounts``. The others stay.
+
+    Each task adds up its own share first, so such a key can then be dealt whole. For ``keys_like`` see ``salted``.
+    """
+    tasks = tasks_needed(rows.sparkSession, rows_read(rows))
+    salts = _salt_counts(keys_like, keys, tasks) if tasks else None
+    if salts is None:
+        return rows
+    sums = (F.sum(name).alias(name) for name in amounts)
+    return rows.where(salts == 1).unionByName(rows.where(salts > 1).groupBy(rows.drop(*amounts).columns).agg(*sums))
+
+
 def salted(
     rows: DataFrame,
     partners: DataFrame,

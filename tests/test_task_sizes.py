@@ -47,6 +47,15 @@ def fixed_tasks(rows: DataFrame, key: str) -> int:
     return max(map(int, shuffles), default=0)
 
 
+def largest_unsized_shuffle(rows: DataFrame) -> float:
+    """The most rows in a shuffle that gets no more tasks for more rows."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    unsized = re.findall(r"\((\d+)\) Exchange\n.*\n.*ENSURE_REQUIREMENTS", plan)
+    counts = re.findall(r"rowCount=([^)]+)\)\n.*- Exchange \((\d+)\)", plan)
+    return max(float(count) for count, shuffle in counts if shuffle in unsized)
+
+
 @pytest.mark.parametrize("size", [4000, 12000])
 def test_current_rows_are_picked_in_tasks_of_bounded_size(spark, small_tasks, size):
     current = current_rows(spark.range(size).selectExpr("id DIV 2 AS key", "id", *LINEAGE), "key", ["id"])
@@ -86,3 +95,34 @@ def test_top_products_take_more_tasks_for_more_items(spark, small_tasks, size):
     assert fixed_tasks(best, "order_id") >= size / TASK_ROWS
     each_quarter = [(rank, 10 - rank, (10 - rank) * size // 20, size // 20) for rank in range(1, 6)]
     assert rows_of(best, "sales_rank", "product_id", "revenue", "orders") == sorted(each_quarter * 2)
+
+
+@pytest.mark.parametrize("size", [2000, 6000])
+def test_top_products_count_orders_in_bounded_tasks_beside_a_giant_order(spark, small_tasks, size):
+    items, orders, products = shop(spark, size)
+    # The first quarter is one order of products 8 and 9. In the second, every order has product 9 twice.
+    early = f"item_id < {size // 2}"
+    items = items.withColumn("order_id", F.expr(f"if({early}, 0, order_id)"))
+    items = items.withColumn("product_id", F.expr(f"if({early}, 8 + item_id % 2, 9)"))
+    best = top_products(items, orders, products)
+    assert largest_unsized_shuffle(best) < TASK_ROWS
+    assert fixed_tasks(best, "product_id") >= size / TASK_ROWS
+    expected = [(1, 9, 25 * size // 20, 1), (1, 9, 45 * size // 20, size // 4), (2, 8, size, 1)]
+    assert rows_of(best, "sales_rank", "product_id", "revenue", "orders") == expected
+
+
+@pytest.mark.parametrize("hot_id, early_orders", [("0", 1), ("NULL", 0)])
+def test_category_sales_count_orders_in_bounded_tasks_beside_a_hot_id(spark, small_tasks, hot_id, early_orders):
+    items, orders, products = shop(spark, 2000)
+    items = items.withColumn("order_id", F.expr(f"if(item_id < 1000, {hot_id}, order_id)"))
+    sales = category_sales(items, orders, products)
+    assert largest_unsized_shuffle(sales) < TASK_ROWS
+    expected = [(early_orders, 1000, 1000, 4500), (500, 1000, 1000, 4500)]
+    assert rows_of(sales, "orders", "item_count", "units", "revenue") == expected
+
+
+def test_a_hot_key_fills_no_task_once_it_is_summed(spark, small_tasks):
+    rows = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id % 4 AS kind", "2L AS amount")
+    dealt = skew.gather(skew.with_hot_keys_summed(rows, ["key"], ["amount"], keys_like=rows), ["key"])
+    assert largest_task(dealt) < TASK_ROWS
+    assert rows_of(dealt) == [(0, 0, 3000), (0, 2, 3000), *((key, key % 4, 2) for key in range(1, 6000, 2))]
